@@ -9,37 +9,53 @@ magnitude. Spark's own cast is more generous (it takes full-width digits and lin
 padding), hence the patterns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType
+from pyspark.sql.types import NumericType
 
 from plumbline.functions.text import sql_name
 
-NUMBER = DecimalType(20, 10)
-
 _MANTISSA = r"\A[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN = _MANTISSA + r"[ \t]*+\z"
 _SCIENTIFIC = _MANTISSA + r"[eE][+-]?+[0-9]++[ \t]*+\z"
 
 
-def number(text: Column) -> Column:
-    """Read text as a ``decimal(20,10)``, or as null if it is not a number."""
+def number(column: str) -> Column:
+    """Read a text column as ``decimal(20,10)``, or as null where it is not a number."""
+    return F.expr(number_sql(sql_name(column)))
+
+
+def whole_number(column: str) -> Column:
+    """Read a text column as numbers cut toward zero. Text with an exponent is not a whole number."""
+    text = sql_name(column)
+    return F.expr(whole_number_sql(text, number_sql(text)))
+
+
+def number_sql(text: str) -> str:
+    """The SQL for :func:`number`, given the SQL for the text."""
     # Extreme exponents are settled in floating point: rescaling 1e-999999999 as a decimal
     # would take minutes.
-    magnitude = F.abs(text.try_cast("double"))
-    scientific = F.when(magnitude < 1e-11, "0").when(magnitude < 1e11, text)
-    return F.when(text.rlike(_PLAIN), text).when(text.rlike(_SCIENTIFIC), scientific).try_cast(NUMBER)
+    magnitude = f"abs(TRY_CAST({text} AS DOUBLE))"
+    return f"""TRY_CAST(CASE WHEN {text} RLIKE r'{_PLAIN}' THEN {text}
+                             WHEN {text} NOT RLIKE r'{_SCIENTIFIC}' THEN NULL
+                             WHEN {magnitude} < 1e-11 THEN '0'
+                             WHEN {magnitude} < 1e11 THEN {text} END AS DECIMAL(20, 10))"""
 
 
-def whole_number(text: Column, parsed: Column | None = None) -> Column:
-    """Read text as a number cut toward zero. Text with an exponent is not a whole number.
+def numbers_sql(texts: Iterable[str]) -> str:
+    """The SQL for an array of numbers, given the SQL for their texts.
 
-    Pass ``parsed`` if ``number(text)`` is already at hand, to avoid reading the text twice.
+    The texts share one parser. A copy for each would make the generated method too long for the
+    JVM to compile.
     """
-    parsed = number(text) if parsed is None else parsed
-    return F.when(~(text.contains("e") | text.contains("E")), parsed.cast("long"))
+    return f"transform(array({', '.join(texts)}), _text -> {number_sql('_text')})"
+
+
+def whole_number_sql(text: str, parsed: str) -> str:
+    """The SQL for :func:`whole_number`, given the SQL for the text and for its number."""
+    return f"IF(contains({text}, 'e') OR contains({text}, 'E'), NULL, CAST({parsed} AS BIGINT))"
 
 
 def rounded(value: Column) -> Column:
@@ -47,24 +63,17 @@ def rounded(value: Column) -> Column:
     return F.round(value, 0)
 
 
-def is_numeric(table: DataFrame, name: str) -> bool:
-    """Whether a column is stored in a numeric type rather than as text."""
-    return isinstance(table.select(sql_name(name)).schema[0].dataType, NumericType)
-
-
 def number_of(table: DataFrame, name: str) -> Column:
-    """A column as a number: typed numbers as they are, anything else through :func:`number`."""
-    column = F.col(sql_name(name))
-    return column if is_numeric(table, name) else number(column.cast("string"))
+    """A column as a number: typed numbers as they are, anything else as in :func:`number`."""
+    column = sql_name(name)
+    if isinstance(table.selectExpr(column).schema[0].dataType, NumericType):
+        return F.expr(column)
+    return F.expr(number_sql(f"CAST({column} AS STRING)"))
 
 
 def numbers_of(table: DataFrame, names: Sequence[str]) -> Column:
-    """Several columns as one array of numbers.
-
-    Text columns share one parser. A copy per column would make the generated method too long
-    for the JVM to compile.
-    """
-    quoted = [sql_name(name) for name in names]
-    if all(kind == "string" for _, kind in table.select(*quoted).dtypes):
-        return F.transform(F.array(*quoted), number)
+    """Several columns as one array of numbers."""
+    columns = [sql_name(name) for name in names]
+    if all(kind == "string" for _, kind in table.selectExpr(*columns).dtypes):
+        return F.expr(numbers_sql(columns))
     return F.array(*[number_of(table, name) for name in names])

@@ -1,10 +1,12 @@
 """Expressions that turn counts into results, and small helpers for building result rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plumbline.functions.text import sql_literal
+
 SUCCESS = "Success"
 FAILURE = "Failure"
 
@@ -19,8 +21,7 @@ def rule_result(min_percent: Column | int = 100) -> Column:
 
     A rule that covers no row fails: nothing was shown to hold.
     """
-    n_rows = F.col("n_rows")
-    return status((n_rows > 0) & (F.expr("100 * n_match") >= n_rows * min_percent))
+    return status(F.expr("100 * n_match") >= F.expr("nullif(n_rows, 0)") * min_percent)
 
 
 def match_ratio() -> Column:
@@ -28,20 +29,20 @@ def match_ratio() -> Column:
     return F.try_divide("n_match", "n_rows")
 
 
-def pick(values: Sequence, position: str) -> Column:
+def pick(values: Iterable[str | int | None], position: str) -> Column:
     """The constant at the 0-based position that the named column holds."""
-    return F.get(F.lit(list(values)), position)
+    return F.expr(f"get(array({', '.join(map(sql_literal, values))}), {position})")
 
 
-def set_bits(mask: Column | str, width: int) -> Column:
-    """The positions of the set bits of a mask, ascending."""
-    return F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda bit: F.getbit(mask, bit) == 1)
+def set_bits(mask: str, width: int) -> Column:
+    """The positions of the bits that are set in a mask, given as SQL, ascending."""
+    return F.expr(f"filter(sequence(0, {width - 1}), position -> getbit({mask}, position) = 1)")
 
 
 def computed_once(value: Column) -> Column:
     """Select a costly value such that a later filter on it doesn't compute it a second time.
 
     The optimizer copies a projected expression into the filters that use it, but it doesn't look
-    into a generator.
+    into a generator. A generator also gets a method of its own in the generated code.
     """
     return F.explode(F.array(value))

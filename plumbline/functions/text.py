@@ -29,6 +29,8 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def sql_text(value: str) -> str:
-    """Quote a string literal. Braces are escaped so that Spark doesn't expand ``${...}``."""
-    return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
+def sql_literal(value: str | int | None) -> str:
+    """Write a value as a literal. Braces are escaped so that Spark doesn't expand ``${...}``."""
+    if isinstance(value, str):
+        return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
+    return "NULL" if value is None else str(value)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.results import status
 from plumbline.functions.text import empty_to_null
 from plumbline.jobs.distributors import RULES, DistributorRules
-from plumbline.operators.columns import apply_to_columns
-from plumbline.operators.verify import outcome_column, with_outcomes
+from plumbline.operators.columns import apply_to_columns, with_placeholders
 from plumbline.sources.files import save_table
 from plumbline.sources.tables import FILE_COLUMNS, Tables
 from plumbline.sources.workspace import output_path
@@ -44,28 +43,18 @@ def cleanse_and_revalidate(
     rows, rules = tables["distributor_rows"], DistributorRules.of(tables)
     repaired = save_table(repair(rows, repairs), output_path(spark, output_dir, "repaired_rows"))
 
-    retested = with_outcomes(repair(rules.flag(rows), repairs), RULES, rules.lists, like=repaired)
-    outcomes = [outcome_column(rule_no) for rule_no in range(len(RULES))]
-    tallies = [
-        f"""struct(sum(count) FILTER (WHERE getbit(broken, {rule_no}) = 1) AS n_broken_before,
-                   sum(count) FILTER (WHERE NOT {outcome}) AS n_broken_after,
-                   sum(count) FILTER (WHERE NOT {outcome} AND getbit(broken, {rule_no}) = 1) AS n_broken_both,
-                   sum(count) FILTER (WHERE {outcome}) AS n_match_after)"""
-        for rule_no, outcome in enumerate(outcomes)
-    ]
+    retested = rules.count(repair(rules.flag(rows), repairs), ["broken"], like=repaired).selectExpr(
+        "*", "getbit(broken, rule_no) = 1 AS broken_before", "n_rows - n_match AS n_broken"
+    )
     return (
-        retested.groupBy("broken", *outcomes)
-        .count()
-        .selectExpr(f"array({', '.join(tallies)}) AS tallies")
-        .selectExpr("posexplode_outer(tallies) AS (rule_no, tally)")
-        .select("rule_no", "tally.*")
-        .fillna(0)
-        .select(
-            "rule_no",
-            "n_broken_before",
-            "n_broken_after",
-            F.expr("n_broken_before - n_broken_both AS n_fixed"),
-            F.expr("n_broken_after - n_broken_both AS n_newly_broken"),
-            status(F.expr("n_match_after > 0 AND n_broken_after = 0")).alias("result_after"),
+        with_placeholders(retested, "rule_no", range(len(RULES)))
+        .groupBy("rule_no")
+        .agg(
+            F.expr("sum(n_total) FILTER (WHERE broken_before) AS n_broken_before"),
+            F.expr("sum(n_broken) AS n_broken_after"),
+            F.expr("sum(n_total - n_broken) FILTER (WHERE broken_before) AS n_fixed"),
+            F.expr("sum(n_broken) FILTER (WHERE NOT broken_before) AS n_newly_broken"),
+            status(F.expr("sum(n_rows) > 0 AND sum(n_broken) = 0")).alias("result_after"),
         )
+        .fillna(0)
     )

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import rule_result
-from plumbline.jobs.distributors import DistributorRules, records
+from plumbline.jobs.distributors import DistributorRules
 from plumbline.sources.commits import AppendTable
-from plumbline.sources.tables import FILE_COLUMNS, Tables
+from plumbline.sources.tables import Tables
 from plumbline.sources.workspace import output_path
 
 INCREMENT_ENDS = (datetime(2025, 1, 21), datetime(2025, 2, 11))
@@ -45,11 +45,10 @@ class DailyMetrics:
         if until is None or (start is not None and until <= start):
             return
 
-        increment = arrivals.where(_arrived_before(until))
-        dated = records(increment, F.to_date("recorded_at").alias("day"), *FILE_COLUMNS)
+        increment = arrivals.where(_arrived_before(until)).withColumn("day", F.expr("CAST(recorded_at AS DATE)"))
         so_far = Window.partitionBy("rule_no").orderBy(F.asc_nulls_first("day"))
         metrics = (
-            rules.count(dated, ["day"], like=increment)
+            rules.count_records(increment, ["day"])
             .unionByName(self.table.read(), allowMissingColumns=True)
             .groupBy("day", "rule_no")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_match").alias("n_match"))

@@ -41,8 +41,8 @@ def publish_passing_deliveries(spark: SparkSession, data_dir: str, output_dir: s
         "distibutor_id",
         "state",
         "gender",
-        whole_number(F.col("age")).cast("int").alias("age"),
-        number(F.col("salary")).alias("salary"),
+        whole_number("age").cast("int").alias("age"),
+        number("salary").alias("salary"),
     )
     # Rebalancing gives each day few files, and splits a day that is too large for one task.
     by_day = published.hint("rebalance", "business_date")

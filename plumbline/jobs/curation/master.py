@@ -44,7 +44,7 @@ class DistributorMaster:
     def _changes(self, fresh: DataFrame) -> DataFrame:
         additions = fresh.selectExpr("*", "recorded_at AS first_recorded_at", "1L AS n_records", "true AS changed")
         return (
-            additions.unionByName(self.table.read(), allowMissingColumns=True)
+            additions.unionByName(self.table.read(fresh.select("distibutor_id")), allowMissingColumns=True)
             .groupBy("distibutor_id")
             .agg(
                 F.expr("max(struct(recorded_at, record_id, state, gender, age, salary)) AS latest"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from plumbline.functions.numbers import number
 from plumbline.functions.results import computed_once, set_bits
 from plumbline.operators.joins import ValueList, lookup
-from plumbline.operators.verify import count_rules, failed_rules, with_broken
+from plumbline.operators.outcomes import mask_columns, with_broken, with_outcomes
+from plumbline.operators.verify import count_outcomes, count_rules, failed_rules
 from plumbline.plans.distributor import DISTRIBUTOR, REGISTRY
 from plumbline.sources.tables import Tables
 
@@ -26,6 +27,10 @@ REGISTERED = "broken & 3 = 0"
 # The default first day of the later period, for jobs that divide their input into two.
 CUTOFF = date(2025, 2, 1)
 
+# Sixty-four consecutive record ids form a block, in which each has a bit.
+_BLOCK = "shiftright(record_id, 6) AS _block"
+_RECORD_BIT = "shiftleft(1L, CAST(record_id & 63 AS INT))"
+
 
 class DistributorRules:
     """The DISTRIBUTOR rules together with the registry in which they look ids up."""
@@ -39,17 +44,43 @@ class DistributorRules:
         """The rules with the registry found among the tables."""
         return cls(tables["distributor_registry"])
 
+    def flag(self, rows: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+        """The rows, each with the mask ``broken`` of the rules that it breaks."""
+        return with_broken(rows, RULES, self.lists, like=like)
+
     def count(self, rows: DataFrame, by: Sequence[str] = (), *, like: DataFrame | None = None) -> DataFrame:
-        """Each rule's counts and result per group."""
+        """Each rule's counts and result per group. Repeats count."""
         return count_rules(rows, RULES, self.lists, by=by, like=like)
 
+    def count_records(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Each rule's counts and result per group, taking each record once."""
+        outcomes = record_counts(with_outcomes(rows, RULES, self.lists), *by, *mask_columns(RULES))
+        return count_outcomes(outcomes, RULES, "n", by=by)
+
     def failed(self, rows: DataFrame, by: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
         """One row per group, with the mask ``failed`` of the rules whose result is Failure."""
         return failed_rules(rows, RULES, self.lists, by=by, like=like)
 
-    def flag(self, rows: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
-        """The rows, each with the mask ``broken`` of the rules that it breaks."""
-        return with_broken(rows, RULES, self.lists, like=like)
+    def patterns(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Rows of ``columns`` and the mask ``broken``, in which ``n`` adds up to the number of records."""
+        if self.registered_ids.fits:
+            return record_counts(self.flag(rows), *columns, "broken").drop("n_loaded")
+
+        # A shuffle by id would tear the blocks apart. So they are formed where the rows lie, without
+        # rule 0, and only the few unregistered rows come back from the join to be moved.
+        local = with_broken(rows, [None, *RULES[1:]])
+        unregistered = self.registered_ids.mark(local, "distibutor_id", "listed", like=rows).where("NOT listed")
+        return (
+            local.unionByName(unregistered, allowMissingColumns=True)
+            .groupBy(*columns, "broken", F.expr(_BLOCK))
+            .agg(
+                F.expr(f"bit_count(bit_or({_RECORD_BIT})) AS n_all"),
+                F.expr(f"bit_count(bit_or(IF(NOT listed, {_RECORD_BIT}, 0L))) AS n_moved"),
+            )
+            .selectExpr("*", "posexplode(array(n_all - n_moved, n_moved)) AS (rule_0_bit, n)")
+            .where("n > 0")
+            .selectExpr(*columns, "broken | rule_0_bit AS broken", "n")
+        )
 
 
 def flagged_rows(tables: Tables) -> DataFrame:
@@ -57,23 +88,41 @@ def flagged_rows(tables: Tables) -> DataFrame:
     return DistributorRules.of(tables).flag(tables["distributor_rows"])
 
 
+def failure_patterns(tables: Tables, *columns: str) -> DataFrame:
+    """The :meth:`DistributorRules.patterns` of all distributor rows."""
+    return DistributorRules.of(tables).patterns(tables["distributor_rows"], *columns)
+
+
 def records(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``record_id`` and the given columns, once per record. Only these are shuffled."""
     return rows.select("record_id", *columns).distinct()
 
 
+def record_counts(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows of ``columns`` in which ``n`` adds up to the exact number of records, and ``n_loaded`` to that of rows.
+
+    Records are ticked off in one bitmap per block of ids. The loader numbers a file's rows in turn,
+    so this shuffles up to 64 times less than :func:`records`, and with other ids no more.
+    """
+    return (
+        rows.groupBy(*columns, F.expr(_BLOCK))
+        .agg(F.expr(f"bit_count(bit_or({_RECORD_BIT})) AS n"), F.expr("count(1) AS n_loaded"))
+        .drop("_block")
+    )
+
+
 def paid_records(rows: DataFrame) -> DataFrame:
     """The records whose salary is a number above zero, with ``delivery_id`` and that number as ``salary``."""
-    salaries = rows.withColumn("salary", computed_once(number(F.col("salary"))))
+    salaries = rows.withColumn("salary", computed_once(number("salary")))
     return records(salaries.where("salary > 0"), "delivery_id", "salary")
 
 
 def delivery_quality(tables: Tables) -> DataFrame:
     """``n_records`` and ``n_bad`` for each delivery that has rows."""
     return (
-        records(flagged_rows(tables), "delivery_id", "broken")
+        failure_patterns(tables, "delivery_id")
         .groupBy("delivery_id")
-        .agg(F.expr("count(1) AS n_records"), F.expr("count_if(broken != 0) AS n_bad"))
+        .agg(F.expr("sum(n) AS n_records"), F.expr("sum(IF(broken != 0, n, 0)) AS n_bad"))
     )
 
 

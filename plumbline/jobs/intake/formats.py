@@ -1,6 +1,6 @@
 """Validating distributor rows that come as JSON messages or in other file formats."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from plumbline.functions.results import rule_result
 from plumbline.functions.strict_json import with_json_fields
 from plumbline.jobs.distributors import RULE_COLUMNS, DistributorRules
+from plumbline.operators.reports import report
+from plumbline.operators.verify import verify_while_writing
+from plumbline.plans.distributor import DISTRIBUTOR
 from plumbline.sources.files import read_file, save_split, write_file
 from plumbline.sources.tables import FILE_COLUMNS, Tables
 from plumbline.sources.workspace import output_path
@@ -60,3 +63,18 @@ def multi_format_validation(spark: SparkSession, data_dir: str, output_dir: str
         copy = read_file(spark, f"{folder}/{file_format}", file_format, schema=rows.schema, multiline=True)
         results.append(rules.count(copy, like=rows).select(F.lit(file_format).alias("file_format"), *RULE_COLUMNS))
     return reduce(DataFrame.unionByName, results)
+
+
+def verified_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Export the distributor rows to ``export/rows`` and verify them on the way, at no second scan.
+
+    The report goes to ``export/report``. It describes exactly the rows that were handed to the writer.
+    """
+    tables = Tables(spark, data_dir)
+    folder = output_path(spark, output_dir, "export")
+    write = partial(write_file, path=f"{folder}/rows", file_format=file_format)
+    results = verify_while_writing(tables["distributor_rows"], DISTRIBUTOR, write, DistributorRules.of(tables).lists)
+    write_file(report(results), f"{folder}/report")
+    return results.select(*RULE_COLUMNS)

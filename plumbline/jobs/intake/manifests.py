@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import status
-from plumbline.jobs.distributors import DistributorRules, records, with_sender
+from plumbline.jobs.distributors import DistributorRules, record_counts, records, with_sender
 from plumbline.operators.joins import join_on
 from plumbline.operators.ordering import exact_percentiles
 from plumbline.operators.reports import empty_report, report
@@ -24,9 +24,9 @@ def delivery_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     loaded = (
-        tables["distributor_rows"]
+        record_counts(tables["distributor_rows"], "delivery_id")
         .groupBy("delivery_id")
-        .agg(F.count("*").alias("n_loaded"), F.count_distinct("record_id").alias("n_records"))
+        .agg(F.sum("n_loaded").alias("n_loaded"), F.sum("n").alias("n_records"))
     )
     gate = """CASE WHEN announced IS NULL THEN 'no_manifest'
                    WHEN n_records = 0 THEN 'empty'

@@ -61,7 +61,7 @@ def conflicting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = flagged_rows(Tables(spark, data_dir)).where("broken = 0")
     states = sorted(STATES)
     return (
-        records(clean, "distibutor_id", "state", "gender", whole_number(F.col("age")).alias("age"))
+        records(clean, "distibutor_id", "state", "gender", whole_number("age").alias("age"))
         .groupBy("distibutor_id")
         .agg(
             F.count("*").alias("n_records"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.text import fold_case
 from plumbline.jobs.distributors import DistributorRules, records
-from plumbline.operators.containment import days_outside_terms
+from plumbline.operators.containment import days_outside_terms, term_faults
 from plumbline.operators.joins import ValueList, lookup
 from plumbline.operators.typos import one_edit_matches
 from plumbline.sources.tables import Tables
@@ -59,6 +59,14 @@ def registry_term_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return records(offending, _ID, "day", "next_valid_from", F.expr(reason).alias("reason"))
 
 
+def registry_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the allowed list itself: find the ids whose terms cover no day, overlap or leave gaps.
+
+    Such faults make good records look unregistered, and the senders can't repair them.
+    """
+    return term_faults(Tables(spark, data_dir)["distributor_registry"], _ID).where("n_void + n_overlapping + n_gaps > 0")
+
+
 def _unregistered_rows(tables: Tables) -> DataFrame:
     marked = DistributorRules.of(tables).registered_ids.mark(tables["distributor_rows"], _ID, "listed")
     return marked.where("NOT listed")

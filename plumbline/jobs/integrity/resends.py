@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.jobs.distributors import records
+from plumbline.jobs.distributors import DistributorRules, records, rule_numbers
 from plumbline.operators.chains import chain_roots
-from plumbline.operators.joins import Lookup, fits_broadcast, lookup
+from plumbline.operators.joins import Lookup, fits_broadcast, lookup, prefilter
 from plumbline.sources.tables import FILE_COLUMNS, Tables
 from plumbline.sources.workspace import materialize
 
@@ -17,9 +17,8 @@ def resend_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     size, so a large file that many others replace isn't copied once for each of them.
     """
     tables = Tables(spark, data_dir)
-    resends = tables["deliveries"].where("replaces_id != delivery_id").select("delivery_id", "replaces_id")
-    involved = resends.selectExpr("explode(array(delivery_id, replaces_id)) AS delivery_id").distinct()
-    involved_rows = lookup(tables["distributor_rows"], involved, ["delivery_id"], "left_semi")
+    resends = _resends(tables)
+    involved_rows = prefilter(tables["distributor_rows"], _involved(resends))
     contents = materialize(
         records(involved_rows, "delivery_id", *FILE_COLUMNS).groupBy("delivery_id", *FILE_COLUMNS).count()
     )
@@ -52,6 +51,52 @@ def resend_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resend_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every re-sent file whether it helped: the rules that it fixes, newly fails and still fails.
+
+    A pair in which either file is empty has nothing to compare and is left out.
+    """
+    tables = Tables(spark, data_dir)
+    rows, resends = tables["distributor_rows"], _resends(tables)
+    involved_rows = prefilter(rows, _involved(resends))
+    verified = materialize(DistributorRules.of(tables).failed(involved_rows, ["delivery_id"], like=rows))
+    changes = {"fixed": "before & ~failed", "regressed": "failed & ~before", "unfixed": "failed & before"}
+    return (
+        lookup(resends, verified.toDF("replaces_id", "before"), ["replaces_id"], "inner")
+        .join(verified, "delivery_id")
+        .withColumns({f"{change}_rules": rule_numbers(mask) for change, mask in changes.items()})
+        .drop("before", "failed")
+    )
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find deliveries that hold the same records as one with a lower id, in any order.
+
+    If such a file isn't ``declared`` as a re-send, consumers count its rows twice. Files aren't
+    compared in pairs: each is reduced to a 128-bit fingerprint, the sums of two hashes of its records.
+    """
+    tables = Tables(spark, data_dir)
+    # A hash skips nulls; the flags keep (null, "x") apart from ("x", null).
+    values = ", ".join(f"{column}, {column} IS NULL" for column in FILE_COLUMNS)
+    hashes = [F.expr(f"xxhash64({seed}, {values}) AS hash_{seed}") for seed in (1, 2)]
+    content = ["n_records", "sum_1", "sum_2"]
+    files = materialize(
+        records(tables["distributor_rows"], "delivery_id", *hashes)
+        .groupBy("delivery_id")
+        .agg(
+            F.expr("count(1) AS n_records"),
+            *[F.expr(f"sum(CAST(hash_{seed} AS DECIMAL(28))) AS sum_{seed}") for seed in (1, 2)],
+        )
+    )
+    repeated = files.groupBy(*content).agg(F.min("delivery_id").alias("first_delivery_id"), F.count("*").alias("n"))
+    return (
+        lookup(files, repeated.where("n > 1"), content, "inner")
+        .where("delivery_id != first_delivery_id")
+        .join(_resends(tables), "delivery_id", "left")
+        .selectExpr("delivery_id", "first_delivery_id", "n_records", "replaces_id IS NOT NULL AS declared")
+    )
+
+
 def resend_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow re-sent files back to their original, and find the version whose report is current.
 
@@ -66,3 +111,11 @@ def resend_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     # There are no more families than deliveries, and their rows are as wide.
     with_family = Lookup(families, ["original_id"], fits=fits_broadcast(deliveries)).join(versions)
     return with_family.select("delivery_id", "original_id", "depth", "n_versions", "current_id")
+
+
+def _resends(tables: Tables) -> DataFrame:
+    return tables["deliveries"].where("replaces_id != delivery_id").select("delivery_id", "replaces_id")
+
+
+def _involved(resends: DataFrame) -> DataFrame:
+    return resends.selectExpr("explode(array(delivery_id, replaces_id)) AS delivery_id")

@@ -40,9 +40,9 @@ def unusual_record_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = records(flagged_rows(Tables(spark, data_dir)).where("broken = 0"), "delivery_id", *FILE_COLUMNS)
     features = {
         "id_letter": F.regexp_extract("distibutor_id", "([A-Z])[0-9]", 1),
-        "age_band": F.floor(whole_number(F.col("age")) / 5),
+        "age_band": F.floor(whole_number("age") / 5),
         # One band per doubling, and one for text that is no number.
-        "salary_band": F.coalesce(F.floor(F.log2(number(F.col("salary")) + 1)), F.lit(-1)),
+        "salary_band": F.coalesce(F.floor(F.log2(number("salary") + 1)), F.lit(-1)),
         "age_notation": _notation(F.col("age")),
         "salary_notation": _notation(F.col("salary")),
     }

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.jobs.distributors import CUTOFF, RULES, flagged_rows, records
+from plumbline.jobs.distributors import CUTOFF, RULES, failure_patterns
 from plumbline.sources.files import save_table
 from plumbline.sources.tables import Tables
 from plumbline.sources.workspace import materialize, output_path
@@ -28,19 +28,20 @@ _RIDGE_PENALTY = 0.05
 _WEIGHT_DECIMALS = 6
 
 
-def delivery_features(deliveries: DataFrame, flagged: DataFrame) -> DataFrame:
+def delivery_features(tables: Tables) -> DataFrame:
     """Each manifest with ``n_records`` and a column for each of :data:`FEATURES`."""
     counts = {
-        "n_records": "count(1)",
-        "n_bad": "count_if(broken != 0)",
-        **{f"n_broken_{rule_no}": f"sum(getbit(broken, {rule_no}))" for rule_no in range(len(RULES))},
+        "n_records": "sum(n)",
+        "n_bad": "sum(IF(broken != 0, n, 0))",
+        **{f"n_broken_{rule_no}": f"sum(n * getbit(broken, {rule_no}))" for rule_no in range(len(RULES))},
     }
     counted = (
-        records(flagged, "delivery_id", "broken")
+        failure_patterns(tables, "delivery_id")
         .groupBy("delivery_id")
         .agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
     )
     features = [f"CAST({feature} AS DOUBLE) AS {name}" for name, feature in FEATURES.items()]
+    deliveries = tables["deliveries"]
     described = deliveries.join(counted, "delivery_id", "left").fillna(0, list(counts))
     return described.selectExpr(*deliveries.columns, "n_records", *features)
 
@@ -75,8 +76,7 @@ def delivery_rejection_model(
 
     The weights are stored in ``rejection_model``, and the scores are computed from there.
     """
-    tables = Tables(spark, data_dir)
-    features = materialize(delivery_features(tables["deliveries"], flagged_rows(tables)))
+    features = materialize(delivery_features(Tables(spark, data_dir)))
     is_training = F.col("received_at") < cutoff
     model = fit_rejection_model(features.where(is_training))
     stored = save_table(model, output_path(spark, output_dir, "rejection_model"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import number, whole_number
 from plumbline.functions.results import computed_once
-from plumbline.jobs.distributors import CUTOFF, flagged_rows, paid_records, records, with_sender
+from plumbline.jobs.distributors import CUTOFF, DistributorRules, paid_records, records, with_sender
 from plumbline.operators.outliers import clip_outliers
 from plumbline.sources.files import save_table
 from plumbline.sources.tables import Tables
@@ -63,13 +63,15 @@ def salary_plausibility_model(
     The model is fitted on the records that arrived before ``cutoff`` and stored in ``salary_model``.
     The later records are scored from there.
     """
-    flagged = flagged_rows(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    rows, rules = tables["distributor_rows"], DistributorRules.of(tables)
     is_training = F.col("arrived_at") < cutoff
-    model = save_table(fit_salary_model(flagged.where(is_training)), output_path(spark, output_dir, "salary_model"))
-    return score_salaries(flagged.where(~is_training), model)
+    model = fit_salary_model(rules.flag(rows.where(is_training)))
+    stored = save_table(model, output_path(spark, output_dir, "salary_model"))
+    return score_salaries(rules.flag(rows.where(~is_training)), stored)
 
 
 def _earners(flagged: DataFrame) -> DataFrame:
     """The clean records with a salary of at least 1."""
-    clean = flagged.where("broken = 0").withColumn("salary", computed_once(number(F.col("salary")).cast("double")))
-    return records(clean.where("salary >= 1"), "state", whole_number(F.col("age")).alias("age"), "salary")
+    clean = flagged.where("broken = 0").withColumn("salary", computed_once(number("salary").cast("double")))
+    return records(clean.where("salary >= 1"), "state", whole_number("age").alias("age"), "salary")

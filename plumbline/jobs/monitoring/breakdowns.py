@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.text import fold_name
-from plumbline.jobs.distributors import REGISTERED, RULES, flagged_rows, records, rule_numbers, with_sender
+from plumbline.jobs.distributors import (
+    REGISTERED,
+    RULES,
+    failure_patterns,
+    flagged_rows,
+    records,
+    rule_numbers,
+    with_sender,
+)
 from plumbline.operators.ordering import first_per_group
 from plumbline.sources.tables import FILE_COLUMNS, Tables
 from plumbline.sources.workspace import materialize
@@ -18,9 +26,13 @@ def segment_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     sums = (
-        records(flagged_rows(tables), "delivery_id", "state", "broken")
+        failure_patterns(tables, "delivery_id", "state")
         .groupBy("delivery_id", "state")
-        .agg(F.expr("count(1) AS n"), F.expr("count_if(broken != 0) AS bad"), F.expr("sum(bit_count(broken)) AS breaks"))
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(IF(broken != 0, n, 0)) AS bad"),
+            F.expr("sum(n * bit_count(broken)) AS breaks"),
+        )
     )
     return (
         with_sender(sums, tables)

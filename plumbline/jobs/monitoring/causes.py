@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumbline.jobs.distributors import RULES, flagged_rows, records, rule_numbers
+from plumbline.jobs.distributors import RULES, failure_patterns, rule_numbers
 from plumbline.sources.tables import Tables
 
 
@@ -22,7 +22,7 @@ def rule_cofailures(spark: SparkSession, data_dir: str) -> DataFrame:
     # A rule fails most often together with itself, which gives its own count.
     n_a, n_b = (F.max("n_both").over(Window.partitionBy(rule)) for rule in ("rule_a", "rule_b"))
     return (
-        _failure_patterns(Tables(spark, data_dir))
+        _bad_patterns(Tables(spark, data_dir))
         .withColumn("rule_a", F.explode(rule_numbers()))
         .withColumn("rule_b", F.explode(rule_numbers()))
         .groupBy("rule_a", "rule_b")
@@ -38,13 +38,13 @@ def repair_priority_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ties go to the rule that most of the remaining records break, then to the lowest number.
     """
-    patterns = dict(_failure_patterns(Tables(spark, data_dir)).collect())
+    patterns = dict(_bad_patterns(Tables(spark, data_dir)).collect())
     steps = [(step, *repair) for step, repair in enumerate(_greedy_repairs(patterns), start=1)]
     return spark.createDataFrame(steps, "step int, rule_no int, n_freed bigint, n_still_bad bigint")
 
 
-def _failure_patterns(tables: Tables) -> DataFrame:
-    return records(flagged_rows(tables).where("broken != 0"), "broken").groupBy("broken").count()
+def _bad_patterns(tables: Tables) -> DataFrame:
+    return failure_patterns(tables).where("broken != 0").groupBy("broken").agg(F.sum("n").alias("count"))
 
 
 def _greedy_repairs(patterns: Mapping[int, int]) -> Iterator[tuple[int, int, int]]:

@@ -1 +1 @@
-"""Jobs that estimate from samples and sketches, to look at data before verifying it in full."""
+"""Jobs that describe data, exactly or from samples and sketches, before it is verified in full."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import match_ratio
-from plumbline.jobs.distributors import DistributorRules, records
+from plumbline.jobs.distributors import DistributorRules
 from plumbline.operators.profiles import distinct_profile, dominant_values, numeric_quantiles
 from plumbline.plans.distributor import STATES
 from plumbline.sources.tables import FILE_COLUMNS, Tables
@@ -20,7 +20,7 @@ def sampled_rule_estimates(spark: SparkSession, data_dir: str, fraction: float =
     """
     tables = Tables(spark, data_dir)
     drawn = tables["distributor_rows"].where(F.xxhash64("record_id") / 2.0**64 + 0.5 < fraction)
-    counts = DistributorRules.of(tables).count(records(drawn, *FILE_COLUMNS), like=drawn)
+    counts = DistributorRules.of(tables).count_records(drawn)
     return counts.select("rule_no", F.col("n_rows").alias("n_sampled"), match_ratio().alias("estimate"))
 
 

@@ -66,7 +66,7 @@ def rate_formula_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         f"struct('{model}' AS model, {model}_aupt AS units, {model}_ac AS cost, {model}_acpmpm AS stated)"
         for model in MODELS
     ]
-    amounts = F.struct(*[number(F.col(name)).alias(name) for name in ("units", "cost", "stated")])
+    amounts = F.struct(*[number(name).alias(name) for name in ("units", "cost", "stated")])
     units, cost, stated = F.col("amounts.units"), F.col("amounts.cost"), F.col("amounts.stated")
     return (
         trim_columns(Tables(spark, data_dir)["rate_candidate"], RATE_KEY)
@@ -134,7 +134,7 @@ def rate_trend_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_year(rates: DataFrame) -> DataFrame:
-    return trim_columns(rates, _SERIES).withColumn("year", computed_once(whole_number(F.col("bench_year"))))
+    return trim_columns(rates, _SERIES).withColumn("year", computed_once(whole_number("bench_year")))
 
 
 def _follows_from(stated: Column, units: Column, cost: Column) -> Column:

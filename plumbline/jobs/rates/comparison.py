@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import number, numbers_of, rounded
 from plumbline.functions.results import pick, rule_result, status
-from plumbline.operators.columns import trim_columns
-from plumbline.operators.compare import compare_tables, differences, pair_by_key, rounded_values, with_every_measure
+from plumbline.operators.columns import trim_columns, with_placeholders
+from plumbline.operators.compare import compare_tables, differences, pair_by_key, rounded_values
 from plumbline.operators.profiles import set_similarity
 from plumbline.sources.tables import RATE_KEY, RATE_MEASURES, Tables
 
@@ -103,7 +103,7 @@ def rate_tolerance_comparison(
         .withColumn("measure", pick(RATE_MEASURES, "position"))
     )
     return (
-        with_every_measure(cells, RATE_MEASURES)
+        with_placeholders(cells, "measure", RATE_MEASURES)
         .groupBy("measure")
         .agg(
             F.expr("count(position) AS n_rows"),
@@ -122,7 +122,7 @@ def rate_totals_reconciliation(spark: SparkSession, data_dir: str, measure: str
     """
     return (
         _both_releases(spark, data_dir)
-        .withColumn("amount", number(F.col(measure)))
+        .withColumn("amount", number(measure))
         .groupBy("book_id", "bt_cat", "bench_year")
         .agg(
             F.expr("count_if(in_baseline) AS n_baseline"),

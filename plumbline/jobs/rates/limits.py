@@ -42,7 +42,7 @@ def learned_rate_limits(spark: SparkSession, data_dir: str, output_dir: str | No
 def _numbers(rates: DataFrame) -> DataFrame:
     return (
         rates.select("bt_cat", F.posexplode(F.array(*RATE_MEASURES)).alias("position", "text"))
-        .select("bt_cat", "position", computed_once(number(F.col("text"))).alias("value"))
+        .select("bt_cat", "position", computed_once(number("text")).alias("value"))
         .where("value IS NOT NULL")
         .select("bt_cat", pick(RATE_MEASURES, "position").alias("measure"), "value")
     )

@@ -1,6 +1,5 @@
 """Suites that users declare in the table ``check_rules``."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -14,12 +13,12 @@ from plumbline.operators.reports import check_statuses
 from plumbline.operators.verify import count_rules
 from plumbline.plans.declared import declared_rule
 from plumbline.sources.files import empty_table
-from plumbline.sources.tables import Tables
+from plumbline.sources.tables import DELIVERED_TABLES, Tables, text_schema
 
-# The tables that declared rules may name.
-CHECKED_TABLES = ("distributor_rows", "rate_baseline", "rate_candidate")
+_IDENTITY = ("rule_id", "table_name", "check_name", "severity")
+_RESULT = f"rule_id bigint, {text_schema(*_IDENTITY[1:])}, n_rows bigint, n_match bigint, result string"
 
-_RULES_PER_SCAN = 250
+_RULES_PER_SCAN = 248
 _MAX_INLINE_VALUES = 5_000
 
 
@@ -27,9 +26,11 @@ def run_declared_rules(
     declarations: DataFrame,
     allowed_values: DataFrame,
     tables: Mapping[str, DataFrame],
+    *,
+    by: Sequence[str] = (),
     max_inline_values: int = _MAX_INLINE_VALUES,
 ) -> DataFrame:
-    """Add ``n_rows``, ``n_match`` and ``result`` to each declaration.
+    """``n_rows``, ``n_match`` and ``result`` of each declaration that names one of the tables, per group ``by``.
 
     The declarations are configuration: they are fetched and compiled into one aggregation per
     table. An unusable one fails with null counts and leaves the others alone.
@@ -37,43 +38,57 @@ def run_declared_rules(
     declared = declarations.where(F.col("table_name").isin(*tables)).collect()
     short_lists, long_lists = _named_lists(declared, allowed_values, max_inline_values)
 
-    results = [empty_table(declarations.sparkSession, "rule_id bigint, n_rows bigint, n_match bigint, result string")]
+    results = [empty_table(declarations.sparkSession, _RESULT)]
     for name, table in tables.items():
-        columns = text_columns(table)
-        compiled = [(row.rule_id, declared_rule(row, columns, short_lists)) for row in declared if row.table_name == name]
-        usable = [(rule_id, rule) for rule_id, rule in compiled if rule]
-        for start in range(0, len(usable), _RULES_PER_SCAN):
-            rule_ids, rules = zip(*usable[start : start + _RULES_PER_SCAN])
-            counts = count_rules(table, rules, long_lists)
-            results.append(counts.select(pick(rule_ids, "rule_no").alias("rule_id"), "n_rows", "n_match", "result"))
-    return declarations.join(reduce(DataFrame.unionByName, results), "rule_id", "left").fillna({"result": FAILURE})
+        own, columns = [row for row in declared if row.table_name == name], text_columns(table)
+        results.append(table.select(*by).limit(0))
+        for start in range(0, len(own), _RULES_PER_SCAN):
+            chunk = own[start : start + _RULES_PER_SCAN]
+            counts = count_rules(table, [declared_rule(row, columns, short_lists) for row in chunk], long_lists, by=by)
+            identity = {field: pick([row[field] for row in chunk], "rule_no") for field in _IDENTITY}
+            results.append(counts.withColumns(identity).drop("rule_no", "n_total"))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), results)
 
 
 def declared_suites_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every declared rule on the table it names, so that a new rule needs no new code."""
-    results = _declared_results(Tables(spark, data_dir)).withColumn("ratio", match_ratio())
+    results = _whole_table_results(Tables(spark, data_dir)).withColumn("ratio", match_ratio())
     return results.select("rule_id", "table_name", "check_name", "n_rows", "n_match", "ratio", "result")
 
 
 def check_severity_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the declared rules up to one status per check and per table, telling errors from warnings."""
-    return check_statuses(_declared_results(Tables(spark, data_dir)), table="table_name")
+    return check_statuses(_whole_table_results(Tables(spark, data_dir)), by=["table_name"])
 
 
-def _declared_results(tables: Tables) -> DataFrame:
-    checked = {name: tables.as_stored(name) for name in CHECKED_TABLES}
-    return run_declared_rules(tables["check_rules"], tables["allowed_values"], checked)
+def declared_checks_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the declared checks on every delivery and rate book by itself, to see which files make a check fail.
+
+    ``file_id`` is the delivery's or the book's id. This takes one scan per table, as for the whole tables.
+    """
+    tables = Tables(spark, data_dir)
+    files = {name: tables.as_stored(name).withColumnRenamed(key, "file_id") for name, key in DELIVERED_TABLES.items()}
+    results = run_declared_rules(tables["check_rules"], tables["allowed_values"], files, by=["file_id"])
+    return check_statuses(results, by=["table_name", "file_id"]).withColumnRenamed("table_status", "file_status")
+
+
+def _whole_table_results(tables: Tables) -> DataFrame:
+    declarations = tables["check_rules"]
+    delivered = {name: tables.as_stored(name) for name in DELIVERED_TABLES}
+    stray = declarations.where(~F.col("table_name").isin(*delivered)).select(*_IDENTITY, F.lit(FAILURE).alias("result"))
+    results = run_declared_rules(declarations, tables["allowed_values"], delivered)
+    return results.unionByName(stray, allowMissingColumns=True)
 
 
 def _named_lists(
     declared: Sequence[Row], allowed_values: DataFrame, max_inline_values: int
 ) -> tuple[dict[str, list[str]], dict[str, ValueList]]:
     """The lists that the rules name: as literal values if these are few, otherwise as tables."""
-    names = {row.list_name for row in declared if row.list_name is not None}
-    members = allowed_values.where(F.col("list_name").isin(*names)).take(max_inline_values + 1)
+    values = {row.list_name: [] for row in declared if row.list_name is not None}
+    list_name = F.col("list_name")
+    members = allowed_values.where(list_name.isin(*values)).take(max_inline_values + 1)
     if len(members) > max_inline_values:
-        return {}, {name: ValueList(allowed_values.where(F.col("list_name") == name), "allowed_value") for name in names}
-    values = defaultdict(list)
+        return {}, {name: ValueList(allowed_values.where(list_name == name), "allowed_value") for name in values}
     for member in members:
         values[member.list_name].append(member.allowed_value)
-    return {name: values[name] for name in names}, {}
+    return values, {}

@@ -7,7 +7,7 @@ from plumbline.functions.results import status
 from plumbline.functions.strict_json import with_json_fields
 from plumbline.functions.text import fold_case
 from plumbline.jobs.distributors import DistributorRules
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import lookup, prefilter
 from plumbline.plans.distributor import DISTRIBUTOR
 from plumbline.sources.files import save_table
 from plumbline.sources.run_config import RUN_MODES
@@ -19,15 +19,14 @@ def run_request_dispatch(spark: SparkSession, data_dir: str, output_dir: str | N
     """Serve every run request and write its outcome to the table ``run_log``.
 
     A request is refused (``bad_config``, ``unknown_mode``, ``unknown_file``), ``skipped`` because its
-    delivery has no rows, or verified, with ``n_failed`` failed rules. Only deliveries with a valid
-    request are verified, and each of them once, however many requests name it.
+    delivery has no rows, or verified, with ``n_failed`` failed rules. A delivery is verified once,
+    however many requests name it.
     """
     tables = Tables(spark, data_dir)
     rows = tables["distributor_rows"]
     requests = materialize(_with_refusal(tables["run_requests"]).select("request_id", "delivery_id", "refusal"))
 
-    wanted = requests.where("refusal IS NULL").select("delivery_id").distinct()
-    requested_rows = lookup(rows, wanted, ["delivery_id"], "left_semi")
+    requested_rows = prefilter(rows, requests.where("refusal IS NULL").select("delivery_id"))
     verified = materialize(DistributorRules.of(tables).failed(requested_rows, ["delivery_id"], like=rows))
 
     verdict = F.when(F.isnull("failed"), "skipped").otherwise(status(F.col("failed") == 0))

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import reports
-from plumbline.operators.verify import Lists, verify
+from plumbline.operators.outcomes import Lists
+from plumbline.operators.verify import verify
 from plumbline.plans.catalog import suite_named
 from plumbline.sources.files import logged_failure, read_file, write_file, write_summary
 from plumbline.sources.run_config import CLUSTER_ROOT, RunConfig

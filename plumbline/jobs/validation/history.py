@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.jobs.distributors import CUTOFF, DistributorRules
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import prefilter
+from plumbline.operators.ordering import within_span
 from plumbline.sources.commits import KeyedTable
 from plumbline.sources.tables import Tables
 from plumbline.sources.workspace import materialize, output_path
@@ -28,9 +29,10 @@ class ReportHistory:
         """Insert or replace the reports for which these deliveries are the latest.
 
         A delivery without rows or without a business day reports nothing. The winners are settled
-        from the manifests first and only their rows are verified. A delivery can't beat itself, so
-        merges may be repeated and may come in any order.
+        from the manifests before anything is verified. A delivery can't beat itself, so merges may
+        be repeated and may come in any order.
         """
+        rows = rows.where(within_span(deliveries, "delivery_id"))
         version = F.struct("received_at", "delivery_id")
         standing = self.table.read().where("rule_no = 0").select(*_REPORT_KEY, version.alias("standing"))
         winners = materialize(
@@ -44,7 +46,7 @@ class ReportHistory:
         )
         if winners.isEmpty():
             return
-        winning_rows = lookup(rows, winners.select("delivery_id"), ["delivery_id"], "left_semi")
+        winning_rows = prefilter(rows, winners.select("delivery_id"))
         reports = rules.count(winning_rows, ["delivery_id"], like=rows).join(winners, "delivery_id")
         self.table.upsert(f"merge-{len(self.table.commit_names())}", reports)
 

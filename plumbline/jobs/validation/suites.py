@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.jobs.distributors import RULE_COLUMNS, DistributorRules
-from plumbline.jobs.validation.declared import CHECKED_TABLES
 from plumbline.operators.profiles import text_hygiene
 from plumbline.operators.reports import raw_results
 from plumbline.operators.verify import verify
 from plumbline.plans.catalog import register_suite, suite_for_file, suite_named
 from plumbline.plans.rules import Suite, satisfies
-from plumbline.sources.tables import Tables
+from plumbline.sources.tables import DELIVERED_TABLES, Tables
 
 ORDER_LINES = register_suite(
     Suite.of(
@@ -57,6 +56,6 @@ def text_hygiene_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     profiles = [
-        text_hygiene(tables.as_stored(name)).select(F.lit(name).alias("table_name"), "*") for name in CHECKED_TABLES
+        text_hygiene(tables.as_stored(name)).select(F.lit(name).alias("table_name"), "*") for name in DELIVERED_TABLES
     ]
     return reduce(DataFrame.unionByName, profiles)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.jobs.distributors import DistributorRules, with_sender
+from plumbline.jobs.distributors import RULES, DistributorRules, with_sender
+from plumbline.operators.outcomes import mask_columns, with_outcomes
 from plumbline.operators.reports import SUMMARY_FIELDS, summary_text
-from plumbline.operators.verify import describe
+from plumbline.operators.verify import count_outcomes, describe
 from plumbline.plans.distributor import DISTRIBUTOR
 from plumbline.sources.files import write_summary
 from plumbline.sources.tables import Tables
@@ -18,8 +19,9 @@ def sender_summary_export(spark: SparkSession, data_dir: str, output_dir: str |
     Rows without a manifest belong to no sender and are left out. A rerun replaces all summaries.
     """
     tables = Tables(spark, data_dir)
-    rows = tables["distributor_rows"]
-    counts = DistributorRules.of(tables).count(with_sender(rows, tables, "inner"), ["sender"], like=rows)
+    tested = with_outcomes(tables["distributor_rows"], RULES, DistributorRules.of(tables).lists)
+    per_delivery = tested.groupBy("delivery_id", *mask_columns(RULES)).count()
+    counts = count_outcomes(with_sender(per_delivery, tables, "inner"), RULES, "count", by=["sender"])
     results = describe(materialize(counts), DISTRIBUTOR)
 
     lines = results.withColumn("sender", _folder_name(F.col("sender"))).repartition("sender")

@@ -1,12 +1,12 @@
 """Column-wise transforms that prepare a table for verification or comparison."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import number_of, rounded
-from plumbline.functions.text import sql_name
+from plumbline.functions.text import sql_literal, sql_name
 
 
 def apply_to_columns(table: DataFrame, columns: Sequence[str], operation: Callable[[Column], Column]) -> DataFrame:
@@ -39,3 +39,10 @@ def select_for_comparison(table: DataFrame, grouping: Sequence[str], numeric: Se
 def normalize(table: DataFrame, grouping: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """Keep the grouping columns, trimmed, and the numeric columns, rounded."""
     return round_columns(select_for_comparison(table, grouping, numeric), numeric)
+
+
+def with_placeholders(rows: DataFrame, column: str, values: Iterable[str | int]) -> DataFrame:
+    """Add a row of nulls for each value of a column, so that grouping by it also reports those without rows."""
+    every_value = f"explode(array({', '.join(map(sql_literal, values))})) AS {sql_name(column)}"
+    placeholders = rows.sparkSession.range(1, numPartitions=1).selectExpr(every_value)
+    return rows.unionByName(placeholders, allowMissingColumns=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.numbers import numbers_of, rounded
 from plumbline.functions.results import pick, status
 from plumbline.functions.text import sql_name
-from plumbline.operators.columns import select_for_comparison
+from plumbline.operators.columns import select_for_comparison, with_placeholders
 from plumbline.operators.joins import Lookup
 from plumbline.sources.workspace import materialize
 
@@ -41,7 +41,7 @@ def compare_tables(left: DataFrame, right: DataFrame, grouping: Sequence[str], n
     """
     sides = [select_for_comparison(table, grouping, numeric) for table in (left, right)]
     found = differences(*sides, grouping, numeric, rounded_values).select("measure", "in_left")
-    counts = with_every_measure(found, numeric).groupBy("measure").agg(
+    counts = with_placeholders(found, "measure", numeric).groupBy("measure").agg(
         F.expr("count_if(in_left) AS n_left_only"), F.expr("count_if(NOT in_left) AS n_right_only")
     )
     return counts.withColumn("result", status(F.expr("n_left_only + n_right_only = 0")))
@@ -105,9 +105,3 @@ def pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         F.expr("min(r) AS right_values"),
         F.expr("NOT (min(l) <=> max(l) AND min(r) <=> max(r)) AS ambiguous"),
     )
-
-
-def with_every_measure(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add a row of nulls for each ``measure``, so that grouping by it also reports those without rows."""
-    placeholders = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(measures))).alias("measure"))
-    return rows.unionByName(placeholders, allowMissingColumns=True)

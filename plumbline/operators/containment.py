@@ -105,3 +105,29 @@ def days_outside_terms(days: DataFrame, terms: DataFrame, key: str) -> DataFrame
         .where("asked AND covered IS NOT TRUE AND (started OR next_valid_from IS NOT NULL)")
         .drop("asked", "covered")
     )
+
+
+def term_faults(terms: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: ``n_terms``, and how many of them are void, overlap an earlier one, or follow a gap.
+
+    A term is void if it covers no day; such terms neither overlap nor close a gap. Terms with the
+    same start are summed first, so the window sees one row per calendar day at most.
+    """
+    spans = terms.selectExpr(key, "unix_date(valid_from) AS start", f"coalesce(unix_date(valid_to), {2**31 - 1}) AS end")
+    earlier = Window.partitionBy(key).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        spans.groupBy(key, "start")
+        .agg(
+            F.expr("count(1) AS n"),
+            F.expr("count_if(end > start) AS n_valid"),
+            F.expr("max(IF(end > start, end, NULL)) AS end"),
+        )
+        .withColumn("reach", F.max("end").over(earlier))
+        .groupBy(key)
+        .agg(
+            F.expr("sum(n) AS n_terms"),
+            F.expr("sum(n - n_valid) AS n_void"),
+            F.expr("sum(IF(reach > start, n_valid, greatest(n_valid - 1, 0))) AS n_overlapping"),
+            F.expr("count_if(n_valid > 0 AND reach < start) AS n_gaps"),
+        )
+    )

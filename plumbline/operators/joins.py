@@ -23,6 +23,8 @@ BROADCAST_SETTING = "spark.plumbline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
+# Files this many times smaller than the limit are far below what Spark broadcasts unasked.
+_COMPRESSION_ALLOWANCE = 64
 _SAMPLE_FRACTION = 0.01
 # No key outside this many of the most frequent ones can hold over a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -60,7 +62,7 @@ class Lookup:
             return join_on(rows, self._table.hint("merge"), self._on, how, null_safe=self._null_safe)
 
         # The input partition is the salt: it separates even identical rows, and a task that is
-        # run again assigns the same salts.
+        # run again assigns the same salts. Filters aren't pushed past it, so apply them first.
         fan_out = shuffle_partitions(rows.sparkSession)
         is_hot = _key_hash(rows.select(*self._on).schema).isin(hot)
         salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % fan_out).otherwise(0))
@@ -73,16 +75,19 @@ class ValueList:
     """Allowed values that lie in a column of a table, compared as text. Repeats don't matter."""
 
     def __init__(self, table: DataFrame, column: str) -> None:
-        values = table.select(_as_list_value(column).alias("_list_value")).dropna()
-        members = values.distinct().withColumn("_is_member", F.lit(True))
-        self._members = Lookup(members, ["_list_value"], fits=fits_broadcast(values))
+        self._values = table.selectExpr(f"{_as_text(column)} AS _list_value").dropna()
+        self.fits = fits_broadcast(self._values)
 
     def mark(self, rows: DataFrame, column: str, flag: str, *, like: DataFrame | None = None) -> DataFrame:
         """Add the boolean ``flag``: whether ``column`` is null or in the list."""
-        value = _as_list_value(column)
+        value = F.expr(_as_text(column))
+        if self.fits:
+            return rows.withColumn(flag, value.isNull() | value.isin(F.broadcast(self._values)))
+
+        members = Lookup(self._values.distinct().withColumn("_is_member", F.lit(True)), ["_list_value"], fits=False)
         like = None if like is None else like.select(value.alias("_list_value"))
         return (
-            self._members.join(rows.withColumn("_list_value", value), like=like)
+            members.join(rows.withColumn("_list_value", value), like=like)
             .withColumn(flag, F.expr("_list_value IS NULL OR _is_member IS NOT NULL"))
             .drop("_list_value", "_is_member")
         )
@@ -101,6 +106,14 @@ def lookup(
     return Lookup(table, on, null_safe=null_safe).join(rows, how, like=like)
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows whose key isn't among ``keys``, but only if that takes no shuffle.
+
+    For work whose surplus results a later join discards anyway, and that costs less than moving the rows.
+    """
+    return join_on(rows, F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False
 ) -> DataFrame:
@@ -114,12 +127,15 @@ def join_on(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's rows, measured uncompressed, are within ``spark.plumbline.broadcastBytes``.
 
-    Nothing fits in a session that has switched Spark's own broadcast joins off.
+    Nothing fits in a session that has switched Spark's own broadcast joins off. A table that stems
+    from tiny files isn't worth the job that would measure it.
     """
     settings = table.sparkSession.conf
     limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    if _estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
+        return True
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
     [(size,)] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
     return size <= limit
@@ -145,6 +161,11 @@ def _key_hash(keys: StructType) -> Column:
     return F.xxhash64(*[F.col(sql_name(key.name)).try_cast(key.dataType) for key in keys])
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, which PySpark can only print."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _field_bytes(field: StructField) -> str:
     name = sql_name(field.name)
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -155,5 +176,5 @@ def _field_bytes(field: StructField) -> str:
     return "8"
 
 
-def _as_list_value(column: str) -> Column:
-    return F.col(sql_name(column)).cast("string")
+def _as_text(column: str) -> str:
+    return f"CAST({sql_name(column)} AS STRING)"

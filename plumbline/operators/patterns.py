@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import pick
-from plumbline.functions.text import sql_name, sql_text
+from plumbline.functions.text import sql_literal, sql_name
 from plumbline.operators.joins import lookup
 from plumbline.operators.ordering import first_per_group
 from plumbline.sources.workspace import materialize
@@ -36,7 +36,7 @@ def conditional_rules(
     # A pair without a where column counts the values of all rows.
     pairs = [(where, column) for where in [None, *where_columns] for column in columns if where != column]
     cells = [
-        f"struct({pair} AS pair, {sql_name(where) if where else sql_text('')} AS where_value, {sql_name(column)} AS value)"
+        f"struct({pair} AS pair, {sql_name(where) if where else sql_literal('')} AS where_value, {sql_name(column)} AS value)"
         for pair, (where, column) in enumerate(pairs)
     ]
     leaders = materialize(

@@ -1,4 +1,8 @@
-"""Column profiles that take one pass and a fixed amount of state per group."""
+"""Column profiles that take one pass and a fixed amount of state per group.
+
+A sketch is small, but a million tasks send a million of them. They are therefore merged in two
+steps, so that no task receives more than a small share.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import number_of
-from plumbline.functions.results import pick, status
+from plumbline.functions.numbers import number, number_of
+from plumbline.functions.results import computed_once, pick, status
 from plumbline.functions.text import sql_name
-from plumbline.operators.columns import text_columns
-from plumbline.operators.compare import Values, with_every_measure
+from plumbline.operators.columns import text_columns, with_placeholders
+from plumbline.operators.compare import Values
 from plumbline.operators.verify import count_rules
 from plumbline.plans import conditions
 from plumbline.plans.rules import satisfies
@@ -27,6 +31,11 @@ _DISTINCT_SKETCH_BITS = 14
 _SET_SKETCH_BITS = 15
 # Tracking this many values, counts are off by about 0.02% of the rows at most.
 _TRACKED_VALUES = 10_000
+# At this size, a quantile's rank is off by less than 0.04% in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 8192
+
+# Tasks of one share have their sketches merged first.
+_SHARE = "spark_partition_id() % 1024 AS _share"
 
 
 def text_hygiene(table: DataFrame) -> DataFrame:
@@ -43,6 +52,32 @@ def text_hygiene(table: DataFrame) -> DataFrame:
     return counts.withColumns({f"{name}_result": status(F.expr(f"n_{name} = n_rows AND n_rows > 0")) for name in required})
 
 
+def content_types(table: DataFrame, min_percent: int = 95) -> DataFrame:
+    """Per string column with rows: how many values are blank, integers, other numbers and other text.
+
+    ``likely_type`` is the narrowest type that fits ``min_percent`` of the values that aren't blank.
+    """
+    columns = text_columns(table)
+    needed = f"{min_percent} * (n_integer + n_decimal + n_text)"
+    likely_type = f"""CASE WHEN n_integer + n_decimal + n_text = 0 THEN NULL
+                           WHEN 100 * n_integer >= {needed} THEN 'integer'
+                           WHEN 100 * (n_integer + n_decimal) >= {needed} THEN 'decimal'
+                           ELSE 'text' END"""
+    return (
+        table.selectExpr(f"posexplode(array({', '.join(map(sql_name, columns))})) AS (position, text)")
+        .withColumn("number", computed_once(number("text")))
+        .selectExpr("position", "text != '' AS filled", "number = CAST(number AS BIGINT) AS is_integer")
+        .groupBy(pick(columns, "position").alias("column_name"))
+        .agg(
+            F.expr("count_if(filled IS NOT TRUE) AS n_blank"),
+            F.expr("count_if(is_integer) AS n_integer"),
+            F.expr("count_if(NOT is_integer) AS n_decimal"),
+            F.expr("count_if(filled AND is_integer IS NULL) AS n_text"),
+        )
+        .withColumn("likely_type", F.expr(likely_type))
+    )
+
+
 def distinct_profile(rows: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
     """Per ``column_name`` and ``period``: ``n_rows``, ``n_null`` and ``approx_distinct``.
 
@@ -56,7 +91,8 @@ def distinct_profile(rows: DataFrame, columns: Sequence[str], period: Column) ->
         for name, hashed in zip(columns, hashes)
     ]
     return (
-        rows.groupBy(period.alias("own_period"))
+        rows.select(*map(sql_name, columns), period.alias("own_period"), F.expr(_SHARE))
+        .groupBy("own_period", "_share")
         .agg(F.count("*").alias("n"), F.array(*summaries).alias("summaries"))
         .selectExpr("own_period", "n", "posexplode_outer(summaries) AS (position, summary)")
         .selectExpr("*", "explode(array_distinct(array(own_period, NULL))) AS period")
@@ -70,17 +106,18 @@ def distinct_profile(rows: DataFrame, columns: Sequence[str], period: Column) ->
 
 
 def numeric_quantiles(rows: DataFrame, by: Sequence[str], columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per group, ``column_name`` and ``percent``: a ``quantile`` whose rank is off by 0.01% at most."""
+    """Per group, ``column_name`` and ``percent``: an approximate ``quantile`` of the ``n_values`` numbers."""
     numbers = F.array(*[number_of(rows, name).cast("double") for name in columns])
+    ranks = ", ".join(f"{percent / 100}D" for percent in percents)
     return (
         rows.select(*by, F.posexplode(numbers).alias("position", "value"))
         .where("value IS NOT NULL")
+        .selectExpr("*", _SHARE)
+        .groupBy(*by, "position", "_share")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy(*by, "position")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx("value", [percent / 100 for percent in percents], 10_000).alias("quantiles"),
-        )
-        .selectExpr("*", "posexplode(quantiles) AS (step, quantile)")
+        .agg(F.sum("n").alias("n_values"), F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .selectExpr("*", f"posexplode(kll_sketch_get_quantile_double(sketch, array({ranks}))) AS (step, quantile)")
         .select(
             *by,
             pick(columns, "position").alias("column_name"),
@@ -100,11 +137,15 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     cutoff = 0.75 * min_share
     most = math.ceil(1 / cutoff)
     tracked = max(_TRACKED_VALUES, 20 * most)
-    sketches = [F.expr(f"approx_top_k(CAST({sql_name(name)} AS STRING), {most}, {tracked})") for name in columns]
+    sketches = [f"approx_top_k_accumulate(CAST({sql_name(name)} AS STRING), {tracked})" for name in columns]
     return (
-        rows.select(F.count("*").alias("n_rows"), F.array(*sketches).alias("tops"))
-        .selectExpr("n_rows", "posexplode_outer(tops) AS (position, top)")
-        .selectExpr("n_rows", "position", "inline(top) AS (frequent_value, approx_rows)")
+        rows.selectExpr(*map(sql_name, columns), _SHARE)
+        .groupBy("_share")
+        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(sketches)}) AS sketches"))
+        .selectExpr("n", "posexplode_outer(sketches) AS (position, sketch)")
+        .groupBy("position")
+        .agg(F.sum("n").alias("n_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {most})) AS (frequent_value, approx_rows)")
         .where(f"frequent_value IS NOT NULL AND approx_rows >= {cutoff} * n_rows")
         .select(pick(columns, "position").alias("column_name"), "frequent_value", "approx_rows")
     )
@@ -123,13 +164,16 @@ def set_similarity(
         # A hash skips nulls; the flags keep (null, "x") apart from ("x", null).
         key = F.xxhash64(*keys, *[F.isnull(name) for name in keys])
         cells = table.select(key.alias("key"), F.posexplode(values(table, measures)).alias("position", "value"))
-        return cells.select(pick(measures, "position").alias("measure"), F.xxhash64("key", "value").alias(side))
+        return cells.select("position", F.xxhash64("key", "value").alias(side))
 
     pairs = hashed_pairs(left, "l").unionByName(hashed_pairs(right, "r"), allowMissingColumns=True)
     return (
-        with_every_measure(pairs, measures)
-        .groupBy("measure")
+        with_placeholders(pairs, "position", range(len(measures)))
+        .selectExpr("*", _SHARE)
+        .groupBy("position", "_share")
         .agg(*[F.theta_sketch_agg(side, _SET_SKETCH_BITS).alias(side) for side in "lr"])
+        .groupBy(pick(measures, "position").alias("measure"))
+        .agg(*[F.theta_union_agg(side, _SET_SKETCH_BITS).alias(side) for side in "lr"])
         .selectExpr(
             "measure",
             "theta_sketch_estimate(l) AS approx_left",

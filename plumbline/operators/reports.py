@@ -61,19 +61,19 @@ def summary_text(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return results.groupBy(*by).agg(F.array_join(lines["line"], "").alias("summary"))
 
 
-def check_statuses(results: DataFrame, table: str = "file_name") -> DataFrame:
-    """Roll rule results up to a ``check_status`` per check and a ``table_status`` per ``table``.
+def check_statuses(results: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Roll rule results up to a ``check_status`` per check and a ``table_status`` per group ``by``.
 
     The status is the worst severity among the failed rules, or ``Success`` if none failed. Any
     severity other than ``Warning`` counts as an error.
     """
     failed, is_warning = F.col("result") == FAILURE, F.col("severity").eqNullSafe(WARNING)
-    checks = results.groupBy(table, "check_name").agg(
+    checks = results.groupBy(*by, "check_name").agg(
         F.count("*").alias("n_rules"),
         F.count_if(failed & is_warning).alias("n_warnings"),
         F.count_if(failed & ~is_warning).alias("n_errors"),
     )
-    whole_table = Window.partitionBy(table)
+    whole_table = Window.partitionBy(*by)
     return checks.withColumns(
         {
             "check_status": _worst(F.col("n_errors"), F.col("n_warnings")),

@@ -1,30 +1,27 @@
-"""Evaluation of rules: per row, per group or for a whole table.
+"""Verifying a table, or each of its groups.
 
 However many rules there are, they become one projection and one aggregation, so the table is
 scanned once and each task sends on one row of counts per group. Only lists that are supplied as
 tables add a join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
 
-from plumbline.functions.numbers import number, whole_number
 from plumbline.functions.results import match_ratio, pick, rule_result
-from plumbline.functions.text import fold_name, sql_name
-from plumbline.operators.joins import ValueList
-from plumbline.plans.conditions import ReadAs, Reading
+from plumbline.operators.outcomes import (
+    RULES_PER_MASK,
+    Lists,
+    can_evaluate,
+    covers_sql,
+    mask_columns,
+    matches_sql,
+    with_outcomes,
+)
 from plumbline.plans.rules import Rule, Suite
 
-Lists = Mapping[str, ValueList]
-
-MAX_MASK_RULES = 63
-
-_MISSING_COLUMN_ERRORS = ("UNRESOLVED_COLUMN", "AMBIGUOUS_REFERENCE", "FIELD_NOT_FOUND")
-
 
 def verify(
     rows: DataFrame,
@@ -40,10 +37,28 @@ def verify(
     null counts, because a table of the wrong shape can't be trusted. With ``isolate_missing`` only
     the rules that need the column fail.
     """
-    rules = [rule if can_evaluate(rows, rule) else None for rule in suite.rules]
-    if None in rules and not isolate_missing:
-        rules = [None] * len(rules)
-    return describe(count_rules(rows, rules, lists, by=by), suite)
+    return describe(count_rules(rows, _evaluable(rows, suite, isolate_missing), lists, by=by), suite)
+
+
+def verify_while_writing(
+    rows: DataFrame, suite: Suite, write: Callable[[DataFrame], object], lists: Lists | None = None
+) -> DataFrame:
+    """Hand the rows to ``write`` and return what :func:`verify` would, without reading them again.
+
+    The counts are observed as the rows pass, so ``write`` must consume them exactly once. It
+    shouldn't sort them, since that samples them first.
+    """
+    rules = _evaluable(rows, suite, isolate_missing=False)
+    observation = Observation()
+    observed = with_outcomes(rows, rules, lists).observe(observation, *map(F.expr, _totals(rules, "1L")))
+    write(observed.drop(*mask_columns(rules)))
+    totals = rows.sparkSession.range(1, numPartitions=1).withColumns(
+        {
+            name: F.lit(value).cast("array<bigint>" if isinstance(value, list) else "bigint")
+            for name, value in observation.get.items()
+        }
+    )
+    return describe(_per_rule(totals, rules, by=()), suite)
 
 
 def describe(counts: DataFrame, suite: Suite) -> DataFrame:
@@ -76,19 +91,14 @@ def count_rules(
     of them that match. A rule given as None can't be evaluated: it fails with null counts.
     ``rows`` may be a stream; for ``like`` see :meth:`plumbline.operators.joins.Lookup.join`.
     """
-    counts = [_counts(rule_no, rule) for rule_no, rule in enumerate(rules)]
-    counters = ", ".join(f"struct({n_rows} AS n_rows, {n_match} AS n_match)" for n_rows, n_match in counts)
-    totals = (
-        with_outcomes(rows, rules, lists, like=like)
-        .groupBy(*by)
-        .agg(F.expr("count(1) AS n_total"), F.expr(f"array({counters}) AS _counters"))
-    )
-    min_percent = pick([rule.min_percent if rule else 100 for rule in rules], "rule_no")
-    return (
-        totals.select(*by, "n_total", F.posexplode_outer("_counters").alias("rule_no", "_counter"))
-        .select(*by, "rule_no", "n_total", "_counter.*")
-        .withColumn("result", rule_result(min_percent))
-    )
+    return count_outcomes(_weighted_outcomes(rows, rules, lists, by, like), rules, "_weight", by=by)
+
+
+def count_outcomes(
+    tested: DataFrame, rules: Sequence[Rule | None], weight: str, *, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`count_rules`, for rows that already have their outcomes and each stand for ``weight`` rows."""
+    return _per_rule(tested.groupBy(*by).agg(*map(F.expr, _totals(rules, weight))), rules, by)
 
 
 def failed_rules(
@@ -100,106 +110,59 @@ def failed_rules(
     like: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with ``failed``: a bigint in which bit ``rule_no`` is set for each failed rule."""
-    fails = []
+    if len(rules) > 2 * RULES_PER_MASK:
+        raise ValueError(f"One bigint holds at most {2 * RULES_PER_MASK} rules, not {len(rules)}")
+    bits = []
     for rule_no, rule in enumerate(rules):
-        n_rows, n_match = _counts(rule_no, rule)
-        fails.append(f"{n_rows} = 0 OR 100 * {n_match} < {rule.min_percent} * {n_rows}")
-    return with_outcomes(rows, rules, lists, like=like).groupBy(*by).agg(_mask(fails).alias("failed"))
+        n_rows, n_match = _counts(rule_no, rule, "_weight")
+        bits.append(f"IF({n_rows} > 0 AND 100 * {n_match} >= {rule.min_percent} * {n_rows}, 0L, {1 << rule_no}L)")
+    return _weighted_outcomes(rows, rules, lists, by, like).groupBy(*by).agg(F.expr(f"{' | '.join(bits)} AS failed"))
 
 
-def with_broken(
-    rows: DataFrame, rules: Sequence[Rule], lists: Lists | None = None, *, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``broken``: a bigint in which bit ``rule_no`` is set for each rule that the row breaks.
-
-    Eight bytes then stand in for the tested columns in every later shuffle.
-    """
-    outcomes = [outcome_column(rule_no) for rule_no in range(len(rules))]
-    broken = _mask([f"{outcome} IS FALSE" for outcome in outcomes])
-    return with_outcomes(rows, rules, lists, like=like).withColumn("broken", broken).drop(*outcomes)
+def _evaluable(rows: DataFrame, suite: Suite, isolate_missing: bool) -> list[Rule | None]:
+    """The suite's rules, with None for those that fail because of a missing column."""
+    rules = [rule if can_evaluate(rows, rule) else None for rule in suite.rules]
+    return rules if isolate_missing or None not in rules else [None] * len(rules)
 
 
-def with_outcomes(
-    rows: DataFrame, rules: Sequence[Rule | None], lists: Lists | None = None, *, like: DataFrame | None = None
+def _weighted_outcomes(
+    rows: DataFrame, rules: Sequence[Rule | None], lists: Lists | None, by: Sequence[str], like: DataFrame | None
 ) -> DataFrame:
-    """Add an :func:`outcome_column` per rule: true if the row matches, false if not, null if not covered."""
-    readings = {reading.name: reading for rule in rules if rule for reading in rule.readings}
-    listed = [reading for reading in readings.values() if reading.kind is ReadAs.LISTED]
-    before_joins, after_joins = {}, {}
-    for rule_no, rule in enumerate(rules):
-        if rule:
-            needs_join = any(reading.kind is ReadAs.LISTED for reading in rule.readings)
-            (after_joins if needs_join else before_joins)[outcome_column(rule_no)] = F.expr(rule.outcome_sql)
-
-    # What needs no list is evaluated first, so a list too large to broadcast shuffles booleans, not text.
-    tested = _with_readings(rows, [reading for reading in readings.values() if reading not in listed])
-    tested = tested.withColumns(before_joins)
-    for reading in listed:
-        if reading.list_name not in (lists or {}):
-            raise ValueError(f"The rules need the list {reading.list_name!r}")
-        tested = lists[reading.list_name].mark(tested, _field(rows, reading).name, reading.name, like=like)
-    return tested.withColumns(after_joins).selectExpr(*map(sql_name, rows.columns), *before_joins, *after_joins)
-
-
-def outcome_column(rule_no: int) -> str:
-    """The name of the column in which :func:`with_outcomes` puts a rule's outcome."""
-    return f"_rule_{rule_no}"
-
-
-def can_evaluate(rows: DataFrame, rule: Rule) -> bool:
-    """Whether the table has, exactly once, every column that the rule needs. No job is run."""
-    if any(len(_fields_named(rows, reading.column)) != 1 for reading in rule.readings):
-        return False
-    for sql in rule.free_sql:
-        try:
-            rows.selectExpr(sql)
-        except AnalysisException as error:
-            if not (error.getCondition() or "").startswith(_MISSING_COLUMN_ERRORS):
-                raise
-            return False
-    return True
-
-
-def _counts(rule_no: int, rule: Rule | None) -> tuple[str, str]:
+    tested = with_outcomes(rows, rules, lists, like=like)
+    shuffled = any(not lists[name].fits for rule in rules if rule for name in rule.list_names)
+    if by and shuffled and not rows.isStreaming:
+        # The join has scattered every group over all tasks. Sent on as masks, its rows are a
+        # fraction of the size that they would be as one counter per rule.
+        return tested.groupBy(*by, *mask_columns(rules)).agg(F.expr("count(1) AS _weight"))
+    return tested.selectExpr("*", "1L AS _weight")
+
+
+def _totals(rules: Sequence[Rule | None], weight: str) -> list[str]:
+    """The aggregates of a group: its size, and the two counts of all rules as arrays."""
+    n_rows, n_match = zip(*[_counts(rule_no, rule, weight) for rule_no, rule in enumerate(rules)])
+    return [
+        f"{_sum(weight)} AS n_total",
+        f"array({', '.join(n_rows)}) AS _covered",
+        f"array({', '.join(n_match)}) AS _matching",
+    ]
+
+
+def _per_rule(totals: DataFrame, rules: Sequence[Rule | None], by: Sequence[str]) -> DataFrame:
+    min_percent = pick([rule.min_percent if rule else 100 for rule in rules], "rule_no")
+    return (
+        totals.selectExpr("*", "posexplode_outer(_covered) AS (rule_no, n_rows)")
+        .select(*by, "rule_no", "n_total", "n_rows", F.expr("_matching[rule_no] AS n_match"))
+        .withColumn("result", rule_result(min_percent))
+    )
+
+
+def _counts(rule_no: int, rule: Rule | None, weight: str) -> tuple[str, str]:
     """The aggregates for a rule's ``n_rows`` and ``n_match``."""
     if rule is None:
         return "CAST(NULL AS BIGINT)", "CAST(NULL AS BIGINT)"
-    outcome = outcome_column(rule_no)
-    return f"count({outcome})" if rule.scope else "count(1)", f"count(1) FILTER (WHERE {outcome})"
-
-
-def _mask(bits: Sequence[str]) -> Column:
-    if len(bits) > MAX_MASK_RULES:
-        raise ValueError(f"A mask holds at most {MAX_MASK_RULES} rules, not {len(bits)}")
-    return F.expr(" | ".join(f"IF({is_set}, {1 << position}L, 0L)" for position, is_set in enumerate(bits)))
-
-
-def _with_readings(rows: DataFrame, readings: Sequence[Reading]) -> DataFrame:
-    """Add each reading as a column. A text is parsed once even if it is read in both numeric ways."""
-    direct, cut = {}, {}
-    for reading in readings:
-        field = _field(rows, reading)
-        stored = sql_name(field.name)
-        text = F.expr(f"CAST({stored} AS STRING)")
-        if reading.kind is ReadAs.TEXT:
-            direct[reading.name] = text
-        elif reading.kind is ReadAs.STORED or isinstance(field.dataType, NumericType):
-            direct[reading.name] = F.expr(stored)
-        else:
-            parsed = Reading(reading.column, ReadAs.NUMBER).name
-            if parsed not in direct:
-                direct[parsed] = number(text)
-            if reading.kind is ReadAs.WHOLE_NUMBER:
-                cut[reading.name] = whole_number(text, F.col(parsed))
-    return rows.withColumns(direct).withColumns(cut)
-
-
-def _field(rows: DataFrame, reading: Reading) -> StructField:
-    fields = _fields_named(rows, reading.column)
-    if len(fields) != 1:
-        raise ValueError(f"The rules need exactly one column {reading.column}, but the table has {rows.columns}")
-    return fields[0]
-
-
-def _fields_named(rows: DataFrame, name: str) -> list[StructField]:
-    return [field for field in rows.schema if fold_name(field.name) == fold_name(name)]
+    covered = f"IF({covers_sql(rule_no)}, {weight}, 0L)" if rule.scope else weight
+    return _sum(covered), _sum(f"IF({matches_sql(rule_no)}, {weight}, 0L)")
+
+
+def _sum(amount: str) -> str:
+    return f"coalesce(sum({amount}), 0L)"

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from enum import Enum
 
-from plumbline.functions.text import fold_name, sql_text
+from plumbline.functions.text import fold_name, sql_literal
 
 Bound = int | float | Decimal
 
@@ -112,14 +112,14 @@ def trimmed(column: str) -> Condition:
 def equal_text(column: str, value: str | None) -> Condition:
     """The value is exactly this text. Null equals nothing."""
     text = Reading(column, ReadAs.TEXT)
-    literal = "NULL" if value is None else sql_text(value)
+    literal = sql_literal(value)
     return Condition(f"{column} = {literal}", f"{text} = {literal}", (text,))
 
 
 def one_of(column: str, values: Iterable[str]) -> Condition:
     """The value is null or exactly one of a few texts. For long lists see :func:`in_list`."""
     text = Reading(column, ReadAs.TEXT)
-    literals = ",".join(sql_text(value) for value in values)
+    literals = ",".join(sql_literal(value) for value in values)
     sql = f"{text} IS NULL OR {text} IN ({literals})" if literals else f"{text} IS NULL"
     return Condition(f"`{column}` IS NULL OR `{column}` IN ({literals})", sql, (text,))
 

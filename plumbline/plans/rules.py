@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from plumbline.plans import conditions
-from plumbline.plans.conditions import Condition, Reading
+from plumbline.plans.conditions import Condition, ReadAs, Reading
 
 ERROR = "Error"
 WARNING = "Warning"
@@ -36,6 +36,11 @@ class Rule:
         """The readings that the condition and the scope use."""
         return self.condition.readings + (self.scope.readings if self.scope else ())
 
+    @property
+    def list_names(self) -> tuple[str, ...]:
+        """The lists that have to be supplied as tables when the rule runs."""
+        return tuple(reading.list_name for reading in self.readings if reading.kind is ReadAs.LISTED)
+
     @property
     def free_sql(self) -> tuple[str, ...]:
         """The parts of the condition and the scope that were given as SQL."""
@@ -63,12 +68,6 @@ class Rule:
         """The rule's full text, such as ``CompletenessConstraint(Completeness(AGE,None))``."""
         return f"{self.metric}Constraint({self.test_case})"
 
-    @property
-    def outcome_sql(self) -> str:
-        """SQL that is true if a row matches, false if it breaks the rule, null if it isn't covered."""
-        matches = f"({self.condition.sql}) IS TRUE"
-        return f"CASE WHEN {self.scope.sql} THEN {matches} END" if self.scope else matches
-
 
 @dataclass(frozen=True)
 class Check:
@@ -106,7 +105,8 @@ class Suite:
 
     def renamed(self, name: str) -> "Suite":
         """The same rules reported under another name, as is a check that bears the suite's name."""
-        return Suite(name, tuple(replace(check, name=name) if check.name == self.name else check for check in self.checks))
+        checks = [replace(check, name=name) if check.name == self.name else check for check in self.checks]
+        return Suite(name, tuple(checks))
 
 
 def complete(column: str) -> Rule:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbline.operators.joins import prefilter
 from plumbline.sources.files import create_marker, empty_table, list_names
 
 
@@ -108,10 +109,16 @@ class KeyedTable:
             versions = self._newest(stored.unionByName(versions.select(*stored.columns))).where("NOT _removed")
         self._versions.append(name, versions, snapshot=compact)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later commits don't change the returned frame."""
-        versions = self._versions.read()
-        if len(self._versions.live_folders()) > 1:
+    def read(self, needed: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later commits don't change the returned frame.
+
+        ``needed`` lists values of some key columns. Rows with other values may then be left out,
+        which spares a small load the shuffle of a large table.
+        """
+        versions, n_commits = self._versions.read(), len(self._versions.live_folders())
+        if needed is not None and n_commits > 0:
+            versions = prefilter(versions, needed)
+        if n_commits > 1:
             versions = self._newest(versions)
         return versions.where("NOT _removed").drop("_version", "_removed")
 

@@ -108,7 +108,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Fetched as one text, since every call into the JVM is a round trip.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location)))
+    return sorted(path.rpartition("/")[2] for path in hadoop.util.StringUtils.join("\n", paths).splitlines())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.delimited import field_value, split_fields
-from plumbline.functions.text import fold_case, fold_name, sql_text
+from plumbline.functions.text import fold_case, fold_name, sql_literal
 from plumbline.operators.joins import lookup
 from plumbline.sources.workspace import materialize
 
@@ -25,7 +25,7 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``columns[i]``, ignoring case. ``n_fields`` counts the header's fields and ``n_unknown`` those that
     bear none of these names. ``n_blank`` and ``n_data`` count the file's other lines.
     """
-    names = [sql_text(fold_name(column)) for column in columns]
+    names = [sql_literal(fold_name(column)) for column in columns]
     positions = [
         f"IF(size(filter(header, field -> field = {name})) = 1, CAST(array_position(header, {name}) - 1 AS INT), NULL)"
         for name in names

@@ -22,6 +22,9 @@ RATE_TRENDS = tuple(f"{direction}{trend}_trd" for trend in TREND_LEVELS for dire
 RATE_MEASURES = RATE_LEVELS + RATE_TRENDS
 RATE_KEY = ("book_id", *RATE_KEY_COLUMNS)
 
+# The tables that hold the senders' files, each with the column that tells one file from another.
+DELIVERED_TABLES = {"distributor_rows": "delivery_id", "rate_baseline": "book_id", "rate_candidate": "book_id"}
+
 
 def text_schema(*names: str) -> str:
     """The DDL of some string columns."""

@@ -17,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="plumbline-")
     if context.getCheckpointDir() is None:
@@ -25,6 +25,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in shared storage."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"

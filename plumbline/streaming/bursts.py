@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.jobs.distributors import DistributorRules, rule_numbers
-from plumbline.operators.joins import Lookup, lookup
+from plumbline.operators.joins import Lookup
 from plumbline.sources.commits import KeyedTable
 from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
@@ -61,8 +61,7 @@ class FailureBursts(StreamJob):
             )
             .drop("window")
         )
-        senders = slots.select("sender").distinct()
-        stored = lookup(self.bursts.read(), senders, ["sender"], "left_semi", like=senders)
+        stored = self.bursts.read(slots.select("sender"))
         intervals = stored.withColumn("fresh", F.lit(False)).unionByName(slots.withColumn("fresh", F.lit(True)))
 
         in_time = Window.partitionBy("sender").orderBy("started_at", "fresh")

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.operators.columns import trim_columns
 from plumbline.operators.compare import rounded_values
-from plumbline.operators.joins import Lookup
+from plumbline.operators.joins import Lookup, fits_broadcast, prefilter
+from plumbline.operators.ordering import within_span
 from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.sources.tables import RATE_KEY, RATE_MEASURES, SCHEMAS
-from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
@@ -20,16 +20,14 @@ class RateComparison(StreamJob):
     """Counts per book the arriving rows that are new, the same or changed, and logs those that differ.
 
     A row is the same if some baseline row has its rate key and all of its rounded measures, and
-    new if none has its key. The baseline is parsed once, when the job is created.
+    new if none has its key. A batch reads and parses only the baseline books that it touches.
     """
 
     def __init__(self, candidate: Inbox, baseline: DataFrame, folder: str) -> None:
         super().__init__(candidate.spark, folder)
-        self.candidate = candidate
-        versions = materialize(_comparable(baseline).select(*RATE_KEY, "values").distinct())
-        self.versions = Lookup(versions, versions.columns, null_safe=True)
-        self.keys = Lookup(versions.selectExpr(*RATE_KEY, "true AS known").distinct(), RATE_KEY, null_safe=True)
-        self.differences = AppendTable(self.spark, f"{folder}/differences", f"{SCHEMAS['rate_candidate']}, status string")
+        self.candidate, self.baseline = candidate, baseline
+        difference = f"{SCHEMAS['rate_candidate']}, status string"
+        self.differences = AppendTable(self.spark, f"{folder}/differences", difference)
         counts = ", ".join(f"{count} bigint" for count in _COUNTS)
         self.books = KeyedTable(self.spark, f"{folder}/books", f"book_id bigint, {counts}", ["book_id"])
 
@@ -40,8 +38,14 @@ class RateComparison(StreamJob):
         return self.books.read()
 
     def _commit(self, name: str, batch: DataFrame) -> None:
-        rows = _comparable(batch)
-        differing = self.keys.join(self.versions.join(rows, "left_anti"), like=rows)
+        books = batch.select("book_id").distinct()
+        in_span = self.baseline.where(within_span(batch, "book_id"))
+        # The text of the measures is larger than their rounded values.
+        fits = fits_broadcast(in_span)
+        current, rows = _comparable(in_span if fits else prefilter(in_span, books)), _comparable(batch)
+        versions = Lookup(current.select(*RATE_KEY, "values").distinct(), [*RATE_KEY, "values"], null_safe=True, fits=fits)
+        keys = Lookup(current.selectExpr(*RATE_KEY, "true AS known").distinct(), RATE_KEY, null_safe=True, fits=fits)
+        differing = keys.join(versions.join(rows, "left_anti"), like=rows)
         self.differences.append(name, differing.withColumn("status", F.expr("IF(known, 'changed', 'new')")))
 
         # Every row is counted as the same, and each logged difference moves one to its own count.
@@ -50,7 +54,7 @@ class RateComparison(StreamJob):
             "book_id", "IF(status = 'new', 1L, 0L)", "-1L", "IF(status = 'changed', 1L, 0L)", "true"
         )
         counts = (
-            self.books.read()
+            self.books.read(books)
             .withColumn("fresh", F.lit(False))
             .union(arrived)
             .union(moved)

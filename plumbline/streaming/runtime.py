@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumbline.operators.joins import shuffle_partitions
 from plumbline.sources.commits import AppendTable, KeyedTable
+from plumbline.sources.workspace import is_local
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,13 +66,15 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any are given.
 
-        State is divided into no more partitions than there are cores, since each partition commits
-        files in every batch. Spark fixes that number at the first start.
+        Spark fixes the number of state partitions at the first start, to the session's shuffle
+        partitions. Each commits files in every batch, so a local run gets no more than it has cores.
         """
-        partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
-        defaults = {key: self.spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
+        if is_local(self.spark):
+            partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
-        with _settings(self.spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
+        with _settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

@@ -5,29 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.jobs.distributors import REGISTERED, DistributorRules
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import Lookup, fits_broadcast
 from plumbline.sources.commits import AppendTable, KeyedTable
-from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
 _ID = "distibutor_id"
-_BAD_RECORD = f"{_ID} string, recorded_at timestamp_ntz, record_id bigint"
-_STATUS = (
-    f"{_ID} string, last_recorded_at timestamp_ntz, last_record_id bigint, "
-    "last_clean_at timestamp_ntz, last_clean_id bigint, n_bad_since bigint, status string"
-)
-_AFTER_LAST_CLEAN = "last_clean_at IS NULL OR (recorded_at, record_id) > (last_clean_at, last_clean_id)"
+_RECORD = f"{_ID} string, recorded_at timestamp_ntz, record_id bigint, bad boolean"
+_STATUS = f"{_ID} string, last_record_id bigint, last_clean_at timestamp_ntz, n_bad_since bigint, status string"
+_TURN = "struct(recorded_at, record_id)"
 
 
 class DistributorStatus(StreamJob):
     """Counts each distributor's bad records since its last clean one, and suspends it at ``suspend_at``.
 
-    Records are ordered by ``recorded_at`` and ``record_id``, however they arrive. The last record and
-    the last clean one are maxima, which repeats can't disturb. A late clean record can fall
-    anywhere among the bad ones, so these are kept as rows of a log, and not as per-key state that
-    the house account would overflow. Every ``prune_after`` batches the log drops those that a clean
-    record has overtaken.
+    Records are ordered by ``recorded_at`` and ``record_id``, however they arrive. A late clean record
+    can fall anywhere among the bad ones, so these have to be kept. They are rows of a log, and not
+    per-key state that the house account would overflow. Each batch adds its bad records and one
+    clean record per distributor. Every ``prune_after`` batches the log drops what a clean record
+    has overtaken.
     """
 
     def __init__(
@@ -36,56 +32,43 @@ class DistributorStatus(StreamJob):
         super().__init__(rows.spark, folder)
         self.rows, self.rules = rows, rules
         self.suspend_at, self.prune_after = suspend_at, prune_after
-        self.bad_records = AppendTable(rows.spark, f"{folder}/bad_records", _BAD_RECORD)
+        self.log = AppendTable(rows.spark, f"{folder}/recent_records", _RECORD)
         self.statuses = KeyedTable(rows.spark, f"{folder}/statuses", _STATUS, [_ID])
 
     def writer(self) -> DataStreamWriter:
         flagged = self.rules.flag(self.rows.stream().where("recorded_at IS NOT NULL"), like=self.rows.landed())
         events = flagged.where(REGISTERED).selectExpr(_ID, "recorded_at", "record_id", "broken != 0 AS bad")
-        return for_each_batch(events, self._commit, self.bad_records)
+        return for_each_batch(events, self._commit, self.log)
 
     def results(self) -> DataFrame:
-        return self.statuses.read().drop("last_recorded_at", "last_clean_id")
+        return self.statuses.read()
 
     def _commit(self, name: str, batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            self._log_bad_records(name, batch.where("bad").drop("bad"))
-            latest = materialize(self._latest(batch))
-        finally:
-            batch.unpersist()
-        counts = self._bad_since(latest, "inner").groupBy(_ID).agg(F.count_distinct("record_id").alias("n_bad_since"))
-        status = f"CASE WHEN n_bad_since = 0 THEN 'ok' WHEN n_bad_since < {self.suspend_at} THEN 'watch' ELSE 'suspended' END"
-        changes = latest.join(counts, _ID, "left").fillna(0, ["n_bad_since"]).withColumn("status", F.expr(status))
-        self.statuses.upsert(name, changes)
-
-    def _log_bad_records(self, name: str, bad: DataFrame) -> None:
-        prune = len(self.bad_records.live_folders()) >= self.prune_after
+        prune = len(self.log.live_folders()) >= self.prune_after
         if prune:
-            bad = self._bad_since(self.statuses.read(), "left").select(*bad.columns).unionByName(bad)
-        self.bad_records.append(name, bad, snapshot=prune)
-
-    def _bad_since(self, statuses: DataFrame, how: str) -> DataFrame:
-        last_clean = statuses.select(_ID, "last_clean_at", "last_clean_id")
-        return lookup(self.bad_records.read(), last_clean, [_ID], how).where(_AFTER_LAST_CLEAN)
-
-    def _latest(self, batch: DataFrame) -> DataFrame:
-        """The last record and the last clean record so far of each distributor in the batch."""
-        stored = self.statuses.read().selectExpr(
-            _ID, "stack(2, last_recorded_at, last_record_id, true, last_clean_at, last_clean_id, false)"
+            logged = self.log.read()
+            batch = batch.unionByName(_since_last_clean(logged, logged))
+        decisive = (
+            batch.groupBy(_ID, "bad", F.expr("IF(bad, record_id, NULL)"))
+            .agg(F.expr(f"max({_TURN}) AS turn"))
+            .select(_ID, "turn.*", "bad")
         )
-        return (
-            stored.toDF(*batch.columns)
-            .unionByName(batch.withColumn("fresh", F.lit(True)), allowMissingColumns=True)
+        self.log.append(name, decisive, snapshot=prune)
+
+        status = f"""CASE WHEN n_bad_since = 0 THEN 'ok'
+                          WHEN n_bad_since < {self.suspend_at} THEN 'watch'
+                          ELSE 'suspended' END"""
+        changes = (
+            _since_last_clean(self.log.read(), self.log.read_commit(name))
             .groupBy(_ID)
             .agg(
-                F.expr("max(struct(recorded_at AS last_recorded_at, record_id AS last_record_id)) AS last"),
-                F.expr("max(struct(recorded_at AS last_clean_at, record_id AS last_clean_id)) FILTER (WHERE NOT bad) AS clean"),
-                F.expr("bool_or(fresh) AS fresh"),
+                F.expr(f"max({_TURN}).record_id AS last_record_id"),
+                F.expr("max(IF(bad, NULL, recorded_at)) AS last_clean_at"),
+                F.expr("count(DISTINCT IF(bad, record_id, NULL)) AS n_bad_since"),
             )
-            .where("fresh")
-            .select(_ID, "last.*", "clean.*")
+            .withColumn("status", F.expr(status))
         )
+        self.statuses.upsert(name, changes)
 
 
 def stream_distributor_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,3 +76,16 @@ def stream_distributor_status(spark: SparkSession, data_dir: str, output_dir: st
     replay = Replay(spark, data_dir, output_dir, "distributor_status")
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
     return replay.run(DistributorStatus(rows, DistributorRules.of(replay.tables), replay.folder))
+
+
+def _since_last_clean(log: DataFrame, touched: DataFrame) -> DataFrame:
+    """For the distributors in ``touched``: their last clean record, if any, and all records after it."""
+    fits = fits_broadcast(touched)
+    last_clean = (
+        Lookup(touched.select(_ID).distinct(), [_ID], fits=fits)
+        .join(log, "left_semi")
+        .groupBy(_ID)
+        .agg(F.expr(f"max({_TURN}) FILTER (WHERE NOT bad) AS last_clean"))
+    )
+    compared = Lookup(last_clean, [_ID], fits=fits).join(log, "inner")
+    return compared.where(f"last_clean IS NULL OR {_TURN} >= last_clean").drop("last_clean")
