@@ -7,9 +7,12 @@ A *number* is an optional sign, ASCII digits with at most one point and an optio
 possibly padded with spaces or tabs. It is read to ten decimals and must be below 10^10 in
 magnitude. Spark's own cast is more generous (it takes full-width digits and line breaks as
 padding), hence the patterns.
+
+Parsing is the main cost of a scan, so each reader first tries a short cut for the usual text.
+The functions that end in ``_sql`` take and return SQL.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ from plumbline.functions.text import sql_name
 _MANTISSA = r"\A[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN = _MANTISSA + r"[ \t]*+\z"
 _SCIENTIFIC = _MANTISSA + r"[eE][+-]?+[0-9]++[ \t]*+\z"
+_DIGITS = r"\A[0-9]{1,10}+\z"
+# Comma-joined texts, none of them empty, that Spark's cast reads or refuses just as we would.
+_CASTABLE = r"\A(?:[-.0-9]++(?:,|[eE][+-]?+0?[0-9],))*+\z"
 
 
 def number(column: str) -> Column:
@@ -29,12 +35,38 @@ def number(column: str) -> Column:
 
 def whole_number(column: str) -> Column:
     """Read a text column as numbers cut toward zero. Text with an exponent is not a whole number."""
-    text = sql_name(column)
-    return F.expr(whole_number_sql(text, number_sql(text)))
+    return F.expr(whole_number_sql(sql_name(column)))
+
+
+def rounded(value: Column) -> Column:
+    """Round a numeric value to no decimals, halves away from zero."""
+    return F.round(value, 0)
+
+
+def number_of(table: DataFrame, name: str) -> Column:
+    """A column as a number: typed numbers as they are, anything else as in :func:`number`."""
+    column = sql_name(name)
+    if isinstance(table.selectExpr(column).schema[0].dataType, NumericType):
+        return F.expr(column)
+    return F.expr(number_sql(f"CAST({column} AS STRING)"))
+
+
+def numbers_of(table: DataFrame, names: Sequence[str]) -> Column:
+    """Several columns as one array of numbers."""
+    if _all_text(table, names):
+        return F.expr(numbers_sql([sql_name(name) for name in names]))
+    return F.array(*[number_of(table, name) for name in names])
+
+
+def rounded_numbers_of(table: DataFrame, names: Sequence[str]) -> Column:
+    """Several columns as one array of numbers, rounded to no decimals."""
+    if _all_text(table, names):
+        return numbers_of(table, names).cast("array<decimal(11,0)>")
+    return F.array(*[rounded(number_of(table, name)) for name in names])
 
 
 def number_sql(text: str) -> str:
-    """The SQL for :func:`number`, given the SQL for the text."""
+    """The text as a :func:`number`."""
     # Extreme exponents are settled in floating point: rescaling 1e-999999999 as a decimal
     # would take minutes.
     magnitude = f"abs(TRY_CAST({text} AS DOUBLE))"
@@ -44,36 +76,34 @@ def number_sql(text: str) -> str:
                              WHEN {magnitude} < 1e11 THEN {text} END AS DECIMAL(20, 10))"""
 
 
-def numbers_sql(texts: Iterable[str]) -> str:
-    """The SQL for an array of numbers, given the SQL for their texts.
+def whole_number_sql(text: str) -> str:
+    """The text as a :func:`whole_number`."""
+    return f"""CASE WHEN {text} RLIKE r'{_DIGITS}' THEN TRY_CAST({text} AS BIGINT)
+                    WHEN {text} RLIKE r'{_PLAIN}' THEN CAST(TRY_CAST({text} AS DECIMAL(20, 10)) AS BIGINT) END"""
 
-    The texts share one parser. A copy for each would make the generated method too long for the
-    JVM to compile.
-    """
-    return f"transform(array({', '.join(texts)}), _text -> {number_sql('_text')})"
 
+def is_negative_sql(text: str) -> str:
+    """True if the text is a number below zero, otherwise false or null."""
+    return f"(contains({text}, '-') AND {number_sql(text)} < 0)"
 
-def whole_number_sql(text: str, parsed: str) -> str:
-    """The SQL for :func:`whole_number`, given the SQL for the text and for its number."""
-    return f"IF(contains({text}, 'e') OR contains({text}, 'E'), NULL, CAST({parsed} AS BIGINT))"
 
+def numbers_sql(texts: Sequence[str]) -> str:
+    """The texts as an array of numbers."""
+    listed = ", ".join(texts)
+    return f"""IF(concat_ws(',', {listed}, '') RLIKE r'{_CASTABLE}',
+                  TRY_CAST(array({listed}) AS ARRAY<DECIMAL(20, 10)>),
+                  {each_sql(number_sql, texts)})"""
 
-def rounded(value: Column) -> Column:
-    """Round a numeric value to no decimals, halves away from zero."""
-    return F.round(value, 0)
 
+def each_sql(read: Callable[[str], str], texts: Iterable[str]) -> str:
+    """An array with one reading of each text.
 
-def number_of(table: DataFrame, name: str) -> Column:
-    """A column as a number: typed numbers as they are, anything else as in :func:`number`."""
-    column = sql_name(name)
-    if isinstance(table.selectExpr(column).schema[0].dataType, NumericType):
-        return F.expr(column)
-    return F.expr(number_sql(f"CAST({column} AS STRING)"))
+    The texts share one parser. A copy for each would make the generated method too long for the
+    JVM to compile.
+    """
+    return f"transform(array({', '.join(texts)}), _text -> {read('_text')})"
 
 
-def numbers_of(table: DataFrame, names: Sequence[str]) -> Column:
-    """Several columns as one array of numbers."""
-    columns = [sql_name(name) for name in names]
-    if all(kind == "string" for _, kind in table.selectExpr(*columns).dtypes):
-        return F.expr(numbers_sql(columns))
-    return F.array(*[number_of(table, name) for name in names])
+def _all_text(table: DataFrame, names: Sequence[str]) -> bool:
+    types = dict(table.dtypes)
+    return all(types.get(name) == "string" for name in names)

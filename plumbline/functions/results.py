@@ -39,7 +39,7 @@ def set_bits(mask: str, width: int) -> Column:
     return F.expr(f"filter(sequence(0, {width - 1}), position -> getbit({mask}, position) = 1)")
 
 
-def computed_once(value: Column) -> Column:
+def computed_once(value: Column | str) -> Column:
     """Select a costly value such that a later filter on it doesn't compute it a second time.
 
     The optimizer copies a projected expression into the filters that use it, but it doesn't look

@@ -6,10 +6,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import number, numbers_of, rounded
+from plumbline.functions.numbers import number, numbers_of, rounded, rounded_numbers_of
 from plumbline.functions.results import pick, rule_result, status
 from plumbline.operators.columns import trim_columns, with_placeholders
-from plumbline.operators.compare import compare_tables, differences, pair_by_key, rounded_values
+from plumbline.operators.compare import compare_tables, differences, pair_by_key
 from plumbline.operators.profiles import set_similarity
 from plumbline.sources.tables import RATE_KEY, RATE_MEASURES, Tables
 
@@ -22,7 +22,7 @@ def releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def approx_rate_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from sketches how alike the releases are in each measure, before paying for the exact comparison."""
-    estimates = set_similarity(*releases(spark, data_dir), RATE_KEY, RATE_MEASURES, rounded_values)
+    estimates = set_similarity(*releases(spark, data_dir), RATE_KEY, RATE_MEASURES, rounded_numbers_of)
     return estimates.select(
         "measure",
         F.round("approx_left").cast("long").alias("approx_baseline"),
@@ -41,7 +41,7 @@ def rate_table_comparison(
 
 def rate_difference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rounded values that make the releases unequal. A changed value gives a row for each side."""
-    return differences(*releases(spark, data_dir), RATE_KEY, RATE_MEASURES, rounded_values).selectExpr(
+    return differences(*releases(spark, data_dir), RATE_KEY, RATE_MEASURES, rounded_numbers_of).selectExpr(
         *RATE_KEY, "measure", "CAST(value AS BIGINT) AS rounded_value", "IF(in_left, 'baseline', 'candidate') AS side"
     )
 

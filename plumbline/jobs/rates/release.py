@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import number_sql
+from plumbline.functions.numbers import is_negative_sql
 from plumbline.jobs.rates.comparison import releases
 from plumbline.operators.joins import join_on, lookup
 from plumbline.sources.files import save_split, save_table
@@ -15,9 +15,7 @@ def review_release(release: DataFrame) -> DataFrame:
     """Each distinct row of a release, with the ``reason`` to refuse it, if there is one."""
     offered = materialize(release.distinct())
     ambiguous = offered.groupBy(*RATE_KEY).agg(F.count("*").alias("n_versions")).where("n_versions > 1")
-    # Only text with a minus sign is worth parsing.
-    is_negative = f"level -> contains(level, '-') AND {number_sql('level')} < 0"
-    negative = F.expr(f"exists(array({', '.join(RATE_LEVELS)}), {is_negative})")
+    negative = F.expr(f"exists(array({', '.join(RATE_LEVELS)}), level -> {is_negative_sql('level')})")
     reason = F.when(F.isnotnull("n_versions"), "ambiguous_key").when(negative, "negative_level")
     return lookup(offered, ambiguous, RATE_KEY, null_safe=True).withColumn("reason", reason).drop("n_versions")
 

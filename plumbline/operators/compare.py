@@ -2,8 +2,8 @@
 
 Taking two set differences per column would shuffle both tables dozens of times, and unpivoting
 them would shuffle every key once per column. Here a row crosses the network once, with its values
-in an array, and is compared with its partner in place. Only keys that have several different rows
-on one side are unpivoted, which spreads even a huge key over all partitions.
+in an array, and is compared with its partners in place. Only keys that may have over two different
+rows on one side are unpivoted, which spreads even a huge key over all partitions.
 
 Throughout, null equals null and repeated rows don't matter.
 """
@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import numbers_of, rounded
+from plumbline.functions.numbers import rounded_numbers_of
 from plumbline.functions.results import pick, status
 from plumbline.functions.text import sql_name
 from plumbline.operators.columns import select_for_comparison, with_placeholders
@@ -29,18 +29,13 @@ def stored_values(table: DataFrame, columns: Sequence[str]) -> Column:
     return F.array(*[table[sql_name(name)] for name in columns])
 
 
-def rounded_values(table: DataFrame, columns: Sequence[str]) -> Column:
-    """The columns as numbers, rounded to no decimals."""
-    return F.transform(numbers_of(table, columns), rounded)
-
-
 def compare_tables(left: DataFrame, right: DataFrame, grouping: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """Trim the grouping columns, round the numeric ones, and test each of those for equality.
 
     Returns one row per ``measure`` with ``n_left_only``, ``n_right_only`` and ``result``.
     """
     sides = [select_for_comparison(table, grouping, numeric) for table in (left, right)]
-    found = differences(*sides, grouping, numeric, rounded_values).select("measure", "in_left")
+    found = differences(*sides, grouping, numeric, rounded_numbers_of).select("measure", "in_left")
     counts = with_placeholders(found, "measure", numeric).groupBy("measure").agg(
         F.expr("count_if(in_left) AS n_left_only"), F.expr("count_if(NOT in_left) AS n_right_only")
     )
@@ -56,52 +51,73 @@ def differences(
     left: DataFrame, right: DataFrame, keys: Sequence[str], measures: Sequence[str], values: Values = stored_values
 ) -> DataFrame:
     """The symmetric difference for every measure: the keys, ``measure``, ``value`` and ``in_left``."""
-    left_values, right_values = values(left, measures), values(right, measures)
-    pairs = pair_by_key(left.withColumn("values", left_values), right.withColumn("values", right_values), keys)
-    unequal = materialize(pairs.where("ambiguous OR NOT (left_values <=> right_values)"))
-
-    plain = (
-        unequal.where("NOT ambiguous")
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(measures) - 1))))
-        .where("n_left = 0 OR n_right = 0 OR NOT (left_values[position] <=> right_values[position])")
-        .withColumn("in_left", F.explode(F.lit([True, False])))
-        .where("IF(in_left, n_left, n_right) > 0")
-        .withColumn("value", F.expr("IF(in_left, left_values[position], right_values[position])"))
-    )
-
-    ambiguous_keys = Lookup(unequal.where("ambiguous").select(*keys), keys, null_safe=True)
-    left_cells, right_cells = (
-        ambiguous_keys.join(table, "left_semi").select(
-            *keys, F.posexplode(array).alias("position", "value"), F.lit(in_left).alias("from_left")
+    sides = [table.select(*keys, values(table, measures).alias("values")) for table in (left, right)]
+    unequal = materialize(
+        _stacked(*sides, keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr("array(min(l), max(l)) AS left_ends"),
+            F.expr("array(min(r), max(r)) AS right_ends"),
+            F.expr("count(l) > 2 AND min(l) != max(l) OR count(r) > 2 AND min(r) != max(r) AS crowded"),
         )
-        for table, array, in_left in [(left, left_values, True), (right, right_values, False)]
+        .where("crowded OR left_ends != right_ends")
     )
-    ambiguous = (
-        left_cells.unionByName(right_cells)
-        .groupBy(*keys, "position", "value")
-        .agg(F.expr("bool_or(from_left) AS in_left"), F.expr("bool_or(NOT from_left) AS in_right"))
-        .where("in_left != in_right")
-    )
-
-    columns = [*keys, pick(measures, "position").alias("measure"), "value", "in_left"]
-    return plain.select(*columns).unionByName(ambiguous.select(*columns))
+    crowded_keys = Lookup(unequal.where("crowded").select(*keys), keys, null_safe=True)
+    crowded_sides = [
+        crowded_keys.join(table, "left_semi").withColumn("values", values(table, measures)) for table in (left, right)
+    ]
+    found = _differing_ends(unequal.where("NOT crowded"), keys).unionByName(_differing_cells(*crowded_sides, keys))
+    return found.select(*keys, pick(measures, "position").alias("measure"), "value", "in_left")
 
 
 def pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring together the column ``values`` of two tables, in one row per key of either.
 
     ``n_left`` and ``n_right`` count the key's rows. ``left_values`` and ``right_values`` are those of
-    a side's only row, or its least if the side has different ones, and then ``ambiguous`` is true.
-    This is an aggregation and not a join, so a frequent key is reduced before the shuffle and is
-    never paired with itself.
+    a side's only row, or the least of several. This is an aggregation and not a join, so a frequent
+    key is reduced before the shuffle and is never paired with itself.
     """
-    stacked = left.select(*keys, F.col("values").alias("l")).unionByName(
-        right.select(*keys, F.col("values").alias("r")), allowMissingColumns=True
+    return (
+        _stacked(left, right, keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(l) AS n_left"),
+            F.expr("count(r) AS n_right"),
+            F.expr("min(l) AS left_values"),
+            F.expr("min(r) AS right_values"),
+        )
+    )
+
+
+def _stacked(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of both tables, with their ``values`` in the column ``l`` or ``r``."""
+    lefts, rights = left.select(*keys, F.expr("values AS l")), right.select(*keys, F.expr("values AS r"))
+    return lefts.unionByName(rights, allowMissingColumns=True)
+
+
+def _differing_ends(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The differences of keys that have no other rows than the least and the greatest of each side."""
+
+    def cells(side: str) -> str:
+        return f"IF({side}[0] IS NULL, array(), array({side}[0][position], {side}[1][position]))"
+
+    return (
+        ends.withColumn("position", F.expr("explode(sequence(0, size(coalesce(left_ends[0], right_ends[0])) - 1))"))
+        .select(*keys, "position", F.expr(f"{cells('left_ends')} AS l"), F.expr(f"{cells('right_ends')} AS r"))
+        .where("l != r")
+        .withColumn("in_left", F.expr("explode(array(true, false))"))
+        .withColumn("value", F.expr("explode(IF(in_left, array_except(l, r), array_except(r, l)))"))
+        .drop("l", "r")
     )
-    return stacked.groupBy(*keys).agg(
-        F.expr("count(l) AS n_left"),
-        F.expr("count(r) AS n_right"),
-        F.expr("min(l) AS left_values"),
-        F.expr("min(r) AS right_values"),
-        F.expr("NOT (min(l) <=> max(l) AND min(r) <=> max(r)) AS ambiguous"),
+
+
+def _differing_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The differences of keys with any number of rows."""
+    return (
+        _stacked(left, right, keys)
+        .select(*keys, F.expr("posexplode(coalesce(l, r)) AS (position, value)"), F.expr("r IS NULL AS from_left"))
+        .groupBy(*keys, "position", "value")
+        .agg(F.expr("bool_or(from_left) AS in_left"), F.expr("bool_or(NOT from_left) AS in_right"))
+        .where("in_left != in_right")
+        .drop("in_right")
     )

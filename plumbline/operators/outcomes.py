@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from plumbline.functions.numbers import number_sql, numbers_sql, whole_number_sql
+from plumbline.functions.numbers import each_sql, is_negative_sql, number_sql, numbers_sql, whole_number_sql
 from plumbline.functions.results import computed_once
 from plumbline.functions.text import fold_name, sql_name
 from plumbline.operators.joins import ValueList
@@ -25,8 +25,9 @@ Lists = Mapping[str, ValueList]
 
 RULES_PER_MASK = 31
 
+_PARSERS = {ReadAs.NUMBER: number_sql, ReadAs.WHOLE_NUMBER: whole_number_sql, ReadAs.NEGATIVE: is_negative_sql}
 # The JVM doesn't compile methods of over 8 kB, and each parser that is written out takes about one.
-_MAX_INLINE_PARSERS = 3
+_MAX_INLINE_PARSERS = 4
 _MISSING_COLUMN_ERRORS = ("UNRESOLVED_COLUMN", "AMBIGUOUS_REFERENCE", "FIELD_NOT_FOUND")
 
 
@@ -106,36 +107,38 @@ def _bits(rule_no: int) -> tuple[str, int, int]:
 
 
 def _with_bits(rows: DataFrame, bits: Mapping[str, Sequence[str]]) -> DataFrame:
+    # In a projection of its own, a reading that only one rule needs is skipped outside that rule's scope.
     for mask, terms in bits.items():
-        rows = rows.withColumn(mask, computed_once(F.expr(" | ".join([mask, *terms]))))
+        rows = rows.withColumn(mask, F.expr(" | ".join([mask, *terms]))).withColumn(mask, computed_once(mask))
     return rows
 
 
 def _with_readings(rows: DataFrame, readings: Sequence[Reading]) -> DataFrame:
-    """Add each reading as a column. A text is parsed once even if it is read in both numeric ways."""
-    plain, texts, whole = {}, {}, {}
+    """Add each reading as a column."""
+    columns: dict[str, str] = {}
+    to_parse: dict[ReadAs, dict[str, str]] = defaultdict(dict)
     for reading in readings:
         field = _field(rows, reading)
         stored = sql_name(field.name)
-        text = f"CAST({stored} AS STRING)"
         if reading.kind is ReadAs.TEXT:
-            plain[reading.name] = text
+            columns[reading.name] = f"CAST({stored} AS STRING)"
         elif reading.kind is ReadAs.STORED or isinstance(field.dataType, NumericType):
-            plain[reading.name] = stored
+            columns[reading.name] = f"{stored} < 0" if reading.kind is ReadAs.NEGATIVE else stored
         else:
-            number = Reading(reading.column, ReadAs.NUMBER).name
-            texts[number] = text
-            if reading.kind is ReadAs.WHOLE_NUMBER:
-                whole[reading.name] = whole_number_sql(text, number)
-
-    if len(texts) <= _MAX_INLINE_PARSERS:
-        numbers = {name: number_sql(text) for name, text in texts.items()}
-    else:
-        plain["_numbers"] = numbers_sql(texts.values())
-        numbers = {name: f"get(_numbers, {at})" for at, name in enumerate(texts)}
-    for columns in filter(None, [plain, numbers, whole]):
-        rows = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in columns.items()])
-    return rows
+            to_parse[reading.kind][reading.name] = f"CAST({stored} AS STRING)"
+
+    inline = sum(map(len, to_parse.values())) <= _MAX_INLINE_PARSERS
+    for kind, texts in to_parse.items():
+        if inline:
+            columns |= {name: _PARSERS[kind](text) for name, text in texts.items()}
+        else:
+            rows = rows.withColumn(f"_{kind.value}_readings", F.expr(_parsed_together(kind, list(texts.values()))))
+            columns |= {name: f"get(_{kind.value}_readings, {at})" for at, name in enumerate(texts)}
+    return rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in columns.items()])
+
+
+def _parsed_together(kind: ReadAs, texts: Sequence[str]) -> str:
+    return numbers_sql(texts) if kind is ReadAs.NUMBER else each_sql(_PARSERS[kind], texts)
 
 
 def _field(rows: DataFrame, reading: Reading) -> StructField:

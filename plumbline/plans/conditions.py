@@ -25,6 +25,7 @@ class ReadAs(Enum):
     TEXT = "text"
     NUMBER = "number"
     WHOLE_NUMBER = "whole"
+    NEGATIVE = "negative"
     LISTED = "listed"
 
 
@@ -154,9 +155,9 @@ def equal_number(column: str, value: Bound) -> Condition:
 
 def not_negative(column: str) -> Condition:
     """The value is not a number below zero, so null and words pass."""
-    number = Reading(column, ReadAs.NUMBER)
+    negative = Reading(column, ReadAs.NEGATIVE)
     wording = f"COALESCE(CAST({column} AS DECIMAL(20,10)), 0.0) >= 0"
-    return Condition(wording, f"{number} IS NULL OR {number} >= 0", (number,))
+    return Condition(wording, f"{negative} IS NOT TRUE", (negative,))
 
 
 def positive(column: str) -> Condition:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from plumbline.functions.numbers import rounded_numbers_of
 from plumbline.operators.columns import trim_columns
-from plumbline.operators.compare import rounded_values
 from plumbline.operators.joins import Lookup, fits_broadcast, prefilter
 from plumbline.operators.ordering import within_span
 from plumbline.sources.commits import AppendTable, KeyedTable
@@ -72,4 +72,4 @@ def stream_rate_comparison(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _comparable(rates: DataFrame) -> DataFrame:
-    return trim_columns(rates, RATE_KEY).withColumn("values", rounded_values(rates, RATE_MEASURES))
+    return trim_columns(rates, RATE_KEY).withColumn("values", rounded_numbers_of(rates, RATE_MEASURES))
