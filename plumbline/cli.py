@@ -1,6 +1,7 @@
 """The command line: validate a file, compare two files, or run any job by name."""
 
 import argparse
+import importlib
 import inspect
 import logging
 from collections.abc import Sequence
@@ -37,9 +38,9 @@ def _session() -> SparkSession:
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
-    lists = {
-        name: ValueList(read_file(spark, path, file_format), column) for name, file_format, path, column in options.lists
-    }
+    for module in options.suites:
+        importlib.import_module(module)
+    lists = {name: ValueList(read_file(spark, path, kind), column) for name, kind, path, column in options.lists}
     results = validate_file(
         spark,
         options.configuration,
@@ -92,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("NAME", "FORMAT", "PATH", "COLUMN"),
         help="a list of allowed values that the suite names; DISTRIBUTOR needs the list registry",
     )
+    validate.add_argument("--suites", action="append", default=[], metavar="MODULE", help="registers further suites")
     validate.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")
     validate.add_argument("--summary", action="store_true", help="also write the tab-separated summary")
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.results import status
 from plumbline.functions.text import empty_to_null
-from plumbline.jobs.distributors import RULES, DistributorRules
+from plumbline.jobs.distributors import RULES, VALUE_RULES, DistributorRules, flag_values
 from plumbline.operators.columns import apply_to_columns, with_placeholders
+from plumbline.operators.outcomes import mask_columns, with_outcomes
+from plumbline.operators.verify import count_outcomes
 from plumbline.sources.files import save_table
-from plumbline.sources.tables import FILE_COLUMNS, Tables
-from plumbline.sources.workspace import output_path
+from plumbline.sources.tables import DISTRIBUTOR_ID, FILE_COLUMNS, Tables
+from plumbline.sources.workspace import materialize, output_path
 
 
 class Repair(NamedTuple):
@@ -40,12 +42,11 @@ def cleanse_and_revalidate(
     Each row is tested before and after in the same pass, so the two versions needn't be joined.
     """
     tables = Tables(spark, data_dir)
-    rows, rules = tables["distributor_rows"], DistributorRules.of(tables)
-    repaired = save_table(repair(rows, repairs), output_path(spark, output_dir, "repaired_rows"))
+    rows = tables["distributor_rows"]
+    save_table(repair(rows, repairs), output_path(spark, output_dir, "repaired_rows"))
 
-    retested = rules.count(repair(rules.flag(rows), repairs), ["broken"], like=repaired).selectExpr(
-        "*", "getbit(broken, rule_no) = 1 AS broken_before", "n_rows - n_match AS n_broken"
-    )
+    retested = count_outcomes(_outcome_pairs(rows, repairs, DistributorRules.of(tables)), RULES, "count", by=["broken"])
+    retested = retested.selectExpr("*", "getbit(broken, rule_no) = 1 AS broken_before", "n_rows - n_match AS n_broken")
     return (
         with_placeholders(retested, "rule_no", range(len(RULES)))
         .groupBy("rule_no")
@@ -58,3 +59,23 @@ def cleanse_and_revalidate(
         )
         .fillna(0)
     )
+
+
+def _outcome_pairs(rows: DataFrame, repairs: Sequence[Repair], rules: DistributorRules) -> DataFrame:
+    """The ``count`` of rows by their mask ``broken`` before the repairs and their outcomes after them.
+
+    An id that the repairs leave alone keeps its outcome for rule 0. Only changed ones are looked up again.
+    """
+    [outcomes] = mask_columns(RULES)
+    repaired = repair(flag_values(rows).withColumn("stored_id", F.col(DISTRIBUTOR_ID)), repairs)
+    retested = with_outcomes(repaired, VALUE_RULES).selectExpr(
+        "broken",
+        outcomes,
+        f"stored_id AS {DISTRIBUTOR_ID}",
+        f"stored_id <=> {DISTRIBUTOR_ID} AS same_id",
+        f"nullif({DISTRIBUTOR_ID}, stored_id) AS new_id",
+    )
+    flagged = rules.flag_unregistered(retested, like=rows)
+    counted = materialize(flagged.groupBy("broken", outcomes, "same_id", "new_id").count())
+    rule_0 = "CASE WHEN same_id THEN broken & 1 WHEN listed THEN 0 ELSE 1 END"
+    return rules.registered_ids.mark(counted, "new_id", "listed").withColumn(outcomes, F.expr(f"{outcomes} | {rule_0}"))

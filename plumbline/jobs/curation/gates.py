@@ -54,7 +54,9 @@ def _gate(tables: Tables) -> DataFrame:
     deliveries = tables["deliveries"]
     loaded = flagged_rows(tables).groupBy("delivery_id").agg(F.bit_or("broken").alias("broken"))
     replaced = deliveries.where("replaces_id != delivery_id").selectExpr("replaces_id AS delivery_id", "true AS resent")
-    reason = "CASE WHEN announced IS NULL THEN 'no_manifest' WHEN resent THEN 'resent' WHEN broken != 0 THEN 'bad_rows' END"
+    reason = """CASE WHEN announced IS NULL THEN 'no_manifest'
+                     WHEN resent THEN 'resent'
+                     WHEN broken != 0 THEN 'bad_rows' END"""
     return (
         deliveries.selectExpr("delivery_id", "business_date", "true AS announced")
         .join(replaced.distinct(), "delivery_id", "left")

@@ -5,47 +5,43 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.jobs.distributors import CUTOFF, DistributorRules, records
-from plumbline.operators.ordering import within_span
-from plumbline.sources.commits import AppendTable, KeyedTable
-from plumbline.sources.tables import FILE_COLUMNS, Tables, text_schema
+from plumbline.jobs.distributors import CUTOFF, DistributorRules, flag_values, records
+from plumbline.operators.ids import SeenIds
+from plumbline.sources.commits import KeyedTable
+from plumbline.sources.tables import DISTRIBUTOR_ID, FILE_COLUMNS, Tables, text_schema
 from plumbline.sources.workspace import output_path
 
-_RECORD = f"{text_schema(*FILE_COLUMNS)}, record_id bigint, recorded_at timestamp_ntz"
+_SCHEMA = (
+    f"{text_schema(*FILE_COLUMNS)}, record_id bigint, recorded_at timestamp_ntz, "
+    "first_recorded_at timestamp_ntz, n_records bigint"
+)
 
 
 class DistributorMaster:
     """A stored table with one row per distributor: its latest clean record, its first time and its count.
 
-    Every record that went into it is kept in a ledger. A record that comes again, in whichever
-    load, is found there and doesn't count twice.
+    A record that comes again, in whichever load, doesn't count twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.ledger = AppendTable(spark, f"{path}/ledger", f"{_RECORD}, arrived_at timestamp_ntz")
-        self.table = KeyedTable(
-            spark, f"{path}/current", f"{_RECORD}, first_recorded_at timestamp_ntz, n_records bigint", ["distibutor_id"]
-        )
+        self.seen = SeenIds(spark, f"{path}/seen_records", "record_id")
+        self.table = KeyedTable(spark, f"{path}/current", _SCHEMA, [DISTRIBUTOR_ID])
 
     def merge(self, load_name: str, rows: DataFrame, rules: DistributorRules) -> None:
-        """Merge a load's clean, dated records. This also completes any merge that was cut off halfway."""
-        if load_name not in self.ledger.commit_names():
-            clean = rules.flag(rows.where("recorded_at IS NOT NULL")).where("broken = 0")
-            # The copies of a record share their arrival time, so most of the ledger is skipped.
-            known = self.ledger.read().where(within_span(rows, "arrived_at"))
-            usable = records(clean, *FILE_COLUMNS, "recorded_at", "arrived_at")
-            self.ledger.append(load_name, usable.join(known, "record_id", "left_anti"))
-
-        merged = set(self.table.commit_names())
-        for name in self.ledger.commit_names():
-            if name not in merged:
-                self.table.upsert(name, self._changes(self.ledger.read_commit(name)))
+        """Merge a load's clean, dated records. A load that was cut off must be run again before the next."""
+        merged = self.table.commit_names()
+        if load_name in merged:
+            return
+        unfinished = set(self.seen.table.commit_names()) - {*merged, load_name}
+        if unfinished:
+            raise RuntimeError(f"The load {unfinished.pop()} was cut off; run it again before {load_name}")
 
-    def _changes(self, fresh: DataFrame) -> DataFrame:
-        additions = fresh.selectExpr("*", "recorded_at AS first_recorded_at", "1L AS n_records", "true AS changed")
-        return (
-            additions.unionByName(self.table.read(fresh.select("distibutor_id")), allowMissingColumns=True)
-            .groupBy("distibutor_id")
+        fresh = self.seen.drop_seen(load_name, rows).where("recorded_at IS NOT NULL")
+        clean = records(flag_values(fresh).where("broken = 0"), *FILE_COLUMNS, "recorded_at")
+        changes = (
+            clean.selectExpr("*", "recorded_at AS first_recorded_at", "1L AS n_records", "true AS changed")
+            .unionByName(self.table.read(rows.select(DISTRIBUTOR_ID)), allowMissingColumns=True)
+            .groupBy(DISTRIBUTOR_ID)
             .agg(
                 F.expr("max(struct(recorded_at, record_id, state, gender, age, salary)) AS latest"),
                 F.expr("min(first_recorded_at) AS first_recorded_at"),
@@ -53,8 +49,9 @@ class DistributorMaster:
                 F.expr("bool_or(changed) AS changed"),
             )
             .where("changed")
-            .select("distibutor_id", "latest.*", "first_recorded_at", "n_records")
+            .select(DISTRIBUTOR_ID, "latest.*", "first_recorded_at", "n_records")
         )
+        self.table.upsert(load_name, rules.registered(changes))
 
 
 def distributor_master_upsert(
@@ -67,6 +64,9 @@ def distributor_master_upsert(
     tables = Tables(spark, data_dir)
     rows, rules = tables["distributor_rows"], DistributorRules.of(tables)
     master = DistributorMaster(spark, output_path(spark, output_dir, "distributor_master"))
-    master.merge(f"before-{cutoff}", rows.where(F.col("arrived_at") < cutoff), rules)
-    master.merge(f"from-{cutoff}", rows.where(F.col("arrived_at") >= cutoff), rules)
+    is_early = F.col("arrived_at") < cutoff
+    # Each run makes two commits, so a run that follows an interrupted one takes up its names.
+    run = len(master.table.commit_names()) // 2
+    master.merge(f"run-{run}-early", rows.where(is_early), rules)
+    master.merge(f"run-{run}-late", rows.where(~is_early), rules)
     return master.table.read()

@@ -2,6 +2,10 @@
 
 Loading is at least once, so ``distributor_rows`` holds exact repeats. A *record* is one
 ``record_id``, counted once. It is *bad* if it breaks any rule, and *clean* otherwise.
+
+Rule 0 looks the id up in the registry, which grows with the data. Once that is too large to
+broadcast, this rule costs a shuffle and the other sixteen still don't. Jobs therefore test those
+first, with :func:`flag_values`, wherever it lets them bring fewer or narrower rows to the registry.
 """
 
 from collections.abc import Sequence
@@ -12,31 +16,30 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import number
 from plumbline.functions.results import computed_once, set_bits
+from plumbline.operators.ids import block_of, count_in_block, distinct_counts
 from plumbline.operators.joins import ValueList, lookup
 from plumbline.operators.outcomes import mask_columns, with_broken, with_outcomes
 from plumbline.operators.verify import count_outcomes, count_rules, failed_rules
 from plumbline.plans.distributor import DISTRIBUTOR, REGISTRY
-from plumbline.sources.tables import Tables
+from plumbline.sources.tables import DISTRIBUTOR_ID, Tables
 
 RULES = DISTRIBUTOR.rules
+# The rules that need nothing but the row itself, under their usual numbers.
+VALUE_RULES = (None, *RULES[1:])
 RULE_COLUMNS = ("rule_no", "n_rows", "n_match", "result")
 
-# Holds for flagged rows whose id is in the registry: it is listed (rule 0) and present (rule 1).
-REGISTERED = "broken & 3 = 0"
-
 # The default first day of the later period, for jobs that divide their input into two.
 CUTOFF = date(2025, 2, 1)
 
-# Sixty-four consecutive record ids form a block, in which each has a bit.
-_BLOCK = "shiftright(record_id, 6) AS _block"
-_RECORD_BIT = "shiftleft(1L, CAST(record_id & 63 AS INT))"
-
 
 class DistributorRules:
-    """The DISTRIBUTOR rules together with the registry in which they look ids up."""
+    """The DISTRIBUTOR rules together with the registry in which they look ids up.
+
+    For ``like`` see :meth:`plumbline.operators.joins.Lookup.join`.
+    """
 
     def __init__(self, registry: DataFrame) -> None:
-        self.registered_ids = ValueList(registry, "distibutor_id")
+        self.registered_ids = ValueList(registry, DISTRIBUTOR_ID)
         self.lists = {REGISTRY: self.registered_ids}
 
     @classmethod
@@ -46,15 +49,24 @@ class DistributorRules:
 
     def flag(self, rows: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
         """The rows, each with the mask ``broken`` of the rules that it breaks."""
-        return with_broken(rows, RULES, self.lists, like=like)
+        return self.flag_unregistered(flag_values(rows), like=rows if like is None else like)
+
+    def flag_unregistered(self, flagged: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+        """Complete the masks of :func:`flag_values` with rule 0."""
+        marked = self.registered_ids.mark(flagged, DISTRIBUTOR_ID, "_listed", like=like)
+        return marked.withColumn("broken", F.expr("IF(_listed, broken, broken | 1)")).drop("_listed")
+
+    def registered(self, distributors: DataFrame) -> DataFrame:
+        """Of a table with one row per id, the rows whose id is in the registry."""
+        return self.registered_ids.keep_listed(distributors, DISTRIBUTOR_ID)
 
     def count(self, rows: DataFrame, by: Sequence[str] = (), *, like: DataFrame | None = None) -> DataFrame:
         """Each rule's counts and result per group. Repeats count."""
         return count_rules(rows, RULES, self.lists, by=by, like=like)
 
-    def count_records(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Each rule's counts and result per group, taking each record once."""
-        outcomes = record_counts(with_outcomes(rows, RULES, self.lists), *by, *mask_columns(RULES))
+    def count_records(self, rows: DataFrame, by: Sequence[str] = (), key: str = "record_id") -> DataFrame:
+        """Each rule's counts and result per group, taking each ``key`` once."""
+        outcomes = distinct_counts(with_outcomes(rows, RULES, self.lists), key, [*by, *mask_columns(RULES)])
         return count_outcomes(outcomes, RULES, "n", by=by)
 
     def failed(self, rows: DataFrame, by: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
@@ -64,25 +76,27 @@ class DistributorRules:
     def patterns(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Rows of ``columns`` and the mask ``broken``, in which ``n`` adds up to the number of records."""
         if self.registered_ids.fits:
-            return record_counts(self.flag(rows), *columns, "broken").drop("n_loaded")
+            return distinct_counts(self.flag(rows), "record_id", [*columns, "broken"]).drop("n_loaded")
 
         # A shuffle by id would tear the blocks apart. So they are formed where the rows lie, without
         # rule 0, and only the few unregistered rows come back from the join to be moved.
-        local = with_broken(rows, [None, *RULES[1:]])
-        unregistered = self.registered_ids.mark(local, "distibutor_id", "listed", like=rows).where("NOT listed")
+        flagged = flag_values(rows)
+        unregistered = self.registered_ids.mark(flagged, DISTRIBUTOR_ID, "listed", like=rows).where("NOT listed")
         return (
-            local.unionByName(unregistered, allowMissingColumns=True)
-            .groupBy(*columns, "broken", F.expr(_BLOCK))
-            .agg(
-                F.expr(f"bit_count(bit_or({_RECORD_BIT})) AS n_all"),
-                F.expr(f"bit_count(bit_or(IF(NOT listed, {_RECORD_BIT}, 0L))) AS n_moved"),
-            )
+            flagged.unionByName(unregistered, allowMissingColumns=True)
+            .groupBy(*columns, "broken", block_of("record_id"))
+            .agg(count_in_block("record_id").alias("n_all"), count_in_block("record_id", "NOT listed").alias("n_moved"))
             .selectExpr("*", "posexplode(array(n_all - n_moved, n_moved)) AS (rule_0_bit, n)")
             .where("n > 0")
             .selectExpr(*columns, "broken | rule_0_bit AS broken", "n")
         )
 
 
+def flag_values(rows: DataFrame) -> DataFrame:
+    """The rows, each with the mask ``broken`` for all rules but rule 0."""
+    return with_broken(rows, VALUE_RULES)
+
+
 def flagged_rows(tables: Tables) -> DataFrame:
     """All distributor rows, repeats included, each with the mask ``broken``."""
     return DistributorRules.of(tables).flag(tables["distributor_rows"])
@@ -98,19 +112,6 @@ def records(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("record_id", *columns).distinct()
 
 
-def record_counts(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows of ``columns`` in which ``n`` adds up to the exact number of records, and ``n_loaded`` to that of rows.
-
-    Records are ticked off in one bitmap per block of ids. The loader numbers a file's rows in turn,
-    so this shuffles up to 64 times less than :func:`records`, and with other ids no more.
-    """
-    return (
-        rows.groupBy(*columns, F.expr(_BLOCK))
-        .agg(F.expr(f"bit_count(bit_or({_RECORD_BIT})) AS n"), F.expr("count(1) AS n_loaded"))
-        .drop("_block")
-    )
-
-
 def paid_records(rows: DataFrame) -> DataFrame:
     """The records whose salary is a number above zero, with ``delivery_id`` and that number as ``salary``."""
     salaries = rows.withColumn("salary", computed_once(number("salary")))

@@ -11,9 +11,9 @@ from plumbline.jobs.distributors import RULE_COLUMNS, DistributorRules
 from plumbline.operators.reports import report
 from plumbline.operators.verify import verify_while_writing
 from plumbline.plans.distributor import DISTRIBUTOR
-from plumbline.sources.files import read_file, save_split, write_file
+from plumbline.sources.files import read_file, save_table, write_file
 from plumbline.sources.tables import FILE_COLUMNS, Tables
-from plumbline.sources.workspace import output_path
+from plumbline.sources.workspace import materialize, output_path
 
 EXPORT_FORMATS = ("csv", "json", "parquet")
 
@@ -26,18 +26,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def json_feed_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Verify the JSON feed day by day, setting corrupt messages aside and counting them.
 
-    Each message is decoded once, into ``messages/table=decoded`` or, with its body unchanged, into
-    ``messages/table=quarantine``.
+    Corrupt messages go, unchanged and once each, to the table ``corrupt_messages``. The other bodies
+    are decoded where they lie and never shuffled.
     """
     tables = Tables(spark, data_dir)
-    decoded = decode_messages(tables["feed_messages"].distinct()).withColumns(
-        {"body": F.expr("IF(corrupt, body, NULL)"), "table": F.expr("IF(corrupt, 'quarantine', 'decoded')")}
-    )
-    stored = save_split(decoded, output_path(spark, output_dir, "messages"), "table", ["decoded", "quarantine"])
-    messages = stored["decoded"].unionByName(stored["quarantine"]).withColumn("day", F.to_date("arrived_at"))
+    decoded = decode_messages(tables["feed_messages"])
+    messages = materialize(decoded.withColumn("body", F.expr("IF(corrupt, body, NULL)")))
+    corrupt = messages.where("corrupt").select("message_id", "arrived_at", "body").distinct()
+    save_table(corrupt, output_path(spark, output_dir, "corrupt_messages"))
     return (
         DistributorRules.of(tables)
-        .count(messages, ["day", "corrupt"])
+        .count_records(messages.withColumn("day", F.to_date("arrived_at")), ["day", "corrupt"], key="message_id")
         .groupBy("day", "rule_no")
         .agg(
             F.expr("sum(IF(corrupt, 0, n_rows)) AS n_rows"),

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import status
-from plumbline.jobs.distributors import DistributorRules, record_counts, records, with_sender
+from plumbline.jobs.distributors import DistributorRules, records, with_sender
+from plumbline.operators.ids import distinct_counts
 from plumbline.operators.joins import join_on
 from plumbline.operators.ordering import exact_percentiles
 from plumbline.operators.reports import empty_report, report
@@ -24,7 +25,7 @@ def delivery_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     loaded = (
-        record_counts(tables["distributor_rows"], "delivery_id")
+        distinct_counts(tables["distributor_rows"], "record_id", ["delivery_id"])
         .groupBy("delivery_id")
         .agg(F.sum("n_loaded").alias("n_loaded"), F.sum("n").alias("n_records"))
     )

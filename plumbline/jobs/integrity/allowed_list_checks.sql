@@ -1,6 +1,7 @@
 WITH lists AS (SELECT list_name, list(DISTINCT allowed_value) AS members FROM allowed_values GROUP BY list_name),
 cells AS (
-    SELECT sender, unnest(['states', 'genders', 'ages', 'nothing']) AS list_name, unnest([state, gender, age, state]) AS value
+    SELECT sender, unnest(['states', 'genders', 'ages', 'nothing']) AS list_name,
+           unnest([state, gender, age, state]) AS value
     FROM distributor_rows LEFT JOIN deliveries USING (delivery_id)
 ), tested AS (
     SELECT *, value IS NULL OR coalesce(list_contains(members, value), false) AS outcome

@@ -1,5 +1,6 @@
 WITH clean AS (
-    SELECT *, TRY_CAST({{whole_number: age}} AS INT) AS whole_age, count(*) OVER (PARTITION BY distibutor_id, state) AS in_state
+    SELECT *, TRY_CAST({{whole_number: age}} AS INT) AS whole_age,
+           count(*) OVER (PARTITION BY distibutor_id, state) AS in_state
     FROM {{records}}
     WHERE NOT bad
 )

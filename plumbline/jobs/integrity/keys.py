@@ -1,29 +1,39 @@
 """Coded values and keys: are they allowed, do they exist, are they unique and consistent?"""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import whole_number
 from plumbline.functions.results import pick
-from plumbline.jobs.distributors import flagged_rows, records, with_sender
+from plumbline.jobs.distributors import DistributorRules, flag_values, records, with_sender
 from plumbline.operators.containment import foreign_key_check, key_uniqueness, list_usage
 from plumbline.plans.distributor import GENDERS, STATES
-from plumbline.sources.tables import Tables
+from plumbline.sources.tables import DISTRIBUTOR_ID, Tables
 
 # Each list in ``allowed_values``, and the column that is tested against it.
 LIST_CHECKS = {"states": "state", "genders": "gender", "ages": "age", "nothing": "state"}
 
-# A table and its column, then the table and the column in which the values must occur.
+
+class ForeignKey(NamedTuple):
+    """A column whose values must occur in another table's column and, if ``mutual``, the other way round."""
+
+    table: str
+    column: str
+    other_table: str
+    other_column: str
+    mutual: bool = False
+
+
 FOREIGN_KEYS = (
-    ("lineitem", "l_orderkey", "orders", "o_orderkey"),
-    ("lineitem", "l_partkey", "part", "p_partkey"),
-    ("lineitem", "l_suppkey", "supplier", "s_suppkey"),
-    ("orders", "o_custkey", "customer", "c_custkey"),
-    ("orders", "o_orderkey", "lineitem", "l_orderkey"),
-    ("distributor_rows", "delivery_id", "deliveries", "delivery_id"),
-    ("deliveries", "replaces_id", "deliveries", "delivery_id"),
+    ForeignKey("lineitem", "l_orderkey", "orders", "o_orderkey", mutual=True),
+    ForeignKey("lineitem", "l_partkey", "part", "p_partkey"),
+    ForeignKey("lineitem", "l_suppkey", "supplier", "s_suppkey"),
+    ForeignKey("orders", "o_custkey", "customer", "c_custkey"),
+    ForeignKey("distributor_rows", "delivery_id", "deliveries", "delivery_id"),
+    ForeignKey("deliveries", "replaces_id", "deliveries", "delivery_id"),
 )
 
 
@@ -33,24 +43,26 @@ def allowed_list_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     Values compare as text, so ``07`` is not ``7``. Rows without a manifest form the null sender.
     """
     tables = Tables(spark, data_dir)
-    return list_usage(with_sender(tables["distributor_rows"], tables), ["sender"], LIST_CHECKS, tables["allowed_values"])
+    rows = with_sender(tables["distributor_rows"], tables)
+    return list_usage(rows, ["sender"], LIST_CHECKS, tables["allowed_values"])
 
 
 def foreign_key_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the values of each foreign key occur in the large table that it points to."""
     tables = Tables(spark, data_dir)
-    loaded = {name: tables[name] for name in {name for key in FOREIGN_KEYS for name in key[::2]}}
+    names = {name for key in FOREIGN_KEYS for name in (key.table, key.other_table)}
+    loaded = {name: tables[name] for name in names}
     checks = [
-        foreign_key_check(loaded[table], column, loaded[other], other_column)
-        for table, column, other, other_column in FOREIGN_KEYS
+        foreign_key_check(loaded[key.table], key.column, loaded[key.other_table], key.other_column, mutual=key.mutual)
+        for key in FOREIGN_KEYS
     ]
     return reduce(DataFrame.unionByName, checks)
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each distributor occurs once per delivery, apart from the loader's own repeats."""
-    ids = records(Tables(spark, data_dir)["distributor_rows"], "delivery_id", "distibutor_id")
-    return key_uniqueness(ids, ["delivery_id"], "distibutor_id").withColumnRenamed("worst", "worst_id")
+    ids = records(Tables(spark, data_dir)["distributor_rows"], "delivery_id", DISTRIBUTOR_ID)
+    return key_uniqueness(ids, ["delivery_id"], DISTRIBUTOR_ID).withColumnRenamed("worst", "worst_id")
 
 
 def conflicting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +70,12 @@ def conflicting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Clean records use only the listed codes, so one counter per code replaces the distinct counts.
     """
-    clean = flagged_rows(Tables(spark, data_dir)).where("broken = 0")
+    tables = Tables(spark, data_dir)
+    clean = flag_values(tables["distributor_rows"]).where("broken = 0")
     states = sorted(STATES)
-    return (
-        records(clean, "distibutor_id", "state", "gender", whole_number("age").alias("age"))
-        .groupBy("distibutor_id")
+    conflicts = (
+        records(clean, DISTRIBUTOR_ID, "state", "gender", whole_number("age").alias("age"))
+        .groupBy(DISTRIBUTOR_ID)
         .agg(
             F.count("*").alias("n_records"),
             F.array(*[F.count_if(F.col("state") == state) for state in states]).alias("per_state"),
@@ -78,5 +91,6 @@ def conflicting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("n_states > 1 OR n_genders > 1 OR max_age - min_age > 1")
         .withColumn("usual_state", pick(states, "usual"))
-        .select("distibutor_id", "n_records", "n_states", "n_genders", "min_age", "max_age", "usual_state")
+        .select(DISTRIBUTOR_ID, "n_records", "n_states", "n_genders", "min_age", "max_age", "usual_state")
     )
+    return DistributorRules.of(tables).registered(conflicts)

@@ -1,5 +1,6 @@
 WITH stated AS (
-    SELECT o_orderkey, CASE WHEN abs(o_totalprice) < 1e12 THEN o_totalprice::VARCHAR::DECIMAL(18, 2) END AS total FROM orders
+    SELECT o_orderkey, CASE WHEN abs(o_totalprice) < 1e12 THEN o_totalprice::VARCHAR::DECIMAL(18, 2) END AS total
+    FROM orders
 ), lines AS (
     SELECT l_orderkey, CASE WHEN abs(l_extendedprice) < 1e12 THEN l_extendedprice::VARCHAR::DECIMAL(18, 2) END AS amount
     FROM lineitem

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.text import fold_case
 from plumbline.jobs.distributors import DistributorRules, records
-from plumbline.operators.containment import days_outside_terms, term_faults
-from plumbline.operators.joins import ValueList, lookup
+from plumbline.operators.joins import ValueList
+from plumbline.operators.terms import rows_outside_terms, term_faults
 from plumbline.operators.typos import one_edit_matches
-from plumbline.sources.tables import Tables
+from plumbline.sources.tables import DISTRIBUTOR_ID, Tables
 from plumbline.sources.workspace import materialize
 
-_ID = "distibutor_id"
-
 
 def unregistered_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered ids that the registry lacks, telling formatting faults from unknown ids.
@@ -21,8 +19,8 @@ def unregistered_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     unregistered = (
-        records(_unregistered_rows(tables), _ID, "delivery_id", "arrived_at")
-        .groupBy(_ID)
+        records(_unregistered_rows(tables), DISTRIBUTOR_ID, "delivery_id", "arrived_at")
+        .groupBy(DISTRIBUTOR_ID)
         .agg(
             F.count("*").alias("n_records"),
             F.count_distinct("delivery_id").alias("n_deliveries"),
@@ -30,7 +28,7 @@ def unregistered_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("arrived_at").alias("last_arrived_at"),
         )
     )
-    tidy = fold_case(F.trim(_ID)).alias("tidy_id")
+    tidy = fold_case(F.trim(DISTRIBUTOR_ID)).alias("tidy_id")
     tidy_ids = ValueList(tables["distributor_registry"].select(tidy), "tidy_id")
     return (
         tidy_ids.mark(materialize(unregistered.select("*", tidy)), "tidy_id", "known")
@@ -42,7 +40,7 @@ def unregistered_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_registered_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unregistered id, count the registered ids one edit away and suggest the first of them."""
     tables = Tables(spark, data_dir)
-    return one_edit_matches(_unregistered_rows(tables), tables["distributor_registry"], _ID)
+    return one_edit_matches(_unregistered_rows(tables), tables["distributor_registry"], DISTRIBUTOR_ID)
 
 
 def registry_term_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +50,10 @@ def registry_term_check(spark: SparkSession, data_dir: str) -> DataFrame:
     otherwise ``between_terms``.
     """
     tables = Tables(spark, data_dir)
-    dated = tables["distributor_rows"].dropna(subset=[_ID, "recorded_at"]).withColumn("day", F.to_date("recorded_at"))
-    uncovered = materialize(days_outside_terms(dated, tables["distributor_registry"], _ID))
+    dated = tables["distributor_rows"].selectExpr("record_id", DISTRIBUTOR_ID, "date(recorded_at) AS day").dropna()
     reason = "CASE WHEN NOT started THEN 'not_yet' WHEN next_valid_from IS NULL THEN 'lapsed' ELSE 'between_terms' END"
-    offending = lookup(dated, uncovered, [_ID, "day"], "inner")
-    return records(offending, _ID, "day", "next_valid_from", F.expr(reason).alias("reason"))
+    offending = rows_outside_terms(dated, tables["distributor_registry"], DISTRIBUTOR_ID)
+    return offending.withColumn("reason", F.expr(reason)).drop("started")
 
 
 def registry_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +61,10 @@ def registry_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such faults make good records look unregistered, and the senders can't repair them.
     """
-    return term_faults(Tables(spark, data_dir)["distributor_registry"], _ID).where("n_void + n_overlapping + n_gaps > 0")
+    faults = term_faults(Tables(spark, data_dir)["distributor_registry"], DISTRIBUTOR_ID)
+    return faults.where("n_void + n_overlapping + n_gaps > 0")
 
 
 def _unregistered_rows(tables: Tables) -> DataFrame:
-    marked = DistributorRules.of(tables).registered_ids.mark(tables["distributor_rows"], _ID, "listed")
+    marked = DistributorRules.of(tables).registered_ids.mark(tables["distributor_rows"], DISTRIBUTOR_ID, "listed")
     return marked.where("NOT listed")

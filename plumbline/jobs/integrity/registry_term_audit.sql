@@ -4,7 +4,8 @@ WITH terms AS MATERIALIZED (
     FROM distributor_registry
 ), reached AS (
     SELECT *, (SELECT max(earlier.term_end) FROM terms AS earlier
-               WHERE earlier.distibutor_id = term.distibutor_id AND earlier.term_no < term.term_no AND NOT earlier.void) AS reach
+               WHERE earlier.distibutor_id = term.distibutor_id AND earlier.term_no < term.term_no
+                   AND NOT earlier.void) AS reach
     FROM terms AS term
 )
 SELECT distibutor_id, count(*) AS n_terms, count(*) FILTER (void) AS n_void,

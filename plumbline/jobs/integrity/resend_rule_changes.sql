@@ -4,8 +4,10 @@ WITH results AS (
     GROUP BY delivery_id, rule_no
 )
 SELECT resend.delivery_id, replaces_id,
-       coalesce(list(later.rule_no ORDER BY later.rule_no) FILTER (earlier.fails AND NOT later.fails), []) AS fixed_rules,
-       coalesce(list(later.rule_no ORDER BY later.rule_no) FILTER (later.fails AND NOT earlier.fails), []) AS regressed_rules,
+       coalesce(list(later.rule_no ORDER BY later.rule_no) FILTER (earlier.fails AND NOT later.fails), [])
+           AS fixed_rules,
+       coalesce(list(later.rule_no ORDER BY later.rule_no) FILTER (later.fails AND NOT earlier.fails), [])
+           AS regressed_rules,
        coalesce(list(later.rule_no ORDER BY later.rule_no) FILTER (earlier.fails AND later.fails), []) AS unfixed_rules
 FROM deliveries AS resend
 JOIN results AS later ON later.delivery_id = resend.delivery_id

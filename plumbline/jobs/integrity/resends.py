@@ -35,7 +35,9 @@ def resend_difference(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(old_count) AS n_kept_distinct"),
         )
     )
-    old = old_contents.groupBy("replaces_id").agg(F.expr("sum(old_count) AS n_old"), F.expr("count(1) AS n_old_distinct"))
+    old = old_contents.groupBy("replaces_id").agg(
+        F.expr("sum(old_count) AS n_old"), F.expr("count(1) AS n_old_distinct")
+    )
     return (
         lookup(resends, old, ["replaces_id"])
         .join(new, "delivery_id", "left")
@@ -106,7 +108,8 @@ def resend_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Tables(spark, data_dir)["deliveries"].select("delivery_id", "replaces_id", "received_at")
     versions = chain_roots(deliveries, "delivery_id", "replaces_id").withColumnRenamed("root", "original_id")
     families = versions.groupBy("original_id").agg(
-        F.expr("count(1) AS n_versions"), F.expr("max(struct(depth, received_at, delivery_id)).delivery_id AS current_id")
+        F.expr("count(1) AS n_versions"),
+        F.expr("max(struct(depth, received_at, delivery_id)).delivery_id AS current_id"),
     )
     # There are no more families than deliveries, and their rows are as wide.
     with_family = Lookup(families, ["original_id"], fits=fits_broadcast(deliveries)).join(versions)

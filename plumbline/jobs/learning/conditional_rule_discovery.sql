@@ -8,7 +8,8 @@ cells AS (
     GROUP BY name, value
     HAVING 2 * count(*) >= (SELECT count(*) FROM records WHERE training)
 ), pairs AS (
-    SELECT given.name AS where_column, given.value AS where_value, target.name AS column_name, target.value AS expected_value,
+    SELECT given.name AS where_column, given.value AS where_value, target.name AS column_name,
+           target.value AS expected_value,
            count(*) FILTER (training) AS n_train_match, count(*) FILTER (NOT training) AS n_test_match
     FROM cells AS given JOIN cells AS target USING (record_id, training)
     WHERE given.name NOT IN ('salary', target.name) AND given.value IS NOT NULL

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.jobs.distributors import CUTOFF, RULES, failure_patterns
 from plumbline.sources.files import save_table
+from plumbline.sources.literals import literal_table
 from plumbline.sources.tables import Tables
 from plumbline.sources.workspace import materialize, output_path
 
@@ -54,12 +55,12 @@ def fit_rejection_model(features: DataFrame) -> DataFrame:
     examples = features.where("verdict IN ('accepted', 'rejected')").select(
         F.expr("CAST(verdict = 'rejected' AS DOUBLE) AS label"), array_to_vector(F.array(*FEATURES)).alias("features")
     )
-    weights = dict.fromkeys([INTERCEPT, *FEATURES], 0.0)
+    weights = [0.0] * (1 + len(FEATURES))
     if examples.selectExpr("min(label) < max(label)").first()[0]:
         model = LogisticRegression(regParam=_RIDGE_PENALTY).fit(examples)
-        weights = dict(zip(weights, [model.intercept, *model.coefficients]))
-    columns = [F.lit(round(float(weight), _WEIGHT_DECIMALS)).alias(name) for name, weight in weights.items()]
-    return features.sparkSession.range(1, numPartitions=1).select(*columns)
+        weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in [model.intercept, *model.coefficients]]
+    schema = ", ".join(f"{name} double" for name in [INTERCEPT, *FEATURES])
+    return literal_table(features.sparkSession, [weights], schema)
 
 
 def score_deliveries(features: DataFrame, model: DataFrame) -> DataFrame:

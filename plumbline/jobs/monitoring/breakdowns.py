@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.text import fold_name
 from plumbline.jobs.distributors import (
-    REGISTERED,
     RULES,
+    DistributorRules,
     failure_patterns,
+    flag_values,
     flagged_rows,
     records,
     rule_numbers,
     with_sender,
 )
+from plumbline.operators.columns import apply_to_columns
+from plumbline.operators.ids import distinct_counts
 from plumbline.operators.ordering import first_per_group
-from plumbline.sources.tables import FILE_COLUMNS, Tables
+from plumbline.sources.tables import DISTRIBUTOR_ID, FILE_COLUMNS, Tables
 from plumbline.sources.workspace import materialize
 
 
@@ -50,33 +53,51 @@ def segment_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_distributors(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """Rank the registered distributors with the most bad records, and name the rule that each breaks most."""
-    registered = flagged_rows(Tables(spark, data_dir)).where(REGISTERED)
+    """Rank the registered distributors with the most bad records, and name the rule that each breaks most.
+
+    Only bad records are shuffled. The clean ones are counted afterwards, for the ranked ids alone.
+    """
+    tables = Tables(spark, data_dir)
+    rows = tables["distributor_rows"]
     per_rule = ", ".join(f"sum(getbit(broken, {rule_no}))" for rule_no in range(len(RULES)))
-    worst_first = [F.desc("n_bad"), F.asc("distibutor_id")]
-    return (
-        records(registered, "distibutor_id", "broken", F.expr("IF(broken != 0, arrived_at, NULL) AS bad_at"))
-        .groupBy("distibutor_id")
+    offenders = (
+        records(flag_values(rows).where("broken != 0"), DISTRIBUTOR_ID, "broken", "arrived_at")
+        .groupBy(DISTRIBUTOR_ID)
         .agg(
-            F.expr("count(1) AS n_records"),
-            F.expr("count_if(broken != 0) AS n_bad"),
+            F.expr("count(1) AS n_bad"),
             F.expr(f"array({per_rule}) AS per_rule"),
-            F.expr("max(bad_at) AS last_bad_at"),
+            F.expr("max(arrived_at) AS last_bad_at"),
         )
-        .where("n_bad > 0")
+    )
+    worst_first = [F.desc("n_bad"), F.asc(DISTRIBUTOR_ID)]
+    worst = materialize(
+        DistributorRules.of(tables)
+        .registered(offenders)
         .orderBy(*worst_first)
         .limit(count)
         .withColumn("place", F.row_number().over(Window.orderBy(*worst_first)))
         .withColumn("top_rule", F.expr("CAST(array_position(per_rule, array_max(per_rule)) - 1 AS INT)"))
-        .select("place", "distibutor_id", "n_records", "n_bad", "top_rule", "last_bad_at")
+    )
+    their_rows = rows.join(F.broadcast(worst), DISTRIBUTOR_ID, "left_semi")
+    return (
+        distinct_counts(their_rows, "record_id", [DISTRIBUTOR_ID])
+        .groupBy(DISTRIBUTOR_ID)
+        .agg(F.sum("n").alias("n_records"))
+        .join(F.broadcast(worst), DISTRIBUTOR_ID)
+        .select("place", DISTRIBUTOR_ID, "n_records", "n_bad", "top_rule", "last_bad_at")
     )
 
 
 def top_offending_values(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """For each broken rule, show the values that break it most often and their share of its breaking rows."""
+    tables = Tables(spark, data_dir)
+    rows = tables["distributor_rows"]
+    # Of a row that is clean so far, only the id can still offend, so nothing else goes to the registry.
+    suspects = apply_to_columns(flag_values(rows), FILE_COLUMNS[1:], lambda value: F.when(F.col("broken") != 0, value))
     tested_values = F.array(*[fold_name(rule.column) for rule in RULES])
     offenders = materialize(
-        flagged_rows(Tables(spark, data_dir))
+        DistributorRules.of(tables)
+        .flag_unregistered(suspects, like=rows)
         .where("broken != 0")
         .withColumn("rule_no", F.explode(rule_numbers()))
         .groupBy("rule_no", F.get(tested_values, "rule_no").alias("bad_value"))

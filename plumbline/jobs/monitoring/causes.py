@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.jobs.distributors import RULES, failure_patterns, rule_numbers
+from plumbline.sources.literals import literal_table
 from plumbline.sources.tables import Tables
 
 
@@ -40,7 +41,7 @@ def repair_priority_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     patterns = dict(_bad_patterns(Tables(spark, data_dir)).collect())
     steps = [(step, *repair) for step, repair in enumerate(_greedy_repairs(patterns), start=1)]
-    return spark.createDataFrame(steps, "step int, rule_no int, n_freed bigint, n_still_bad bigint")
+    return literal_table(spark, steps, "step int, rule_no int, n_freed bigint, n_still_bad bigint")
 
 
 def _bad_patterns(tables: Tables) -> DataFrame:

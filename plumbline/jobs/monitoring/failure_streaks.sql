@@ -9,7 +9,8 @@ WITH results AS (
     WINDOW in_turn AS (PARTITION BY sender, rule_no ORDER BY received_at, delivery_id)
 )
 SELECT sender, rule_no, first(delivery_id ORDER BY turn) AS first_delivery_id,
-       last(delivery_id ORDER BY turn) AS last_delivery_id, count(*) AS n_deliveries, last(next_id ORDER BY turn) AS ended_by
+       last(delivery_id ORDER BY turn) AS last_delivery_id, count(*) AS n_deliveries,
+       last(next_id ORDER BY turn) AS ended_by
 FROM numbered
 WHERE result = 'Failure'
 GROUP BY sender, rule_no, turn - turn_in_result

@@ -10,7 +10,8 @@ WITH salaries AS (
            count(*) FILTER (NOT earlier) OVER (PARTITION BY sender ORDER BY amount) AS later_so_far
     FROM salaries
 )
-SELECT sender, n_earlier, n_later, gap / (n_earlier * n_later) AS distance, 100 * gap > 15 * n_earlier * n_later AS drifted
+SELECT sender, n_earlier, n_later, gap / (n_earlier * n_later) AS distance,
+       100 * gap > 15 * n_earlier * n_later AS drifted
 FROM (
     SELECT sender, n_earlier, n_later, max(abs(earlier_so_far * n_later - later_so_far * n_earlier)) AS gap
     FROM cumulative

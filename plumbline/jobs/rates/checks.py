@@ -18,6 +18,7 @@ MODELS = ("lm", "wm")
 _SERIES = [name for name in RATE_KEY if name != "bench_year"]
 _VOLUME_TRENDS = [name for name in RATE_TRENDS if "cpt" in name or "upt" in name]
 _INDIVIDUAL = conditions.equal_text("lob", "INDIVIDUAL")
+_NO_WM_CASES = conditions.is_null("wm_acpt")
 
 # Units are counted per thousand members and year, costs per member and month.
 _MEMBER_MONTHS = 12_000
@@ -34,7 +35,7 @@ BLANK_AND_NULL_RULES = (
     satisfies(conditions.blank("payer_type"), "payer_blank").where(_INDIVIDUAL),
     satisfies(conditions.is_null("payer_type"), "payer_null").where(_INDIVIDUAL),
     satisfies(~conditions.blank("payer_type"), "payer_given").where(~_INDIVIDUAL),
-    satisfies(conditions.all_null(["wm_aupt", "wm_ac", "wm_acpmpm"]), "wm_all_null").where(conditions.is_null("wm_acpt")),
+    satisfies(conditions.all_null(["wm_aupt", "wm_ac", "wm_acpmpm"]), "wm_all_null").where(_NO_WM_CASES),
 )
 
 

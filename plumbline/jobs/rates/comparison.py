@@ -136,4 +136,5 @@ def rate_totals_reconciliation(spark: SparkSession, data_dir: str, measure: str
 
 def _both_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, candidate = releases(spark, data_dir)
-    return baseline.withColumn("in_baseline", F.lit(True)).unionByName(candidate.withColumn("in_baseline", F.lit(False)))
+    baseline = baseline.withColumn("in_baseline", F.lit(True))
+    return baseline.unionByName(candidate.withColumn("in_baseline", F.lit(False)))

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions.numbers import rounded_numbers_of
 from plumbline.jobs.rates.checks import BENCH_YEARS
-from plumbline.jobs.rates.comparison import rate_difference_rows, releases
+from plumbline.jobs.rates.comparison import releases
+from plumbline.operators.compare import key_agreement
 from plumbline.operators.patterns import EVERYTHING, explain_differences
-from plumbline.sources.tables import RATE_KEY, RATE_KEY_COLUMNS
+from plumbline.sources.tables import RATE_KEY, RATE_KEY_COLUMNS, RATE_MEASURES
 
 
 def rate_difference_explanation(
@@ -14,17 +16,14 @@ def rate_difference_explanation(
 ) -> DataFrame:
     """Explain a failed comparison by a few conditions on the key that cover most of the differing keys.
 
-    A key differs if any of its rounded measures does. The whole release is explained (``scope`` is
-    ``release``), and so is each unequal book, as books are revised for reasons of their own. A
-    ``condition`` is SQL on the trimmed key, like ``bt_cat = 'WARD' AND bench_year IN ('2023', '2024')``.
-    ``n_keys`` and ``n_differing`` count what it covers beyond the earlier steps.
+    A key differs if, after rounding, one release has a row for it that the other lacks. The whole
+    release is explained (``scope`` is ``release``), and so is each unequal book, as books are revised
+    for reasons of their own. A ``condition`` is SQL on the trimmed key, like
+    ``bt_cat = 'WARD' AND bench_year IN ('2023', '2024')``. ``n_keys`` and ``n_differing`` count what it
+    covers beyond the earlier steps.
     """
-    baseline, candidate = releases(spark, data_dir)
-    differing = rate_difference_rows(spark, data_dir).selectExpr(*RATE_KEY, "true AS differs")
-    keys = baseline.unionByName(candidate).selectExpr(*RATE_KEY, "false AS differs").unionByName(differing)
     cells = (
-        keys.groupBy(*RATE_KEY)
-        .agg(F.bool_or("differs").alias("differs"))
+        key_agreement(*releases(spark, data_dir), RATE_KEY, RATE_MEASURES, rounded_numbers_of)
         .withColumn("book_id", F.expr("explode(array(book_id, NULL))"))
         .groupBy(*RATE_KEY)
         .agg(F.count("*").alias("n_keys"), F.count_if("differs").alias("n_differing"))

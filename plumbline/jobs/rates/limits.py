@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import number
-from plumbline.functions.results import computed_once, pick, rule_result
+from plumbline.functions.numbers import numbers_of
+from plumbline.functions.results import pick, rule_result
 from plumbline.jobs.rates.comparison import releases
 from plumbline.operators.joins import join_on, lookup
 from plumbline.operators.ordering import exact_percentiles
@@ -41,8 +41,7 @@ def learned_rate_limits(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _numbers(rates: DataFrame) -> DataFrame:
     return (
-        rates.select("bt_cat", F.posexplode(F.array(*RATE_MEASURES)).alias("position", "text"))
-        .select("bt_cat", "position", computed_once(number("text")).alias("value"))
+        rates.select("bt_cat", F.posexplode(numbers_of(rates, RATE_MEASURES)).alias("position", "value"))
         .where("value IS NOT NULL")
         .select("bt_cat", pick(RATE_MEASURES, "position").alias("measure"), "value")
     )

@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT book_id, column_name, value, {{number: value}} AS number, {{whole_number: value}} AS whole
     FROM rate_candidate UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (book_id))))
 ), tested AS (
-    SELECT *, 'whole_range' AS kind, (whole BETWEEN 2019 AND 2024) IS TRUE AS outcome FROM cells WHERE column_name = 'bench_year'
+    SELECT *, 'whole_range' AS kind, (whole BETWEEN 2019 AND 2024) IS TRUE AS outcome FROM cells
+    WHERE column_name = 'bench_year'
     UNION ALL
     SELECT *, 'non_negative', (number < 0) IS NOT TRUE FROM cells WHERE column_name SIMILAR TO '[lw]m_.*'
     UNION ALL

@@ -6,7 +6,8 @@ WITH series AS (
 SELECT * FROM (
     SELECT * EXCLUDE (years),
            list_filter(range(2019, 2025), lambda due: NOT list_contains(years, due))::INT[] AS missing_years,
-           list_filter(range(2019, 2025), lambda due: len(list_filter(years, lambda y: y = due)) > 1)::INT[] AS repeated_years,
+           list_filter(range(2019, 2025),
+               lambda due: len(list_filter(years, lambda y: y = due)) > 1)::INT[] AS repeated_years,
            len(list_filter(years, lambda y: (y BETWEEN 2019 AND 2024) IS NOT TRUE)) AS n_stray
     FROM series
 )

@@ -12,7 +12,7 @@ from plumbline.operators.joins import ValueList
 from plumbline.operators.reports import check_statuses
 from plumbline.operators.verify import count_rules
 from plumbline.plans.declared import declared_rule
-from plumbline.sources.files import empty_table
+from plumbline.sources.literals import empty_table
 from plumbline.sources.tables import DELIVERED_TABLES, Tables, text_schema
 
 _IDENTITY = ("rule_id", "table_name", "check_name", "severity")

@@ -1,6 +1,7 @@
 WITH verified AS (
     SELECT delivery_id, count(*) FILTER (result = 'Failure')::INT AS failures
-    FROM (SELECT delivery_id, {{counts}}, {{result}} AS result FROM {{tested: distributor_rows}} GROUP BY delivery_id, rule_no)
+    FROM (SELECT delivery_id, {{counts}}, {{result}} AS result FROM {{tested: distributor_rows}}
+          GROUP BY delivery_id, rule_no)
     GROUP BY delivery_id
 )
 SELECT request_id, delivery_id,

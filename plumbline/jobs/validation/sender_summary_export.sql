@@ -1,5 +1,6 @@
 SELECT sender,
-       string_agg(concat_ws(chr(9), 'DISTRIBUTOR', column_name, test_case, result) || chr(10), '' ORDER BY rule_no) AS summary
+       string_agg(concat_ws(chr(9), 'DISTRIBUTOR', column_name, test_case, result) || chr(10), '' ORDER BY rule_no)
+           AS summary
 FROM (
     SELECT sender, rule_no, {{counts}}, {{result}} AS result
     FROM {{tested: distributor_rows}} JOIN deliveries USING (delivery_id)

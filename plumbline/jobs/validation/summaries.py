@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.jobs.distributors import RULES, DistributorRules, with_sender
+from plumbline.operators.joins import shuffle_partitions
 from plumbline.operators.outcomes import mask_columns, with_outcomes
 from plumbline.operators.reports import SUMMARY_FIELDS, summary_text
 from plumbline.operators.verify import count_outcomes, describe
@@ -24,8 +25,13 @@ def sender_summary_export(spark: SparkSession, data_dir: str, output_dir: str |
     counts = count_outcomes(with_sender(per_delivery, tables, "inner"), RULES, "count", by=["sender"])
     results = describe(materialize(counts), DISTRIBUTOR)
 
-    lines = results.withColumn("sender", _folder_name(F.col("sender"))).repartition("sender")
-    lines = lines.sortWithinPartitions("sender", "rule_no").select("sender", *SUMMARY_FIELDS)
+    # The cost lies in the number of files and not in their size, so the partitions mustn't be coalesced.
+    lines = (
+        results.withColumn("sender", _folder_name(F.col("sender")))
+        .repartition(shuffle_partitions(spark), "sender")
+        .sortWithinPartitions("sender", "rule_no")
+        .select("sender", *SUMMARY_FIELDS)
+    )
     write_summary(lines, output_path(spark, output_dir, "summaries"), partition_by=["sender"])
     return summary_text(results, by=["sender"])
 

@@ -1,5 +1,6 @@
 WITH text_columns AS (
-    SELECT 'distributor_rows' AS table_name, unnest(['distibutor_id', 'state', 'gender', 'age', 'salary']) AS column_name
+    SELECT 'distributor_rows' AS table_name,
+           unnest(['distibutor_id', 'state', 'gender', 'age', 'salary']) AS column_name
     UNION ALL
     SELECT table_name, unnest(['lob', 'payer_type', 'bt_cat', 'mr_line_com_bt', 'bench_year'] || {{measures}})
     FROM (VALUES ('rate_baseline'), ('rate_candidate')) AS rate_tables(table_name)

@@ -43,7 +43,9 @@ def distribution_shift(
     That is the widest gap between the two cumulative distributions. ``drifted`` tells, in integer
     arithmetic, whether it exceeds ``max_percent``.
     """
-    counts = rows.groupBy(*by, value).agg(F.count_if(is_earlier).alias("earlier"), F.count_if(~is_earlier).alias("later"))
+    counts = rows.groupBy(*by, value).agg(
+        F.count_if(is_earlier).alias("earlier"), F.count_if(~is_earlier).alias("later")
+    )
     cumulative = running_totals(counts, by, [value], {"earlier": F.col("earlier"), "later": F.col("later")})
     scale = "CAST(n_earlier AS DECIMAL(18)) * n_later"
     return (

@@ -35,7 +35,7 @@ def compare_tables(left: DataFrame, right: DataFrame, grouping: Sequence[str], n
     Returns one row per ``measure`` with ``n_left_only``, ``n_right_only`` and ``result``.
     """
     sides = [select_for_comparison(table, grouping, numeric) for table in (left, right)]
-    found = differences(*sides, grouping, numeric, rounded_numbers_of).select("measure", "in_left")
+    found = _differences(*sides, grouping, numeric, rounded_numbers_of).select("measure", "in_left")
     counts = with_placeholders(found, "measure", numeric).groupBy("measure").agg(
         F.expr("count_if(in_left) AS n_left_only"), F.expr("count_if(NOT in_left) AS n_right_only")
     )
@@ -51,23 +51,21 @@ def differences(
     left: DataFrame, right: DataFrame, keys: Sequence[str], measures: Sequence[str], values: Values = stored_values
 ) -> DataFrame:
     """The symmetric difference for every measure: the keys, ``measure``, ``value`` and ``in_left``."""
+    return _differences(left, right, keys, measures, values).toDF(*keys, "measure", "value", "in_left")
+
+
+def key_agreement(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], measures: Sequence[str], values: Values = stored_values
+) -> DataFrame:
+    """Each key of either table, which ``differs`` if one table has a row for it that the other lacks."""
     sides = [table.select(*keys, values(table, measures).alias("values")) for table in (left, right)]
-    unequal = materialize(
+    return (
         _stacked(*sides, keys)
+        .groupBy(*keys, F.coalesce("l", "r"))
+        .agg(F.expr("count(l) = 0 OR count(r) = 0 AS one_sided"))
         .groupBy(*keys)
-        .agg(
-            F.expr("array(min(l), max(l)) AS left_ends"),
-            F.expr("array(min(r), max(r)) AS right_ends"),
-            F.expr("count(l) > 2 AND min(l) != max(l) OR count(r) > 2 AND min(r) != max(r) AS crowded"),
-        )
-        .where("crowded OR left_ends != right_ends")
+        .agg(F.bool_or("one_sided").alias("differs"))
     )
-    crowded_keys = Lookup(unequal.where("crowded").select(*keys), keys, null_safe=True)
-    crowded_sides = [
-        crowded_keys.join(table, "left_semi").withColumn("values", values(table, measures)) for table in (left, right)
-    ]
-    found = _differing_ends(unequal.where("NOT crowded"), keys).unionByName(_differing_cells(*crowded_sides, keys))
-    return found.select(*keys, pick(measures, "position").alias("measure"), "value", "in_left")
 
 
 def pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,6 +87,37 @@ def pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def _differences(
+    left: DataFrame, right: DataFrame, key_names: Sequence[str], measure_names: Sequence[str], values: Values
+) -> DataFrame:
+    """The :func:`differences`, with the keys under names that can't clash with any working column."""
+    keys = [f"key_{at}" for at in range(len(key_names))]
+    measures = [f"measure_{at}" for at in range(len(measure_names))]
+    given = [sql_name(name) for name in [*key_names, *measure_names]]
+    tables = [table.select(*given).toDF(*keys, *measures) for table in (left, right)]
+
+    def with_values(table: DataFrame) -> DataFrame:
+        return table.withColumn("values", values(table, measures))
+
+    unequal = materialize(
+        _stacked(*map(with_values, tables), keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr("array(min(l), max(l)) AS left_ends"),
+            F.expr("array(min(r), max(r)) AS right_ends"),
+            F.expr("count(l) > 2 AND min(l) != max(l) OR count(r) > 2 AND min(r) != max(r) AS crowded"),
+        )
+        .where("crowded OR left_ends != right_ends")
+    )
+    found = _differing_ends(unequal.where("NOT crowded"), keys)
+    crowded = unequal.where("crowded").select(*keys)
+    if not crowded.isEmpty():
+        crowded_keys = Lookup(crowded, keys, null_safe=True)
+        their_rows = [crowded_keys.join(table, "left_semi") for table in tables] if keys else tables
+        found = found.unionByName(_differing_cells(*map(with_values, their_rows), keys))
+    return found.select(*keys, pick(measure_names, "position").alias("measure"), "value", "in_left")
+
+
 def _stacked(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of both tables, with their ``values`` in the column ``l`` or ``r``."""
     lefts, rights = left.select(*keys, F.expr("values AS l")), right.select(*keys, F.expr("values AS r"))

@@ -2,31 +2,40 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import rule_result
 from plumbline.operators.joins import lookup
 
 
-def foreign_key_check(table: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
+def foreign_key_check(
+    table: DataFrame, column: str, other: DataFrame, other_column: str, *, mutual: bool = False
+) -> DataFrame:
     """One row that tells how many values of ``column`` are null or occur in the other table's column.
 
-    Both columns go through one aggregation by value instead of a join, so a frequent value on either
-    side shrinks to one row per task before the shuffle.
+    With ``mutual``, a second row tells the same the other way round, at no extra cost. Both columns
+    go through one aggregation by value instead of a join, so a frequent value on either side
+    shrinks to one row per task before the shuffle.
     """
-    checked = table.select(F.col(column).alias("value"), F.lit(True).alias("checked"))
-    allowed = other.select(F.col(other_column).alias("value"), F.lit(False).alias("checked"))
+
+    def totals(name: str, n_checked: str, n_listed: str) -> Column:
+        missing = f"value IS NOT NULL AND {n_listed} = 0"
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr(f"coalesce(sum({n_checked}), 0) AS n_rows"),
+            F.expr(f"coalesce(sum(IF({missing}, 0, {n_checked})), 0) AS n_match"),
+            F.expr(f"count_if({missing}) AS n_missing_values"),
+        )
+
+    directions = [totals(column, "n_own", "n_other"), *([totals(other_column, "n_other", "n_own")] if mutual else [])]
     return (
-        checked.unionByName(allowed)
+        table.select(F.col(column).alias("value"), F.lit(True).alias("own"))
+        .unionByName(other.select(F.col(other_column).alias("value"), F.lit(False).alias("own")))
         .groupBy("value")
-        .agg(F.expr("count_if(checked) AS n"), F.expr("value IS NULL OR bool_or(NOT checked) AS matches"))
-        .select(
-            F.lit(column).alias("column_name"),
-            F.expr("coalesce(sum(n), 0) AS n_rows"),
-            F.expr("coalesce(sum(n) FILTER (WHERE matches), 0) AS n_match"),
-            F.expr("count_if(NOT matches) AS n_missing_values"),
-        )
+        .agg(F.expr("count_if(own) AS n_own"), F.expr("count_if(NOT own) AS n_other"))
+        .agg(F.array(*directions).alias("directions"))
+        .select(F.inline("directions"))
         .withColumn("result", rule_result())
     )
 
@@ -72,62 +81,3 @@ def key_uniqueness(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
         F.expr("count_if(n = 1) AS n_match"),
         F.expr("min(IF(n > 1, struct(-n, key), NULL)).key AS worst"),
     ).withColumn("result", rule_result())
-
-
-def days_outside_terms(days: DataFrame, terms: DataFrame, key: str) -> DataFrame:
-    """The distinct pairs of ``key`` and ``day`` whose key has terms, none of which covers the day.
-
-    A term runs from ``valid_from`` up to, but not including, ``valid_to``; null leaves it open.
-    ``next_valid_from`` is the key's first start after the day, and ``started`` tells whether any of
-    its terms began on or before the day.
-
-    Days and terms are merged into one timeline per key instead of being paired. A timeline has one
-    row per calendar day at most, however many rows or terms the key has.
-    """
-    starts = terms.selectExpr(key, "valid_from AS day", "valid_from", "valid_to", "valid_to IS NULL AS open")
-    timeline = (
-        days.selectExpr(key, "day", "true AS asked")
-        .unionByName(starts, allowMissingColumns=True)
-        .groupBy(key, "day")
-        .agg(*[F.max(name).alias(name) for name in ("asked", "valid_from", "valid_to", "open")])
-    )
-    so_far = Window.partitionBy(key).orderBy("day")
-    later = Window.partitionBy(key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        timeline.select(
-            key,
-            "day",
-            "asked",
-            (F.max("open").over(so_far) | (F.max("valid_to").over(so_far) > F.col("day"))).alias("covered"),
-            F.max("valid_from").over(so_far).isNotNull().alias("started"),
-            F.min("valid_from").over(later).alias("next_valid_from"),
-        )
-        .where("asked AND covered IS NOT TRUE AND (started OR next_valid_from IS NOT NULL)")
-        .drop("asked", "covered")
-    )
-
-
-def term_faults(terms: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: ``n_terms``, and how many of them are void, overlap an earlier one, or follow a gap.
-
-    A term is void if it covers no day; such terms neither overlap nor close a gap. Terms with the
-    same start are summed first, so the window sees one row per calendar day at most.
-    """
-    spans = terms.selectExpr(key, "unix_date(valid_from) AS start", f"coalesce(unix_date(valid_to), {2**31 - 1}) AS end")
-    earlier = Window.partitionBy(key).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        spans.groupBy(key, "start")
-        .agg(
-            F.expr("count(1) AS n"),
-            F.expr("count_if(end > start) AS n_valid"),
-            F.expr("max(IF(end > start, end, NULL)) AS end"),
-        )
-        .withColumn("reach", F.max("end").over(earlier))
-        .groupBy(key)
-        .agg(
-            F.expr("sum(n) AS n_terms"),
-            F.expr("sum(n - n_valid) AS n_void"),
-            F.expr("sum(IF(reach > start, n_valid, greatest(n_valid - 1, 0))) AS n_overlapping"),
-            F.expr("count_if(n_valid > 0 AND reach < start) AS n_gaps"),
-        )
-    )

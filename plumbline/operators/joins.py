@@ -11,6 +11,7 @@ doesn't split a skewed partition if the other side has just been aggregated, nor
 stream.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +20,12 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from plumbline.functions.text import sql_name
 
-BROADCAST_SETTING = "spark.plumbline.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
+# Spark's broadcast threshold applies to compressed files. Their rows may take this many times more.
+_EXPANSION_ALLOWED = 8
+# Files that stay within the limit even if they expand this many times aren't worth measuring.
+_EXPANSION_RULED_OUT = 64
+_MAX_BROADCAST_BYTES = 512 * 1024**2
 _ROW_OVERHEAD_BYTES = 32
-# Files this many times smaller than the limit are far below what Spark broadcasts unasked.
-_COMPRESSION_ALLOWANCE = 64
 _SAMPLE_FRACTION = 0.01
 # No key outside this many of the most frequent ones can hold over a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -92,6 +93,11 @@ class ValueList:
             .drop("_list_value", "_is_member")
         )
 
+    def keep_listed(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` is in the list, for a table in which no value is frequent."""
+        members = F.broadcast(self._values) if self.fits else self._values.distinct().hint("merge")
+        return rows.join(members, F.expr(f"{_as_text(column)} = _list_value"), "left_semi")
+
 
 def lookup(
     rows: DataFrame,
@@ -125,22 +131,24 @@ def join_on(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's rows, measured uncompressed, are within ``spark.plumbline.broadcastBytes``.
-
-    Nothing fits in a session that has switched Spark's own broadcast joins off. A table that stems
-    from tiny files isn't worth the job that would measure it.
-    """
-    settings = table.sparkSession.conf
-    limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Whether the table's rows, measured uncompressed, are within the session's :func:`broadcast_limit`."""
+    limit = broadcast_limit(table.sparkSession)
+    if limit <= 0:
         return False
-    if _estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
+    if _estimated_bytes(table) * _EXPANSION_RULED_OUT <= limit:
         return True
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
     [(size,)] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
     return size <= limit
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of rows that are broadcast. It follows Spark's own threshold, and is 80 MB by default."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    return min(int(amount) * 1024 ** ["", *"kmgtp"].index(unit) * _EXPANSION_ALLOWED, _MAX_BROADCAST_BYTES)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill more than a quarter of an average shuffle partition."""
     keys = rows.select(*on)

@@ -98,7 +98,8 @@ def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, percents:
 
     candidates = lookup(banded, targets, [*by, "_band"], "inner", null_safe=True)
     counted = candidates.groupBy(*by, "_percent", "_rank", "n_values", value).count()
-    reached = running_totals(counted, [*by, "_percent"], [value], {"_through": F.col("count")}).where("_through >= _rank")
+    ranked = running_totals(counted, [*by, "_percent"], [value], {"_through": F.col("count")})
+    reached = ranked.where("_through >= _rank")
     return reached.groupBy(*by, "n_values").agg(
         *[F.min(F.when(F.col("_percent") == percent, F.col(value))).alias(name) for name, percent in percents.items()]
     )

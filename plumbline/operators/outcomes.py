@@ -27,7 +27,7 @@ RULES_PER_MASK = 31
 
 _PARSERS = {ReadAs.NUMBER: number_sql, ReadAs.WHOLE_NUMBER: whole_number_sql, ReadAs.NEGATIVE: is_negative_sql}
 # The JVM doesn't compile methods of over 8 kB, and each parser that is written out takes about one.
-_MAX_INLINE_PARSERS = 4
+_MAX_INLINE_PARSERS = 6
 _MISSING_COLUMN_ERRORS = ("UNRESOLVED_COLUMN", "AMBIGUOUS_REFERENCE", "FIELD_NOT_FOUND")
 
 
@@ -48,6 +48,7 @@ def with_outcomes(
             bits = f"IF({rule.scope.sql}, {bits}, {uncovered}L)" if rule.scope else bits
             (after_joins if rule.list_names else before_joins)[mask].append(bits)
 
+    like = rows if like is None else like
     read = _with_readings(rows, [reading for reading in readings if reading not in listed])
     tested = _with_bits(read.selectExpr("*", *[f"0L AS {mask}" for mask in mask_columns(rules)]), before_joins)
     for reading in listed:

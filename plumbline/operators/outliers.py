@@ -48,7 +48,9 @@ def _clip_arrays(values: DataFrame, by: Sequence[str], limit: float, max_passes:
     def after_pass(state: Column, number: Column) -> Column:
         settled = F.size(state.kept) == state.n_before
         clipped = F.struct(
-            _without_outliers(state.kept, limit).alias("kept"), F.size(state.kept).alias("n_before"), number.alias("n_run")
+            _without_outliers(state.kept, limit).alias("kept"),
+            F.size(state.kept).alias("n_before"),
+            number.alias("n_run"),
         )
         return F.when(settled, state).otherwise(clipped)
 

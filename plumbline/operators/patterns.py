@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import pick
-from plumbline.functions.text import sql_literal, sql_name
-from plumbline.operators.joins import lookup
+from plumbline.functions.text import sql_name
+from plumbline.operators.joins import Lookup, lookup
 from plumbline.operators.ordering import first_per_group
 from plumbline.sources.workspace import materialize
 
@@ -36,11 +36,15 @@ def conditional_rules(
     # A pair without a where column counts the values of all rows.
     pairs = [(where, column) for where in [None, *where_columns] for column in columns if where != column]
     cells = [
-        f"struct({pair} AS pair, {sql_name(where) if where else sql_literal('')} AS where_value, {sql_name(column)} AS value)"
+        F.struct(
+            F.lit(pair).alias("pair"),
+            (rows[sql_name(where)] if where else F.lit("")).alias("where_value"),
+            rows[sql_name(column)].alias("value"),
+        )
         for pair, (where, column) in enumerate(pairs)
     ]
     leaders = materialize(
-        rows.select(is_training.alias("training"), F.expr(f"inline(array({', '.join(cells)}))"))
+        rows.select(is_training.alias("training"), F.inline(F.array(*cells)))
         .where("where_value IS NOT NULL")
         .groupBy("pair", "where_value", "value")
         .agg(F.expr("count_if(training) AS train"), F.expr("count_if(NOT training) AS test"))
@@ -106,7 +110,8 @@ def explain_differences(
         if step < max_steps:
             unfinished = chosen.where(f"100 * n_left > {100 - enough_percent} * n_total")
             remaining = (
-                lookup(remaining, unfinished.select(*by, "condition", "n_left"), by, "inner", null_safe=True, like=cells)
+                Lookup(unfinished.select(*by, "condition", "n_left"), by, null_safe=True)
+                .join(remaining, "inner", like=cells)
                 .where(~F.array_contains(conditions, F.col("condition")))
                 .drop("condition", "n_open")
                 .withColumnRenamed("n_left", "n_open")

@@ -48,8 +48,8 @@ def text_hygiene(table: DataFrame) -> DataFrame:
         .groupBy(pick([column for column in columns for _ in _HYGIENE], "rule_no").alias("column_name"), "n_rows")
         .agg(*[F.expr(f"max(n_match) FILTER (WHERE test = '{name}') AS n_{name}") for name in _HYGIENE])
     )
-    required = [name for name in _HYGIENE if name != "blank"]
-    return counts.withColumns({f"{name}_result": status(F.expr(f"n_{name} = n_rows AND n_rows > 0")) for name in required})
+    passed = {name: F.expr(f"n_{name} = n_rows AND n_rows > 0") for name in _HYGIENE if name != "blank"}
+    return counts.withColumns({f"{name}_result": status(holds) for name, holds in passed.items()})
 
 
 def content_types(table: DataFrame, min_percent: int = 95) -> DataFrame:
@@ -84,12 +84,13 @@ def distinct_profile(rows: DataFrame, columns: Sequence[str], period: Column) ->
     The whole table is reported as the null period. Its HyperLogLog sketches are the union of the
     periods' sketches, so the rows are read once.
     """
-    # Values are hashed first because the sketch would skip empty text.
-    hashes = [f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in map(sql_name, columns)]
-    summaries = [
-        F.expr(f"struct(count({sql_name(name)}) AS n_present, hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}) AS sketch)")
-        for name, hashed in zip(columns, hashes)
-    ]
+
+    def summary(name: str) -> Column:
+        # Values are hashed first because the sketch would skip empty text.
+        sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_DISTINCT_SKETCH_BITS})"
+        return F.expr(f"struct(count({name}) AS n_present, {sketch} AS sketch)")
+
+    summaries = [summary(sql_name(name)) for name in columns]
     return (
         rows.select(*map(sql_name, columns), period.alias("own_period"), F.expr(_SHARE))
         .groupBy("own_period", "_share")
@@ -156,22 +157,26 @@ def set_similarity(
 ) -> DataFrame:
     """Per ``measure``: the approximate sizes of both sets of (key, value) pairs, and their Jaccard ``similarity``.
 
-    Each task sends on two theta sketches per measure and no rows. The union is added up from its
+    Each task sends on one theta sketch per measure and no rows. The union is added up from its
     three disjoint parts, so equal sets give exactly 1.
     """
 
-    def hashed_pairs(table: DataFrame, side: str) -> DataFrame:
+    def sketches(table: DataFrame, side: str) -> DataFrame:
         # A hash skips nulls; the flags keep (null, "x") apart from ("x", null).
         key = F.xxhash64(*keys, *[F.isnull(name) for name in keys])
-        cells = table.select(key.alias("key"), F.posexplode(values(table, measures)).alias("position", "value"))
-        return cells.select("position", F.xxhash64("key", "value").alias(side))
+        per_measure = ", ".join(f"theta_sketch_agg(pair_{at}, {_SET_SKETCH_BITS})" for at in positions)
+        return (
+            table.select(key.alias("key"), values(table, measures).alias("values"))
+            .selectExpr(_SHARE, *[f"xxhash64(key, values[{at}]) AS pair_{at}" for at in positions])
+            .groupBy("_share")
+            .agg(F.expr(f"array({per_measure}) AS sketches"))
+            .selectExpr(f"posexplode_outer(sketches) AS (position, {side})")
+        )
 
-    pairs = hashed_pairs(left, "l").unionByName(hashed_pairs(right, "r"), allowMissingColumns=True)
+    positions = range(len(measures))
+    both = sketches(left, "l").unionByName(sketches(right, "r"), allowMissingColumns=True)
     return (
-        with_placeholders(pairs, "position", range(len(measures)))
-        .selectExpr("*", _SHARE)
-        .groupBy("position", "_share")
-        .agg(*[F.theta_sketch_agg(side, _SET_SKETCH_BITS).alias(side) for side in "lr"])
+        with_placeholders(both, "position", positions)
         .groupBy(pick(measures, "position").alias("measure"))
         .agg(*[F.theta_union_agg(side, _SET_SKETCH_BITS).alias(side) for side in "lr"])
         .selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.results import FAILURE, SUCCESS
 from plumbline.plans.rules import ERROR, WARNING
-from plumbline.sources.files import empty_table
+from plumbline.sources.literals import empty_table
 from plumbline.sources.tables import text_schema
 
 # The columns of the report file, in order, with their headings.

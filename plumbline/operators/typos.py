@@ -9,7 +9,7 @@ patterns. The known side is counted per pattern first, which leaves each probe o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators.joins import fits_broadcast
+from plumbline.operators.joins import fits_broadcast, shuffle_partitions
 from plumbline.sources.workspace import materialize
 
 _MAX_PLAIN_KEY = 64
@@ -23,14 +23,15 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame, column: str) -> DataF
 
     An edit inserts, deletes or replaces one code point. No value may be in both tables.
     """
-    unknown = materialize(unknown.select(F.col(column).alias("value")).dropna().distinct())
-    known = known.select(F.col(column).alias("value")).dropna()
+    unknown = materialize(_distinct_values(unknown.select(F.col(column).alias("value"))))
+    known = known.select(F.col(column).alias("value"))
 
     probes = _probes(_near_in_length(unknown, known))
-    patterns = _patterns(_near_in_length(known, unknown).distinct())
-    wanted = probes.select(F.xxhash64("gap", "rest").alias("wanted"))
+    patterns = _patterns(_distinct_values(_near_in_length(known, unknown)))
+    # A value's insertions all share one rest, and its deletions repeat those of its replacements.
+    wanted = probes.where("IF(width = 0, at = 1, gap > 0)").select(F.xxhash64("rest").alias("wanted"))
     if fits_broadcast(wanted):
-        patterns = patterns.join(F.broadcast(wanted), F.xxhash64("gap", "rest") == F.col("wanted"), "left_semi")
+        patterns = patterns.join(F.broadcast(wanted), F.xxhash64("rest") == F.col("wanted"), "left_semi")
     counted = patterns.groupBy("gap", "rest").agg(
         F.expr("count(1) AS n_all"), F.expr("count_if(starts_run) AS n_run_starts"), F.expr("min(letter) AS letter")
     )
@@ -47,6 +48,11 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame, column: str) -> DataF
     )
 
 
+def _distinct_values(values: DataFrame) -> DataFrame:
+    """Each value once, over all partitions: judged by their size, they'd share few, but each is about to multiply."""
+    return values.dropna().distinct().repartition(shuffle_partitions(values.sparkSession), "value")
+
+
 def _patterns(known: DataFrame) -> DataFrame:
     """Each known value with one ``letter`` cut out at ``gap``, and uncut as gap 0."""
     return known.selectExpr("value", "explode(sequence(0, length(value))) AS at").select(

@@ -21,6 +21,7 @@ from plumbline.operators.outcomes import (
     with_outcomes,
 )
 from plumbline.plans.rules import Rule, Suite
+from plumbline.sources.literals import literal_table
 
 
 def verify(
@@ -52,12 +53,9 @@ def verify_while_writing(
     observation = Observation()
     observed = with_outcomes(rows, rules, lists).observe(observation, *map(F.expr, _totals(rules, "1L")))
     write(observed.drop(*mask_columns(rules)))
-    totals = rows.sparkSession.range(1, numPartitions=1).withColumns(
-        {
-            name: F.lit(value).cast("array<bigint>" if isinstance(value, list) else "bigint")
-            for name, value in observation.get.items()
-        }
-    )
+    schema = "n_total bigint, _covered array<bigint>, _matching array<bigint>"
+    counts = observation.get
+    totals = literal_table(rows.sparkSession, [(counts["n_total"], counts["_covered"], counts["_matching"])], schema)
     return describe(_per_rule(totals, rules, by=()), suite)
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import prefilter
-from plumbline.sources.files import create_marker, empty_table, list_names
+from plumbline.sources.files import create_marker, list_names
+from plumbline.sources.literals import empty_table
 
 
 class _Commit(NamedTuple):
@@ -51,9 +52,9 @@ class AppendTable:
         """The rows committed so far. Later commits don't change the returned frame."""
         return self._scan(self.live_folders())
 
-    def read_commit(self, name: str) -> DataFrame:
-        """The rows of one commit."""
-        return self._scan([commit.folder for commit in self._commits() if commit.name == name])
+    def read_commit(self, *names: str) -> DataFrame:
+        """The rows of the named commits."""
+        return self._scan([commit.folder for commit in self._commits() if commit.name in names])
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table: the last snapshot and everything after it."""
@@ -120,8 +121,16 @@ class KeyedTable:
             versions = prefilter(versions, needed)
         if n_commits > 1:
             versions = self._newest(versions)
-        return versions.where("NOT _removed").drop("_version", "_removed")
+        return _present(versions)
+
+    def read_commit(self, name: str) -> DataFrame:
+        """The rows that one commit stored: those that it changed or, if it compacted the table, all."""
+        return _present(self._versions.read_commit(name))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _present(versions: DataFrame) -> DataFrame:
+    return versions.where("NOT _removed").drop("_version", "_removed")

@@ -5,9 +5,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbline.sources.literals import empty_table
+
 log = logging.getLogger(__name__)
 
 FORMATS = ("csv", "text", "json", "parquet")
@@ -91,12 +92,6 @@ def save_split(rows: DataFrame, path: str, by: str, names: Sequence[str]) -> dic
     return {name: spark.read.schema(schema).parquet(folder) for name, folder in folders.items()}
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can read."""
     file_system, location = _locate(spark, path)

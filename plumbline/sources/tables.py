@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# "distibutor_id" is spelt as in the senders' files.
-FILE_COLUMNS = ("distibutor_id", "state", "gender", "age", "salary")
+# Spelt as in the senders' files.
+DISTRIBUTOR_ID = "distibutor_id"
+FILE_COLUMNS = (DISTRIBUTOR_ID, "state", "gender", "age", "salary")
 
 # A rate row: what it prices, its yearly levels and its monthly forward and backward trends.
 RATE_KEY_COLUMNS = ("lob", "payer_type", "bt_cat", "mr_line_com_bt", "bench_year")

@@ -18,7 +18,8 @@
     FROM usable AS rule
     JOIN cells AS cell ON cell.table_name = rule.table_name AND cell.column_name = lower(rule.column_name)
     LEFT JOIN cells AS scope
-      ON scope.table_name = rule.table_name AND scope.row_no = cell.row_no AND scope.column_name = lower(rule.where_column)
+      ON scope.table_name = rule.table_name AND scope.row_no = cell.row_no
+          AND scope.column_name = lower(rule.where_column)
     WHERE rule.where_column IS NULL OR scope.value = rule.where_value),
  tested AS (
     SELECT rule_id, file_id, coalesce(CASE kind

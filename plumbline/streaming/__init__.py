@@ -1,5 +1,5 @@
 """Structured Streaming jobs whose results equal those of a batch run, for any order and batching.
 
-No watermark is set, because a late row is a finding and must not be dropped. The price is that
-the state of the deduplicating jobs holds every record id; it is kept in RocksDB, off the heap.
+No watermark is set, because a late row is a finding and must not be dropped. Ids therefore have
+to be remembered for good: in RocksDB, off the heap, or as bitmaps where every record counts.
 """

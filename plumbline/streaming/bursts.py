@@ -44,7 +44,7 @@ class FailureBursts(StreamJob):
         landed = self.rows.landed()
         bad = self.rules.flag(self.rows.stream().where("recorded_at IS NOT NULL"), like=landed).where("broken != 0")
         events = self.senders.join(bad, "inner", like=landed).select("record_id", "sender", "recorded_at", "broken")
-        return for_each_batch(without_repeats(events, "record_id"), self._commit, self.bursts)
+        return for_each_batch(without_repeats(events, "record_id"), self._commit)
 
     def results(self) -> DataFrame:
         reported = self.bursts.read().where(F.col("n_bad") >= self.min_records)
@@ -65,7 +65,8 @@ class FailureBursts(StreamJob):
         intervals = stored.withColumn("fresh", F.lit(False)).unionByName(slots.withColumn("fresh", F.lit(True)))
 
         in_time = Window.partitionBy("sender").orderBy("started_at", "fresh")
-        reach = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.expr(f"INTERVAL {self.gap}")
+        earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+        reach = F.max("ended_at").over(earlier) + F.expr(f"INTERVAL {self.gap}")
         parts = materialize(
             intervals.withColumn("reach", reach)
             .withColumn("burst_start", F.max(F.expr("IF(started_at <= reach, NULL, started_at)")).over(in_time))
@@ -82,4 +83,5 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str, output_dir: str |
     """Replay the distributor rows through :class:`FailureBursts` and return the incidents."""
     replay = Replay(spark, data_dir, output_dir, "failure_bursts")
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
-    return replay.run(FailureBursts(rows, replay.tables["deliveries"], DistributorRules.of(replay.tables), replay.folder))
+    rules = DistributorRules.of(replay.tables)
+    return replay.run(FailureBursts(rows, replay.tables["deliveries"], rules, replay.folder))

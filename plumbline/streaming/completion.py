@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.jobs.distributors import DistributorRules
+from plumbline.operators.ids import block_of, count_in_block
 from plumbline.operators.joins import Lookup, fits_broadcast
 from plumbline.operators.ordering import running_totals, within_span
 from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
-from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch, without_repeats
+from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
 _EVENT = (
-    "delivery_id bigint, record_id bigint, arrived_at timestamp_ntz, broken bigint, "
+    "delivery_id bigint, record_id bigint, arrived_at timestamp_ntz, bad boolean, "
     "sender string, received_at timestamp_ntz, declared_rows bigint"
 )
-_OUTCOME = "delivery_id bigint, sender string, n_records bigint, n_bad bigint, completed_at timestamp_ntz, outcome string"
+_OUTCOME = (
+    "delivery_id bigint, sender string, n_records bigint, n_bad bigint, completed_at timestamp_ntz, outcome string"
+)
 
 
 class DeliveryCompletion(StreamJob):
@@ -34,9 +37,9 @@ class DeliveryCompletion(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         flagged = self.rules.flag(self.rows.stream(), like=self.rows.landed())
-        records = without_repeats(flagged.select("delivery_id", "record_id", "arrived_at", "broken"), "record_id")
+        arrivals = flagged.selectExpr("delivery_id", "record_id", "arrived_at", "broken != 0 AS bad")
         manifests = self.manifests.stream().select("delivery_id", "sender", "received_at", "declared_rows")
-        return for_each_batch(records.unionByName(manifests, allowMissingColumns=True), self._commit, self.events)
+        return for_each_batch(arrivals.unionByName(manifests, allowMissingColumns=True), self._commit)
 
     def results(self) -> DataFrame:
         return self.outcomes.read()
@@ -62,20 +65,26 @@ def _completed(events: DataFrame, touched: DataFrame) -> DataFrame:
     complete = materialize(
         Lookup(touched, ["delivery_id"], fits=fits)
         .join(events, "left_semi")
+        .groupBy("delivery_id", block_of("record_id"))
+        .agg(
+            F.max("declared_rows").alias("due"),
+            F.max("arrived_at").alias("last_arrival"),
+            count_in_block("record_id").alias("n_records"),
+            count_in_block("record_id", "bad").alias("n_bad"),
+        )
         .groupBy("delivery_id")
         .agg(
-            F.expr("max(declared_rows) AS due"),
-            F.expr("count(record_id) AS n_records"),
-            F.expr("count_if(broken != 0) AS n_bad"),
-            F.expr("max(arrived_at) AS last_arrival"),
+            *[F.max(name).alias(name) for name in ("due", "last_arrival")],
+            *[F.sum(name).alias(name) for name in ("n_records", "n_bad")],
         )
         .where("due > 0 AND n_records >= due")
     )
     # Mostly the last record is the one that was due. Only overfull deliveries need their records in order.
     overfull = Lookup(complete.where("n_records > due").select("delivery_id", "due"), ["delivery_id"], fits=fits)
     arrivals = events.where("record_id IS NOT NULL").select("delivery_id", "arrived_at", "record_id")
+    records = overfull.join(arrivals, "inner").distinct()
     due_arrivals = (
-        running_totals(overfull.join(arrivals, "inner"), ["delivery_id"], ["arrived_at", "record_id"], {"place": F.lit(1)})
+        running_totals(records, ["delivery_id"], ["arrived_at", "record_id"], {"place": F.lit(1)})
         .where("place = due")
         .selectExpr("delivery_id", "arrived_at AS due_arrival")
     )

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.functions.numbers import rounded_numbers_of
+from plumbline.functions.results import computed_once
 from plumbline.operators.columns import trim_columns
 from plumbline.operators.joins import Lookup, fits_broadcast, prefilter
 from plumbline.operators.ordering import within_span
-from plumbline.sources.commits import AppendTable, KeyedTable
+from plumbline.sources.commits import AppendTable
 from plumbline.sources.tables import RATE_KEY, RATE_MEASURES, SCHEMAS
+from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
-_COUNTS = ("n_new", "n_same", "n_changed")
-
 
 class RateComparison(StreamJob):
     """Counts per book the arriving rows that are new, the same or changed, and logs those that differ.
@@ -28,41 +28,38 @@ class RateComparison(StreamJob):
         self.candidate, self.baseline = candidate, baseline
         difference = f"{SCHEMAS['rate_candidate']}, status string"
         self.differences = AppendTable(self.spark, f"{folder}/differences", difference)
-        counts = ", ".join(f"{count} bigint" for count in _COUNTS)
-        self.books = KeyedTable(self.spark, f"{folder}/books", f"book_id bigint, {counts}", ["book_id"])
+        self.arrivals = AppendTable(self.spark, f"{folder}/arrivals", "book_id bigint, count bigint")
 
     def writer(self) -> DataStreamWriter:
-        return for_each_batch(self.candidate.stream(), self._commit, self.differences)
+        return for_each_batch(self.candidate.stream(), self._commit)
 
     def results(self) -> DataFrame:
-        return self.books.read()
+        # A batch counts once its differences, which it commits last, are stored.
+        compared = self.differences.commit_names()
+        differences, arrivals = self.differences.read_commit(*compared), self.arrivals.read_commit(*compared)
+        return (
+            arrivals.unionByName(differences.select("book_id", "status"), allowMissingColumns=True)
+            .groupBy("book_id")
+            .agg(
+                F.expr("count_if(status = 'new') AS n_new"),
+                F.expr("sum(count) - count(status) AS n_same"),
+                F.expr("count_if(status = 'changed') AS n_changed"),
+            )
+        )
 
     def _commit(self, name: str, batch: DataFrame) -> None:
-        books = batch.select("book_id").distinct()
-        in_span = self.baseline.where(within_span(batch, "book_id"))
-        # The text of the measures is larger than their rounded values.
-        fits = fits_broadcast(in_span)
-        current, rows = _comparable(in_span if fits else prefilter(in_span, books)), _comparable(batch)
-        versions = Lookup(current.select(*RATE_KEY, "values").distinct(), [*RATE_KEY, "values"], null_safe=True, fits=fits)
+        self.arrivals.append(name, batch.groupBy("book_id").count())
+        books = self.arrivals.read_commit(name).select("book_id")
+        their_rates = prefilter(self.baseline.where(within_span(books, "book_id")), books)
+        current = materialize(_comparable(their_rates).select(*RATE_KEY, "values").distinct())
+
+        fits = fits_broadcast(current)
+        versions = Lookup(current, current.columns, null_safe=True, fits=fits)
         keys = Lookup(current.selectExpr(*RATE_KEY, "true AS known").distinct(), RATE_KEY, null_safe=True, fits=fits)
+        rows = _comparable(batch)
         differing = keys.join(versions.join(rows, "left_anti"), like=rows)
         self.differences.append(name, differing.withColumn("status", F.expr("IF(known, 'changed', 'new')")))
 
-        # Every row is counted as the same, and each logged difference moves one to its own count.
-        arrived = batch.selectExpr("book_id", "0L", "1L", "0L", "true")
-        moved = self.differences.read_commit(name).selectExpr(
-            "book_id", "IF(status = 'new', 1L, 0L)", "-1L", "IF(status = 'changed', 1L, 0L)", "true"
-        )
-        counts = (
-            self.books.read(books)
-            .withColumn("fresh", F.lit(False))
-            .union(arrived)
-            .union(moved)
-            .groupBy("book_id")
-            .agg(*[F.sum(count).alias(count) for count in _COUNTS], F.bool_or("fresh").alias("fresh"))
-        )
-        self.books.upsert(name, counts.where("fresh"))
-
 
 def stream_rate_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the candidate release through :class:`RateComparison` and return each book's counts."""
@@ -72,4 +69,4 @@ def stream_rate_comparison(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _comparable(rates: DataFrame) -> DataFrame:
-    return trim_columns(rates, RATE_KEY).withColumn("values", rounded_numbers_of(rates, RATE_MEASURES))
+    return trim_columns(rates, RATE_KEY).withColumn("values", computed_once(rounded_numbers_of(rates, RATE_MEASURES)))

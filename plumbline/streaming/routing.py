@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.jobs.distributors import DistributorRules, rule_numbers
 from plumbline.jobs.intake.formats import decode_messages
-from plumbline.sources.files import empty_table, path_exists
+from plumbline.sources.files import path_exists
+from plumbline.sources.literals import empty_table
 from plumbline.sources.tables import FILE_COLUMNS, text_schema
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, without_repeats

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumbline.operators.joins import shuffle_partitions
-from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.sources.workspace import is_local
 
 _STATE_STORE = {
@@ -19,6 +18,8 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -82,23 +83,13 @@ class StreamJob(ABC):
         self.start(availableNow=True).awaitTermination()
 
 
-def for_each_batch(
-    stream: DataFrame, commit: Callable[[str, DataFrame], None], first_table: AppendTable | KeyedTable
-) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, commit: Callable[[str, DataFrame], None]) -> DataStreamWriter:
     """Hand each micro-batch to ``commit`` under a name that stays the same if the batch is run again.
 
-    The tables skip names they already have, which makes the effect exactly-once. ``first_table`` is
-    the one that ``commit`` writes first.
+    The tables skip names they already have, which makes the effect exactly-once. Spark's own state
+    advances only as a batch is read, so for a stateful stream ``commit`` must read it even then.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if name in first_table.commit_names():
-            # State advances only if a batch is read, which a skipped commit doesn't do.
-            batch.write.format("noop").mode("append").save()
-        commit(name, batch)
-
-    return stream.writeStream.foreachBatch(on_batch)
+    return stream.writeStream.foreachBatch(lambda batch, batch_id: commit(f"batch-{batch_id}", batch))
 
 
 def without_repeats(stream: DataFrame, key: str) -> DataFrame:

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plumbline.jobs.distributors import REGISTERED, DistributorRules
+from plumbline.jobs.distributors import DistributorRules, flag_values
 from plumbline.operators.joins import Lookup, fits_broadcast
 from plumbline.sources.commits import AppendTable, KeyedTable
+from plumbline.sources.tables import DISTRIBUTOR_ID
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
-_ID = "distibutor_id"
-_RECORD = f"{_ID} string, recorded_at timestamp_ntz, record_id bigint, bad boolean"
-_STATUS = f"{_ID} string, last_record_id bigint, last_clean_at timestamp_ntz, n_bad_since bigint, status string"
+_RECORD = f"{DISTRIBUTOR_ID} string, recorded_at timestamp_ntz, record_id bigint, bad boolean"
+_STATUS = (
+    f"{DISTRIBUTOR_ID} string, last_record_id bigint, last_clean_at timestamp_ntz, n_bad_since bigint, status string"
+)
 _TURN = "struct(recorded_at, record_id)"
 
 
@@ -33,12 +35,12 @@ class DistributorStatus(StreamJob):
         self.rows, self.rules = rows, rules
         self.suspend_at, self.prune_after = suspend_at, prune_after
         self.log = AppendTable(rows.spark, f"{folder}/recent_records", _RECORD)
-        self.statuses = KeyedTable(rows.spark, f"{folder}/statuses", _STATUS, [_ID])
+        self.statuses = KeyedTable(rows.spark, f"{folder}/statuses", _STATUS, [DISTRIBUTOR_ID])
 
     def writer(self) -> DataStreamWriter:
-        flagged = self.rules.flag(self.rows.stream().where("recorded_at IS NOT NULL"), like=self.rows.landed())
-        events = flagged.where(REGISTERED).selectExpr(_ID, "recorded_at", "record_id", "broken != 0 AS bad")
-        return for_each_batch(events, self._commit, self.log)
+        flagged = flag_values(self.rows.stream().dropna(subset=[DISTRIBUTOR_ID, "recorded_at"]))
+        events = flagged.selectExpr(DISTRIBUTOR_ID, "recorded_at", "record_id", "broken != 0 AS bad")
+        return for_each_batch(events, self._commit)
 
     def results(self) -> DataFrame:
         return self.statuses.read()
@@ -46,29 +48,19 @@ class DistributorStatus(StreamJob):
     def _commit(self, name: str, batch: DataFrame) -> None:
         prune = len(self.log.live_folders()) >= self.prune_after
         if prune:
-            logged = self.log.read()
-            batch = batch.unionByName(_since_last_clean(logged, logged))
+            batch = batch.unionByName(_since_last_clean(self.log.read()))
         decisive = (
-            batch.groupBy(_ID, "bad", F.expr("IF(bad, record_id, NULL)"))
+            batch.groupBy(DISTRIBUTOR_ID, "bad", F.expr("IF(bad, record_id, NULL)"))
             .agg(F.expr(f"max({_TURN}) AS turn"))
-            .select(_ID, "turn.*", "bad")
+            .select(DISTRIBUTOR_ID, "turn.*", "bad")
         )
         self.log.append(name, decisive, snapshot=prune)
 
         status = f"""CASE WHEN n_bad_since = 0 THEN 'ok'
                           WHEN n_bad_since < {self.suspend_at} THEN 'watch'
                           ELSE 'suspended' END"""
-        changes = (
-            _since_last_clean(self.log.read(), self.log.read_commit(name))
-            .groupBy(_ID)
-            .agg(
-                F.expr(f"max({_TURN}).record_id AS last_record_id"),
-                F.expr("max(IF(bad, NULL, recorded_at)) AS last_clean_at"),
-                F.expr("count(DISTINCT IF(bad, record_id, NULL)) AS n_bad_since"),
-            )
-            .withColumn("status", F.expr(status))
-        )
-        self.statuses.upsert(name, changes)
+        changes = _standings(self.log.read(), touched=self.log.read_commit(name)).withColumn("status", F.expr(status))
+        self.statuses.upsert(name, self.rules.registered(changes))
 
 
 def stream_distributor_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,14 +70,33 @@ def stream_distributor_status(spark: SparkSession, data_dir: str, output_dir: st
     return replay.run(DistributorStatus(rows, DistributorRules.of(replay.tables), replay.folder))
 
 
-def _since_last_clean(log: DataFrame, touched: DataFrame) -> DataFrame:
-    """For the distributors in ``touched``: their last clean record, if any, and all records after it."""
+def _standings(log: DataFrame, touched: DataFrame) -> DataFrame:
+    """For the distributors in ``touched``: their last record, their last clean time, and the bad records since."""
     fits = fits_broadcast(touched)
-    last_clean = (
-        Lookup(touched.select(_ID).distinct(), [_ID], fits=fits)
-        .join(log, "left_semi")
-        .groupBy(_ID)
-        .agg(F.expr(f"max({_TURN}) FILTER (WHERE NOT bad) AS last_clean"))
+    their_log = Lookup(touched.select(DISTRIBUTOR_ID).distinct(), [DISTRIBUTOR_ID], fits=fits).join(log, "left_semi")
+    last_clean = _last_clean(their_log)
+    bad_since = (
+        Lookup(last_clean, [DISTRIBUTOR_ID], fits=fits)
+        .join(log.where("bad"), "inner")
+        .where(f"last_clean IS NULL OR {_TURN} > last_clean")
+        .select(DISTRIBUTOR_ID, "recorded_at", "record_id")
+        .distinct()
+        .groupBy(DISTRIBUTOR_ID)
+        .agg(F.expr(f"max({_TURN}) AS last_bad"), F.expr("count(1) AS n_bad"))
+    )
+    return last_clean.join(bad_since, DISTRIBUTOR_ID, "left").selectExpr(
+        DISTRIBUTOR_ID,
+        "coalesce(last_bad, last_clean).record_id AS last_record_id",
+        "last_clean.recorded_at AS last_clean_at",
+        "coalesce(n_bad, 0) AS n_bad_since",
     )
-    compared = Lookup(last_clean, [_ID], fits=fits).join(log, "inner")
+
+
+def _since_last_clean(log: DataFrame) -> DataFrame:
+    """Each distributor's last clean record, if any, and all records after it."""
+    compared = Lookup(_last_clean(log), [DISTRIBUTOR_ID], fits=fits_broadcast(log)).join(log, "inner")
     return compared.where(f"last_clean IS NULL OR {_TURN} >= last_clean").drop("last_clean")
+
+
+def _last_clean(log: DataFrame) -> DataFrame:
+    return log.groupBy(DISTRIBUTOR_ID).agg(F.expr(f"max({_TURN}) FILTER (WHERE NOT bad) AS last_clean"))

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT sender, recorded_at, broken_rules,
-           recorded_at > lag(recorded_at) OVER (PARTITION BY sender ORDER BY recorded_at) + INTERVAL 30 MINUTE AS after_gap
+           recorded_at > lag(recorded_at) OVER (PARTITION BY sender ORDER BY recorded_at)
+               + INTERVAL 30 MINUTE AS after_gap
     FROM {{records}} JOIN deliveries USING (delivery_id)
     WHERE bad AND recorded_at IS NOT NULL
 )

@@ -1,16 +1,16 @@
 """Live rule counts: overall, and per hour of event time."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.functions.results import match_ratio
 from plumbline.jobs.distributors import DistributorRules
+from plumbline.operators.ids import SeenIds
 from plumbline.sources.commits import AppendTable, KeyedTable
+from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
-from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch, without_repeats
+from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
 
 class RuleTotals(StreamJob):
@@ -26,11 +26,14 @@ class RuleTotals(StreamJob):
     def writer(self) -> DataStreamWriter:
         counts = self.rules.count(self.rows.stream(), like=self.rows.landed())
         report = counts.where("n_total > 0").withColumn("ratio", match_ratio())
-        return for_each_batch(report, partial(self.report.append, snapshot=True), self.report).outputMode("complete")
+        return for_each_batch(report, self._commit).outputMode("complete")
 
     def results(self) -> DataFrame:
         return self.report.read()
 
+    def _commit(self, name: str, report: DataFrame) -> None:
+        self.report.append(name, materialize(report), snapshot=True)
+
 
 class HourlyQuality(StreamJob):
     """Counts records, bad ones and late ones per clock hour of ``recorded_at``, and upserts the changed hours.
@@ -47,25 +50,36 @@ class HourlyQuality(StreamJob):
         self.grace_hours, self.alert_percent = grace_hours, alert_percent
         schema = "hour_start timestamp_ntz, n_records bigint, n_bad bigint, n_late bigint, alert boolean"
         self.hours = KeyedTable(rows.spark, f"{folder}/hours", schema, ["hour_start"])
+        self.seen = SeenIds(rows.spark, f"{folder}/seen_records", "record_id")
 
     def writer(self) -> DataStreamWriter:
-        flagged = self.rules.flag(self.rows.stream().where("recorded_at IS NOT NULL"), like=self.rows.landed())
-        hours = (
-            without_repeats(flagged.select("record_id", "recorded_at", "arrived_at", "broken"), "record_id")
-            .withColumn("hour", F.window("recorded_at", "1 hour"))
-            .groupBy("hour")
-            .agg(
-                F.expr("count(1) AS n_records"),
-                F.expr("count_if(broken != 0) AS n_bad"),
-                F.expr(f"count_if(arrived_at > hour.end + INTERVAL {self.grace_hours} HOURS) AS n_late"),
-            )
-            .selectExpr("hour.start AS hour_start", "*", f"100 * n_bad > {self.alert_percent} * n_records AS alert")
-        )
-        return for_each_batch(hours, self.hours.upsert, self.hours).outputMode("update")
+        return for_each_batch(self.rows.stream(), self._commit)
 
     def results(self) -> DataFrame:
         return self.hours.read()
 
+    def _commit(self, name: str, batch: DataFrame) -> None:
+        timed = (
+            self.seen.drop_seen(name, batch)
+            .withColumn("hour", F.window("recorded_at", "1 hour"))
+            .withColumn("hour_start", F.col("hour.start"))
+            .withColumn("late", F.expr(f"arrived_at > hour.end + INTERVAL {self.grace_hours} HOURS"))
+        )
+        additions = self.rules.patterns(timed, "hour_start", "late").selectExpr(
+            "hour_start",
+            "n AS n_records",
+            "IF(broken != 0, n, 0) AS n_bad",
+            "IF(late, n, 0) AS n_late",
+            "true AS fresh",
+        )
+        changed = (
+            additions.unionByName(self.hours.read(), allowMissingColumns=True)
+            .groupBy("hour_start")
+            .agg(F.bool_or("fresh").alias("fresh"), *[F.sum(n).alias(n) for n in ("n_records", "n_bad", "n_late")])
+            .where("fresh")
+        )
+        self.hours.upsert(name, changed.withColumn("alert", F.expr(f"100 * n_bad > {self.alert_percent} * n_records")))
+
 
 def stream_rule_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the distributor rows through :class:`RuleTotals` and return the final report."""

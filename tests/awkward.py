@@ -11,13 +11,11 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from plumbline.plans.declared import KINDS
 from plumbline.sources.tables import FILE_COLUMNS, RATE_KEY_COLUMNS, RATE_MEASURES, SCHEMAS
+from tests.support import arrow_table
 
 ALL_SCHEMAS = SCHEMAS | {
     "customer": "c_custkey bigint",
@@ -36,7 +34,7 @@ START = datetime(2025, 1, 10)
 IDS = ["HOUSE", *[f"DR-P{number}" for number in range(95, 125)], "DR-É7", "DR-😀", "dr-low ", "X" * 90]
 MISTYPED_IDS = ["DR-P10", "DR-P1000", "DR-P1O0", "RD-P100", "dr-p100", " DR-P101 ", "DR-E7", "DR-", "DR-LOW", "X" * 91]
 SENDERS = ["north", "North", "a/b=c", "", "süd 東", "s" * 300]
-ODD_TEXTS = [None, "", " ", "\t", " M", "paris", " PARIS", "M ", "a,b", 'say "x"', "NULL", "é", "東京", "a\\b", "\\"]
+ODD_TEXTS = [None, "", " ", "\t", "\u00a0M", "paris", " PARIS", "M ", "a,b", 'say "x"', "NULL", "é", "東京", "a\\b", "\\"]
 ODD_NUMBERS = [
     *["-1", "-0.5", "-0", "0.0", "+7", "7.", ".5", "07", " 42 ", "\t9", "14.9", "100.5", "101", "2.5", "-2.5"],
     *["1e1", "-4E-05", "NaN", "1,200", "forty", "٤٢", "-", ".", "9999999999", "10000000000", "-10000000000"],
@@ -48,9 +46,7 @@ NAN = float("nan")
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write every input table, with the given rows or none, and return the folder."""
     for name, ddl in ALL_SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet", row_group_size=500)
+        pq.write_table(arrow_table(ddl, tables.get(name, ())), folder / f"{name}.parquet", row_group_size=500)
     return str(folder)
 
 
@@ -145,7 +141,8 @@ def _feed_messages(random: Random) -> list[Sequence]:
     keys = [column.upper() for column in FILE_COLUMNS]
     bodies = [json.dumps(dict(zip(keys, _file_values(random, 0.1)))) for _ in range(150)]
     bodies += ["{}", ' {"AGE": 7, "SALARY": 0}\n', '{"age": "7"}', '{"OLD": {"AGE": "7"}, "STATE": null}']
-    corrupt = [None, "", "null", "5", "[]", "[{}]", "{} {}", "{},{}", "{}x", "{'AGE': '7'}", '{"AGE": "7",}', '{"AGE": "']
+    corrupt = [None, "", "null", "5", "[]", "[{}]", "{} {}", "{},{}", "{}x"]
+    corrupt += ["{'AGE': '7'}", '{"AGE": "7",}', '{"AGE": "']
     messages = [[number, START + timedelta(hours=number), body] for number, body in enumerate(bodies + corrupt * 4)]
     return messages + random.choices(messages, k=20) + [messages[3]] * 100
 

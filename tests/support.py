@@ -1,12 +1,19 @@
-"""Helpers that the tests share: a session, and the comparison of results with their SQL definitions."""
+"""Helpers that the tests share: sessions, small tables, and the comparison of results with SQL."""
 
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from plumbline.sql import expand
 
 # DuckDB's names for the types that results use, and Spark's.
 _TYPE_NAMES = {
@@ -18,6 +25,15 @@ _TYPE_NAMES = {
 }
 
 
+class Crash(Exception):
+    """Stands for the death of a process."""
+
+
+def crash(*_arguments, **_options) -> None:
+    """Die instead of doing whatever this was put in place of."""
+    raise Crash
+
+
 def local_session(checkpoint_dir: Path) -> SparkSession:
     """A small local session. Its time zone is not UTC, since no result may depend on that."""
     return (
@@ -26,6 +42,11 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        # Test jobs are over before the JVM's optimizing compiler would pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.checkpoint.dir", str(checkpoint_dir))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -58,11 +79,35 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the folder's tables. It may use the library's SQL fragments."""
+    with database(data_dir) as connection:
+        return connection.sql(expand(sql)).fetchall()
+
+
+def arrow_table(ddl: str, rows: Iterable[Sequence]) -> pa.Table:
+    """An Arrow table of the given rows."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def table_of(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return spark.createDataFrame(arrow_table(ddl, rows), ddl)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return in_order(map(tuple, (table.select(*columns) if columns else table).collect()))
 
 
+def plan_of(table: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain(mode)
+    return printed.getvalue()
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows, nulls first. Floating-point values only break ties, as their last digits may differ."""
 
