@@ -119,9 +119,10 @@ def _differences(
 
 
 def _stacked(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of both tables, with their ``values`` in the column ``l`` or ``r``."""
-    lefts, rights = left.select(*keys, F.expr("values AS l")), right.select(*keys, F.expr("values AS r"))
-    return lefts.unionByName(rights, allowMissingColumns=True)
+    """The rows of both tables, with their ``values`` in the column ``l`` or ``r``, both of one type."""
+    lefts, rights = left.select(*keys, "values", F.lit(True)), right.select(*keys, "values", F.lit(False))
+    both = lefts.union(rights).toDF(*keys, "values", "is_left")
+    return both.select(*keys, F.expr("IF(is_left, values, NULL) AS l"), F.expr("IF(is_left, NULL, values) AS r"))
 
 
 def _differing_ends(ends: DataFrame, keys: Sequence[str]) -> DataFrame:

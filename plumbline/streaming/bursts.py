@@ -80,7 +80,10 @@ class FailureBursts(StreamJob):
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the distributor rows through :class:`FailureBursts` and return the incidents."""
+    """Group each sender's bad records into incidents, so that one outage raises one alert.
+
+    The distributor rows are replayed through :class:`FailureBursts`.
+    """
     replay = Replay(spark, data_dir, output_dir, "failure_bursts")
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
     rules = DistributorRules.of(replay.tables)

@@ -51,7 +51,10 @@ class DeliveryCompletion(StreamJob):
 
 
 def stream_delivery_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay rows and manifests through :class:`DeliveryCompletion` and return the completed deliveries."""
+    """Give each delivery its outcome once its manifest and all declared rows have come.
+
+    Rows and manifests are replayed through :class:`DeliveryCompletion`.
+    """
     replay = Replay(spark, data_dir, output_dir, "delivery_completion")
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
     manifests = replay.inbox("deliveries", in_order_of="received_at")

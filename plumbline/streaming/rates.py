@@ -62,7 +62,10 @@ class RateComparison(StreamJob):
 
 
 def stream_rate_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the candidate release through :class:`RateComparison` and return each book's counts."""
+    """Count each book's new, same and changed rows while the next release is still arriving.
+
+    The candidate is replayed through :class:`RateComparison`.
+    """
     replay = Replay(spark, data_dir, output_dir, "rate_comparison")
     candidate = replay.inbox("rate_candidate", in_order_of="book_id")
     return replay.run(RateComparison(candidate, replay.tables["rate_baseline"], replay.folder))

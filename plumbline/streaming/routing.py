@@ -44,7 +44,10 @@ class MessageRouting(StreamJob):
 
 
 def stream_message_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the feed through :class:`MessageRouting` and return every message with its route."""
+    """Route each JSON message exactly once to accepted, quarantined or corrupt as it arrives.
+
+    The feed is replayed through :class:`MessageRouting`.
+    """
     replay = Replay(spark, data_dir, output_dir, "message_routing")
     messages = replay.inbox("feed_messages", in_order_of="arrived_at")
     routed = replay.run(MessageRouting(messages, DistributorRules.of(replay.tables), replay.folder))

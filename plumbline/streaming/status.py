@@ -64,7 +64,10 @@ class DistributorStatus(StreamJob):
 
 
 def stream_distributor_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the distributor rows through :class:`DistributorStatus` and return every distributor's status."""
+    """Keep a live status per distributor, suspending it after three bad records in a row.
+
+    The distributor rows are replayed through :class:`DistributorStatus`.
+    """
     replay = Replay(spark, data_dir, output_dir, "distributor_status")
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
     return replay.run(DistributorStatus(rows, DistributorRules.of(replay.tables), replay.folder))

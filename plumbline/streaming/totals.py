@@ -82,14 +82,20 @@ class HourlyQuality(StreamJob):
 
 
 def stream_rule_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the distributor rows through :class:`RuleTotals` and return the final report."""
+    """Keep the seventeen-rule report current while rows stream in, and return the final one.
+
+    The distributor rows are replayed through :class:`RuleTotals`.
+    """
     replay = Replay(spark, data_dir, output_dir, "rule_totals")
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
     return replay.run(RuleTotals(rows, DistributorRules.of(replay.tables), replay.folder))
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the distributor rows through :class:`HourlyQuality` and return every hour's counts."""
+    """Monitor bad and late records by hour of event time, on a stream with repeats.
+
+    The distributor rows are replayed through :class:`HourlyQuality`.
+    """
     replay = Replay(spark, data_dir, output_dir, "hourly_quality")
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
     return replay.run(HourlyQuality(rows, DistributorRules.of(replay.tables), replay.folder))
