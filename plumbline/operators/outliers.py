@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import Lookup, fits_broadcast
 from plumbline.sources.workspace import materialize
 
-_MAX_ARRAY_VALUES = 50_000
+_MAX_GATHERED_VALUES = 500_000
+_RESULT = "n_values bigint, n_kept bigint, n_passes int, mean double, low double, high double"
 # Keeps a value that lies exactly on the limit, whichever way floating point errs.
 _SLACK = 1 + 1e-9
 
@@ -20,68 +24,49 @@ def clip_outliers(
     value: str,
     deviations: float = 3,
     max_passes: int = 20,
-    max_array_values: int = _MAX_ARRAY_VALUES,
+    max_gathered: int = _MAX_GATHERED_VALUES,
 ) -> DataFrame:
     """Per group: ``n_values``, ``n_kept``, ``n_passes`` and the ``mean``, ``low`` and ``high`` of what is kept.
 
     A pass discards for good the values that are more than ``deviations`` population standard
     deviations from the mean of those still kept. ``n_passes`` counts the passes that discard some.
 
-    A group of up to ``max_array_values`` values is gathered into an array and takes all its passes
-    at once. Larger groups stay distributed and cost one aggregation per pass.
+    A group of up to about ``max_gathered`` distinct values is reduced to their counts, which one task
+    takes through all passes. Groups with more stay distributed and cost one aggregation per pass.
     """
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation can discard every value")
     limit = deviations**2 * _SLACK
     values = materialize(rows.select(*by, F.col(value).cast("double").alias("value")).dropna(subset="value"))
-    large = materialize(_moments(values, by).where(F.col("n_kept") > max_array_values))
+    sizes = _moments(values, by, F.approx_count_distinct("value").alias("n_distinct"))
+    large = materialize(sizes.where(F.col("n_distinct") > max_gathered).drop("n_distinct"))
     if large.isEmpty():
-        return _clip_arrays(values, by, limit, max_passes)
+        return _clip_gathered(values, by, limit, max_passes)
 
     large_groups = Lookup(large.select(*by), by, null_safe=True)
-    small_results = _clip_arrays(large_groups.join(values, "left_anti"), by, limit, max_passes)
+    small_results = _clip_gathered(large_groups.join(values, "left_anti"), by, limit, max_passes)
     large_values = materialize(large_groups.join(values, "left_semi"))
     return small_results.unionByName(_clip_distributed(large_values, large, by, limit, max_passes))
 
 
-def _clip_arrays(values: DataFrame, by: Sequence[str], limit: float, max_passes: int) -> DataFrame:
-    def after_pass(state: Column, number: Column) -> Column:
-        settled = F.size(state.kept) == state.n_before
-        clipped = F.struct(
-            _without_outliers(state.kept, limit).alias("kept"),
-            F.size(state.kept).alias("n_before"),
-            number.alias("n_run"),
-        )
-        return F.when(settled, state).otherwise(clipped)
-
-    start = F.expr("struct(CAST(values AS array<double>) AS kept, -1 AS n_before, 0 AS n_run)")
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), start, after_pass)
-    # Sorted, the values add up to the same sums in every run.
-    gathered = values.groupBy(*by).agg(F.sort_array(F.collect_list("value")).alias("values"))
-    return gathered.select(*by, F.size("values").alias("n_values"), F.inline(F.array(end))).selectExpr(
-        *by,
-        "CAST(n_values AS BIGINT) AS n_values",
-        "CAST(size(kept) AS BIGINT) AS n_kept",
-        "n_run - IF(size(kept) = n_before, 1, 0) AS n_passes",
-        "aggregate(kept, 0D, (total, x) -> total + x) / size(kept) AS mean",
-        "array_min(kept) AS low",
-        "array_max(kept) AS high",
-    )
-
-
-def _without_outliers(kept: Column, limit: float) -> Column:
-    def around(mean: Column) -> Column:
-        def square(x: Column) -> Column:
-            return F.pow(x - mean, 2)
-
-        return F.aggregate(
-            kept,
-            F.lit(0.0),
-            lambda squares, x: squares + square(x),
-            lambda squares: F.filter(kept, lambda x: square(x) * F.size(kept) <= squares * limit),
-        )
+def _clip_gathered(values: DataFrame, by: Sequence[str], limit: float, max_passes: int) -> DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
+        # Sorted, the values add up to the same sums in every run.
+        ordered = group.sort_by("value")
+        kept, counts = ordered["value"].to_numpy(), ordered["count"].to_numpy()
+        n_values, n_passes = counts.sum(), 0
+        while n_passes < max_passes:
+            squares = (kept - np.average(kept, weights=counts)) ** 2
+            close = squares <= np.average(squares, weights=counts) * limit
+            if close.all():
+                break
+            kept, counts, n_passes = kept[close], counts[close], n_passes + 1
+        sizes = {"n_values": [n_values], "n_kept": [counts.sum()], "n_passes": [np.int32(n_passes)]}
+        limits = {"mean": [np.average(kept, weights=counts)], "low": kept[:1], "high": kept[-1:]}
+        return pa.table({name: group[name][:1] for name in by} | sizes | limits)
 
-    return F.aggregate(kept, F.lit(0.0), lambda mean, x: mean + x / F.size(kept), around)
+    schema = StructType([*values.select(*by).schema, *StructType.fromDDL(_RESULT)])
+    return values.groupBy(*by, "value").count().groupBy(*by).applyInArrow(clip, schema)
 
 
 def _clip_distributed(
@@ -106,11 +91,12 @@ def _clip_distributed(
     return reduce(DataFrame.unionByName, settled, unsettled).drop("variance", "n_before")
 
 
-def _moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _moments(values: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     return values.groupBy(*by).agg(
         F.expr("count(1) AS n_kept"),
         F.expr("avg(value) AS mean"),
         F.expr("var_pop(value) AS variance"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
+        *more,
     )
