@@ -18,15 +18,13 @@ def resend_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     resends = _resends(tables)
-    involved_rows = prefilter(tables["distributor_rows"], _involved(resends))
-    contents = materialize(
-        records(involved_rows, "delivery_id", *FILE_COLUMNS).groupBy("delivery_id", *FILE_COLUMNS).count()
-    )
+    involved_rows = lookup(tables["distributor_rows"], _involved(resends), ["delivery_id"], "inner")
+    content = ["delivery_id", "replaces_id", *FILE_COLUMNS]
+    contents = materialize(records(involved_rows, *content).groupBy(*content).count())
 
-    old_contents = contents.withColumnsRenamed({"delivery_id": "replaces_id", "count": "old_count"})
-    new_contents = lookup(contents, resends, ["delivery_id"], "inner")
+    old_contents = contents.selectExpr("delivery_id AS replaces_id", *FILE_COLUMNS, "count AS old_count")
     new = (
-        lookup(new_contents, old_contents, ["replaces_id", *FILE_COLUMNS], null_safe=True)
+        lookup(contents.where("replaces_id IS NOT NULL"), old_contents, ["replaces_id", *FILE_COLUMNS], null_safe=True)
         .groupBy("delivery_id")
         .agg(
             F.expr("sum(count) AS n_new"),
@@ -60,7 +58,7 @@ def resend_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     rows, resends = tables["distributor_rows"], _resends(tables)
-    involved_rows = prefilter(rows, _involved(resends))
+    involved_rows = prefilter(rows, _involved(resends).select("delivery_id"))
     verified = materialize(DistributorRules.of(tables).failed(involved_rows, ["delivery_id"], like=rows))
     changes = {"fixed": "before & ~failed", "regressed": "failed & ~before", "unfixed": "failed & before"}
     return (
@@ -121,4 +119,7 @@ def _resends(tables: Tables) -> DataFrame:
 
 
 def _involved(resends: DataFrame) -> DataFrame:
-    return resends.selectExpr("explode(array(delivery_id, replaces_id)) AS delivery_id")
+    """Each delivery that re-sends or is re-sent, with the ``replaces_id`` of those that re-send."""
+    replaced = resends.selectExpr("replaces_id AS delivery_id")
+    both = resends.unionByName(replaced, allowMissingColumns=True)
+    return both.groupBy("delivery_id").agg(F.max("replaces_id").alias("replaces_id"))

@@ -1,10 +1,12 @@
 """A backfill of per-delivery results that can be stopped and resumed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.jobs.distributors import DistributorRules
-from plumbline.operators.joins import Lookup, fits_broadcast
-from plumbline.operators.ordering import value_ranges
+from plumbline.operators.joins import summarize_for
+from plumbline.operators.ordering import value_ranges, within_span
 from plumbline.sources.commits import AppendTable
 from plumbline.sources.tables import Tables
 from plumbline.sources.workspace import materialize, output_path
@@ -28,12 +30,12 @@ class DeliveryResults:
         """
         finished = self.table.read().where("rule_no = 0")
         pending = materialize(rows.select("delivery_id").distinct().join(finished, "delivery_id", "left_anti"))
-        fits = fits_broadcast(pending)
+        unfinished = rows.where(within_span(pending, "delivery_id"))
         ranges = value_ranges(pending, "delivery_id", commits)[:stop_after]
         for number, in_range in enumerate(ranges, start=len(self.table.commit_names())):
-            candidates = rows.where(in_range)
-            due = Lookup(pending.where(in_range), ["delivery_id"], fits=fits).join(candidates, "left_semi")
-            self.table.append(f"part-{number}", rules.count(due, ["delivery_id"], like=candidates))
+            due = unfinished.where(in_range)
+            verify = partial(rules.count, by=["delivery_id"], like=due)
+            self.table.append(f"part-{number}", summarize_for(pending.where(in_range), due, verify))
         return len(ranges)
 
 

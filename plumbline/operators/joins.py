@@ -12,7 +12,7 @@ stream.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +120,16 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_on(rows, F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
+def summarize_for(keys: DataFrame, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The summaries per key of the rows, for the listed ``keys`` only.
+
+    Few keys select the rows. Many select the summaries, which costs less than shuffling the rows.
+    """
+    if fits_broadcast(keys):
+        return summarize(join_on(rows, F.broadcast(keys), keys.columns, "left_semi"))
+    return join_on(summarize(rows), keys.distinct().hint("merge"), keys.columns, "left_semi")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import prefilter
-from plumbline.sources.files import create_marker, list_names
+from plumbline.sources.files import count_entries, create_marker, list_names
 from plumbline.sources.literals import empty_table
 
 
@@ -25,6 +25,11 @@ class _Commit(NamedTuple):
     name: str
     is_snapshot: bool
 
+    @classmethod
+    def in_folder(cls, folder: str) -> "_Commit":
+        _, kind, _, name = folder.split("-", 3)
+        return cls(folder, unquote(name), kind == "snapshot")
+
 
 class AppendTable:
     """A table to which each commit adds rows."""
@@ -33,6 +38,8 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._markers = f"{path}/_commits"
+        self._known: list[_Commit] = []
 
     def commit_names(self) -> list[str]:
         """The names of all commits, oldest first."""
@@ -46,7 +53,8 @@ class AppendTable:
         kind = "snapshot" if snapshot else "rows"
         folder = f"{len(names):010d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(name, safe='')}"
         rows.select(*self.schema.names).to(self.schema).write.parquet(f"{self.path}/{folder}")
-        create_marker(self.spark, f"{self.path}/_commits/{folder}")
+        create_marker(self.spark, f"{self._markers}/{folder}")
+        self._known.append(_Commit.in_folder(folder))
 
     def read(self) -> DataFrame:
         """The rows committed so far. Later commits don't change the returned frame."""
@@ -63,11 +71,10 @@ class AppendTable:
         return [commit.folder for commit in commits[start:]]
 
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for folder in list_names(self.spark, f"{self.path}/_commits"):
-            _, kind, _, name = folder.split("-", 3)
-            commits.append(_Commit(folder, unquote(name), kind == "snapshot"))
-        return commits
+        # Markers are never removed, so their names needn't be fetched again while their number stays.
+        if count_entries(self.spark, self._markers) != len(self._known):
+            self._known = [_Commit.in_folder(folder) for folder in list_names(self.spark, self._markers)]
+        return self._known
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -100,10 +100,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of names in a folder, which is far quicker to fetch than they are."""
+    return len(_entries(spark, folder))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -118,6 +120,11 @@ def _known_format(name: str) -> str:
     return name.lower()
 
 
+def _entries(spark: SparkSession, folder: str) -> Sequence:
+    file_system, location = _locate(spark, folder)
+    return file_system.listStatus(location) if file_system.exists(location) else []
+
+
 def _locate(spark: SparkSession, path: str):
     # PySpark has no file system API of its own; this is the Hadoop client that its readers use.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

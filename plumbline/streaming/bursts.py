@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plumbline.jobs.distributors import DistributorRules, rule_numbers
+from plumbline.jobs.distributors import DistributorRules, records, rule_numbers
+from plumbline.operators.ids import SeenIds
 from plumbline.operators.joins import Lookup
 from plumbline.sources.commits import KeyedTable
 from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
-from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch, without_repeats
+from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
 _BURST = "sender string, started_at timestamp_ntz, ended_at timestamp_ntz, n_bad bigint, broken bigint"
 
@@ -39,28 +40,17 @@ class FailureBursts(StreamJob):
         self.gap, self.min_records = f"{gap_minutes} minutes", min_records
         self.senders = Lookup(deliveries.select("delivery_id", "sender"), ["delivery_id"])
         self.bursts = KeyedTable(rows.spark, f"{folder}/bursts", _BURST, ["sender", "started_at"])
+        self.seen = SeenIds(rows.spark, f"{folder}/seen_records", "record_id")
 
     def writer(self) -> DataStreamWriter:
-        landed = self.rows.landed()
-        bad = self.rules.flag(self.rows.stream().where("recorded_at IS NOT NULL"), like=landed).where("broken != 0")
-        events = self.senders.join(bad, "inner", like=landed).select("record_id", "sender", "recorded_at", "broken")
-        return for_each_batch(without_repeats(events, "record_id"), self._commit)
+        return for_each_batch(self.rows.stream(), self._commit)
 
     def results(self) -> DataFrame:
         reported = self.bursts.read().where(F.col("n_bad") >= self.min_records)
         return reported.withColumn("broken_rules", rule_numbers()).drop("broken")
 
     def _commit(self, name: str, batch: DataFrame) -> None:
-        slots = materialize(
-            batch.groupBy("sender", F.window("recorded_at", self.gap))
-            .agg(
-                F.expr("min(recorded_at) AS started_at"),
-                F.expr("max(recorded_at) AS ended_at"),
-                F.expr("count(1) AS n_bad"),
-                F.expr("bit_or(broken) AS broken"),
-            )
-            .drop("window")
-        )
+        slots = materialize(self._slots(self.seen.drop_seen(name, batch)))
         stored = self.bursts.read(slots.select("sender"))
         intervals = stored.withColumn("fresh", F.lit(False)).unionByName(slots.withColumn("fresh", F.lit(True)))
 
@@ -78,6 +68,20 @@ class FailureBursts(StreamJob):
         )
         self.bursts.upsert(name, merged, removed=parts.where("NOT fresh AND started_at != burst_start"))
 
+    def _slots(self, rows: DataFrame) -> DataFrame:
+        bad = self.rules.flag(rows.where("recorded_at IS NOT NULL")).where("broken != 0")
+        return (
+            self.senders.join(records(bad, "delivery_id", "recorded_at", "broken"), "inner", like=rows)
+            .groupBy("sender", F.window("recorded_at", self.gap))
+            .agg(
+                F.expr("min(recorded_at) AS started_at"),
+                F.expr("max(recorded_at) AS ended_at"),
+                F.expr("count(1) AS n_bad"),
+                F.expr("bit_or(broken) AS broken"),
+            )
+            .drop("window")
+        )
+
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each sender's bad records into incidents, so that one outage raises one alert.

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.jobs.distributors import DistributorRules
 from plumbline.operators.ids import block_of, count_in_block
-from plumbline.operators.joins import Lookup, fits_broadcast
+from plumbline.operators.joins import lookup, summarize_for
 from plumbline.operators.ordering import running_totals, within_span
 from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.sources.workspace import materialize
@@ -36,17 +36,15 @@ class DeliveryCompletion(StreamJob):
         self.outcomes = KeyedTable(rows.spark, f"{folder}/outcomes", _OUTCOME, ["delivery_id"])
 
     def writer(self) -> DataStreamWriter:
-        flagged = self.rules.flag(self.rows.stream(), like=self.rows.landed())
-        arrivals = flagged.selectExpr("delivery_id", "record_id", "arrived_at", "broken != 0 AS bad")
-        manifests = self.manifests.stream().select("delivery_id", "sender", "received_at", "declared_rows")
-        return for_each_batch(arrivals.unionByName(manifests, allowMissingColumns=True), self._commit)
+        both = self.rows.stream().unionByName(self.manifests.stream(), allowMissingColumns=True)
+        return for_each_batch(both, self._commit)
 
     def results(self) -> DataFrame:
         return self.outcomes.read()
 
     def _commit(self, name: str, batch: DataFrame) -> None:
-        self.events.append(name, batch)
-        touched = self.events.read_commit(name).select("delivery_id")
+        self.events.append(name, self.rules.flag(batch).withColumn("bad", F.col("broken") != 0))
+        touched = materialize(self.events.read_commit(name).select("delivery_id").distinct())
         self.outcomes.upsert(name, _completed(self.events.read().where(within_span(touched, "delivery_id")), touched))
 
 
@@ -63,29 +61,11 @@ def stream_delivery_completion(spark: SparkSession, data_dir: str, output_dir: s
 
 def _completed(events: DataFrame, touched: DataFrame) -> DataFrame:
     """The outcomes of the touched deliveries that are complete."""
-    touched = touched.distinct()
-    fits = fits_broadcast(touched.withColumn("due", F.lit(0)))
-    complete = materialize(
-        Lookup(touched, ["delivery_id"], fits=fits)
-        .join(events, "left_semi")
-        .groupBy("delivery_id", block_of("record_id"))
-        .agg(
-            F.max("declared_rows").alias("due"),
-            F.max("arrived_at").alias("last_arrival"),
-            count_in_block("record_id").alias("n_records"),
-            count_in_block("record_id", "bad").alias("n_bad"),
-        )
-        .groupBy("delivery_id")
-        .agg(
-            *[F.max(name).alias(name) for name in ("due", "last_arrival")],
-            *[F.sum(name).alias(name) for name in ("n_records", "n_bad")],
-        )
-        .where("due > 0 AND n_records >= due")
-    )
+    complete = materialize(summarize_for(touched, events, _progress).where("due > 0 AND n_records >= due"))
     # Mostly the last record is the one that was due. Only overfull deliveries need their records in order.
-    overfull = Lookup(complete.where("n_records > due").select("delivery_id", "due"), ["delivery_id"], fits=fits)
+    overfull = complete.where("n_records > due").select("delivery_id", "due")
     arrivals = events.where("record_id IS NOT NULL").select("delivery_id", "arrived_at", "record_id")
-    records = overfull.join(arrivals, "inner").distinct()
+    records = lookup(arrivals, overfull, ["delivery_id"], "inner").distinct()
     due_arrivals = (
         running_totals(records, ["delivery_id"], ["arrived_at", "record_id"], {"place": F.lit(1)})
         .where("place = due")
@@ -97,3 +77,17 @@ def _completed(events: DataFrame, touched: DataFrame) -> DataFrame:
         .withColumn("completed_at", F.expr("greatest(received_at, coalesce(due_arrival, last_arrival))"))
         .withColumn("outcome", F.expr("IF(n_bad = 0, 'clean', 'bad')"))
     )
+
+
+def _progress(events: DataFrame) -> DataFrame:
+    """Per delivery: how many records are ``due``, how many came and were bad, and when the last one came."""
+    per_block = events.groupBy("delivery_id", block_of("record_id")).agg(
+        F.max("declared_rows").alias("due"),
+        F.max("arrived_at").alias("last_arrival"),
+        count_in_block("record_id").alias("n_records"),
+        count_in_block("record_id", "bad").alias("n_bad"),
+    )
+    return per_block.groupBy("delivery_id").agg(
+        *[F.max(name).alias(name) for name in ("due", "last_arrival")],
+        *[F.sum(name).alias(name) for name in ("n_records", "n_bad")],
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.jobs.distributors import DistributorRules, flag_values
-from plumbline.operators.joins import Lookup, fits_broadcast
+from plumbline.operators.joins import Lookup, fits_broadcast, summarize_for
 from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.sources.tables import DISTRIBUTOR_ID
 from plumbline.streaming.replay import Replay
@@ -75,11 +75,9 @@ def stream_distributor_status(spark: SparkSession, data_dir: str, output_dir: st
 
 def _standings(log: DataFrame, touched: DataFrame) -> DataFrame:
     """For the distributors in ``touched``: their last record, their last clean time, and the bad records since."""
-    fits = fits_broadcast(touched)
-    their_log = Lookup(touched.select(DISTRIBUTOR_ID).distinct(), [DISTRIBUTOR_ID], fits=fits).join(log, "left_semi")
-    last_clean = _last_clean(their_log)
+    last_clean = summarize_for(touched.select(DISTRIBUTOR_ID), log, _last_clean)
     bad_since = (
-        Lookup(last_clean, [DISTRIBUTOR_ID], fits=fits)
+        Lookup(last_clean, [DISTRIBUTOR_ID], fits=fits_broadcast(touched))
         .join(log.where("bad"), "inner")
         .where(f"last_clean IS NULL OR {_TURN} > last_clean")
         .select(DISTRIBUTOR_ID, "recorded_at", "record_id")
