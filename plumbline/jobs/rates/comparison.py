@@ -20,6 +20,17 @@ def releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return trim_columns(tables["rate_baseline"], RATE_KEY), trim_columns(tables["rate_candidate"], RATE_KEY)
 
 
+def paired_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the keys with one row in each release: ``book_id``, and each measure's ``position``, ``old`` and ``new``."""
+    sides = [release.withColumn("values", numbers_of(release, RATE_MEASURES)) for release in releases(spark, data_dir)]
+    return (
+        pair_by_key(*sides, RATE_KEY)
+        .where("n_left = 1 AND n_right = 1")
+        .selectExpr("book_id", "right_values", "posexplode(left_values) AS (position, old)")
+        .selectExpr("book_id", "position", "old", "right_values[position] AS new")
+    )
+
+
 def approx_rate_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from sketches how alike the releases are in each measure, before paying for the exact comparison."""
     estimates = set_similarity(*releases(spark, data_dir), RATE_KEY, RATE_MEASURES, rounded_numbers_of)
@@ -93,20 +104,14 @@ def rate_tolerance_comparison(
     Keys with exactly one row in each release are paired. Two numbers match if they differ by at
     most ``absolute`` plus ``relative`` times the baseline's magnitude; so do two non-numbers.
     """
-    sides = [release.withColumn("values", numbers_of(release, RATE_MEASURES)) for release in releases(spark, data_dir)]
-    cells = (
-        pair_by_key(*sides, RATE_KEY)
-        .where("n_left = 1 AND n_right = 1")
-        .selectExpr("right_values", "posexplode(left_values) AS (position, old)")
-        .selectExpr("position", "old", "right_values[position] AS new")
-        .selectExpr("*", "abs(new - old) AS difference", "isnull(old) != isnull(new) AS one_sided")
-        .withColumn("measure", pick(RATE_MEASURES, "position"))
+    cells = paired_numbers(spark, data_dir).selectExpr(
+        "*", "abs(new - old) AS difference", "isnull(old) != isnull(new) AS one_sided"
     )
     return (
-        with_placeholders(cells, "measure", RATE_MEASURES)
-        .groupBy("measure")
+        with_placeholders(cells, "position", range(len(RATE_MEASURES)))
+        .groupBy(pick(RATE_MEASURES, "position").alias("measure"))
         .agg(
-            F.expr("count(position) AS n_rows"),
+            F.expr("count(book_id) AS n_rows"),
             F.expr(f"count_if(coalesce(difference <= {absolute} + {relative} * abs(old), NOT one_sided)) AS n_match"),
             F.expr("count_if(one_sided) AS n_one_sided"),
             F.expr("CAST(max(difference) AS DOUBLE) AS max_difference"),

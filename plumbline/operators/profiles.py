@@ -5,7 +5,7 @@ steps, so that no task receives more than a small share.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from plumbline.functions.results import computed_once, pick, status
 from plumbline.functions.text import sql_name
 from plumbline.operators.columns import text_columns, with_placeholders
 from plumbline.operators.compare import Values
-from plumbline.operators.verify import count_rules
+from plumbline.operators.outcomes import matches_sql, with_outcomes
 from plumbline.plans import conditions
+from plumbline.plans.conditions import Condition
 from plumbline.plans.rules import satisfies
 
 _HYGIENE = {
@@ -38,16 +39,29 @@ _QUANTILE_SKETCH_SIZE = 8192
 _SHARE = "spark_partition_id() % 1024 AS _share"
 
 
-def text_hygiene(table: DataFrame) -> DataFrame:
-    """Per string column of the table: how many values are present, blank, upper-case and trimmed."""
+def column_matches(table: DataFrame, tests: Mapping[str, Callable[[str], Condition]]) -> DataFrame:
+    """Per string column of the table: ``n_rows``, and as ``n_<test>`` how many of its values pass each test.
+
+    The columns are stacked into one, so the generated code stays small however wide the table is.
+    """
     columns = text_columns(table)
-    rules = [satisfies(test(column), f"{column} {name}") for column in columns for name, test in _HYGIENE.items()]
-    counts = (
-        count_rules(table, rules)
-        .withColumn("test", pick([name for _ in columns for name in _HYGIENE], "rule_no"))
-        .groupBy(pick([column for column in columns for _ in _HYGIENE], "rule_no").alias("column_name"), "n_rows")
-        .agg(*[F.expr(f"max(n_match) FILTER (WHERE test = '{name}') AS n_{name}") for name in _HYGIENE])
+    rules = [satisfies(test("text"), name) for name, test in tests.items()]
+    tested = with_outcomes(_cells(table, columns), rules).withColumn("n", F.lit(1))
+    return (
+        with_placeholders(tested, "position", range(len(columns)))
+        .groupBy("position")
+        .agg(
+            F.count("n").alias("n_rows"),
+            *[F.expr(f"count_if({matches_sql(rule_no)}) AS n_{name}") for rule_no, name in enumerate(tests)],
+        )
+        .select(pick(columns, "position").alias("column_name"), "*")
+        .drop("position")
     )
+
+
+def text_hygiene(table: DataFrame) -> DataFrame:
+    """Per string column of the table: how many values are present, blank, upper-case and trimmed."""
+    counts = column_matches(table, _HYGIENE)
     passed = {name: F.expr(f"n_{name} = n_rows AND n_rows > 0") for name in _HYGIENE if name != "blank"}
     return counts.withColumns({f"{name}_result": status(holds) for name, holds in passed.items()})
 
@@ -64,7 +78,7 @@ def content_types(table: DataFrame, min_percent: int = 95) -> DataFrame:
                            WHEN 100 * (n_integer + n_decimal) >= {needed} THEN 'decimal'
                            ELSE 'text' END"""
     return (
-        table.selectExpr(f"posexplode(array({', '.join(map(sql_name, columns))})) AS (position, text)")
+        _cells(table, columns)
         .withColumn("number", computed_once(number("text")))
         .selectExpr("position", "text != '' AS filled", "number = CAST(number AS BIGINT) AS is_integer")
         .groupBy(pick(columns, "position").alias("column_name"))
@@ -189,3 +203,8 @@ def set_similarity(
         .withColumn("similarity", F.expr("IF(unshared = 0, 1D, shared / (shared + unshared))"))
         .drop("shared", "unshared")
     )
+
+
+def _cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every ``text`` in the columns, with the ``position`` of its column among them."""
+    return table.selectExpr(f"posexplode(array({', '.join(map(sql_name, columns))})) AS (position, text)")

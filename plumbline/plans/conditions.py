@@ -131,6 +131,12 @@ def in_list(column: str, list_name: str) -> Condition:
     return Condition("", listed.name, (listed,))
 
 
+def is_number(column: str) -> Condition:
+    """The value is a number."""
+    number = Reading(column, ReadAs.NUMBER)
+    return Condition(f"CAST({column} AS DECIMAL(20,10)) IS NOT NULL", f"{number} IS NOT NULL", (number,))
+
+
 def between(column: str, low: Bound, high: Bound) -> Condition:
     """The value is a number in the range, ends included."""
     return _in_range(Reading(column, ReadAs.NUMBER), low, high)

@@ -21,8 +21,8 @@ _BLANK = "trim(line_text) = ''"
 def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per file that describes its header, the first line that isn't blank.
 
-    ``lacking`` is a mask in which bit i is set unless exactly one header field is named like
-    ``columns[i]``, ignoring case. ``n_fields`` counts the header's fields and ``n_unknown`` those that
+    ``header`` lists its fields in lower case. ``lacking`` is a mask in which bit i is set unless exactly
+    one of them is named like ``columns[i]``. ``n_fields`` counts the fields and ``n_unknown`` those that
     bear none of these names. ``n_blank`` and ``n_data`` count the file's other lines.
     """
     names = [sql_literal(fold_name(column)) for column in columns]
@@ -44,6 +44,7 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
             "n_blank",
             "n_data",
             "first.line_no AS header_no",
+            "header",
             "size(header) AS n_fields",
             f"size(filter(header, field -> (field IN ({', '.join(names)})) IS NOT TRUE)) AS n_unknown",
             *[f"{position} AS {_position(at)}" for at, position in enumerate(positions)],
@@ -58,12 +59,27 @@ def data_rows(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> D
     A column that the file lacks is null. ``surplus`` is the line's number of fields less the header's.
     """
     values = [field_value(F.get("fields", _position(at))).alias(column) for at, column in enumerate(columns)]
-    headers = layouts.drop("n_blank", "n_data", "n_unknown")
+    surplus = F.expr("size(fields) - n_fields AS surplus")
+    return _split_lines(lines, layouts).select("file_id", "line_no", *values, "lacking", surplus)
+
+
+def unclaimed_fields(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each data line, the ``value`` at every ``position`` of its header that holds none of the columns."""
+    claimed = ", ".join(_position(at) for at in range(len(columns)))
+    return (
+        _split_lines(lines, layouts)
+        .withColumn("position", F.expr(f"explode(array_except(sequence(0, n_fields - 1), array({claimed})))"))
+        .select("file_id", "lacking", "position", field_value(F.get("fields", "position")).alias("value"))
+    )
+
+
+def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The data lines with their ``fields`` and the numbers of their file's layout."""
+    numbers = layouts.drop("header", "n_blank", "n_data", "n_unknown")
     return (
-        lookup(lines.where(f"NOT {_BLANK}"), headers, ["file_id"], "inner", like=lines)
+        lookup(lines.where(f"NOT {_BLANK}"), numbers, ["file_id"], "inner", like=lines)
         .where("line_no > header_no")
         .withColumn("fields", split_fields(F.col("line_text")))
-        .select("file_id", "line_no", *values, "lacking", F.expr("size(fields) - n_fields AS surplus"))
     )
 
 
