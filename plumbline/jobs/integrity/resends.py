@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from plumbline.jobs.distributors import DistributorRules, records, rule_numbers
 from plumbline.operators.chains import chain_roots
-from plumbline.operators.joins import Lookup, fits_broadcast, lookup, prefilter
+from plumbline.operators.joins import Lookup, lookup, prefilter
+from plumbline.operators.sizes import join_method
 from plumbline.sources.tables import FILE_COLUMNS, Tables
 from plumbline.sources.workspace import materialize
 
@@ -110,7 +111,7 @@ def resend_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max(struct(depth, received_at, delivery_id)).delivery_id AS current_id"),
     )
     # There are no more families than deliveries, and their rows are as wide.
-    with_family = Lookup(families, ["original_id"], fits=fits_broadcast(deliveries)).join(versions)
+    with_family = Lookup(families, ["original_id"], method=join_method(deliveries)).join(versions)
     return with_family.select("delivery_id", "original_id", "depth", "n_versions", "current_id")
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.jobs.distributors import RULES, DistributorRules, with_sender
-from plumbline.operators.joins import shuffle_partitions
 from plumbline.operators.outcomes import mask_columns, with_outcomes
 from plumbline.operators.reports import SUMMARY_FIELDS, summary_text
+from plumbline.operators.sizes import shuffle_partitions
 from plumbline.operators.verify import count_outcomes, describe
 from plumbline.plans.distributor import DISTRIBUTOR
 from plumbline.sources.files import write_summary

@@ -6,7 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators.joins import Lookup, fits_broadcast
+from plumbline.operators.joins import Lookup
+from plumbline.operators.sizes import join_method
 from plumbline.sources.files import save_table
 from plumbline.sources.workspace import new_folder
 
@@ -23,14 +24,14 @@ def chain_roots(rows: DataFrame, key: str, parent: str) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "chains")
     links = rows.selectExpr(f"{key} AS node", f"{parent} AS ancestor", "1L AS depth", "false AS at_root")
-    fits = fits_broadcast(links)
-    existing = Lookup(links.selectExpr("node AS ancestor"), ["ancestor"], fits=fits)
+    method = join_method(links)
+    existing = Lookup(links.selectExpr("node AS ancestor"), ["ancestor"], method=method)
     climbing = save_table(existing.join(links.where("ancestor != node"), "left_semi"), f"{folder}/0")
 
     arrived: list[DataFrame] = []
     for step in count(1):
         jumps = reduce(DataFrame.unionByName, arrived, climbing).toDF("ancestor", "next", "next_depth", "next_at_root")
-        moved = Lookup(jumps, ["ancestor"], fits=fits).join(climbing).selectExpr(
+        moved = Lookup(jumps, ["ancestor"], method=method).join(climbing).selectExpr(
             "node",
             "coalesce(next, ancestor) AS ancestor",
             "depth + coalesce(next_depth, 0) AS depth",

@@ -11,21 +11,15 @@ doesn't split a skewed partition if the other side has just been aggregated, nor
 stream.
 """
 
-import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from plumbline.functions.text import sql_name
+from plumbline.operators.sizes import BROADCAST, fits_broadcast, join_method, shuffle_partitions
 
-# Spark's broadcast threshold applies to compressed files. Their rows may take this many times more.
-_EXPANSION_ALLOWED = 8
-# Files that stay within the limit even if they expand this many times aren't worth measuring.
-_EXPANSION_RULED_OUT = 64
-_MAX_BROADCAST_BYTES = 512 * 1024**2
-_ROW_OVERHEAD_BYTES = 32
 _SAMPLE_FRACTION = 0.01
 # No key outside this many of the most frequent ones can hold over a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -35,17 +29,17 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 class Lookup:
     """A table to be joined by its key columns ``on``. It is measured once, however often it is joined.
 
-    With ``null_safe``, null keys match each other. ``fits`` saves the measurement where
-    :func:`fits_broadcast` is known for a table that is at least as large.
+    With ``null_safe``, null keys match each other. ``method`` saves the measurement where the
+    :func:`~plumbline.operators.sizes.join_method` is known for a table that is at least as large.
     """
 
     def __init__(
-        self, table: DataFrame, on: Sequence[str], *, null_safe: bool = False, fits: bool | None = None
+        self, table: DataFrame, on: Sequence[str], *, null_safe: bool = False, method: str | None = None
     ) -> None:
         self._table = table
         self._on = list(on)
         self._null_safe = null_safe
-        self._fits = fits_broadcast(table) if fits is None else fits
+        self._method = method or join_method(table)
 
     def join(self, rows: DataFrame, how: str = "left", *, like: DataFrame | None = None) -> DataFrame:
         """Join the table to ``rows``, keeping the key columns of ``rows``.
@@ -55,12 +49,9 @@ class Lookup:
         """
         if how not in _JOIN_TYPES:
             raise ValueError(f"Unsupported join type {how!r}; expected one of {', '.join(_JOIN_TYPES)}")
-        if self._fits:
-            return join_on(rows, F.broadcast(self._table), self._on, how, null_safe=self._null_safe)
-
-        hot = hot_keys(rows if like is None else like, self._on)
+        hot = [] if self._method == BROADCAST else hot_keys(rows if like is None else like, self._on)
         if not hot:
-            return join_on(rows, self._table.hint("merge"), self._on, how, null_safe=self._null_safe)
+            return join_on(rows, self._table.hint(self._method), self._on, how, null_safe=self._null_safe)
 
         # The input partition is the salt: it separates even identical rows, and a task that is
         # run again assigns the same salts. Filters aren't pushed past it, so apply them first.
@@ -68,7 +59,7 @@ class Lookup:
         is_hot = _key_hash(rows.select(*self._on).schema).isin(hot)
         salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % fan_out).otherwise(0))
         last_salt = F.when(is_hot, fan_out - 1).otherwise(0)
-        partners = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
+        partners = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).hint(self._method)
         return join_on(salted, partners, [*self._on, "_salt"], how, null_safe=self._null_safe).drop("_salt")
 
 
@@ -77,7 +68,8 @@ class ValueList:
 
     def __init__(self, table: DataFrame, column: str) -> None:
         self._values = table.selectExpr(f"{_as_text(column)} AS _list_value").dropna()
-        self.fits = fits_broadcast(self._values)
+        self._method = join_method(self._values)
+        self.fits = self._method == BROADCAST
 
     def mark(self, rows: DataFrame, column: str, flag: str, *, like: DataFrame | None = None) -> DataFrame:
         """Add the boolean ``flag``: whether ``column`` is null or in the list."""
@@ -85,18 +77,19 @@ class ValueList:
         if self.fits:
             return rows.withColumn(flag, value.isNull() | value.isin(F.broadcast(self._values)))
 
-        members = Lookup(self._values.distinct().withColumn("_is_member", F.lit(True)), ["_list_value"], fits=False)
+        members = self._values.distinct().withColumn("_is_member", F.lit(True))
         like = None if like is None else like.select(value.alias("_list_value"))
         return (
-            members.join(rows.withColumn("_list_value", value), like=like)
+            Lookup(members, ["_list_value"], method=self._method)
+            .join(rows.withColumn("_list_value", value), like=like)
             .withColumn(flag, F.expr("_list_value IS NULL OR _is_member IS NOT NULL"))
             .drop("_list_value", "_is_member")
         )
 
     def keep_listed(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is in the list, for a table in which no value is frequent."""
-        members = F.broadcast(self._values) if self.fits else self._values.distinct().hint("merge")
-        return rows.join(members, F.expr(f"{_as_text(column)} = _list_value"), "left_semi")
+        members = self._values if self.fits else self._values.distinct()
+        return rows.join(members.hint(self._method), F.expr(f"{_as_text(column)} = _list_value"), "left_semi")
 
 
 def lookup(
@@ -125,9 +118,10 @@ def summarize_for(keys: DataFrame, rows: DataFrame, summarize: Callable[[DataFra
 
     Few keys select the rows. Many select the summaries, which costs less than shuffling the rows.
     """
-    if fits_broadcast(keys):
-        return summarize(join_on(rows, F.broadcast(keys), keys.columns, "left_semi"))
-    return join_on(summarize(rows), keys.distinct().hint("merge"), keys.columns, "left_semi")
+    method = join_method(keys)
+    if method == BROADCAST:
+        return summarize(join_on(rows, keys.hint(method), keys.columns, "left_semi"))
+    return join_on(summarize(rows), keys.distinct().hint(method), keys.columns, "left_semi")
 
 
 def join_on(
@@ -140,25 +134,6 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's rows, measured uncompressed, are within the session's :func:`broadcast_limit`."""
-    limit = broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return False
-    if _estimated_bytes(table) * _EXPANSION_RULED_OUT <= limit:
-        return True
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
-    [(size,)] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return size <= limit
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes of rows that are broadcast. It follows Spark's own threshold, and is 80 MB by default."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
-    return min(int(amount) * 1024 ** ["", *"kmgtp"].index(unit) * _EXPANSION_ALLOWED, _MAX_BROADCAST_BYTES)
-
-
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill more than a quarter of an average shuffle partition."""
     keys = rows.select(*on)
@@ -168,31 +143,10 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [key for key, count in counts.items() if count > max(1, fair_share / 4)]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions into which the session shuffles."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _key_hash(keys: StructType) -> Column:
     # Both sides hash the key in the same types, since an int and a long hash differently.
     return F.xxhash64(*[F.col(sql_name(key.name)).try_cast(key.dataType) for key in keys])
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, which PySpark can only print."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _field_bytes(field: StructField) -> str:
-    name = sql_name(field.name)
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"8 + coalesce(octet_length({name}), 0)"
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        # An element takes at least two characters of JSON and about eight bytes in memory.
-        return f"8 + 4L * coalesce(octet_length(to_json({name})), 0)"
-    return "8"
-
-
 def _as_text(column: str) -> str:
     return f"CAST({sql_name(column)} AS STRING)"

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.operators.joins import Lookup, fits_broadcast
+from plumbline.operators.joins import Lookup
+from plumbline.operators.sizes import join_method
 from plumbline.sources.workspace import materialize
 
 _MAX_GATHERED_VALUES = 500_000
@@ -73,11 +74,11 @@ def _clip_distributed(
     values: DataFrame, moments: DataFrame, by: Sequence[str], limit: float, max_passes: int
 ) -> DataFrame:
     unsettled = moments.selectExpr("*", "n_kept AS n_values", "n_kept AS n_before", "0 AS n_passes")
-    fits = fits_broadcast(unsettled)
+    method = join_method(unsettled)
     settled: list[DataFrame] = []
     for number in range(1, max_passes + 1):
         kept = (
-            Lookup(unsettled, by, null_safe=True, fits=fits)
+            Lookup(unsettled, by, null_safe=True, method=method)
             .join(values, "inner")
             .where(f"value BETWEEN low AND high AND (low = high OR pow(value - mean, 2) <= variance * {limit})")
             .withColumn("n_before", F.col("n_kept"))

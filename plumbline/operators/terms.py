@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.operators.joins import Lookup, fits_broadcast
+from plumbline.operators.joins import Lookup
+from plumbline.operators.sizes import join_method
 from plumbline.sources.workspace import materialize
 
 # The end of an open term, as a day number beyond any date.
@@ -21,9 +22,9 @@ def rows_outside_terms(rows: DataFrame, terms: DataFrame, key: str) -> DataFrame
     held against all terms.
     """
     open_terms = terms.groupBy(key).agg(F.expr("min(IF(valid_to IS NULL, valid_from, NULL)) AS _open_from"))
-    known = Lookup(open_terms, [key], fits=fits_broadcast(terms)).join(rows, "inner")
+    known = Lookup(open_terms, [key], method=join_method(terms)).join(rows, "inner")
     doubtful = materialize(known.where("(day >= _open_from) IS NOT TRUE").drop("_open_from").distinct())
-    uncovered = Lookup(_uncovered_days(doubtful, terms, key), [key, "day"], fits=fits_broadcast(doubtful))
+    uncovered = Lookup(_uncovered_days(doubtful, terms, key), [key, "day"], method=join_method(doubtful))
     return uncovered.join(doubtful, "inner")
 
 

@@ -9,7 +9,7 @@ patterns. The known side is counted per pattern first, which leaves each probe o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators.joins import fits_broadcast, shuffle_partitions
+from plumbline.operators.sizes import fits_broadcast, shuffle_partitions
 from plumbline.sources.workspace import materialize
 
 _MAX_PLAIN_KEY = 64

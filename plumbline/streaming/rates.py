@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from plumbline.functions.numbers import rounded_numbers_of
 from plumbline.functions.results import computed_once
 from plumbline.operators.columns import trim_columns
-from plumbline.operators.joins import Lookup, fits_broadcast, prefilter
+from plumbline.operators.joins import Lookup, prefilter
 from plumbline.operators.ordering import within_span
+from plumbline.operators.sizes import join_method
 from plumbline.sources.commits import AppendTable
 from plumbline.sources.tables import RATE_KEY, RATE_MEASURES, SCHEMAS
 from plumbline.sources.workspace import materialize
@@ -53,9 +54,10 @@ class RateComparison(StreamJob):
         their_rates = prefilter(self.baseline.where(within_span(books, "book_id")), books)
         current = materialize(_comparable(their_rates).select(*RATE_KEY, "values").distinct())
 
-        fits = fits_broadcast(current)
-        versions = Lookup(current, current.columns, null_safe=True, fits=fits)
-        keys = Lookup(current.selectExpr(*RATE_KEY, "true AS known").distinct(), RATE_KEY, null_safe=True, fits=fits)
+        method = join_method(current)
+        versions = Lookup(current, current.columns, null_safe=True, method=method)
+        known = current.selectExpr(*RATE_KEY, "true AS known").distinct()
+        keys = Lookup(known, RATE_KEY, null_safe=True, method=method)
         rows = _comparable(batch)
         differing = keys.join(versions.join(rows, "left_anti"), like=rows)
         self.differences.append(name, differing.withColumn("status", F.expr("IF(known, 'changed', 'new')")))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plumbline.operators.joins import shuffle_partitions
+from plumbline.operators.sizes import shuffle_partitions
 from plumbline.sources.workspace import is_local
 
 _STATE_STORE = {

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.jobs.distributors import DistributorRules, flag_values
-from plumbline.operators.joins import Lookup, fits_broadcast, summarize_for
+from plumbline.operators.joins import Lookup, summarize_for
+from plumbline.operators.sizes import join_method
 from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.sources.tables import DISTRIBUTOR_ID
 from plumbline.streaming.replay import Replay
@@ -77,7 +78,7 @@ def _standings(log: DataFrame, touched: DataFrame) -> DataFrame:
     """For the distributors in ``touched``: their last record, their last clean time, and the bad records since."""
     last_clean = summarize_for(touched.select(DISTRIBUTOR_ID), log, _last_clean)
     bad_since = (
-        Lookup(last_clean, [DISTRIBUTOR_ID], fits=fits_broadcast(touched))
+        Lookup(last_clean, [DISTRIBUTOR_ID], method=join_method(touched))
         .join(log.where("bad"), "inner")
         .where(f"last_clean IS NULL OR {_TURN} > last_clean")
         .select(DISTRIBUTOR_ID, "recorded_at", "record_id")
@@ -95,7 +96,7 @@ def _standings(log: DataFrame, touched: DataFrame) -> DataFrame:
 
 def _since_last_clean(log: DataFrame) -> DataFrame:
     """Each distributor's last clean record, if any, and all records after it."""
-    compared = Lookup(_last_clean(log), [DISTRIBUTOR_ID], fits=fits_broadcast(log)).join(log, "inner")
+    compared = Lookup(_last_clean(log), [DISTRIBUTOR_ID], method=join_method(log)).join(log, "inner")
     return compared.where(f"last_clean IS NULL OR {_TURN} >= last_clean").drop("last_clean")
 
 

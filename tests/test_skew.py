@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators.changes import failure_runs
-from plumbline.operators.joins import broadcast_limit, fits_broadcast, hot_keys, join_on, lookup
+from plumbline.operators.joins import hot_keys, join_on, lookup
 from plumbline.operators.ordering import exact_percentiles, first_per_group, running_totals, value_ranges, with_history
+from plumbline.operators.sizes import broadcast_limit, fits_broadcast, join_method
 from tests.support import in_order, plan_of, rows_of, table_of, without_broadcasts
 
 GROUP_SIZES = {"large": 400, "small": 7, "single": 1, None: 30}
@@ -61,6 +62,13 @@ def test_only_tables_of_a_measured_size_are_broadcast(spark):
     assert not fits_broadcast(session.range(100).selectExpr("repeat('x', 500) AS text"))
 
 
+def test_a_table_is_sorted_once_its_partitions_would_not_fit_in_memory(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    methods = [join_method(session.range(n_rows)) for n_rows in (10, 3_000_000, 4_000_000)]
+    assert methods == ["broadcast", "shuffle_hash", "merge"]
+
+
 def test_running_totals_carry_over_the_slices_of_a_group(series):
     totals = running_totals(series, ["group"], ["turn"], {"sum": F.col("value")})
     assert rows_of(totals, "group", "turn", "sum", "sum_total") == in_order(
