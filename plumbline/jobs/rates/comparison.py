@@ -20,9 +20,9 @@ def releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return trim_columns(tables["rate_baseline"], RATE_KEY), trim_columns(tables["rate_candidate"], RATE_KEY)
 
 
-def paired_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_numbers(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
     """For the keys with one row in each release: ``book_id``, and each measure's ``position``, ``old`` and ``new``."""
-    sides = [release.withColumn("values", numbers_of(release, RATE_MEASURES)) for release in releases(spark, data_dir)]
+    sides = [release.withColumn("values", numbers_of(release, RATE_MEASURES)) for release in (baseline, candidate)]
     return (
         pair_by_key(*sides, RATE_KEY)
         .where("n_left = 1 AND n_right = 1")
@@ -104,7 +104,7 @@ def rate_tolerance_comparison(
     Keys with exactly one row in each release are paired. Two numbers match if they differ by at
     most ``absolute`` plus ``relative`` times the baseline's magnitude; so do two non-numbers.
     """
-    cells = paired_numbers(spark, data_dir).selectExpr(
+    cells = paired_numbers(*releases(spark, data_dir)).selectExpr(
         "*", "abs(new - old) AS difference", "isnull(old) != isnull(new) AS one_sided"
     )
     return (

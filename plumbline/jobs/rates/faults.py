@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.jobs.rates.comparison import paired_numbers
+from plumbline.jobs.rates.comparison import paired_numbers, releases
 
 # The factors by which a value is off if its unit or its decimal point slipped.
 _SLIPS = (10, 100, 1000)
@@ -32,7 +32,7 @@ def rate_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
                       WHEN n_gained + n_revised > 0 THEN 'revised'
                       ELSE 'steady' END"""
     return (
-        paired_numbers(spark, data_dir)
+        paired_numbers(*releases(spark, data_dir))
         .withColumn("kind", F.expr(kind))
         .groupBy("book_id")
         .agg(*[F.expr(f"count_if(kind = {at}) AS n_{name}") for at, name in enumerate(CHANGE_KINDS)])

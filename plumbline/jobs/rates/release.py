@@ -5,37 +5,55 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import is_negative_sql
 from plumbline.jobs.rates.comparison import releases
-from plumbline.operators.joins import join_on, lookup
-from plumbline.sources.files import save_split, save_table
-from plumbline.sources.tables import RATE_KEY, RATE_LEVELS
+from plumbline.operators.joins import lookup
+from plumbline.sources.files import save_table
+from plumbline.sources.tables import RATE_KEY, RATE_LEVELS, RATE_MEASURES
 from plumbline.sources.workspace import materialize, output_path
 
 
-def review_release(release: DataFrame) -> DataFrame:
-    """Each distinct row of a release, with the ``reason`` to refuse it, if there is one."""
-    offered = materialize(release.distinct())
-    ambiguous = offered.groupBy(*RATE_KEY).agg(F.count("*").alias("n_versions")).where("n_versions > 1")
-    negative = F.expr(f"exists(array({', '.join(RATE_LEVELS)}), level -> {is_negative_sql('level')})")
-    reason = F.when(F.isnotnull("n_versions"), "ambiguous_key").when(negative, "negative_level")
-    return lookup(offered, ambiguous, RATE_KEY, null_safe=True).withColumn("reason", reason).drop("n_versions")
+def merge_release(current: DataFrame, release: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The merged rates with each row's ``origin``, and the release's refused rows with their ``reason``.
 
-
-def merge_rates(current: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Replace all current rows of each accepted key by its one new row; ``origin`` tells what happened."""
-    current_keys = current.select(*RATE_KEY).distinct().withColumn("origin", F.lit("updated"))
-    incoming = join_on(accepted, current_keys, RATE_KEY, "left", null_safe=True).fillna({"origin": "inserted"})
-    kept = lookup(current, accepted.select(*RATE_KEY), RATE_KEY, "left_anti", null_safe=True)
-    return incoming.unionByName(kept.withColumn("origin", F.lit("kept")))
+    An accepted row replaces all current rows of its key. One aggregation by key both decides and
+    yields the accepted rows, so only the few other keys have to be looked up in the two tables.
+    """
+    decided = materialize(_decide(current, release))
+    is_accepted = F.expr("offered IS NOT NULL AND reason IS NULL")
+    accepted = decided.where(is_accepted).selectExpr(
+        *RATE_KEY, "offered.*", "IF(is_current, 'updated', 'inserted') AS origin"
+    )
+    kept_keys = decided.where(~is_accepted).selectExpr(*RATE_KEY, "'kept' AS origin")
+    refused_keys = decided.where("reason IS NOT NULL").select(*RATE_KEY, "reason")
+    kept = lookup(current, kept_keys, RATE_KEY, "inner", null_safe=True).distinct()
+    refused = lookup(release, refused_keys, RATE_KEY, "inner", null_safe=True).distinct()
+    return accepted.unionByName(kept), refused
 
 
 def rate_release_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the candidate into the baseline, accepting only unambiguous rows without negative levels.
 
     The table before the merge stays in ``rates_before`` and the merged one goes to ``rates``. Refused
-    rows go to ``release/verdict=quarantine`` with their reason. No key is deleted.
+    rows go to ``rates_quarantine`` with their reason. Equal rows are kept once, and no key is deleted.
     """
     baseline, candidate = releases(spark, data_dir)
-    current = save_table(baseline.distinct(), output_path(spark, output_dir, "rates_before"))
-    reviewed = review_release(candidate).withColumn("verdict", F.expr("IF(reason IS NULL, 'accepted', 'quarantine')"))
-    stored = save_split(reviewed, output_path(spark, output_dir, "release"), "verdict", ["accepted", "quarantine"])
-    return save_table(merge_rates(current, stored["accepted"].drop("reason")), output_path(spark, output_dir, "rates"))
+    current = save_table(baseline, output_path(spark, output_dir, "rates_before"))
+    merged, refused = merge_release(current, candidate)
+    save_table(refused, output_path(spark, output_dir, "rates_quarantine"))
+    return save_table(merged, output_path(spark, output_dir, "rates"))
+
+
+def _decide(current: DataFrame, release: DataFrame) -> DataFrame:
+    """Each key of either table: whether it ``is_current``, the measures ``offered`` and any ``reason`` to refuse."""
+    levels = ", ".join(f"offered.{level}" for level in RATE_LEVELS)
+    negative = F.expr(f"exists(array({levels}), level -> {is_negative_sql('level')})")
+    return (
+        release.select(*RATE_KEY, F.struct(*RATE_MEASURES).alias("measures"))
+        .unionByName(current.select(*RATE_KEY), allowMissingColumns=True)
+        .groupBy(*RATE_KEY)
+        .agg(
+            F.expr("bool_or(measures IS NULL) AS is_current"),
+            F.expr("min(measures) AS offered"),
+            F.expr("min(measures) != max(measures) AS ambiguous"),
+        )
+        .withColumn("reason", F.when(F.col("ambiguous"), "ambiguous_key").when(negative, "negative_level"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plumbline.jobs.distributors import RULES, DistributorRules, with_sender
 from plumbline.operators.outcomes import mask_columns, with_outcomes
 from plumbline.operators.reports import SUMMARY_FIELDS, summary_text
-from plumbline.operators.sizes import shuffle_partitions
+from plumbline.operators.sizes import fixed_partitions
 from plumbline.operators.verify import count_outcomes, describe
 from plumbline.plans.distributor import DISTRIBUTOR
 from plumbline.sources.files import write_summary
@@ -28,7 +28,7 @@ def sender_summary_export(spark: SparkSession, data_dir: str, output_dir: str |
     # The cost lies in the number of files and not in their size, so the partitions mustn't be coalesced.
     lines = (
         results.withColumn("sender", _folder_name(F.col("sender")))
-        .repartition(shuffle_partitions(spark), "sender")
+        .repartition(fixed_partitions(spark), "sender")
         .sortWithinPartitions("sender", "rule_no")
         .select("sender", *SUMMARY_FIELDS)
     )

@@ -118,7 +118,7 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column],
 def value_ranges(rows: DataFrame, column: str, count: int) -> list[Column]:
     """Conditions for up to ``count`` consecutive ranges of a non-null column, of about equal size.
 
-    Together they cover every possible value, and Parquet can skip by each. No rows give no ranges.
+    Together they cover every possible value, and each can be pushed down to a scan. No rows give no ranges.
     """
     shares = [step / count for step in range(count + 1)]
     [(points,)] = rows.select(F.percentile_approx(column, shares).cast("array<string>")).collect()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from plumbline.functions.text import sql_name
+from plumbline.sources.workspace import is_local
 
 # Spark's join hints, from the fastest to the one that needs the least memory.
 BROADCAST = "broadcast"
@@ -55,6 +56,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of partitions for work that Spark won't coalesce. A local run gets no more than it has cores."""
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
 def _size_bound(table: DataFrame, good_enough: int) -> int:
     """The bytes of the table's rows, or a generous estimate if even that is below ``good_enough``."""
     # The size that ``explain("cost")`` shows, which PySpark can only print.

@@ -9,7 +9,7 @@ patterns. The known side is counted per pattern first, which leaves each probe o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators.sizes import fits_broadcast, shuffle_partitions
+from plumbline.operators.sizes import fits_broadcast, fixed_partitions
 from plumbline.sources.workspace import materialize
 
 _MAX_PLAIN_KEY = 64
@@ -23,8 +23,8 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame, column: str) -> DataF
 
     An edit inserts, deletes or replaces one code point. No value may be in both tables.
     """
-    unknown = materialize(_distinct_values(unknown.select(F.col(column).alias("value"))))
-    known = known.select(F.col(column).alias("value"))
+    unknown, known = (table.select(F.col(column).alias("value")) for table in (unknown, known))
+    unknown = materialize(_distinct_values(unknown).withColumn("value_key", _key(F.col("value"))))
 
     probes = _probes(_near_in_length(unknown, known))
     patterns = _patterns(_distinct_values(_near_in_length(known, unknown)))
@@ -38,8 +38,7 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame, column: str) -> DataF
 
     matches = probes.join(counted, ["gap", "rest"])
     return (
-        unknown.withColumn("value_key", _key(F.col("value")))
-        .join(matches, "value_key", "left")
+        unknown.join(matches, "value_key", "left")
         .groupBy(F.col("value").alias(column))
         .agg(
             F.expr("coalesce(sum(IF(width = 0, n_run_starts, n_all)), 0) AS n_candidates"),
@@ -50,7 +49,7 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame, column: str) -> DataF
 
 def _distinct_values(values: DataFrame) -> DataFrame:
     """Each value once, over all partitions: judged by their size, they'd share few, but each is about to multiply."""
-    return values.dropna().distinct().repartition(shuffle_partitions(values.sparkSession), "value")
+    return values.dropna().distinct().repartition(fixed_partitions(values.sparkSession), "value")
 
 
 def _patterns(known: DataFrame) -> DataFrame:
@@ -66,12 +65,11 @@ def _patterns(known: DataFrame) -> DataFrame:
 def _probes(unknown: DataFrame) -> DataFrame:
     """The patterns to look for. An edit puts the pattern's letter in place of ``width`` characters ``at``."""
     return (
-        unknown.selectExpr("value", "explode(sequence(1, length(value) + 1)) AS at")
+        unknown.selectExpr("*", "explode(sequence(1, length(value) + 1)) AS at")
         .selectExpr("*", "explode(array('insert', 'replace', 'delete')) AS edit")
         .where(f"edit = 'insert' OR at <= length(value) AND (edit = 'replace' OR {_STARTS_RUN})")
-        .selectExpr("value", "at", "IF(edit = 'insert', 0, 1) AS width", "IF(edit = 'delete', 0, at) AS gap")
-        .withColumns({"value_key": _key(F.col("value")), "rest": _key(F.expr("overlay(value, '', at, width)"))})
-        .drop("value")
+        .selectExpr("*", "IF(edit = 'insert', 0, 1) AS width", "IF(edit = 'delete', 0, at) AS gap")
+        .select("value_key", "at", "width", "gap", _key(F.expr("overlay(value, '', at, width)")).alias("rest"))
     )
 
 

@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plumbline.operators.sizes import shuffle_partitions
-from plumbline.sources.workspace import is_local
+from plumbline.operators.sizes import fixed_partitions
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -67,13 +66,10 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any are given.
 
-        Spark fixes the number of state partitions at the first start, to the session's shuffle
-        partitions. Each commits files in every batch, so a local run gets no more than it has cores.
+        Spark fixes the number of state partitions at the first start, so size the session for the future.
         """
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
-        if is_local(self.spark):
-            partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(self.spark))
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
         with _settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()

@@ -65,7 +65,7 @@ def test_corrupt_messages_are_set_aside_unchanged(spark, tables, tmp_path):
 
 def test_refused_rates_are_kept_with_their_reason(spark, tables, tmp_path):
     merged = run_twice(rate_release_merge, tables, tmp_path)
-    refused = spark.read.parquet(f"{tmp_path}/release/verdict=quarantine")
+    refused = spark.read.parquet(f"{tmp_path}/rates_quarantine")
     assert set(rows_of(refused, "reason")) == {("ambiguous_key",), ("negative_level",)}
     offered = query(tables.folder, "SELECT DISTINCT * FROM {{rate_rows: rate_candidate}}")
     assert refused.count() + merged.where("origin != 'kept'").count() == len(offered)
