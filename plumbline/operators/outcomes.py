@@ -5,18 +5,16 @@ every later shuffle. A rule has two bits in its mask: one is set if the row brea
 if the rule doesn't cover the row. Neither is set if the row matches.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
 
-from plumbline.functions.numbers import each_sql, is_negative_sql, number_sql, numbers_sql, whole_number_sql
 from plumbline.functions.results import computed_once
-from plumbline.functions.text import fold_name, sql_name
 from plumbline.operators.joins import ValueList
+from plumbline.operators.readings import bind_readings, can_read, field_of
 from plumbline.plans.conditions import ReadAs, Reading
 from plumbline.plans.rules import Rule
 
@@ -25,9 +23,6 @@ Lists = Mapping[str, ValueList]
 
 RULES_PER_MASK = 31
 
-_PARSERS = {ReadAs.NUMBER: number_sql, ReadAs.WHOLE_NUMBER: whole_number_sql, ReadAs.NEGATIVE: is_negative_sql}
-# The JVM doesn't compile methods of over 8 kB, and each parser that is written out takes about one.
-_MAX_INLINE_PARSERS = 6
 _MISSING_COLUMN_ERRORS = ("UNRESOLVED_COLUMN", "AMBIGUOUS_REFERENCE", "FIELD_NOT_FOUND")
 
 
@@ -38,25 +33,26 @@ def with_outcomes(
 
     ``rows`` may be a stream; for ``like`` see :meth:`plumbline.operators.joins.Lookup.join`.
     """
-    readings = {reading.name: reading for rule in rules if rule for reading in rule.readings}.values()
-    listed = [reading for reading in readings if reading.kind is ReadAs.LISTED]
-    before_joins, after_joins = defaultdict(list), defaultdict(list)
-    for rule_no, rule in enumerate(rules):
-        if rule:
-            mask, broken, uncovered = _bits(rule_no)
-            bits = f"IF({rule.condition.sql}, 0L, {broken}L)"
-            bits = f"IF({rule.scope.sql}, {bits}, {uncovered}L)" if rule.scope else bits
-            (after_joins if rule.list_names else before_joins)[mask].append(bits)
-
-    like = rows if like is None else like
-    read = _with_readings(rows, [reading for reading in readings if reading not in listed])
-    tested = _with_bits(read.selectExpr("*", *[f"0L AS {mask}" for mask in mask_columns(rules)]), before_joins)
-    for reading in listed:
+    uses = Counter(reading for rule in rules if rule for reading in rule.readings)
+    listed = [reading for reading in uses if reading.kind is ReadAs.LISTED]
+    scoped = [reading for rule in rules if rule and rule.scope for reading in rule.condition.readings]
+    read, sql_of = bind_readings(
+        rows,
+        [reading for reading in uses if reading not in listed],
+        seldom_needed=[reading for reading in scoped if uses[reading] == 1],
+    )
+
+    # Rules without a list come first, so that the joins needn't carry their columns.
+    tested = read.selectExpr("*", *[f"0L AS {mask}" for mask in mask_columns(rules)])
+    tested = _with_bits(tested, [rule if rule and not rule.list_names else None for rule in rules], sql_of)
+    flags = {reading: f"_listed_{at}" for at, reading in enumerate(listed)}
+    for reading, flag in flags.items():
         if reading.list_name not in (lists or {}):
             raise ValueError(f"The rules need the list {reading.list_name!r}")
-        tested = lists[reading.list_name].mark(tested, _field(rows, reading).name, reading.name, like=like)
-    helpers = read.columns[len(rows.columns) :] + [reading.name for reading in listed]
-    return _with_bits(tested, after_joins).drop(*helpers)
+        column = field_of(rows, reading).name
+        tested = lists[reading.list_name].mark(tested, column, flag, like=rows if like is None else like)
+    tested = _with_bits(tested, [rule if rule and rule.list_names else None for rule in rules], sql_of | flags)
+    return tested.drop(*read.columns[len(rows.columns) :], *flags.values())
 
 
 def with_broken(
@@ -89,7 +85,7 @@ def matches_sql(rule_no: int) -> str:
 
 def can_evaluate(rows: DataFrame, rule: Rule) -> bool:
     """Whether the table has, exactly once, every column that the rule needs. No job is run."""
-    if any(len(_fields_named(rows, reading.column)) != 1 for reading in rule.readings):
+    if not all(can_read(rows, reading) for reading in rule.readings):
         return False
     for sql in rule.free_sql:
         try:
@@ -107,48 +103,14 @@ def _bits(rule_no: int) -> tuple[str, int, int]:
     return f"_outcomes_{index}", 1 << position, 1 << (RULES_PER_MASK + position)
 
 
-def _with_bits(rows: DataFrame, bits: Mapping[str, Sequence[str]]) -> DataFrame:
-    # In a projection of its own, a reading that only one rule needs is skipped outside that rule's scope.
-    for mask, terms in bits.items():
-        rows = rows.withColumn(mask, F.expr(" | ".join([mask, *terms]))).withColumn(mask, computed_once(mask))
+def _with_bits(rows: DataFrame, rules: Sequence[Rule | None], sql_of: Mapping[Reading, str]) -> DataFrame:
+    """Set the bits of these rules in the masks."""
+    terms = defaultdict(list)
+    for rule_no, rule in enumerate(rules):
+        if rule:
+            mask, broken, uncovered = _bits(rule_no)
+            bits = f"IF({rule.condition.bound_sql(sql_of)}, 0L, {broken}L)"
+            terms[mask].append(f"IF({rule.scope.bound_sql(sql_of)}, {bits}, {uncovered}L)" if rule.scope else bits)
+    for mask, bits in terms.items():
+        rows = rows.withColumn(mask, computed_once(F.expr(" | ".join([mask, *bits]))))
     return rows
-
-
-def _with_readings(rows: DataFrame, readings: Sequence[Reading]) -> DataFrame:
-    """Add each reading as a column."""
-    columns: dict[str, str] = {}
-    to_parse: dict[ReadAs, dict[str, str]] = defaultdict(dict)
-    for reading in readings:
-        field = _field(rows, reading)
-        stored = sql_name(field.name)
-        if reading.kind is ReadAs.TEXT:
-            columns[reading.name] = f"CAST({stored} AS STRING)"
-        elif reading.kind is ReadAs.STORED or isinstance(field.dataType, NumericType):
-            columns[reading.name] = f"{stored} < 0" if reading.kind is ReadAs.NEGATIVE else stored
-        else:
-            to_parse[reading.kind][reading.name] = f"CAST({stored} AS STRING)"
-
-    inline = sum(map(len, to_parse.values())) <= _MAX_INLINE_PARSERS
-    for kind, texts in to_parse.items():
-        if inline:
-            columns |= {name: _PARSERS[kind](text) for name, text in texts.items()}
-        else:
-            rows = rows.withColumn(f"_{kind.value}_readings", F.expr(_parsed_together(kind, list(texts.values()))))
-            columns |= {name: f"get(_{kind.value}_readings, {at})" for at, name in enumerate(texts)}
-    return rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in columns.items()])
-
-
-def _parsed_together(kind: ReadAs, texts: Sequence[str]) -> str:
-    return numbers_sql(texts) if kind is ReadAs.NUMBER else each_sql(_PARSERS[kind], texts)
-
-
-def _field(rows: DataFrame, reading: Reading) -> StructField:
-    fields = _fields_named(rows, reading.column)
-    if len(fields) != 1:
-        raise ValueError(f"The rules need exactly one column {reading.column}, but the table has {rows.columns}")
-    return fields[0]
-
-
-def _fields_named(rows: DataFrame, name: str) -> list[StructField]:
-    wanted = fold_name(name)
-    return [field for field in rows.schema if fold_name(field.name) == wanted]

@@ -48,8 +48,8 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame, column: str) -> DataF
 
 
 def _distinct_values(values: DataFrame) -> DataFrame:
-    """Each value once, over all partitions: judged by their size, they'd share few, but each is about to multiply."""
-    return values.dropna().distinct().repartition(fixed_partitions(values.sparkSession), "value")
+    """Each value once, spread over all partitions. Spark would coalesce them, not knowing that they multiply."""
+    return values.dropna().distinct().repartition(fixed_partitions(values.sparkSession), F.xxhash64("value"))
 
 
 def _patterns(known: DataFrame) -> DataFrame:

@@ -3,17 +3,17 @@
 A condition has two forms: the wording that reports show, and the SQL that is evaluated. They
 differ because delivered values are text. ``AGE BETWEEN 0 AND 100`` is what a person wants to
 read, but under ANSI mode it would abort the job at the first ``forty``. The evaluated SQL
-therefore refers to *readings* of a column, which are computed once per row and never raise.
+therefore refers to *readings* of a column, which depend on the column's type and never raise.
 
 A condition that comes out null is not met.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from enum import Enum
 
-from plumbline.functions.text import fold_name, sql_literal
+from plumbline.functions.text import sql_literal
 
 Bound = int | float | Decimal
 
@@ -31,20 +31,15 @@ class ReadAs(Enum):
 
 @dataclass(frozen=True)
 class Reading:
-    """One way of looking at one column. In SQL it stands for the derived column ``name``."""
+    """One way of looking at one column. As text it is the placeholder that stands for it in a condition."""
 
     column: str
     kind: ReadAs
     list_name: str = ""
 
-    @property
-    def name(self) -> str:
-        """A plain identifier that is the same for all spellings of the column's name."""
-        parts = filter(None, [self.kind.value, fold_name(self.column), self.list_name])
-        return "".join(f"__{_identifier(part)}" for part in parts)
-
     def __str__(self) -> str:
-        return self.name
+        # No literal can be mistaken for this, since their braces are escaped.
+        return f"${{{self.kind.value} {self.column!r} {self.list_name!r}}}"
 
 
 @dataclass(frozen=True)
@@ -56,6 +51,13 @@ class Condition:
     readings: tuple[Reading, ...] = ()
     free_sql: tuple[str, ...] = ()
 
+    def bound_sql(self, sql_of: Mapping[Reading, str]) -> str:
+        """The SQL to evaluate, given the SQL for each reading."""
+        sql = self.sql
+        for reading in self.readings:
+            sql = sql.replace(str(reading), f"({sql_of[reading]})")
+        return sql
+
     def __and__(self, other: "Condition") -> "Condition":
         return Condition(
             f"({self.wording}) AND ({other.wording})",
@@ -128,7 +130,7 @@ def one_of(column: str, values: Iterable[str]) -> Condition:
 def in_list(column: str, list_name: str) -> Condition:
     """The value is null or in a list of any size, which is supplied as a table when the rule runs."""
     listed = Reading(column, ReadAs.LISTED, list_name)
-    return Condition("", listed.name, (listed,))
+    return Condition("", str(listed), (listed,))
 
 
 def is_number(column: str) -> Condition:
@@ -181,8 +183,3 @@ def _unchanged_by(function: str, column: str) -> Condition:
 def _in_range(value: Reading, low: Bound, high: Bound) -> Condition:
     wording = f"{value.column} BETWEEN {low} AND {high}"
     return Condition(wording, f"{value} >= {low} AND {value} <= {high}", (value,))
-
-
-def _identifier(text: str) -> str:
-    """Spell text with a-z, digits and underscores, such that different texts stay different."""
-    return "".join(char if "a" <= char <= "z" or "0" <= char <= "9" else f"_{ord(char):x}x" for char in text)

@@ -62,6 +62,17 @@ def test_each_condition_matches_exactly_its_values(spark):
         assert {value for number, value in matches if number == rule_no} == expected, condition.wording
 
 
+def test_conditions_mean_the_same_alone_as_in_a_wide_suite(spark):
+    probes = table_of(spark, "v string", [(value,) for value in PROBES])
+    copies = probes.selectExpr(*[f"v AS v{at}" for at in range(4)])
+    tests = [conditions.is_number, conditions.not_negative, conditions.positive]
+    narrow, wide = (
+        counts_of(verify(rows, Suite.of("NUMBERS", [satisfies(test(v), v) for v in rows.columns for test in tests])))
+        for rows in (probes, copies)
+    )
+    assert wide == narrow * 4
+
+
 def test_a_valid_file_passes_all_rules_under_their_full_texts(spark):
     raw = reports.raw_results(verify(table_of(spark, FILE_SCHEMA, VALID_ROWS), SUITE))
     results = rows_of(raw, "rule_no", "check_name", "constraint_status", "constraint_text")
