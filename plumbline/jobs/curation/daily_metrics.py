@@ -55,7 +55,7 @@ class DailyMetrics:
             .withColumn("result", rule_result())
             .withColumns({"total_rows": F.sum("n_rows").over(so_far), "total_match": F.sum("n_match").over(so_far)})
         )
-        self.table.append(until.isoformat(), metrics, snapshot=True)
+        self.table.replace(until.isoformat(), metrics)
 
 
 def incremental_daily_metrics(

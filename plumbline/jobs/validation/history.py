@@ -34,7 +34,8 @@ class ReportHistory:
         """
         rows = rows.where(within_span(deliveries, "delivery_id"))
         version = F.struct("received_at", "delivery_id")
-        standing = self.table.read().where("rule_no = 0").select(*_REPORT_KEY, version.alias("standing"))
+        stored = self.table.read(deliveries.select(*_REPORT_KEY))
+        standing = stored.where("rule_no = 0").select(*_REPORT_KEY, version.alias("standing"))
         winners = materialize(
             deliveries.where("business_date IS NOT NULL")
             .join(rows.select("delivery_id").distinct(), "delivery_id", "left_semi")

@@ -35,8 +35,8 @@ def bind_readings(
             texts[reading] = f"CAST({stored} AS STRING)"
 
     few = len({(reading.kind, text) for reading, text in texts.items()}) <= _MAX_INLINE_PARSERS
-    columns, parsed = _parse_singly(texts, seldom_needed) if few else _parse_together(texts)
-    return rows.selectExpr("*", *[f"{sql} AS {name}" for sql, name in columns.items()]), sql_of | parsed
+    rows, parsed = _parse_singly(rows, texts, seldom_needed) if few else _parse_together(rows, texts)
+    return rows, sql_of | parsed
 
 
 def can_read(rows: DataFrame, reading: Reading) -> bool:
@@ -57,22 +57,25 @@ def _fields_named(rows: DataFrame, name: str) -> list[StructField]:
     return [field for field in rows.schema if fold_name(field.name) == wanted]
 
 
-def _parse_singly(texts: Mapping[Reading, str], seldom_needed: Collection[Reading]) -> tuple[dict, dict]:
-    """A parser for each reading: the working columns' names by their SQL, and each reading's SQL."""
-    columns, sql_of = {}, {}
-    for reading, text in texts.items():
-        parser = _PARSERS[reading.kind](text)
-        sql_of[reading] = parser if reading in seldom_needed else columns.setdefault(parser, f"_parsed_{len(columns)}")
-    return columns, sql_of
+def _parse_singly(
+    rows: DataFrame, texts: Mapping[Reading, str], seldom_needed: Collection[Reading]
+) -> tuple[DataFrame, dict[Reading, str]]:
+    """Give each reading a parser of its own."""
+    sql_of = {reading: _PARSERS[reading.kind](text) for reading, text in texts.items()}
+    shared = dict.fromkeys(parser for reading, parser in sql_of.items() if reading not in seldom_needed)
+    names = {parser: f"_parsed_{at}" for at, parser in enumerate(shared)}
+    rows = rows.selectExpr("*", *[f"{parser} AS {name}" for parser, name in names.items()])
+    return rows, {reading: names.get(parser, parser) for reading, parser in sql_of.items()}
 
 
-def _parse_together(texts: Mapping[Reading, str]) -> tuple[dict, dict]:
-    """Like :func:`_parse_singly`, with one parser and one array for each kind of reading."""
-    columns, sql_of = {}, {}
+def _parse_together(rows: DataFrame, texts: Mapping[Reading, str]) -> tuple[DataFrame, dict[Reading, str]]:
+    """Parse all readings of one kind into one array."""
+    sql_of = {}
     for kind, parser in _PARSERS.items():
         own = {reading: text for reading, text in texts.items() if reading.kind is kind}
         if own:
             distinct, name = list(dict.fromkeys(own.values())), f"_parsed_{kind.value}"
-            columns[numbers_sql(distinct) if kind is ReadAs.NUMBER else each_sql(parser, distinct)] = name
+            array = numbers_sql(distinct) if kind is ReadAs.NUMBER else each_sql(parser, distinct)
+            rows = rows.selectExpr("*", f"{array} AS {name}")
             sql_of |= {reading: f"get({name}, {distinct.index(text)})" for reading, text in own.items()}
-    return columns, sql_of
+    return rows, sql_of

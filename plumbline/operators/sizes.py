@@ -42,6 +42,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit > 0 and _size_bound(table, limit) < limit
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, which PySpark can only print. It takes no job."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of rows that are broadcast. It follows Spark's own threshold, and is 80 MB by default."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -64,8 +69,7 @@ def fixed_partitions(spark: SparkSession) -> int:
 
 def _size_bound(table: DataFrame, good_enough: int) -> int:
     """The bytes of the table's rows, or a generous estimate if even that is below ``good_enough``."""
-    # The size that ``explain("cost")`` shows, which PySpark can only print.
-    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * _EXPANSION_RULED_OUT
+    estimate = estimated_bytes(table) * _EXPANSION_RULED_OUT
     if estimate < good_enough:
         return estimate
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])

@@ -16,23 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import prefilter
+from plumbline.operators.sizes import broadcast_limit, estimated_bytes
 from plumbline.sources.files import count_entries, create_marker, list_names
 from plumbline.sources.literals import empty_table
 
 
 class _Commit(NamedTuple):
+    """A commit, whose rows stand for those of all commits from the number ``since`` up to itself."""
+
     folder: str
     name: str
-    is_snapshot: bool
+    since: int
 
     @classmethod
     def in_folder(cls, folder: str) -> "_Commit":
-        _, kind, _, name = folder.split("-", 3)
-        return cls(folder, unquote(name), kind == "snapshot")
+        _, since, _, name = folder.split("-", 3)
+        return cls(folder, unquote(name), int(since))
 
 
 class AppendTable:
-    """A table to which each commit adds rows."""
+    """A table to which each commit adds rows. Commits are numbered from 0."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
@@ -45,30 +48,32 @@ class AppendTable:
         """The names of all commits, oldest first."""
         return [commit.name for commit in self._commits()]
 
-    def append(self, name: str, rows: DataFrame, *, snapshot: bool = False) -> None:
-        """Commit rows, unless that name is committed already. A snapshot supersedes all earlier commits."""
-        names = self.commit_names()
-        if name in names:
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Commit further rows, unless that name is committed already."""
+        self.replace(name, rows, since=len(self._commits()))
+
+    def replace(self, name: str, rows: DataFrame, since: int = 0) -> None:
+        """Commit rows in place of those from commit ``since`` on, unless that name is committed already."""
+        earlier = self._commits()
+        if any(commit.name == name for commit in earlier):
             return
-        kind = "snapshot" if snapshot else "rows"
-        folder = f"{len(names):010d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(name, safe='')}"
+        folder = f"{len(earlier):010d}-{since}-{uuid.uuid4().hex[:8]}-{quote(name, safe='')}"
         rows.select(*self.schema.names).to(self.schema).write.parquet(f"{self.path}/{folder}")
         create_marker(self.spark, f"{self._markers}/{folder}")
-        self._known.append(_Commit.in_folder(folder))
+        self._known = [*earlier, _Commit.in_folder(folder)]
 
-    def read(self) -> DataFrame:
-        """The rows committed so far. Later commits don't change the returned frame."""
-        return self._scan(self.live_folders())
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows from commit ``since`` on. Later commits don't change the returned frame."""
+        commits, standing = self._commits(), []
+        end = len(commits)
+        while end > since:
+            standing.append(commits[end - 1])
+            end = commits[end - 1].since
+        return self._scan(standing)
 
     def read_commit(self, *names: str) -> DataFrame:
         """The rows of the named commits."""
-        return self._scan([commit.folder for commit in self._commits() if commit.name in names])
-
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table: the last snapshot and everything after it."""
-        commits = self._commits()
-        start = max((at for at, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return [commit.folder for commit in commits[start:]]
+        return self._scan([commit for commit in self._commits() if commit.name in names])
 
     def _commits(self) -> list[_Commit]:
         # Markers are never removed, so their names needn't be fetched again while their number stays.
@@ -76,23 +81,25 @@ class AppendTable:
             self._known = [_Commit.in_folder(folder) for folder in list_names(self.spark, self._markers)]
         return self._known
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
 
 
 class KeyedTable:
     """A table with one row per key, in which each commit inserts, replaces or removes rows.
 
-    A commit stores only the rows that changed, and readers take the newest row of each key. Once
-    ``compact_after`` commits have piled up, the next one stores the whole table instead, which
-    bounds the number of versions that a reader sees of any key.
+    A commit stores only the rows that changed, and readers take the newest row of each key. To keep
+    those versions few, each ``compact_after`` commits are merged into one, as many merged ones again
+    into one, and so on. The whole table is thus rewritten ever more rarely as it grows.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16
     ) -> None:
+        if compact_after < 2:
+            raise ValueError("It takes at least two commits to compact")
         self.keys = list(keys)
         self._compact_after = compact_after
         self._versions = AppendTable(spark, path, f"{schema}, _version int, _removed boolean")
@@ -106,16 +113,18 @@ class KeyedTable:
 
         A key may occur only once among them.
         """
+        number = len(self.commit_names())
         versions = changes.withColumn("_removed", F.lit(False))
         if removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             versions = versions.unionByName(tombstones, allowMissingColumns=True)
-        versions = versions.withColumn("_version", F.lit(len(self.commit_names())))
-        compact = len(self._versions.live_folders()) >= self._compact_after
-        if compact:
-            stored = self._versions.read()
-            versions = self._newest(stored.unionByName(versions.select(*stored.columns))).where("NOT _removed")
-        self._versions.append(name, versions, snapshot=compact)
+        versions = versions.withColumn("_version", F.lit(number))
+
+        since = self._compacted_since(number)
+        if since < number:
+            stored = self._versions.read(since)
+            versions = self._newest(stored.unionByName(versions.select(*stored.columns)))
+        self._versions.replace(name, versions if since > 0 else versions.where("NOT _removed"), since)
 
     def read(self, needed: DataFrame | None = None) -> DataFrame:
         """The current rows. Later commits don't change the returned frame.
@@ -123,16 +132,20 @@ class KeyedTable:
         ``needed`` lists values of some key columns. Rows with other values may then be left out,
         which spares a small load the shuffle of a large table.
         """
-        versions, n_commits = self._versions.read(), len(self._versions.live_folders())
-        if needed is not None and n_commits > 0:
+        versions = self._versions.read()
+        if needed is not None and estimated_bytes(versions) > broadcast_limit(versions.sparkSession):
             versions = prefilter(versions, needed)
-        if n_commits > 1:
-            versions = self._newest(versions)
-        return _present(versions)
+        return _present(self._newest(versions) if len(self.commit_names()) > 1 else versions)
 
     def read_commit(self, name: str) -> DataFrame:
-        """The rows that one commit stored: those that it changed or, if it compacted the table, all."""
-        return _present(self._versions.read_commit(name))
+        """The rows that one commit inserted or replaced."""
+        return _present(self._versions.read_commit(name).where(F.col("_version") == self.commit_names().index(name)))
+
+    def _compacted_since(self, number: int) -> int:
+        span = 1
+        while (number + 1) % (span * self._compact_after) == 0:
+            span *= self._compact_after
+        return number + 1 - span
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))

@@ -47,15 +47,10 @@ class DistributorStatus(StreamJob):
         return self.statuses.read()
 
     def _commit(self, name: str, batch: DataFrame) -> None:
-        prune = len(self.log.live_folders()) >= self.prune_after
-        if prune:
-            batch = batch.unionByName(_since_last_clean(self.log.read()))
-        decisive = (
-            batch.groupBy(DISTRIBUTOR_ID, "bad", F.expr("IF(bad, record_id, NULL)"))
-            .agg(F.expr(f"max({_TURN}) AS turn"))
-            .select(DISTRIBUTOR_ID, "turn.*", "bad")
-        )
-        self.log.append(name, decisive, snapshot=prune)
+        if (len(self.log.commit_names()) + 1) % self.prune_after:
+            self.log.append(name, _decisive(batch))
+        else:
+            self.log.replace(name, _decisive(batch.unionByName(_since_last_clean(self.log.read()))))
 
         status = f"""CASE WHEN n_bad_since = 0 THEN 'ok'
                           WHEN n_bad_since < {self.suspend_at} THEN 'watch'
@@ -74,6 +69,15 @@ def stream_distributor_status(spark: SparkSession, data_dir: str, output_dir: st
     return replay.run(DistributorStatus(rows, DistributorRules.of(replay.tables), replay.folder))
 
 
+def _decisive(events: DataFrame) -> DataFrame:
+    """Each bad record once, and of each distributor's clean ones the last."""
+    return (
+        events.groupBy(DISTRIBUTOR_ID, "bad", F.expr("IF(bad, record_id, NULL)"))
+        .agg(F.expr(f"max({_TURN}) AS turn"))
+        .select(DISTRIBUTOR_ID, "turn.*", "bad")
+    )
+
+
 def _standings(log: DataFrame, touched: DataFrame) -> DataFrame:
     """For the distributors in ``touched``: their last record, their last clean time, and the bad records since."""
     last_clean = summarize_for(touched.select(DISTRIBUTOR_ID), log, _last_clean)

@@ -32,7 +32,8 @@ class RuleTotals(StreamJob):
         return self.report.read()
 
     def _commit(self, name: str, report: DataFrame) -> None:
-        self.report.append(name, materialize(report), snapshot=True)
+        # Reading the batch is what advances the state, so it must happen even if the commit is skipped.
+        self.report.replace(name, materialize(report))
 
 
 class HourlyQuality(StreamJob):

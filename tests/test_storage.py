@@ -66,11 +66,21 @@ def test_a_commit_counts_once_and_only_if_it_is_complete(spark, tmp_path, monkey
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/table", "key string, value int", ["key"], compact_after=2)
     expected = {}
-    for step, (changed, removed) in enumerate([("abc", ""), ("a", "b"), ("d", "c"), ("b", "a"), ("", "")]):
+    steps = [("abc", ""), ("a", "b"), ("d", "c"), ("b", "a"), ("", "d"), ("e", ""), ("", ""), ("a", "e")]
+    for step, (changed, removed) in enumerate(steps):
         changes = table_of(spark, "key string, value int", [(key, step) for key in changed])
         table.upsert(f"step-{step}", changes, removed=table_of(spark, "key string", [(key,) for key in removed]))
         expected = {key: value for key, value in expected.items() if key not in removed} | dict.fromkeys(changed, step)
         assert rows_of(table.read()) == sorted(expected.items())
+        assert rows_of(table.read_commit(f"step-{step}")) == [(key, step) for key in changed]
+
+
+def test_a_large_keyed_table_yields_only_the_needed_keys(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    table = KeyedTable(session, f"{tmp_path}/table", "id bigint", ["id"])
+    table.upsert("all", session.range(1000))
+    assert rows_of(table.read(needed=session.range(2))) == [(0,), (1,)]
 
 
 def test_ids_are_counted_exactly_over_their_whole_range(spark):

@@ -55,7 +55,7 @@ class Case(NamedTuple):
 
 
 CASES = [
-    Case(stream_rule_totals, lambda feed: RuleTotals(feed.inbox(), feed.rules, feed.folder), "report", "append", True),
+    Case(stream_rule_totals, lambda feed: RuleTotals(feed.inbox(), feed.rules, feed.folder), "report", "replace", True),
     Case(
         stream_hourly_quality,
         lambda feed: HourlyQuality(feed.inbox(), feed.rules, feed.folder),
