@@ -86,20 +86,25 @@ def explain_differences(
 
     ``cells`` counts ``n_keys`` and ``n_differing`` for each combination of attributes, and
     ``conditions`` lists, as texts, the candidate conditions that a cell meets. Each ``step`` picks
-    the ``condition`` with the best F1 score on the cells that no earlier step covers, so it has to
-    be both precise and far-reaching; of equally good ones it picks the shortest. A group is done
-    when ``explained_share``, the share of its differences covered so far, reaches ``enough_percent``.
+    the ``condition`` with the best F0.5 score on the cells that no earlier step covers, so it has to
+    be far-reaching and above all precise; of equally good ones it picks the shortest. ``lift`` tells
+    how many times more often its keys differ than the whole group's. A group is done when
+    ``explained_share``, the share of its differences covered so far, reaches ``enough_percent``.
     """
     cells = materialize(cells)
-    totals = cells.groupBy(*by).agg(F.sum("n_differing").alias("n_total")).where("n_total > 0")
+    totals = (
+        cells.groupBy(*by)
+        .agg(F.expr("sum(n_differing) AS n_total"), F.expr("sum(n_keys) AS n_all_keys"))
+        .where("n_total > 0")
+    )
     remaining = lookup(cells, totals.withColumn("n_open", F.col("n_total")), by, "inner", null_safe=True)
-    best_first = [F.expr("n_differing / (n_keys + n_open)").desc(), F.length("condition"), F.col("condition")]
+    best_first = [F.expr("n_differing / (4 * n_keys + n_open)").desc(), F.length("condition"), F.col("condition")]
 
     steps = []
     for step in range(1, max_steps + 1):
         candidates = (
             remaining.withColumn("condition", F.explode(conditions))
-            .groupBy(*by, "n_total", "n_open", "condition")
+            .groupBy(*by, "n_total", "n_all_keys", "n_open", "condition")
             .agg(F.sum("n_keys").alias("n_keys"), F.sum("n_differing").alias("n_differing"))
             .where("n_differing > 0")
         )
@@ -123,6 +128,7 @@ def explain_differences(
         "n_keys",
         "n_differing",
         "n_differing / n_keys AS differing_share",
+        "n_differing / n_keys * n_all_keys / n_total AS lift",
         "(n_total - n_left) / n_total AS explained_share",
     )
 
@@ -147,6 +153,7 @@ def rank_by_surprise(rows: DataFrame, factors: Mapping[str, Sequence[str]]) -> D
     ]
     in_context = F.sum("count").over(Window.partitionBy("factor", "given"))
     with_value = F.sum("count").over(Window.partitionBy("factor", "given", "value"))
+    # This window has no partitions, but sees one row per combination only.
     more_surprising = Window.orderBy(F.desc("millibits")).rangeBetween(Window.unboundedPreceding, -1)
     combinations = (
         rows.groupBy(*features)

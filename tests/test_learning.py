@@ -78,8 +78,8 @@ def test_planted_revisions_are_explained_by_their_conditions(spark, tmp_path):
     }
     condition = "bt_cat = 'WARD' AND bench_year IN ('2023', '2024')"
     assert rows_of(rate_difference_explanation(spark, write_tables(tmp_path, tables))) == [
-        ("book", 1, 1, condition, 20, 20, 1.0, 1.0),
-        ("release", None, 1, condition, 40, 20, 0.5, 1.0),
+        ("book", 1, 1, condition, 20, 20, 1.0, 9.0, 1.0),
+        ("release", None, 1, condition, 40, 20, 0.5, 9.0, 1.0),
     ]
 
 
