@@ -10,7 +10,7 @@ from plumbline.operators.verify import count_rules
 from plumbline.plans import conditions
 from plumbline.plans.distributor import GENDERS, MAX_AGE, REGISTRY, STATES
 from plumbline.plans.rules import satisfies
-from plumbline.sources.landed import file_layouts, unclaimed_fields
+from plumbline.sources.landed import file_layouts, sampled_fields, unclaimed_fields
 from plumbline.sources.tables import DISTRIBUTOR_ID, FILE_COLUMNS, Tables
 
 _PRESENT = conditions.not_null("value")
@@ -37,12 +37,14 @@ def header_repair_suggestions(spark: SparkSession, data_dir: str, min_percent: i
     lines = tables["landed_lines"]
     layouts = file_layouts(lines, FILE_COLUMNS).where("lacking != 0")
     rules = [satisfies(LOOKS_LIKE[column], column).at_least(min_percent) for column in FILE_COLUMNS]
-    fields = unclaimed_fields(lines, layouts, FILE_COLUMNS)
-    fitting = (
-        count_rules(fields, rules, DistributorRules.of(tables).lists, by=["file_id", "lacking", "position"])
-        .where(F.col("result") == SUCCESS)
-        .where("getbit(lacking, rule_no) = 1")
+    counts = count_rules(
+        unclaimed_fields(lines, layouts, FILE_COLUMNS),
+        rules,
+        DistributorRules.of(tables).lists,
+        by=["file_id", "lacking", "position"],
+        like=sampled_fields(lines, "value"),
     )
+    fitting = counts.where(F.col("result") == SUCCESS).where("getbit(lacking, rule_no) = 1")
     return (
         first_per_group(fitting, ["file_id", "rule_no"], [F.desc("n_match"), F.asc("position")], 1)
         .join(layouts.select("file_id", "header"), "file_id")

@@ -7,8 +7,8 @@ from plumbline.functions.results import FAILURE, pick, rule_result
 from plumbline.functions.text import fold_name
 from plumbline.jobs.distributors import RULE_COLUMNS, RULES, DistributorRules
 from plumbline.sources.files import save_table
-from plumbline.sources.landed import data_rows, file_layouts
-from plumbline.sources.tables import FILE_COLUMNS, Tables
+from plumbline.sources.landed import data_rows, file_layouts, sampled_fields
+from plumbline.sources.tables import DISTRIBUTOR_ID, FILE_COLUMNS, Tables
 from plumbline.sources.workspace import output_path
 
 
@@ -55,11 +55,11 @@ def landed_files_validation(spark: SparkSession, data_dir: str, output_dir: str
     lines = tables["landed_lines"]
     layouts = file_layouts(lines, FILE_COLUMNS).where("n_data > 0")
     rows = data_rows(lines, layouts.where("lacking = 0"), FILE_COLUMNS)
-    verified = DistributorRules.of(tables).count(rows, ["file_id"]).select("file_id", *RULE_COLUMNS)
+    verified = DistributorRules.of(tables).count(rows, ["file_id"], like=sampled_fields(lines, DISTRIBUTOR_ID))
     refused = layouts.where("lacking != 0").select(
         "file_id", F.expr(f"explode(sequence(0, {len(RULES) - 1})) AS rule_no"), F.lit(FAILURE).alias("result")
     )
-    results = verified.unionByName(refused, allowMissingColumns=True)
+    results = verified.select("file_id", *RULE_COLUMNS).unionByName(refused, allowMissingColumns=True)
     return save_table(results, output_path(spark, output_dir, "file_reports"))
 
 
@@ -70,7 +70,7 @@ def missing_column_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = data_rows(lines, file_layouts(lines, FILE_COLUMNS).where("lacking != 0"), FILE_COLUMNS)
     return (
         DistributorRules.of(tables)
-        .count(rows, ["file_id", "lacking"])
+        .count(rows, ["file_id", "lacking"], like=sampled_fields(lines, DISTRIBUTOR_ID))
         .withColumn("evaluated", _needed_columns().bitwiseAND(F.col("lacking")) == 0)
         .selectExpr(
             "file_id",
