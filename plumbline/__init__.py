@@ -1,5 +1,7 @@
 """Plumbline: rule-based verification and comparison of large tables on Spark."""
 
+from plumbline.jobs.validation.file_job import validate_file
+from plumbline.operators.columns import apply_to_columns, normalize, round_columns, trim_columns
 from plumbline.operators.compare import column_is_equal, compare_tables, differences
 from plumbline.operators.joins import ValueList
 from plumbline.operators.verify import verify
@@ -12,6 +14,7 @@ __all__ = [
     "Rule",
     "Suite",
     "ValueList",
+    "apply_to_columns",
     "column_is_equal",
     "compare_tables",
     "complete",
@@ -20,9 +23,13 @@ __all__ = [
     "contained_in_list",
     "differences",
     "non_negative",
+    "normalize",
     "register_suite",
+    "round_columns",
     "satisfies",
     "suite_for_file",
     "suite_named",
+    "trim_columns",
+    "validate_file",
     "verify",
 ]

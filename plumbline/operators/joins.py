@@ -4,9 +4,9 @@ Nearly every join in this library is of that shape: records to the registry, rec
 manifest, lines to their file's header. The right side grows with the data, and one key can hold a
 large share of the left side.
 
-The right side is measured first. If it is small it is broadcast and the rows stay where they
-are. Otherwise both sides are shuffled, with the rows of the most frequent keys spread over all
-partitions and only those keys' partners replicated. Adaptive execution alone wouldn't do: it
+The right side's size is checked first. If it is small it is broadcast and the rows stay where
+they are. Otherwise both sides are shuffled, with the rows of the most frequent keys spread over
+all partitions and only those keys' partners replicated. Adaptive execution alone wouldn't do: it
 doesn't split a skewed partition if the other side has just been aggregated, nor in a stateful
 stream.
 """

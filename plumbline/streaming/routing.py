@@ -1,5 +1,9 @@
 """Routing JSON messages as they arrive."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +14,7 @@ from plumbline.sources.files import path_exists
 from plumbline.sources.literals import empty_table
 from plumbline.sources.tables import FILE_COLUMNS, text_schema
 from plumbline.streaming.replay import Replay
-from plumbline.streaming.runtime import Inbox, StreamJob, without_repeats
+from plumbline.streaming.runtime import Inbox, StreamJob
 
 _SCHEMA = f"message_id bigint, {text_schema(*FILE_COLUMNS)}, broken_rules array<int>, body string, route string"
 
@@ -27,7 +31,7 @@ class MessageRouting(StreamJob):
         self.output = f"{folder}/messages"
 
     def writer(self) -> DataStreamWriter:
-        decoded = decode_messages(without_repeats(self.messages.stream().select("message_id", "body"), "message_id"))
+        decoded = decode_messages(_without_repeats(self.messages.stream().select("message_id", "body"), "message_id"))
         routed = self.rules.flag(decoded, like=decode_messages(self.messages.landed().sample(0.1, seed=0))).select(
             "message_id",
             *FILE_COLUMNS,
@@ -52,3 +56,18 @@ def stream_message_routing(spark: SparkSession, data_dir: str, output_dir: str |
     messages = replay.inbox("feed_messages", in_order_of="arrived_at")
     routed = replay.run(MessageRouting(messages, DistributorRules.of(replay.tables), replay.folder))
     return routed.select("message_id", "route", *FILE_COLUMNS, "broken_rules")
+
+
+def _without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Let through only the first of the rows with the same integer ``key``, in whichever batches they come.
+
+    A streaming ``dropDuplicates`` has no map-side step, so a row that is repeated very often would
+    swamp one task. Repeats are therefore dropped within each Arrow batch before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -5,8 +5,6 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -88,21 +86,6 @@ def for_each_batch(stream: DataFrame, commit: Callable[[str, DataFrame], None])
     return stream.writeStream.foreachBatch(lambda batch, batch_id: commit(f"batch-{batch_id}", batch))
 
 
-def without_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Let through only the first of the rows with the same integer ``key``, in whichever batches they come.
-
-    A streaming ``dropDuplicates`` has no map-side step, so a row that is repeated very often would
-    swamp one task. Repeats are therefore dropped within each Arrow batch before the shuffle.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the moment in which a query copies them."""
