@@ -11,6 +11,7 @@ doesn't split a skewed partition if the other side has just been aggregated, nor
 stream.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -137,10 +138,11 @@ def join_on(
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill more than a quarter of an average shuffle partition."""
     keys = rows.select(*on)
-    sample = keys.sample(_SAMPLE_FRACTION, seed=0).select(_key_hash(keys.schema).alias("key"))
+    sample = keys.sample(fraction=_SAMPLE_FRACTION, seed=0).select(_key_hash(keys.schema).alias("key"))
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return [key for key, count in counts.items() if count > max(1, fair_share / 4)]
+    quarter = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 4
+    # Two standard errors keep the chance hits of a small sample from passing for frequent keys.
+    return [key for key, count in counts.items() if count > max(1, quarter + 2 * math.sqrt(quarter))]
 
 
 def _key_hash(keys: StructType) -> Column:

@@ -75,7 +75,7 @@ def unclaimed_fields(lines: DataFrame, layouts: DataFrame, columns: Sequence[str
 
 def sampled_fields(lines: DataFrame, name: str) -> DataFrame:
     """All fields of a tenth of the lines, as the column ``name``. It shows the frequent values without any join."""
-    fields = lines.sample(0.1, seed=0).select(F.explode(split_fields(F.col("line_text"))).alias("field"))
+    fields = lines.sample(fraction=0.1, seed=0).select(F.explode(split_fields(F.col("line_text"))).alias("field"))
     return fields.select(field_value(F.col("field")).alias(name))
 
 

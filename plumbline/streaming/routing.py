@@ -32,7 +32,8 @@ class MessageRouting(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         decoded = decode_messages(_without_repeats(self.messages.stream().select("message_id", "body"), "message_id"))
-        routed = self.rules.flag(decoded, like=decode_messages(self.messages.landed().sample(0.1, seed=0))).select(
+        sample = decode_messages(self.messages.landed().sample(fraction=0.1, seed=0))
+        routed = self.rules.flag(decoded, like=sample).select(
             "message_id",
             *FILE_COLUMNS,
             F.when(~F.col("corrupt"), rule_numbers()).alias("broken_rules"),

@@ -40,6 +40,9 @@ ODD_NUMBERS = [
     *["1e1", "-4E-05", "NaN", "1,200", "forty", "٤٢", "-", ".", "9999999999", "10000000000", "-10000000000"],
     *["0.49999999996", "-0.00000000004", "1" * 500],
 ]
+# The ends of the calendar, its reform, the eve of the epoch and an hour that summer time skips.
+ODD_TIMES = [datetime(1, 1, 2), datetime(9999, 12, 30), datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 30)]
+ODD_TIMES += [datetime(2025, 3, 9, 2, 30)]
 NAN = float("nan")
 
 
@@ -94,7 +97,8 @@ def _distributor_rows(random: Random) -> list[Sequence]:
             rows.append([next(record_ids), delivery, *values, random.choice([recorded] * 20 + [None]), recorded + lag])
     rows.append([next(record_ids), 21, "DR-P100", "two\nlines", "a\r\nb", "\n5", "7\n", START, START])
     rows += random.choices(rows, k=60) + [rows[40]] * 700
-    return random.sample(rows, len(rows))
+    untimely = [[next(record_ids), 21, "HOUSE", "PARIS", "F", "40", "50000", time, time] for time in ODD_TIMES]
+    return random.sample(rows, len(rows)) + untimely
 
 
 def _deliveries(random: Random, rows: Sequence[Sequence]) -> list[Sequence]:
