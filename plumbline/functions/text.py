@@ -2,6 +2,7 @@
 
 import re
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """A name for a working column: ``wanted``, lengthened until none of the ``taken`` names begins with it."""
+    names = [name.lower() for name in taken]
+    while any(name.startswith(wanted.lower()) for name in names):
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def sql_name(name: str) -> str:
     """Quote a column name, which may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
