@@ -60,7 +60,8 @@ def cut_pieces(
             "pieces",
             f"(size(pieces) - 1L) * {window} + length(element_at(pieces, -1)) DIV {ID_BYTES} AS doc_tokens",
         )
-        .selectExpr("doc_id", "doc_tokens", "posexplode(pieces) AS (position, ids)")
+        # A plain explode makes Spark add a filter for empty arrays, which would tokenise everything again.
+        .selectExpr("doc_id", "doc_tokens", "posexplode_outer(pieces) AS (position, ids)")
         .selectExpr("*", f"position * {window}L AS start", f"length(ids) DIV {ID_BYTES} AS length")
         .select("doc_id", "start", "length", "doc_tokens", "ids")
     )

@@ -14,7 +14,7 @@ from plumbline.llm.packing import assemble, best_fit_decreasing, cut_pieces, pac
 from plumbline.llm.queries import packed_sequences
 from plumbline.llm.token_ids import ID_TYPE, TokenIds, pack_ids
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample, vocabulary
-from tests.support import rows_of, sample_tables, table_of
+from tests.support import plan_of, rows_of, sample_tables, table_of
 
 
 @pytest.fixture(scope="module")
@@ -97,5 +97,9 @@ def test_layout_does_not_depend_on_the_partitioning(spark):
         pack(pieces, 4)
 
 
+def test_texts_are_tokenised_once(spark, tokenizer):
+    assert plan_of(cut_pieces(documents(spark, ["a"]), tokenizer, 32, end_id=1), "simple").count("EvalPython") == 1
+
+
 def test_empty_table(spark, tokenizer):
     assert rows_of(pack(cut_pieces(documents(spark, []), tokenizer, 32, end_id=1), 32)) == []
