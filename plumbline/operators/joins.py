@@ -6,26 +6,27 @@ large share of the left side.
 
 The right side's size is checked first. If it is small it is broadcast and the rows stay where
 they are. Otherwise both sides are shuffled, with the rows of the most frequent keys spread over
-all partitions and only those keys' partners replicated. Adaptive execution alone wouldn't do: it
+several partitions and only those keys' partners replicated. Adaptive execution alone wouldn't do: it
 doesn't split a skewed partition if the other side has just been aggregated, nor in a stateful
 stream.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.functions.text import sql_name
-from plumbline.operators.sizes import BROADCAST, fits_broadcast, join_method, shuffle_partitions
+from plumbline.functions.text import sql_name, unused_name
+from plumbline.operators.sizes import BROADCAST, estimated_bytes, fits_broadcast, join_method, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
-# No key outside this many of the most frequent ones can hold over a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+_MAX_REMEMBERED_SAMPLES = 64
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+_sampled: dict[tuple[int, ...], dict[int, int]] = {}
+
 
 class Lookup:
     """A table to be joined by its key columns ``on``. It is measured once, however often it is joined.
@@ -46,22 +47,23 @@ class Lookup:
         """Join the table to ``rows``, keeping the key columns of ``rows``.
 
         Frequent keys are found by sampling. Where ``rows`` is a stream or costly to compute, pass
-        a stored table with similar keys as ``like``. The sample affects balance, never the result.
+        a stored table with similar keys as ``like``, and where no key is frequent, as after an
+        aggregation, a table without rows. The sample affects balance, never the result.
         """
         if how not in _JOIN_TYPES:
             raise ValueError(f"Unsupported join type {how!r}; expected one of {', '.join(_JOIN_TYPES)}")
-        hot = [] if self._method == BROADCAST else hot_keys(rows if like is None else like, self._on)
+        hot = {} if self._method == BROADCAST else hot_keys(rows if like is None else like, self._on)
         if not hot:
             return join_on(rows, self._table.hint(self._method), self._on, how, null_safe=self._null_safe)
 
         # The input partition is the salt: it separates even identical rows, and a task that is
         # run again assigns the same salts. Filters aren't pushed past it, so apply them first.
-        fan_out = shuffle_partitions(rows.sparkSession)
-        is_hot = _key_hash(rows.select(*self._on).schema).isin(hot)
-        salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % fan_out).otherwise(0))
-        last_salt = F.when(is_hot, fan_out - 1).otherwise(0)
-        partners = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).hint(self._method)
-        return join_on(salted, partners, [*self._on, "_salt"], how, null_safe=self._null_safe).drop("_salt")
+        salt = unused_name("_salt", [*rows.columns, *self._table.columns])
+        key_hash, fan_out = _key_hash(rows.select(*self._on).schema), _fan_out(hot, salt)
+        salted = rows.withColumn(salt, key_hash).withColumn(salt, F.spark_partition_id() % fan_out)
+        partners = self._table.withColumn(salt, key_hash).withColumn(salt, F.explode(F.sequence(F.lit(0), fan_out - 1)))
+        joined = join_on(salted, partners.hint(self._method), [*self._on, salt], how, null_safe=self._null_safe)
+        return joined.drop(salt)
 
 
 class ValueList:
@@ -78,13 +80,14 @@ class ValueList:
         if self.fits:
             return rows.withColumn(flag, value.isNull() | value.isin(F.broadcast(self._values)))
 
-        members = self._values.distinct().withColumn("_is_member", F.lit(True))
-        like = None if like is None else like.select(value.alias("_list_value"))
+        key, is_member = unused_name("_list_value", rows.columns), unused_name("_is_member", rows.columns)
+        members = self._values.toDF(key).distinct().withColumn(is_member, F.lit(True))
+        like = None if like is None else like.select(value.alias(key))
         return (
-            Lookup(members, ["_list_value"], method=self._method)
-            .join(rows.withColumn("_list_value", value), like=like)
-            .withColumn(flag, F.expr("_list_value IS NULL OR _is_member IS NOT NULL"))
-            .drop("_list_value", "_is_member")
+            Lookup(members, [key], method=self._method)
+            .join(rows.withColumn(key, value), like=like)
+            .withColumn(flag, F.expr(f"{key} IS NULL OR {is_member} IS NOT NULL"))
+            .drop(key, is_member)
         )
 
     def keep_listed(self, rows: DataFrame, column: str) -> DataFrame:
@@ -129,20 +132,44 @@ def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False
 ) -> DataFrame:
     """A plain inner or left-sided join on equally named columns, of which the left ones are kept."""
-    aliases = {name: f"_right_key_{position}" for position, name in enumerate(on)}
+    prefix = unused_name("_right_key_", [*left.columns, *right.columns])
+    aliases = {name: f"{prefix}{position}" for position, name in enumerate(on)}
     operator = "<=>" if null_safe else "="
     condition = " AND ".join(f"{sql_name(name)} {operator} {alias}" for name, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill more than a quarter of an average shuffle partition."""
-    keys = rows.select(*on)
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """Hashes of the keys that would each fill over a quarter of an average shuffle partition, with their fan-outs.
+
+    A table is sampled once per key, however many joins ask, until its size changes.
+    """
+    keys, partitions = rows.select(*on), shuffle_partitions(rows.sparkSession)
+    identity = keys.semanticHash(), estimated_bytes(keys), partitions
+    if (hot := _sampled.get(identity)) is None:
+        if len(_sampled) >= _MAX_REMEMBERED_SAMPLES:
+            _sampled.clear()
+        hot = _sampled[identity] = _sample_hot_keys(keys, partitions) if identity[1] else {}
+    return hot
+
+
+def _sample_hot_keys(keys: DataFrame, partitions: int) -> dict[int, int]:
     sample = keys.sample(fraction=_SAMPLE_FRACTION, seed=0).select(_key_hash(keys.schema).alias("key"))
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    quarter = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 4
+    # There is no room for more keys than this to be hot.
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(4 * partitions + 1))
+    quarter = counts.pop(None, 0) / partitions / 4
     # Two standard errors keep the chance hits of a small sample from passing for frequent keys.
-    return [key for key, count in counts.items() if count > max(1, quarter + 2 * math.sqrt(quarter))]
+    hot = {key: count / quarter for key, count in counts.items() if count > max(1, quarter + 2 * math.sqrt(quarter))}
+    # Powers of four make for few different fan-outs.
+    return {key: min(4 ** math.ceil(math.log(quarters, 4)), partitions) for key, quarters in hot.items()}
+
+
+def _fan_out(hot: Mapping[int, int], key_hash: str) -> Column:
+    cases = (
+        f"WHEN {key_hash} IN ({', '.join(f'{key}L' for key in hot if hot[key] == fan_out)}) THEN {fan_out}"
+        for fan_out in sorted(set(hot.values()))
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def _key_hash(keys: StructType) -> Column:

@@ -1,7 +1,8 @@
 """Checking how large a table is before it is broadcast or held in memory.
 
 Spark plans by the size of compressed files, which says little about rows after filters,
-aggregations and decoding. Unless the files are tiny, the rows themselves are therefore measured.
+aggregations and decoding. Unless the files are tiny, or plainly read and huge, the rows themselves
+are therefore measured.
 """
 
 import re
@@ -68,14 +69,23 @@ def fixed_partitions(spark: SparkSession) -> int:
 
 
 def _size_bound(table: DataFrame, good_enough: int) -> int:
-    """The bytes of the table's rows, or a generous estimate if even that is below ``good_enough``."""
-    estimate = estimated_bytes(table) * _EXPANSION_RULED_OUT
-    if estimate < good_enough:
+    """The bytes of the table's rows, or a generous estimate where measuring them isn't worth a scan."""
+    stored = estimated_bytes(table)
+    estimate = stored * _EXPANSION_RULED_OUT
+    is_huge = stored > broadcast_limit(table.sparkSession) * _EXPANSION_ALLOWED
+    if estimate < good_enough or is_huge and _is_plain_scan(table):
         return estimate
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
+def _is_plain_scan(table: DataFrame) -> bool:
+    node = table._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return node.nodeName() == "LogicalRelation"
+
+
 def _field_bytes(field: StructField) -> str:
     name = sql_name(field.name)
     if isinstance(field.dataType, (StringType, BinaryType)):
