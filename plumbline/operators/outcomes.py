@@ -12,8 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.results import computed_once
+from plumbline.functions.text import unused_name
 from plumbline.operators.joins import ValueList
+from plumbline.operators.lenient import select_leniently
 from plumbline.operators.readings import bind_readings, can_read, field_of
 from plumbline.plans.conditions import ReadAs, Reading
 from plumbline.plans.rules import Rule
@@ -22,17 +23,31 @@ from plumbline.plans.rules import Rule
 Lists = Mapping[str, ValueList]
 
 RULES_PER_MASK = 31
+MASKS = "_outcomes_"
 
 _MISSING_COLUMN_ERRORS = ("UNRESOLVED_COLUMN", "AMBIGUOUS_REFERENCE", "FIELD_NOT_FOUND")
 
 
 def with_outcomes(
-    rows: DataFrame, rules: Sequence[Rule | None], lists: Lists | None = None, *, like: DataFrame | None = None
+    rows: DataFrame,
+    rules: Sequence[Rule | None],
+    lists: Lists | None = None,
+    *,
+    like: DataFrame | None = None,
+    masks: str = MASKS,
 ) -> DataFrame:
-    """Add the :func:`mask_columns`. Rules given as None are skipped.
+    """Add the :func:`mask_columns`, whose names begin with ``masks``. Rules given as None are skipped.
 
     ``rows`` may be a stream; for ``like`` see :meth:`plumbline.operators.joins.Lookup.join`.
     """
+    blank = rows.selectExpr("*", *[f"0L AS {mask}" for mask in mask_columns(rules, masks)])
+    return add_outcomes(blank, rules, lists, like=rows if like is None else like, masks=masks)
+
+
+def add_outcomes(
+    rows: DataFrame, rules: Sequence[Rule | None], lists: Lists | None, *, like: DataFrame, masks: str
+) -> DataFrame:
+    """Set the bits of further rules in the masks that the rows already have."""
     uses = Counter(reading for rule in rules if rule for reading in rule.readings)
     listed = [reading for reading in uses if reading.kind is ReadAs.LISTED]
     scoped = [reading for rule in rules if rule and rule.scope for reading in rule.condition.readings]
@@ -43,15 +58,13 @@ def with_outcomes(
     )
 
     # Rules without a list come first, so that the joins needn't carry their columns.
-    tested = read.selectExpr("*", *[f"0L AS {mask}" for mask in mask_columns(rules)])
-    tested = _with_bits(tested, [rule if rule and not rule.list_names else None for rule in rules], sql_of)
-    flags = {reading: f"_listed_{at}" for at, reading in enumerate(listed)}
+    tested = _with_bits(read, [rule if rule and not rule.list_names else None for rule in rules], sql_of, masks)
+    flags = {reading: unused_name(f"_listed_{at}", rows.columns) for at, reading in enumerate(listed)}
     for reading, flag in flags.items():
         if reading.list_name not in (lists or {}):
             raise ValueError(f"The rules need the list {reading.list_name!r}")
-        column = field_of(rows, reading).name
-        tested = lists[reading.list_name].mark(tested, column, flag, like=rows if like is None else like)
-    tested = _with_bits(tested, [rule if rule and rule.list_names else None for rule in rules], sql_of | flags)
+        tested = lists[reading.list_name].mark(tested, field_of(rows, reading).name, flag, like=like)
+    tested = _with_bits(tested, [rule if rule and rule.list_names else None for rule in rules], sql_of | flags, masks)
     return tested.drop(*read.columns[len(rows.columns) :], *flags.values())
 
 
@@ -66,20 +79,20 @@ def with_broken(
     return with_outcomes(rows, rules, lists, like=like).withColumn("broken", F.expr(" | ".join(parts))).drop(*masks)
 
 
-def mask_columns(rules: Sequence[Rule | None]) -> list[str]:
+def mask_columns(rules: Sequence[Rule | None], masks: str = MASKS) -> list[str]:
     """The names of the columns that hold a row's outcomes."""
-    return [_bits(rule_no)[0] for rule_no in range(0, len(rules), RULES_PER_MASK)]
+    return [_bits(rule_no, masks)[0] for rule_no in range(0, len(rules), RULES_PER_MASK)]
 
 
-def covers_sql(rule_no: int) -> str:
+def covers_sql(rule_no: int, masks: str = MASKS) -> str:
     """SQL on the masks that tells whether a rule covers the row."""
-    mask, _, uncovered = _bits(rule_no)
+    mask, _, uncovered = _bits(rule_no, masks)
     return f"{mask} & {uncovered}L = 0"
 
 
-def matches_sql(rule_no: int) -> str:
+def matches_sql(rule_no: int, masks: str = MASKS) -> str:
     """SQL on the masks that tells whether a rule covers the row and the row matches."""
-    mask, broken, uncovered = _bits(rule_no)
+    mask, broken, uncovered = _bits(rule_no, masks)
     return f"{mask} & {broken | uncovered}L = 0"
 
 
@@ -91,26 +104,28 @@ def can_evaluate(rows: DataFrame, rule: Rule) -> bool:
         try:
             rows.selectExpr(sql)
         except AnalysisException as error:
-            if not (error.getCondition() or "").startswith(_MISSING_COLUMN_ERRORS):
-                raise
-            return False
+            if (error.getCondition() or "").startswith(_MISSING_COLUMN_ERRORS):
+                return False
     return True
 
 
-def _bits(rule_no: int) -> tuple[str, int, int]:
+def _bits(rule_no: int, masks: str) -> tuple[str, int, int]:
     """A rule's mask column, and the bits in it that mean broken and not covered."""
     index, position = divmod(rule_no, RULES_PER_MASK)
-    return f"_outcomes_{index}", 1 << position, 1 << (RULES_PER_MASK + position)
+    return f"{masks}{index}", 1 << position, 1 << (RULES_PER_MASK + position)
 
 
-def _with_bits(rows: DataFrame, rules: Sequence[Rule | None], sql_of: Mapping[Reading, str]) -> DataFrame:
+def _with_bits(rows: DataFrame, rules: Sequence[Rule | None], sql_of: Mapping[Reading, str], masks: str) -> DataFrame:
     """Set the bits of these rules in the masks."""
     terms = defaultdict(list)
     for rule_no, rule in enumerate(rules):
         if rule:
-            mask, broken, uncovered = _bits(rule_no)
+            mask, broken, uncovered = _bits(rule_no, masks)
             bits = f"IF({rule.condition.bound_sql(sql_of)}, 0L, {broken}L)"
             terms[mask].append(f"IF({rule.scope.bound_sql(sql_of)}, {bits}, {uncovered}L)" if rule.scope else bits)
+    select = select_leniently if any(rule and rule.free_sql for rule in rules) else type(rows).selectExpr
     for mask, bits in terms.items():
-        rows = rows.withColumn(mask, computed_once(F.expr(" | ".join([mask, *bits]))))
+        # A generator keeps the optimizer from copying the tests into later filters on the mask.
+        rows = select(rows, "*", f"explode(array({' | '.join([mask, *bits])})) AS {mask}_new")
+        rows = rows.drop(mask).withColumnRenamed(f"{mask}_new", mask)
     return rows

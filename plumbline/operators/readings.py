@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructField
 
 from plumbline.functions.numbers import each_sql, is_negative_sql, number_sql, numbers_sql, whole_number_sql
-from plumbline.functions.text import fold_name, sql_name
+from plumbline.functions.text import fold_name, sql_name, unused_name
 from plumbline.plans.conditions import ReadAs, Reading
 
 _PARSERS = {ReadAs.NUMBER: number_sql, ReadAs.WHOLE_NUMBER: whole_number_sql, ReadAs.NEGATIVE: is_negative_sql}
@@ -63,7 +63,7 @@ def _parse_singly(
     """Give each reading a parser of its own."""
     sql_of = {reading: _PARSERS[reading.kind](text) for reading, text in texts.items()}
     shared = dict.fromkeys(parser for reading, parser in sql_of.items() if reading not in seldom_needed)
-    names = {parser: f"_parsed_{at}" for at, parser in enumerate(shared)}
+    names = {parser: unused_name(f"_parsed_{at}", rows.columns) for at, parser in enumerate(shared)}
     rows = rows.selectExpr("*", *[f"{parser} AS {name}" for parser, name in names.items()])
     return rows, {reading: names.get(parser, parser) for reading, parser in sql_of.items()}
 
@@ -74,7 +74,7 @@ def _parse_together(rows: DataFrame, texts: Mapping[Reading, str]) -> tuple[Data
     for kind, parser in _PARSERS.items():
         own = {reading: text for reading, text in texts.items() if reading.kind is kind}
         if own:
-            distinct, name = list(dict.fromkeys(own.values())), f"_parsed_{kind.value}"
+            distinct, name = list(dict.fromkeys(own.values())), unused_name(f"_parsed_{kind.value}", rows.columns)
             array = numbers_sql(distinct) if kind is ReadAs.NUMBER else each_sql(parser, distinct)
             rows = rows.selectExpr("*", f"{array} AS {name}")
             sql_of |= {reading: f"get({name}, {distinct.index(text)})" for reading, text in own.items()}

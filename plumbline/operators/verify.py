@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import match_ratio, pick, rule_result
+from plumbline.functions.text import fold_name, sql_name, unused_name
 from plumbline.operators.outcomes import (
+    MASKS,
     RULES_PER_MASK,
     Lists,
+    add_outcomes,
     can_evaluate,
     covers_sql,
     mask_columns,
@@ -23,6 +26,11 @@ from plumbline.operators.outcomes import (
 from plumbline.plans.rules import Rule, Suite
 from plumbline.sources.literals import literal_table
 
+_RESERVED_NAMES = frozenset(
+    "rule_no n_total n_rows n_match result ratio file_name check_name severity column_name tested_column "
+    "test_case constraint_text _covered _matching".split()
+)
+
 
 def verify(
     rows: DataFrame,
@@ -36,8 +44,11 @@ def verify(
 
     A column that the table lacks is a finding, not an error. By default it fails every rule, with
     null counts, because a table of the wrong shape can't be trusted. With ``isolate_missing`` only
-    the rules that need the column fail.
+    the rules that need the column fail. The table may have any columns, but one of ``by`` can't be
+    named like a column of the result.
     """
+    if clashing := [name for name in by if fold_name(name.strip("`")) in _RESERVED_NAMES]:
+        raise ValueError(f"The results have their own column {clashing[0]}; rename it to verify by it")
     return describe(count_rules(rows, _evaluable(rows, suite, isolate_missing), lists, by=by), suite)
 
 
@@ -50,9 +61,9 @@ def verify_while_writing(
     shouldn't sort them, since that samples them first.
     """
     rules = _evaluable(rows, suite, isolate_missing=False)
-    observation = Observation()
-    observed = with_outcomes(rows, rules, lists).observe(observation, *map(F.expr, _totals(rules, "1L")))
-    write(observed.drop(*mask_columns(rules)))
+    observation, masks = Observation(), unused_name(MASKS, rows.columns)
+    tested = with_outcomes(rows, rules, lists, masks=masks)
+    write(tested.observe(observation, *map(F.expr, _totals(rules, "1L", masks))).drop(*mask_columns(rules, masks)))
     schema = "n_total bigint, _covered array<bigint>, _matching array<bigint>"
     counts = observation.get
     totals = literal_table(rows.sparkSession, [(counts["n_total"], counts["_covered"], counts["_matching"])], schema)
@@ -89,14 +100,15 @@ def count_rules(
     of them that match. A rule given as None can't be evaluated: it fails with null counts.
     ``rows`` may be a stream; for ``like`` see :meth:`plumbline.operators.joins.Lookup.join`.
     """
-    return count_outcomes(_weighted_outcomes(rows, rules, lists, by, like), rules, "_weight", by=by)
+    tested, weight, masks = _weighted_outcomes(rows, rules, lists, by, like)
+    return count_outcomes(tested, rules, weight, by=by, masks=masks)
 
 
 def count_outcomes(
-    tested: DataFrame, rules: Sequence[Rule | None], weight: str, *, by: Sequence[str] = ()
+    tested: DataFrame, rules: Sequence[Rule | None], weight: str, *, by: Sequence[str] = (), masks: str = MASKS
 ) -> DataFrame:
     """Like :func:`count_rules`, for rows that already have their outcomes and each stand for ``weight`` rows."""
-    return _per_rule(tested.groupBy(*by).agg(*map(F.expr, _totals(rules, weight))), rules, by)
+    return _per_rule(tested.groupBy(*by).agg(*map(F.expr, _totals(rules, weight, masks))), rules, by)
 
 
 def failed_rules(
@@ -110,11 +122,12 @@ def failed_rules(
     """One row per group with ``failed``: a bigint in which bit ``rule_no`` is set for each failed rule."""
     if len(rules) > 2 * RULES_PER_MASK:
         raise ValueError(f"One bigint holds at most {2 * RULES_PER_MASK} rules, not {len(rules)}")
+    tested, weight, masks = _weighted_outcomes(rows, rules, lists, by, like)
     bits = []
     for rule_no, rule in enumerate(rules):
-        n_rows, n_match = _counts(rule_no, rule, "_weight")
+        n_rows, n_match = _counts(rule_no, rule, weight, masks)
         bits.append(f"IF({n_rows} > 0 AND 100 * {n_match} >= {rule.min_percent} * {n_rows}, 0L, {1 << rule_no}L)")
-    return _weighted_outcomes(rows, rules, lists, by, like).groupBy(*by).agg(F.expr(f"{' | '.join(bits)} AS failed"))
+    return tested.groupBy(*by).agg(F.expr(f"{' | '.join(bits)} AS failed"))
 
 
 def _evaluable(rows: DataFrame, suite: Suite, isolate_missing: bool) -> list[Rule | None]:
@@ -125,19 +138,32 @@ def _evaluable(rows: DataFrame, suite: Suite, isolate_missing: bool) -> list[Rul
 
 def _weighted_outcomes(
     rows: DataFrame, rules: Sequence[Rule | None], lists: Lists | None, by: Sequence[str], like: DataFrame | None
-) -> DataFrame:
-    tested = with_outcomes(rows, rules, lists, like=like)
-    shuffled = any(not lists[name].fits for rule in rules if rule for name in rule.list_names)
-    if by and shuffled and not rows.isStreaming:
+) -> tuple[DataFrame, str, str]:
+    """Tested rows, the name of the column that tells how many rows each stands for, and that of their masks."""
+    weight, masks = unused_name("_weight", rows.columns), unused_name(MASKS, rows.columns)
+    large = {name for name, values in (lists or {}).items() if not values.fits and not rows.isStreaming}
+    joining = [rule if rule and large.intersection(rule.list_names) else None for rule in rules]
+    joined_on = {fold_name(reading.column) for rule in joining if rule for reading in rule.readings}
+
+    def counted(tested: DataFrame, *keys: str) -> DataFrame:
+        return tested.groupBy(*keys, *mask_columns(rules, masks)).agg(F.count("*").alias(weight))
+
+    if not by and len(joined_on) == 1 and not any(rule and rule.free_sql for rule in joining):
+        # Counted per value first, no value is frequent in the join, so it needs neither sample nor salt.
+        others = [None if joins else rule for rule, joins in zip(rules, joining)]
+        values = counted(with_outcomes(rows, others, lists, masks=masks), sql_name(*joined_on))
+        return add_outcomes(values, joining, lists, like=values.limit(0), masks=masks), weight, masks
+    tested = with_outcomes(rows, rules, lists, like=like, masks=masks)
+    if by and joined_on:
         # The join has scattered every group over all tasks. Sent on as masks, its rows are a
         # fraction of the size that they would be as one counter per rule.
-        return tested.groupBy(*by, *mask_columns(rules)).agg(F.expr("count(1) AS _weight"))
-    return tested.selectExpr("*", "1L AS _weight")
+        return counted(tested, *by), weight, masks
+    return tested.selectExpr("*", f"1L AS {weight}"), weight, masks
 
 
-def _totals(rules: Sequence[Rule | None], weight: str) -> list[str]:
+def _totals(rules: Sequence[Rule | None], weight: str, masks: str) -> list[str]:
     """The aggregates of a group: its size, and the two counts of all rules as arrays."""
-    n_rows, n_match = zip(*[_counts(rule_no, rule, weight) for rule_no, rule in enumerate(rules)])
+    n_rows, n_match = zip(*[_counts(rule_no, rule, weight, masks) for rule_no, rule in enumerate(rules)])
     return [
         f"{_sum(weight)} AS n_total",
         f"array({', '.join(n_rows)}) AS _covered",
@@ -154,12 +180,12 @@ def _per_rule(totals: DataFrame, rules: Sequence[Rule | None], by: Sequence[str]
     )
 
 
-def _counts(rule_no: int, rule: Rule | None, weight: str) -> tuple[str, str]:
+def _counts(rule_no: int, rule: Rule | None, weight: str, masks: str) -> tuple[str, str]:
     """The aggregates for a rule's ``n_rows`` and ``n_match``."""
     if rule is None:
         return "CAST(NULL AS BIGINT)", "CAST(NULL AS BIGINT)"
-    covered = f"IF({covers_sql(rule_no)}, {weight}, 0L)" if rule.scope else weight
-    return _sum(covered), _sum(f"IF({matches_sql(rule_no)}, {weight}, 0L)")
+    covered = f"IF({covers_sql(rule_no, masks)}, {weight}, 0L)" if rule.scope else weight
+    return _sum(covered), _sum(f"IF({matches_sql(rule_no, masks)}, {weight}, 0L)")
 
 
 def _sum(amount: str) -> str:

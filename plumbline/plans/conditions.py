@@ -71,7 +71,11 @@ class Condition:
 
 
 def expression(sql: str) -> Condition:
-    """Any boolean Spark SQL expression. It runs as written, so a failing cast in it raises."""
+    """Any boolean Spark SQL expression. It is read as without ANSI mode, so no value makes it raise.
+
+    Text that is compared with an integer is cut to a 32-bit whole number. Compared with a decimal, or
+    in arithmetic, it is a double. Text that can't be read so is null.
+    """
     return Condition(sql, sql, free_sql=(sql,))
 
 

@@ -84,10 +84,15 @@ class Check:
 
 @dataclass(frozen=True)
 class Suite:
-    """All checks for one kind of file. A rule's position among them is its ``rule_no``."""
+    """All checks for one kind of file. A rule's position among them is its ``rule_no``.
+
+    ``grouping`` and ``numeric`` name the columns by which two files of this kind are compared.
+    """
 
     name: str
     checks: Sequence[Check]
+    grouping: Sequence[str] = ()
+    numeric: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if not self.rules:
@@ -106,7 +111,11 @@ class Suite:
     def renamed(self, name: str) -> "Suite":
         """The same rules reported under another name, as is a check that bears the suite's name."""
         checks = [replace(check, name=name) if check.name == self.name else check for check in self.checks]
-        return Suite(name, tuple(checks))
+        return replace(self, name=name, checks=tuple(checks))
+
+    def compared_by(self, grouping: Iterable[str], numeric: Iterable[str]) -> "Suite":
+        """The same suite with these grouping and numeric columns."""
+        return replace(self, grouping=tuple(grouping), numeric=tuple(numeric))
 
 
 def complete(column: str) -> Rule:

@@ -130,6 +130,22 @@ def test_a_list_given_as_a_table_never_multiplies_rows(either_spark):
         verify(rows, suite)
 
 
+@pytest.mark.parametrize("by", [[], ["_weight", "_outcomes_0"]])
+def test_columns_may_be_named_like_working_columns(either_spark, by):
+    names = "_weight _outcomes_0 _parsed_0 _listed_0 _list_value _is_member _salt _right_key_0 _covered".split()
+    rows = either_spark.range(3000).selectExpr(*[f"'7' AS {name}" for name in names], "IF(id > 0, '7', '8') AS result")
+    rules = [contained_in_list("result", "codes"), satisfies(conditions.positive("_parsed_0"), "positive")]
+    rules += [satisfies(f"{name} = 7", name) for name in names]
+    codes = {"codes": ValueList(table_of(either_spark, "code string", [("7",)]), "code")}
+    results = verify(rows, Suite.of("CLASHING", rules), codes, by=by)
+    assert counts_of(results) == [(3000, 2999, "Failure"), *[(3000, 3000, "Success")] * 10]
+
+
+def test_a_group_named_like_a_result_column_is_refused(spark):
+    with pytest.raises(ValueError, match="file_name"):
+        verify(spark.range(1).toDF("file_name"), Suite.of("FILES", [complete("file_name")]), by=["file_name"])
+
+
 def test_hundreds_of_rules_share_one_scan(spark):
     suite = Suite.of("WIDE", [satisfies(f"id < {limit}", f"id below {limit}") for limit in range(200)])
     results = verify(spark.range(500), suite)
