@@ -2,7 +2,7 @@
 
 from plumbline.jobs.validation.file_job import validate_file
 from plumbline.operators.columns import apply_to_columns, normalize, round_columns, trim_columns
-from plumbline.operators.compare import column_is_equal, compare_tables, differences
+from plumbline.operators.compare import column_is_equal, compare_as, compare_tables, differences
 from plumbline.operators.joins import ValueList
 from plumbline.operators.verify import verify
 from plumbline.plans import conditions
@@ -16,6 +16,7 @@ __all__ = [
     "ValueList",
     "apply_to_columns",
     "column_is_equal",
+    "compare_as",
     "compare_tables",
     "complete",
     "conditions",

@@ -45,10 +45,12 @@ def rounded(value: Column) -> Column:
 
 def number_of(table: DataFrame, name: str) -> Column:
     """A column as a number: typed numbers as they are, anything else as in :func:`number`."""
-    column = sql_name(name)
-    if isinstance(table.selectExpr(column).schema[0].dataType, NumericType):
-        return F.expr(column)
-    return F.expr(number_sql(f"CAST({column} AS STRING)"))
+    return _typed_or(number_sql, table, name)
+
+
+def any_number_of(table: DataFrame, name: str) -> Column:
+    """Like :func:`number_of`, but text is read in double precision and may be of any magnitude."""
+    return _typed_or(_double_sql, table, name)
 
 
 def numbers_of(table: DataFrame, names: Sequence[str]) -> Column:
@@ -104,6 +106,16 @@ def each_sql(read: Callable[[str], str], texts: Iterable[str]) -> str:
     return f"transform(array({', '.join(texts)}), _text -> {read('_text')})"
 
 
+def _double_sql(text: str) -> str:
+    return f"IF({text} RLIKE r'{_PLAIN}|{_SCIENTIFIC}', TRY_CAST({text} AS DOUBLE), NULL)"
+
+
+def _typed_or(read: Callable[[str], str], table: DataFrame, name: str) -> Column:
+    column = sql_name(name)
+    is_typed = isinstance(table.selectExpr(column).schema[0].dataType, NumericType)
+    return F.expr(column if is_typed else read(f"CAST({column} AS STRING)"))
+
+
 def _all_text(table: DataFrame, names: Sequence[str]) -> bool:
     types = dict(table.dtypes)
     return all(types.get(name) == "string" for name in names)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import number, numbers_of, whole_number
+from plumbline.functions.numbers import number, number_of, numbers_of, whole_number
 from plumbline.functions.results import computed_once, pick, rule_result
 from plumbline.operators.columns import apply_to_columns, normalize, trim_columns
 from plumbline.operators.compare import pair_by_key
@@ -57,7 +57,7 @@ def blank_and_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_normalized_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the candidate for comparison: trim its keys, and round its levels and unit cost trends."""
     measures = [*RATE_LEVELS, "faclm_trd", "baclm_trd"]
-    normalized = normalize(Tables(spark, data_dir)["rate_candidate"], RATE_KEY, measures)
+    normalized = normalize(Tables(spark, data_dir)["rate_candidate"], RATE_KEY, measures, number_of)
     return apply_to_columns(normalized, measures, lambda value: value.cast("long"))
 
 

@@ -47,7 +47,7 @@ def rate_table_comparison(
 ) -> DataFrame:
     """Test each numeric column of the baseline (left) and the candidate for equality, after trimming and rounding."""
     tables = Tables(spark, data_dir)
-    return compare_tables(tables["rate_baseline"], tables["rate_candidate"], grouping, numeric)
+    return compare_tables(tables["rate_baseline"], tables["rate_candidate"], grouping, numeric, rounded_numbers_of)
 
 
 def rate_difference_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import number_of, rounded
+from plumbline.functions.numbers import any_number_of, rounded
 from plumbline.functions.text import sql_literal, sql_name
 
+# Gives a column of a table as a number.
+NumberReader = Callable[[DataFrame, str], Column]
+
 
 def apply_to_columns(table: DataFrame, columns: Sequence[str], operation: Callable[[Column], Column]) -> DataFrame:
     """Replace each listed column by the operation's result, all in one projection."""
@@ -24,9 +27,9 @@ def trim_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return apply_to_columns(table, text_columns(table.select(*map(sql_name, columns))), F.trim)
 
 
-def round_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def round_columns(table: DataFrame, columns: Sequence[str], read: NumberReader = any_number_of) -> DataFrame:
     """Round the listed columns to no decimals. Text that is not a number becomes null."""
-    return table.withColumns({name: rounded(number_of(table, name)) for name in columns})
+    return table.withColumns({name: rounded(read(table, name)) for name in columns})
 
 
 def select_for_comparison(table: DataFrame, grouping: Sequence[str], numeric: Sequence[str]) -> DataFrame:
@@ -36,9 +39,11 @@ def select_for_comparison(table: DataFrame, grouping: Sequence[str], numeric: Se
     return trim_columns(table.select(*map(sql_name, [*grouping, *numeric])), grouping)
 
 
-def normalize(table: DataFrame, grouping: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+def normalize(
+    table: DataFrame, grouping: Sequence[str], numeric: Sequence[str], read: NumberReader = any_number_of
+) -> DataFrame:
     """Keep the grouping columns, trimmed, and the numeric columns, rounded."""
-    return round_columns(select_for_comparison(table, grouping, numeric), numeric)
+    return round_columns(select_for_comparison(table, grouping, numeric), numeric, read)
 
 
 def with_placeholders(rows: DataFrame, column: str, values: Iterable[str | int]) -> DataFrame:

@@ -8,16 +8,19 @@ rows on one side are unpivoted, which spreads even a huge key over all partition
 Throughout, null equals null and repeated rows don't matter.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import rounded_numbers_of
+from plumbline.functions.numbers import any_number_of, rounded
 from plumbline.functions.results import pick, status
 from plumbline.functions.text import sql_name
 from plumbline.operators.columns import select_for_comparison, with_placeholders
 from plumbline.operators.joins import Lookup
+from plumbline.plans.catalog import suite_named
 from plumbline.sources.workspace import materialize
 
 # Gives the compared columns of a table as one array.
@@ -29,17 +32,46 @@ def stored_values(table: DataFrame, columns: Sequence[str]) -> Column:
     return F.array(*[table[sql_name(name)] for name in columns])
 
 
-def compare_tables(left: DataFrame, right: DataFrame, grouping: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+def rounded_values(table: DataFrame, columns: Sequence[str]) -> Column:
+    """The columns as numbers of any magnitude, rounded to no decimals."""
+    return F.array(*[rounded(any_number_of(table, name)) for name in columns])
+
+
+def compare_tables(
+    left: DataFrame,
+    right: DataFrame,
+    grouping: Sequence[str],
+    numeric: Sequence[str],
+    values: Values = rounded_values,
+    *,
+    by: Sequence[str] = (),
+) -> DataFrame:
     """Trim the grouping columns, round the numeric ones, and test each of those for equality.
 
-    Returns one row per ``measure`` with ``n_left_only``, ``n_right_only`` and ``result``.
+    Returns one row per ``measure`` with ``n_left_only``, ``n_right_only`` and ``result``. ``by`` names
+    some of the grouping columns, for each of whose groups these rows are wanted.
     """
     sides = [select_for_comparison(table, grouping, numeric) for table in (left, right)]
-    found = _differences(*sides, grouping, numeric, rounded_numbers_of).select("measure", "in_left")
-    counts = with_placeholders(found, "measure", numeric).groupBy("measure").agg(
+    keys = [f"key_{list(grouping).index(name)}" for name in by]
+    found = _differences(*sides, grouping, numeric, values).select(*keys, "measure", "in_left")
+    if by:
+        groups = reduce(DataFrame.union, [side.select(*map(sql_name, by)) for side in sides]).distinct()
+        found = found.union(groups.select("*", F.explode(F.lit(list(numeric))), F.lit(None)))
+    else:
+        found = with_placeholders(found, "measure", numeric)
+    counts = found.groupBy(*keys, "measure").agg(
         F.expr("count_if(in_left) AS n_left_only"), F.expr("count_if(NOT in_left) AS n_right_only")
     )
-    return counts.withColumn("result", status(F.expr("n_left_only + n_right_only = 0")))
+    results = counts.withColumn("result", status(F.expr("n_left_only + n_right_only = 0")))
+    return results.toDF(*by, *results.columns[len(by) :])
+
+
+def compare_as(file_type: str, left: DataFrame, right: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`compare_tables` on the grouping and numeric columns of the suite registered under this name."""
+    suite = suite_named(file_type)
+    if not suite.numeric:
+        raise ValueError(f"Suite {file_type} names no numeric columns to compare")
+    return compare_tables(left, right, suite.grouping, suite.numeric, by=by)
 
 
 def column_is_equal(left: DataFrame, right: DataFrame, grouping: Sequence[str], column: str) -> bool:
@@ -50,7 +82,10 @@ def column_is_equal(left: DataFrame, right: DataFrame, grouping: Sequence[str],
 def differences(
     left: DataFrame, right: DataFrame, keys: Sequence[str], measures: Sequence[str], values: Values = stored_values
 ) -> DataFrame:
-    """The symmetric difference for every measure: the keys, ``measure``, ``value`` and ``in_left``."""
+    """The symmetric difference for every measure: the keys, ``measure``, ``value`` and ``in_left``.
+
+    Each measure is compared in its own type. If these differ, ``value`` shows them all as text.
+    """
     return _differences(left, right, keys, measures, values).toDF(*keys, "measure", "value", "in_left")
 
 
@@ -96,8 +131,23 @@ def _differences(
     given = [sql_name(name) for name in [*key_names, *measure_names]]
     tables = [table.select(*given).toDF(*keys, *measures) for table in (left, right)]
 
+    # An array has one type, and converting a measure to that of another could hide its differences.
+    by_type = defaultdict(dict)
+    for field, name in zip(tables[0].union(tables[1]).select(*measures).schema, measure_names):
+        by_type[field.dataType][field.name] = name
+    parts = [_differences_of_one_type(tables, keys, alike, values) for alike in by_type.values()]
+    if len({part.schema["value"].dataType for part in parts}) > 1:
+        parts = [part.withColumn("value", F.col("value").cast("string")) for part in parts]
+    return reduce(DataFrame.union, parts)
+
+
+def _differences_of_one_type(
+    tables: Sequence[DataFrame], keys: Sequence[str], measures: Mapping[str, str], values: Values
+) -> DataFrame:
+    """The differences in some columns, given with the names under which they are reported."""
+
     def with_values(table: DataFrame) -> DataFrame:
-        return table.withColumn("values", values(table, measures))
+        return table.withColumn("values", values(table, list(measures)))
 
     unequal = materialize(
         _stacked(*map(with_values, tables), keys)
@@ -115,7 +165,7 @@ def _differences(
         crowded_keys = Lookup(crowded, keys, null_safe=True)
         their_rows = [crowded_keys.join(table, "left_semi") for table in tables] if keys else tables
         found = found.unionByName(_differing_cells(*map(with_values, their_rows), keys))
-    return found.select(*keys, pick(measure_names, "position").alias("measure"), "value", "in_left")
+    return found.select(*keys, pick(measures.values(), "position").alias("measure"), "value", "in_left")
 
 
 def _stacked(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

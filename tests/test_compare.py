@@ -63,3 +63,18 @@ def test_tables_compare_across_types_with_any_column_names_or_without_grouping(s
     typed = table_of(spark, "`the.key` string, value string, l double", [("x", "p", 2.2), ("z", "q", 7.0)])
     assert rows_of(compare_tables(text, typed, ["the.key", "value"], ["l"])) == [("l", 1, 1, "Failure")]
     assert rows_of(compare_tables(text.union(text), typed, [], ["l"])) == [("l", 0, 0, "Success")]
+
+
+def test_numbers_of_any_magnitude_are_rounded_and_compared(spark):
+    left, right = (table_of(spark, "key string, a string", [("k", text)]) for text in ("20000000000.4", "3e10"))
+    assert rows_of(compare_tables(left, right, ["key"], ["a"])) == [("a", 1, 1, "Failure")]
+    assert rows_of(normalize(left, ["key"], ["a"])) == [("k", 2e10)]
+
+
+def test_each_measure_is_compared_in_its_own_type(spark):
+    schema = "key string, code string, count bigint, share double"
+    left, right = table_of(spark, schema, [("k", "07", 2**53, 0.5)]), table_of(spark, schema, [("k", "7", 2**53 + 1, 0.5)])
+    found = differences(left, right, ["key"], ["code", "count", "share"])
+    assert rows_of(found.where("NOT in_left"), "measure", "value") == [("code", "7"), ("count", str(2**53 + 1))]
+    compared = compare_tables(left, right, ["key"], ["count", "share"])
+    assert rows_of(compared, "measure", "result") == [("count", "Failure"), ("share", "Success")]
