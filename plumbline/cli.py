@@ -1,4 +1,4 @@
-"""The command line: validate a file, compare two files, or run any job by name."""
+"""The command line: validate a file, compare two files, report on a delivery, or run any job by name."""
 
 import argparse
 import importlib
@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.results import FAILURE
 from plumbline.jobs.catalog import all_jobs, stores_output
+from plumbline.jobs.intake.manifests import delivery_report
 from plumbline.jobs.validation.file_job import validate_file
 from plumbline.operators.compare import compare_tables
 from plumbline.operators.joins import ValueList
+from plumbline.sources.csv_parts import read_delivery
 from plumbline.sources.files import FORMATS, read_file, write_file
 from plumbline.sources.run_config import CLUSTER_ROOT
+from plumbline.sources.tables import Tables
 from plumbline.sources.workspace import materialize
 
 _SHOWN_ROWS = 50
@@ -29,37 +32,40 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, job in all_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    return options.command(spark or _session(), options)
+    return options.command(spark or SparkSession.builder.appName("plumbline").getOrCreate(), options)
 
 
-def _session() -> SparkSession:
-    # Without ANSI mode, a rule in free SQL like AGE < 15 takes "forty" as null instead of raising.
-    return SparkSession.builder.appName("plumbline").config("spark.sql.ansi.enabled", "false").getOrCreate()
+def _read(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    return read_delivery(spark, path) if file_format.lower() == "csv" else read_file(spark, path, file_format)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     for module in options.suites:
         importlib.import_module(module)
-    lists = {name: ValueList(read_file(spark, path, kind), column) for name, kind, path, column in options.lists}
+    lists = {name: ValueList(_read(spark, path, kind), column) for name, kind, path, column in options.lists}
     results = validate_file(
         spark,
         options.configuration,
         lists,
         local_root=options.local_root,
         cluster_root=options.cluster_root,
-        multiline=options.multiline,
         with_summary=options.summary,
     )
     return _exit_status(results, options.strict)
 
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> int:
-    left, right = (read_file(spark, path, options.format) for path in (options.left, options.right))
+    left, right = (_read(spark, path, options.format) for path in (options.left, options.right))
     results = materialize(compare_tables(left, right, options.grouping, options.numeric))
     results.orderBy("measure").show(len(options.numeric), truncate=False)
     return _exit_status(results, options.strict)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    write_file(delivery_report(Tables(spark, options.data_dir), options.delivery_id), options.report)
+    return 0
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
     outputs = {"output_dir": options.output_dir} if stores_output(job) else {}
@@ -94,7 +100,6 @@ def _parser() -> argparse.ArgumentParser:
         help="a list of allowed values that the suite names; DISTRIBUTOR needs the list registry",
     )
     validate.add_argument("--suites", action="append", default=[], metavar="MODULE", help="registers further suites")
-    validate.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")
     validate.add_argument("--summary", action="store_true", help="also write the tab-separated summary")
 
     compare = commands.add_parser("compare", help="test two files for equality after trimming and rounding")
@@ -108,6 +113,12 @@ def _parser() -> argparse.ArgumentParser:
     for command in (validate, compare):
         command.add_argument("--strict", action="store_true", help="exit with status 1 if any result is Failure")
 
+    report = commands.add_parser("report", help="write the report of a loaded delivery; headings only if it is empty")
+    report.set_defaults(command=_report)
+    report.add_argument("data_dir", help="the folder that holds <table>.parquet")
+    report.add_argument("delivery_id", type=int)
+    report.add_argument("report", help="the folder for the CSV file")
+
     run = commands.add_parser("run", help="run a job on a folder of tables")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="job")

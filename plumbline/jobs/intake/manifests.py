@@ -11,18 +11,20 @@ from plumbline.operators.ordering import exact_percentiles
 from plumbline.operators.reports import empty_report, report
 from plumbline.operators.verify import verify
 from plumbline.plans.distributor import DISTRIBUTOR
+from plumbline.sources.files import write_file
 from plumbline.sources.tables import Tables
-from plumbline.sources.workspace import materialize
+from plumbline.sources.workspace import materialize, output_path
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
-def delivery_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_count_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the empty, short, overfull and unannounced deliveries, which aren't worth verifying.
 
-    ``n_loaded`` includes the loader's repeats, while the status rests on ``n_records``. For an empty
-    delivery, :func:`delivery_report` gives a report without rows.
+    ``n_loaded`` includes the loader's repeats, while the status rests on ``n_records``. The report
+    that stands for every empty delivery, headings without rows, is written to ``empty_report``.
     """
+    write_file(empty_report(spark), output_path(spark, output_dir, "empty_report"))
     tables = Tables(spark, data_dir)
     loaded = (
         distinct_counts(tables["distributor_rows"], "record_id", ["delivery_id"])

@@ -8,7 +8,8 @@ from plumbline.operators import reports
 from plumbline.operators.outcomes import Lists
 from plumbline.operators.verify import verify
 from plumbline.plans.catalog import suite_named
-from plumbline.sources.files import logged_failure, read_file, write_file, write_summary
+from plumbline.sources.csv_parts import read_delivery
+from plumbline.sources.files import logged_failure, write_file, write_summary
 from plumbline.sources.run_config import CLUSTER_ROOT, RunConfig
 from plumbline.sources.workspace import materialize
 
@@ -22,7 +23,6 @@ def validate_file(
     *,
     local_root: str | None = None,
     cluster_root: str = CLUSTER_ROOT,
-    multiline: bool = False,
     with_summary: bool = False,
 ) -> DataFrame:
     """Verify the CSV file that a JSON run configuration names, and replace the report beside it.
@@ -30,6 +30,9 @@ def validate_file(
     Returns the results, one row per rule. Failed rules are reported and never raised; a bad
     configuration and read or write errors are. A file without data rows is skipped: nothing is
     written and no rows are returned. ``with_summary`` also stores the logged summary as a file.
+
+    The file may be a folder of parts, each with its own header. If any of them lacks a column, all
+    rules fail. An unclosed quote is a read error.
     """
     with logged_failure("use the run configuration"):
         config = RunConfig.from_json(configuration)
@@ -37,13 +40,13 @@ def validate_file(
         paths = config.paths(local_root, cluster_root)
 
     log.info("Verifying %s at %s", suite.name, paths.input)
-    rows = read_file(spark, paths.input, multiline=multiline)
+    rows = read_delivery(spark, paths.input)
     results = verify(rows, suite, lists)
     with logged_failure(f"verify {paths.input}"):
         if rows.isEmpty():
             log.info("Verification skipped: %s has no rows", paths.input)
             return results.limit(0)
-        # The file is scanned once, so it is the few result rows that are kept and not the input.
+        # The file is parsed once, so it is the few result rows that are kept and not the input.
         results = materialize(results)
 
     log.info("Results for %s:\n%s", suite.name, reports.summary_text(results).first().summary)

@@ -29,7 +29,7 @@ def logged_failure(action: str) -> Iterator[None]:
 
 def read_file(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     file_format: str = "csv",
     *,
     header: bool = True,
@@ -40,7 +40,8 @@ def read_file(
 
     CSV columns are text unless ``schema`` says otherwise, and empty fields are null. ``header``
     and ``multiline`` concern CSV only. Set ``multiline`` if quoted values can hold line breaks;
-    a file is then read by one task, so large inputs should come as many files.
+    a file is then read by one task, so large inputs should come as many files. For CSV of unknown
+    make, see :func:`plumbline.sources.csv_parts.read_delivery`.
     """
     file_format = _known_format(file_format)
     reader = spark.read.format(file_format)
@@ -114,6 +115,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new name that isn't taken, creating the folders above it."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Can't move {source} to {target}")
+
+
 def _known_format(name: str) -> str:
     if name.lower() not in FORMATS:
         raise ValueError(f"Unknown file format {name!r}; expected one of {', '.join(FORMATS)}")

@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from plumbline import ValueList
+from plumbline import Suite, ValueList, register_suite, satisfies
 from plumbline.cli import main
-from plumbline.jobs.intake.manifests import delivery_report
+from plumbline.jobs.intake.manifests import delivery_count_gate, delivery_report
 from plumbline.jobs.validation.file_job import validate_file
+from plumbline.plans.distributor import distributor_suite
+from plumbline.sources.csv_parts import UnclosedQuoteError, read_delivery
 from plumbline.sources.run_config import RunConfig
 from plumbline.sources.tables import Tables
-from tests.support import rows_of, table_of
+from tests.support import rows_of, table_of, without_broadcasts
 
 HEADER = "DISTIBUTOR_ID,STATE,GENDER,AGE,SALARY\n"
 VALID = HEADER + "D1,PARIS,F,40,51000\nD2,INDIA,M,12,0\n"
@@ -26,10 +28,10 @@ def configuration(**changes) -> str:
     return json.dumps({**storage, "fileName": "DISTRIBUTOR", "runMode": "local", **changes})
 
 
-def deliver(root: Path, content: str, name: str = "DISTRIBUTOR") -> None:
+def deliver(root: Path, content: str, name: str = "DISTRIBUTOR", part: str = "delivery.csv") -> None:
     folder = root / f"{name}_FILES" / name
     folder.mkdir(parents=True, exist_ok=True)
-    (folder / "delivery.csv").write_text(content)
+    (folder / part).write_text(content)
 
 
 def written_lines(root: Path, suffix: str = "VALIDATION", delimiter: str = ",") -> list[list[str]]:
@@ -84,9 +86,51 @@ def test_a_missing_column_fails_all_rules_but_not_the_run(validate, tmp_path):
     assert [line[3] for line in written_lines(tmp_path)[1:]] == ["Failure"] * 17
 
 
+def test_each_part_is_read_under_its_own_header(validate, tmp_path):
+    deliver(tmp_path, VALID)
+    deliver(tmp_path, "salary,age,gender,state,distibutor_id,spare\n0,9,F,PARIS,D2,x\n", part="second [2] 100%.csv")
+    deliver(tmp_path, "NO,DATA\n", part="third.csv")
+    results = validate()
+    assert set(rows_of(results, "n_total", "result")) == {(3, "Success")}
+
+    deliver(tmp_path, VALID.replace("SALARY", "BONUS"), part="fourth.csv")
+    assert rows_of(validate(), "result") == [("Failure",)] * 17
+
+
+def test_a_quoted_line_break_adds_no_row(validate, tmp_path):
+    deliver(tmp_path, HEADER.strip() + ',A,B\nD1,PARIS,F,40,5,"one ""x""\n\ntwo","three\nfour"\nD2,"INDIA",M,12,0,,\n')
+    assert set(rows_of(validate(), "n_total", "result")) == {(2, "Success")}
+
+
+@pytest.mark.parametrize("last_note", ["fine", '"quoted"', '"also open'])
+def test_an_unclosed_quote_is_a_read_error(validate, tmp_path, caplog, last_note):
+    # The quotes are broken on purpose.
+    deliver(tmp_path, HEADER.strip() + ',NOTE\nD2,INDIA,M,12,0,"open\n' + "D9,x,x,x,x,\n" * 50 + f"D9,,,,,{last_note}\n")
+    with pytest.raises(UnclosedQuoteError):
+        validate()
+    assert "Failed to read" in caplog.text and not list(tmp_path.glob("*/*_VALIDATION"))
+
+
+def test_a_large_file_without_quoted_line_breaks_is_read_in_splits(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("A,B\n" + '"x, y",5" pipe\n' * 10_000)
+    rows = read_delivery(without_broadcasts(spark), str(tmp_path))
+    assert rows.rdd.getNumPartitions() > 1 and rows.count() == 10_000
+
+
+def test_rules_in_free_sql_read_dirty_numbers_in_an_ansi_session(spark, validate, tmp_path):
+    rules = [(rule, satisfies(rule.condition.wording, rule.label)) for rule in distributor_suite(["D1", "D2"]).rules]
+    free = [as_sql.where(rule.scope.wording) if rule.scope else as_sql for rule, as_sql in rules]
+    register_suite(Suite.of("FREE", [*free, satisfies("SALARY / AGE > 1", "SALARY should be above the age")]))
+    for name in ("DISTRIBUTOR", "FREE"):
+        deliver(tmp_path, VALID + "D1,PARIS,F,14.9,10\nD1,PARIS,F,forty,n/a\nD1,PARIS,F,100.5,-1\nD2,INDIA,M,0,0\n", name)
+    columns = "rule_no", "n_rows", "n_match"
+    assert rows_of(validate(configuration(fileName="FREE")), *columns) == [*rows_of(validate(), *columns), (17, 6, 1)]
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 @pytest.mark.parametrize(
     "config",
-    ["{", "[]", "{}", configuration(runMode="test"), configuration(fileName="RATES"), configuration(runMode=1)],
+    ["{", "[]", "{}", configuration(runMode="test"), configuration(fileName="UNKNOWN"), configuration(runMode=1)],
 )
 def test_a_bad_configuration_is_logged_and_raised(validate, caplog, config):
     with pytest.raises(ValueError):
@@ -113,6 +157,12 @@ def test_an_empty_delivery_gets_a_report_without_rows(spark, awkward_dir):
     assert (empty.count(), full.count()) == (0, 17)
 
 
+def test_the_gate_and_the_command_line_write_the_empty_report(spark, awkward_dir, tmp_path):
+    delivery_count_gate(spark, awkward_dir, str(tmp_path))
+    assert main(["report", awkward_dir, "65", str(tmp_path / "asked_report")], spark) == 0
+    assert [file.read_text() for file in tmp_path.glob("*_report/*.csv")] == [",".join(REPORT_HEADER) + "\n"] * 2
+
+
 def test_the_command_line_validates_with_a_users_suite(spark, tmp_path, monkeypatch):
     (tmp_path / "shop_suites.py").write_text(
         "from plumbline import Suite, contained_in_list, register_suite\n"
