@@ -1,16 +1,19 @@
 """Daily rule counts that are kept current from new arrivals alone."""
 
+import uuid
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import rule_result
 from plumbline.jobs.distributors import DistributorRules
+from plumbline.operators.ids import id_blocks, rows_in_blocks
 from plumbline.sources.commits import AppendTable
 from plumbline.sources.tables import Tables
-from plumbline.sources.workspace import output_path
+from plumbline.sources.workspace import materialize, output_path
 
 INCREMENT_ENDS = (datetime(2025, 1, 21), datetime(2025, 2, 11))
 
@@ -21,41 +24,43 @@ class DailyMetrics:
     """A stored table of each rule's counts per day of ``recorded_at``, and their running totals.
 
     Undated records form the null day, which comes first. The table has seventeen rows per day, so
-    every load stores it whole. The commit's name is the arrival time up to which it is complete.
+    every load stores it whole. Beside it lie the ids that each load has counted, as bitmaps. They are
+    written first and count only once the load's metrics are, so a load that is cut off leaves no trace.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = AppendTable(spark, path, _SCHEMA)
+        self.counted_ids = AppendTable(spark, f"{path}/counted_ids", "_block bigint, bits bigint")
 
-    def loaded_until(self) -> datetime | None:
-        """The time before which all arrivals are counted; None if nothing is loaded yet."""
-        return max(map(datetime.fromisoformat, self.table.commit_names()), default=None)
+    def load(
+        self, rows: DataFrame, rules: DistributorRules, until: datetime | None = None, since: datetime | None = None
+    ) -> None:
+        """Add the records that arrived from ``since`` on and before ``until``, unless an earlier load has.
 
-    def load(self, rows: DataFrame, rules: DistributorRules, until: datetime | None = None) -> None:
-        """Add the rows that arrived since the last load and before ``until``, by default all of them.
-
-        The copies of a record share their arrival time, so they always fall into the same load.
-        Loading up to a time that is already reached does nothing.
+        What was loaded is remembered by id and not by time, so a row that is stored long after it
+        arrived still counts, and counts once. Of the other rows only the id is looked at.
         """
-        start = self.loaded_until()
-        arrivals = rows if start is None else rows.where(~_arrived_before(start))
-        if until is None:
-            [(latest,)] = arrivals.select(F.max("arrived_at")).collect()
-            until = latest and latest + timedelta(microseconds=1)
-        if until is None or (start is not None and until <= start):
+        arrivals = rows if until is None else rows.where(_arrived_before(until))
+        arrivals = arrivals if since is None else arrivals.where(~_arrived_before(since))
+        counted = self.counted_ids.read_commit(*self.table.commit_names()).toDF("_block", "counted")
+        blocks = id_blocks(arrivals, "record_id").unionByName(counted, allowMissingColumns=True).groupBy("_block")
+        new_ids = materialize(blocks.agg(F.expr("bit_or(bits) & ~nvl(bit_or(counted), 0) AS bits")).where("bits != 0"))
+        if new_ids.isEmpty():
             return
 
-        increment = arrivals.where(_arrived_before(until)).withColumn("day", F.expr("CAST(recorded_at AS DATE)"))
+        increment = rows_in_blocks(arrivals, "record_id", new_ids).withColumn("day", F.expr("date(recorded_at)"))
         so_far = Window.partitionBy("rule_no").orderBy(F.asc_nulls_first("day"))
         metrics = (
-            rules.count_records(increment, ["day"])
+            rules.count_records(increment, ["day"], like=rows)
             .unionByName(self.table.read(), allowMissingColumns=True)
             .groupBy("day", "rule_no")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_match").alias("n_match"))
             .withColumn("result", rule_result())
             .withColumns({"total_rows": F.sum("n_rows").over(so_far), "total_match": F.sum("n_match").over(so_far)})
         )
-        self.table.replace(until.isoformat(), metrics)
+        name = f"load-{uuid.uuid4().hex}"
+        self.counted_ids.append(name, new_ids)
+        self.table.replace(name, metrics)
 
 
 def incremental_daily_metrics(
@@ -68,8 +73,8 @@ def incremental_daily_metrics(
     tables = Tables(spark, data_dir)
     rows, rules = tables["distributor_rows"], DistributorRules.of(tables)
     metrics = DailyMetrics(spark, output_path(spark, output_dir, "daily_metrics"))
-    for until in [*ends, None]:
-        metrics.load(rows, rules, until)
+    for since, until in pairwise([None, *ends, None]):
+        metrics.load(rows, rules, until, since)
     return metrics.table.read()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import number
 from plumbline.functions.results import computed_once, set_bits
-from plumbline.operators.ids import block_of, count_in_block, distinct_counts
+from plumbline.operators.ids import distinct_counts, id_blocks
 from plumbline.operators.joins import ValueList, lookup
 from plumbline.operators.outcomes import mask_columns, with_broken, with_outcomes
 from plumbline.operators.verify import count_outcomes, count_rules, failed_rules
@@ -64,9 +64,11 @@ class DistributorRules:
         """Each rule's counts and result per group. Repeats count."""
         return count_rules(rows, RULES, self.lists, by=by, like=like)
 
-    def count_records(self, rows: DataFrame, by: Sequence[str] = (), key: str = "record_id") -> DataFrame:
+    def count_records(
+        self, rows: DataFrame, by: Sequence[str] = (), key: str = "record_id", *, like: DataFrame | None = None
+    ) -> DataFrame:
         """Each rule's counts and result per group, taking each ``key`` once."""
-        outcomes = distinct_counts(with_outcomes(rows, RULES, self.lists), key, [*by, *mask_columns(RULES)])
+        outcomes = distinct_counts(with_outcomes(rows, RULES, self.lists, like=like), key, [*by, *mask_columns(RULES)])
         return count_outcomes(outcomes, RULES, "n", by=by)
 
     def failed(self, rows: DataFrame, by: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
@@ -79,14 +81,14 @@ class DistributorRules:
             return distinct_counts(self.flag(rows), "record_id", [*columns, "broken"]).drop("n_loaded")
 
         # A shuffle by id would tear the blocks apart. So they are formed where the rows lie, without
-        # rule 0, and only the few unregistered rows come back from the join to be moved.
-        flagged = flag_values(rows)
-        unregistered = self.registered_ids.mark(flagged, DISTRIBUTOR_ID, "listed", like=rows).where("NOT listed")
+        # rule 0. Only the two ids of each row go to the registry, and the unregistered come back as bits.
+        marked = self.registered_ids.mark(rows.select("record_id", DISTRIBUTOR_ID), DISTRIBUTOR_ID, "listed", like=rows)
+        unregistered = id_blocks(marked.where("NOT listed"), "record_id").withColumnRenamed("bits", "moved")
         return (
-            flagged.unionByName(unregistered, allowMissingColumns=True)
-            .groupBy(*columns, "broken", block_of("record_id"))
-            .agg(count_in_block("record_id").alias("n_all"), count_in_block("record_id", "NOT listed").alias("n_moved"))
-            .selectExpr("*", "posexplode(array(n_all - n_moved, n_moved)) AS (rule_0_bit, n)")
+            id_blocks(flag_values(rows), "record_id", [*columns, "broken"])
+            .join(unregistered, "_block", "left")
+            .withColumn("n_moved", F.expr("bigint(bit_count(bits & nvl(moved, 0)))"))
+            .selectExpr("*", "posexplode(array(bit_count(bits) - n_moved, n_moved)) AS (rule_0_bit, n)")
             .where("n > 0")
             .selectExpr(*columns, "broken | rule_0_bit AS broken", "n")
         )
@@ -127,10 +129,13 @@ def delivery_quality(tables: Tables) -> DataFrame:
     )
 
 
-def with_sender(rows: DataFrame, tables: Tables, how: str = "left") -> DataFrame:
-    """Add the ``sender`` of each row's delivery. Rows without a manifest get null, or go if ``how`` is inner."""
+def with_sender(rows: DataFrame, tables: Tables, how: str = "left", *, summed: bool = False) -> DataFrame:
+    """Add the ``sender`` of each row's delivery. Rows without a manifest get null, or go if ``how`` is inner.
+
+    ``summed`` says that even a large delivery has few rows here, which saves looking for large ones.
+    """
     senders = tables["deliveries"].select("delivery_id", "sender")
-    return lookup(rows, senders, ["delivery_id"], how, like=tables["distributor_rows"])
+    return lookup(rows, senders, ["delivery_id"], how, like=senders.limit(0) if summed else tables["distributor_rows"])
 
 
 def rule_numbers(mask: str = "broken") -> Column:

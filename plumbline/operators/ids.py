@@ -21,15 +21,21 @@ def block_of(key: str) -> Column:
     return F.expr(f"shiftright({key}, 6) AS _block")
 
 
-def count_in_block(key: str, where: str = "true") -> Column:
-    """An aggregate for rows of one block: the number of distinct ids among those that meet a condition."""
-    return F.expr(f"bit_count(bit_or(IF({where}, {_bit(key)}, 0L)))")
+def id_blocks(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """For each group ``by`` and ``_block``, the ``bits`` of its ids."""
+    return rows.groupBy(*by, block_of(key)).agg(F.expr(f"bit_or({_bit(key)}) AS bits"))
+
+
+def rows_in_blocks(rows: DataFrame, key: str, blocks: DataFrame) -> DataFrame:
+    """The rows whose id is among some :func:`id_blocks`."""
+    joined = lookup(rows.select("*", block_of(key)), blocks.toDF("_block", "_bits"), ["_block"], "inner")
+    return joined.where(f"_bits & {_bit(key)} != 0").drop("_block", "_bits")
 
 
 def distinct_counts(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     """Rows of ``by`` in which ``n`` adds up to the number of distinct ids, and ``n_loaded`` to that of rows."""
-    per_block = rows.groupBy(*by, block_of(key)).agg(count_in_block(key).alias("n"), F.count("*").alias("n_loaded"))
-    return per_block.drop("_block")
+    n_ids = F.expr(f"bit_count(bit_or({_bit(key)})) AS n")
+    return rows.groupBy(*by, block_of(key)).agg(n_ids, F.count("*").alias("n_loaded")).drop("_block")
 
 
 class SeenIds:
@@ -47,7 +53,7 @@ class SeenIds:
         in_blocks = rows.select("*", block_of(self.key))
         loads = self.table.commit_names()
         if load_name not in loads:
-            blocks = in_blocks.groupBy("_block").agg(F.expr(f"bit_or({_bit(self.key)}) AS bits"))
+            blocks = id_blocks(rows, self.key)
             if not loads:
                 self.table.upsert(load_name, blocks.selectExpr("_block", "bits AS seen", "0L AS repeated"))
                 return rows

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plumbline.jobs.distributors import DistributorRules
-from plumbline.operators.ids import block_of, count_in_block
-from plumbline.operators.joins import lookup, summarize_for
+from plumbline.jobs.distributors import DistributorRules, records
+from plumbline.operators.ids import SeenIds
+from plumbline.operators.joins import lookup
 from plumbline.operators.ordering import running_totals, within_span
 from plumbline.sources.commits import AppendTable, KeyedTable
-from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
-_EVENT = (
-    "delivery_id bigint, record_id bigint, arrived_at timestamp_ntz, bad boolean, "
-    "sender string, received_at timestamp_ntz, declared_rows bigint"
+_ARRIVAL = "delivery_id bigint, record_id bigint, arrived_at timestamp_ntz, bad boolean"
+_SUMMARY = (
+    "delivery_id bigint, sender string, received_at timestamp_ntz, due bigint, "
+    "last_arrival timestamp_ntz, n_records bigint, n_bad bigint"
 )
 _OUTCOME = (
     "delivery_id bigint, sender string, n_records bigint, n_bad bigint, completed_at timestamp_ntz, outcome string"
@@ -26,13 +26,16 @@ class DeliveryCompletion(StreamJob):
     """Stores a delivery's outcome once its manifest and all declared rows have come, and revises it for more rows.
 
     A stream-to-stream join would keep all rows of a large delivery in one state partition. Instead
-    both streams go into one narrow log, from which each batch sums up the deliveries it touches.
+    each batch adds to one stored summary per delivery. The arrival times go into a narrow log, which
+    is read only for a delivery with surplus records, to tell which record completed it.
     """
 
     def __init__(self, rows: Inbox, manifests: Inbox, rules: DistributorRules, folder: str) -> None:
         super().__init__(rows.spark, folder)
         self.rows, self.manifests, self.rules = rows, manifests, rules
-        self.events = AppendTable(rows.spark, f"{folder}/events", _EVENT)
+        self.seen = SeenIds(rows.spark, f"{folder}/seen_records", "record_id")
+        self.arrivals = AppendTable(rows.spark, f"{folder}/arrivals", _ARRIVAL)
+        self.summaries = KeyedTable(rows.spark, f"{folder}/summaries", _SUMMARY, ["delivery_id"])
         self.outcomes = KeyedTable(rows.spark, f"{folder}/outcomes", _OUTCOME, ["delivery_id"])
 
     def writer(self) -> DataStreamWriter:
@@ -43,9 +46,39 @@ class DeliveryCompletion(StreamJob):
         return self.outcomes.read()
 
     def _commit(self, name: str, batch: DataFrame) -> None:
-        self.events.append(name, self.rules.flag(batch).withColumn("bad", F.col("broken") != 0))
-        touched = materialize(self.events.read_commit(name).select("delivery_id").distinct())
-        self.outcomes.upsert(name, _completed(self.events.read().where(within_span(touched, "delivery_id")), touched))
+        rows = batch.where("record_id IS NOT NULL")
+        flagged = self.rules.flag(self.seen.drop_seen(name, rows), like=rows)
+        self.arrivals.append(name, records(flagged, "delivery_id", "arrived_at", F.expr("broken != 0 AS bad")))
+        self.summaries.upsert(name, self._summed(self.arrivals.read_commit(name), batch.where("record_id IS NULL")))
+        complete = self.summaries.read_commit(name).where("due > 0 AND n_records >= due")
+        self.outcomes.upsert(name, self._outcomes(complete))
+
+    def _summed(self, arrivals: DataFrame, manifests: DataFrame) -> DataFrame:
+        """The summaries of the deliveries that these new records and manifests concern."""
+        counted = arrivals.selectExpr("delivery_id", "arrived_at AS last_arrival", "1 AS n_records", "int(bad) n_bad")
+        announced = manifests.selectExpr("delivery_id", "sender", "received_at", "declared_rows AS due")
+        news = counted.unionByName(announced, allowMissingColumns=True).withColumn("touched", F.lit(True))
+        return (
+            news.unionByName(self.summaries.read(news.select("delivery_id")), allowMissingColumns=True)
+            .groupBy("delivery_id")
+            .agg(
+                *[F.max(name).alias(name) for name in ("touched", "sender", "received_at", "due", "last_arrival")],
+                *[F.sum(name).alias(name) for name in ("n_records", "n_bad")],
+            )
+            .where("touched")
+        )
+
+    def _outcomes(self, complete: DataFrame) -> DataFrame:
+        overfull = complete.where("n_records > due").select("delivery_id", "due")
+        due_arrival = F.col("last_arrival")
+        if not overfull.isEmpty():
+            nearby = self.arrivals.read().where(within_span(overfull, "delivery_id"))
+            arrivals = lookup(nearby, overfull, ["delivery_id"], "inner")
+            placed = running_totals(arrivals, ["delivery_id"], ["arrived_at", "record_id"], {"place": F.lit(1)})
+            completing = placed.where("place = due").select("delivery_id", "arrived_at")
+            complete, due_arrival = complete.join(completing, "delivery_id", "left"), F.nvl("arrived_at", due_arrival)
+        outcome = F.expr("IF(n_bad = 0, 'clean', 'bad')")
+        return complete.withColumns({"completed_at": F.greatest("received_at", due_arrival), "outcome": outcome})
 
 
 def stream_delivery_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,37 +90,3 @@ def stream_delivery_completion(spark: SparkSession, data_dir: str, output_dir: s
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
     manifests = replay.inbox("deliveries", in_order_of="received_at")
     return replay.run(DeliveryCompletion(rows, manifests, DistributorRules.of(replay.tables), replay.folder))
-
-
-def _completed(events: DataFrame, touched: DataFrame) -> DataFrame:
-    """The outcomes of the touched deliveries that are complete."""
-    complete = materialize(summarize_for(touched, events, _progress).where("due > 0 AND n_records >= due"))
-    # Mostly the last record is the one that was due. Only overfull deliveries need their records in order.
-    overfull = complete.where("n_records > due").select("delivery_id", "due")
-    arrivals = events.where("record_id IS NOT NULL").select("delivery_id", "arrived_at", "record_id")
-    records = lookup(arrivals, overfull, ["delivery_id"], "inner").distinct()
-    due_arrivals = (
-        running_totals(records, ["delivery_id"], ["arrived_at", "record_id"], {"place": F.lit(1)})
-        .where("place = due")
-        .selectExpr("delivery_id", "arrived_at AS due_arrival")
-    )
-    return (
-        complete.join(events.where("sender IS NOT NULL").select("delivery_id", "sender", "received_at"), "delivery_id")
-        .join(due_arrivals, "delivery_id", "left")
-        .withColumn("completed_at", F.expr("greatest(received_at, coalesce(due_arrival, last_arrival))"))
-        .withColumn("outcome", F.expr("IF(n_bad = 0, 'clean', 'bad')"))
-    )
-
-
-def _progress(events: DataFrame) -> DataFrame:
-    """Per delivery: how many records are ``due``, how many came and were bad, and when the last one came."""
-    per_block = events.groupBy("delivery_id", block_of("record_id")).agg(
-        F.max("declared_rows").alias("due"),
-        F.max("arrived_at").alias("last_arrival"),
-        count_in_block("record_id").alias("n_records"),
-        count_in_block("record_id", "bad").alias("n_bad"),
-    )
-    return per_block.groupBy("delivery_id").agg(
-        *[F.max(name).alias(name) for name in ("due", "last_arrival")],
-        *[F.sum(name).alias(name) for name in ("n_records", "n_bad")],
-    )
