@@ -120,12 +120,21 @@ def value_ranges(rows: DataFrame, column: str, count: int) -> list[Column]:
 
     Together they cover every possible value, and each can be pushed down to a scan. No rows give no ranges.
     """
+    points = cut_points(rows, column, count)
+    return [] if points is None else ranges_between(rows, column, points)
+
+
+def cut_points(rows: DataFrame, column: str, count: int) -> list[str] | None:
+    """The values, as text, at which all but the last of the :func:`value_ranges` end; None without rows."""
     shares = [step / count for step in range(count + 1)]
     [(points,)] = rows.select(F.percentile_approx(column, shares).cast("array<string>")).collect()
-    if points is None:
-        return []
+    return points and list(dict.fromkeys(points[1:]))[:-1]
+
+
+def ranges_between(rows: DataFrame, column: str, points: Sequence[str]) -> list[Column]:
+    """Conditions for the ranges that some :func:`cut_points` make."""
     value = F.col(column)
-    cuts = [F.lit(point).cast(rows.schema[column].dataType) for point in list(dict.fromkeys(points[1:]))[:-1]]
+    cuts = [F.lit(point).cast(rows.schema[column].dataType) for point in points]
     reached = [F.lit(False), *[value <= cut for cut in cuts], F.lit(True)]
     return [~earlier & current for earlier, current in pairwise(reached)]
 

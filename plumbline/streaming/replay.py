@@ -1,12 +1,13 @@
 """Running a streaming job over stored tables, to backfill it or to check it against a batch run."""
 
-from itertools import zip_longest
+import json
+import uuid
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plumbline.operators.ordering import value_ranges
-from plumbline.sources.files import path_exists
+from plumbline.operators.ordering import cut_points, ranges_between
+from plumbline.sources.files import create_marker, list_names, move_folder, path_exists
 from plumbline.sources.tables import SCHEMAS, Tables
 from plumbline.sources.workspace import output_path
 from plumbline.streaming.runtime import Inbox, StreamJob
@@ -16,6 +17,7 @@ class Replay:
     """Feeds tables to a job's inboxes in a few instalments.
 
     The job is stopped after each instalment and restarted from its saved progress for the next.
+    A replay that was killed carries on when it is run again on the same folder and the same tables.
     """
 
     def __init__(
@@ -23,8 +25,6 @@ class Replay:
     ) -> None:
         self.tables = Tables(spark, data_dir)
         self.folder = output_path(spark, output_dir, name)
-        if path_exists(spark, self.folder):
-            raise FileExistsError(f"A second replay into {self.folder} would deliver every row again")
         self._instalments = instalments
         self._feeds: dict[Inbox, list[DataFrame]] = {}
 
@@ -32,15 +32,32 @@ class Replay:
         """An inbox that will receive all rows of a table, in rising ranges of a non-null column."""
         rows = self.tables[table]
         inbox = Inbox(self.tables.spark, f"{self.folder}/inbox/{table}", SCHEMAS[table])
-        ranges = value_ranges(rows, in_order_of, self._instalments) or [F.lit(True)]
+        ranges = ranges_between(rows, in_order_of, self._cut_points(table, in_order_of))
         self._feeds[inbox] = [rows.where(in_range) for in_range in ranges]
         return inbox
 
     def run(self, job: StreamJob) -> DataFrame:
-        """Deliver everything and return the job's final results."""
-        for instalment in zip_longest(*self._feeds.values()):
-            for inbox, rows in zip(self._feeds, instalment):
-                if rows is not None:
-                    inbox.land(rows)
+        """Deliver what hasn't landed yet and return the job's final results."""
+        spark, caught_up = self.tables.spark, False
+        for number in range(self._instalments):
+            due = {f"{inbox.path}/{number}": feed[number] for inbox, feed in self._feeds.items() if number < len(feed)}
+            missing = [folder for folder in due if not path_exists(spark, folder)]
+            for folder in missing:
+                # Written elsewhere first, an instalment lands whole or not at all.
+                prepared = f"{self.folder}/prepared/{uuid.uuid4().hex}"
+                due[folder].write.parquet(prepared)
+                move_folder(spark, prepared, folder)
+            if missing:
+                job.catch_up()
+                caught_up = True
+        if not caught_up:
             job.catch_up()
         return job.results()
+
+    def _cut_points(self, table: str, column: str) -> list[str]:
+        """Where the instalments end. The points are estimates, so a resumed replay takes those of the first."""
+        spark, folder = self.tables.spark, f"{self.folder}/cut_points/{table}"
+        if not list_names(spark, folder):
+            points = cut_points(self.tables[table], column, self._instalments) or []
+            create_marker(spark, f"{folder}/{quote(json.dumps(points), safe='')}")
+        return json.loads(unquote(list_names(spark, folder)[0]))

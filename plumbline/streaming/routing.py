@@ -1,51 +1,55 @@
 """Routing JSON messages as they arrive."""
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.jobs.distributors import DistributorRules, rule_numbers
 from plumbline.jobs.intake.formats import decode_messages
-from plumbline.sources.files import path_exists
-from plumbline.sources.literals import empty_table
+from plumbline.operators.ids import SeenIds
+from plumbline.sources.commits import AppendTable
 from plumbline.sources.tables import FILE_COLUMNS, text_schema
+from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
-from plumbline.streaming.runtime import Inbox, StreamJob
+from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
+
+ROUTES = ("accepted", "quarantined", "corrupt")
 
 _SCHEMA = f"message_id bigint, {text_schema(*FILE_COLUMNS)}, broken_rules array<int>, body string, route string"
 
 
 class MessageRouting(StreamJob):
-    """Writes each message exactly once to ``messages/route=accepted``, ``=quarantined`` or ``=corrupt``.
+    """Commits each message exactly once to ``messages/route=accepted``, ``=quarantined`` or ``=corrupt``.
 
-    Messages that aren't accepted keep their raw ``body``.
+    Messages that aren't accepted keep their raw ``body``. Of those that came before, one bit each is remembered.
     """
 
     def __init__(self, messages: Inbox, rules: DistributorRules, folder: str) -> None:
         super().__init__(messages.spark, folder)
         self.messages, self.rules = messages, rules
-        self.output = f"{folder}/messages"
+        self.seen = SeenIds(self.spark, f"{folder}/seen_messages", "message_id")
+        self.routes = {route: AppendTable(self.spark, f"{folder}/messages/route={route}", _SCHEMA) for route in ROUTES}
 
     def writer(self) -> DataStreamWriter:
-        decoded = decode_messages(_without_repeats(self.messages.stream().select("message_id", "body"), "message_id"))
-        sample = decode_messages(self.messages.landed().sample(fraction=0.1, seed=0))
-        routed = self.rules.flag(decoded, like=sample).select(
+        return for_each_batch(self.messages.stream().select("message_id", "body"), self._commit)
+
+    def results(self) -> DataFrame:
+        return reduce(DataFrame.union, [table.read() for table in self.routes.values()])
+
+    def _commit(self, name: str, batch: DataFrame) -> None:
+        decoded = materialize(decode_messages(self.seen.drop_seen(name, batch).distinct()))
+        routed = self.rules.flag(decoded).select(
             "message_id",
             *FILE_COLUMNS,
             F.when(~F.col("corrupt"), rule_numbers()).alias("broken_rules"),
             F.expr("IF(corrupt OR broken != 0, body, NULL) AS body"),
             F.expr("CASE WHEN corrupt THEN 'corrupt' WHEN broken != 0 THEN 'quarantined' ELSE 'accepted' END AS route"),
         )
-        return routed.writeStream.format("parquet").partitionBy("route").option("path", self.output)
-
-    def results(self) -> DataFrame:
-        if not path_exists(self.spark, self.output):
-            return empty_table(self.spark, _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self.output)
+        routed = materialize(routed)
+        for route, table in self.routes.items():
+            table.append(name, routed.where(F.col("route") == route))
 
 
 def stream_message_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,18 +61,3 @@ def stream_message_routing(spark: SparkSession, data_dir: str, output_dir: str |
     messages = replay.inbox("feed_messages", in_order_of="arrived_at")
     routed = replay.run(MessageRouting(messages, DistributorRules.of(replay.tables), replay.folder))
     return routed.select("message_id", "route", *FILE_COLUMNS, "broken_rules")
-
-
-def _without_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Let through only the first of the rows with the same integer ``key``, in whichever batches they come.
-
-    A streaming ``dropDuplicates`` has no map-side step, so a row that is repeated very often would
-    swamp one task. Repeats are therefore dropped within each Arrow batch before the shuffle.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

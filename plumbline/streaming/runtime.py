@@ -10,15 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumbline.operators.sizes import fixed_partitions
 
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -36,11 +27,7 @@ class Inbox:
     def stream(self) -> DataFrame:
         """The rows as they land."""
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path)
-
-    def landed(self) -> DataFrame:
-        """The rows that have landed so far, as a static table."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
@@ -62,12 +49,8 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any are given.
-
-        Spark fixes the number of state partitions at the first start, so size the session for the future.
-        """
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
-        settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(self.spark))
+        """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
+        settings = {"spark.sql.shuffle.partitions": str(fixed_partitions(self.spark))}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
         with _settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -80,8 +63,7 @@ class StreamJob(ABC):
 def for_each_batch(stream: DataFrame, commit: Callable[[str, DataFrame], None]) -> DataStreamWriter:
     """Hand each micro-batch to ``commit`` under a name that stays the same if the batch is run again.
 
-    The tables skip names they already have, which makes the effect exactly-once. Spark's own state
-    advances only as a batch is read, so for a stateful stream ``commit`` must read it even then.
+    The tables skip names they already have, which makes the effect exactly-once.
     """
     return stream.writeStream.foreachBatch(lambda batch, batch_id: commit(f"batch-{batch_id}", batch))
 

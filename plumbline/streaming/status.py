@@ -5,28 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.jobs.distributors import DistributorRules, flag_values
-from plumbline.operators.joins import Lookup, summarize_for
-from plumbline.operators.sizes import join_method
+from plumbline.operators.ids import SeenIds
+from plumbline.operators.joins import lookup
+from plumbline.operators.ordering import within_span
 from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.sources.tables import DISTRIBUTOR_ID
+from plumbline.sources.workspace import materialize
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
 _RECORD = f"{DISTRIBUTOR_ID} string, recorded_at timestamp_ntz, record_id bigint, bad boolean"
-_STATUS = (
-    f"{DISTRIBUTOR_ID} string, last_record_id bigint, last_clean_at timestamp_ntz, n_bad_since bigint, status string"
-)
+_TURN_TYPE = "struct<recorded_at: timestamp_ntz, record_id: bigint>"
+_STANDING = f"{DISTRIBUTOR_ID} string, last_clean {_TURN_TYPE}, last_bad {_TURN_TYPE}, n_bad bigint, status string"
 _TURN = "struct(recorded_at, record_id)"
 
 
 class DistributorStatus(StreamJob):
     """Counts each distributor's bad records since its last clean one, and suspends it at ``suspend_at``.
 
-    Records are ordered by ``recorded_at`` and ``record_id``, however they arrive. A late clean record
-    can fall anywhere among the bad ones, so these have to be kept. They are rows of a log, and not
-    per-key state that the house account would overflow. Each batch adds its bad records and one
-    clean record per distributor. Every ``prune_after`` batches the log drops what a clean record
-    has overtaken.
+    Records are ordered by ``recorded_at`` and ``record_id``, however they arrive. Mostly a batch and
+    the stored standings tell the new ones. But a late clean record can fall among the bad ones, so these
+    are kept, as rows of a log rather than per-key state that the house account would overflow. Only
+    then is the log read, and only for the time in question. Every ``prune_after`` commits it drops
+    what a clean record has overtaken, and the ids that aren't registered.
     """
 
     def __init__(
@@ -36,7 +37,8 @@ class DistributorStatus(StreamJob):
         self.rows, self.rules = rows, rules
         self.suspend_at, self.prune_after = suspend_at, prune_after
         self.log = AppendTable(rows.spark, f"{folder}/recent_records", _RECORD)
-        self.statuses = KeyedTable(rows.spark, f"{folder}/statuses", _STATUS, [DISTRIBUTOR_ID])
+        self.statuses = KeyedTable(rows.spark, f"{folder}/statuses", _STANDING, [DISTRIBUTOR_ID])
+        self.seen = SeenIds(rows.spark, f"{folder}/seen_records", "record_id")
 
     def writer(self) -> DataStreamWriter:
         flagged = flag_values(self.rows.stream().dropna(subset=[DISTRIBUTOR_ID, "recorded_at"]))
@@ -44,19 +46,49 @@ class DistributorStatus(StreamJob):
         return for_each_batch(events, self._commit)
 
     def results(self) -> DataFrame:
-        return self.statuses.read()
+        return self.statuses.read().selectExpr(
+            DISTRIBUTOR_ID,
+            "greatest(last_bad, last_clean).record_id AS last_record_id",
+            "last_clean.recorded_at AS last_clean_at",
+            "n_bad AS n_bad_since",
+            "status",
+        )
 
     def _commit(self, name: str, batch: DataFrame) -> None:
-        if (len(self.log.commit_names()) + 1) % self.prune_after:
-            self.log.append(name, _decisive(batch))
-        else:
-            self.log.replace(name, _decisive(batch.unionByName(_since_last_clean(self.log.read()))))
-
-        status = f"""CASE WHEN n_bad_since = 0 THEN 'ok'
-                          WHEN n_bad_since < {self.suspend_at} THEN 'watch'
-                          ELSE 'suspended' END"""
-        changes = _standings(self.log.read(), touched=self.log.read_commit(name)).withColumn("status", F.expr(status))
-        self.statuses.upsert(name, self.rules.registered(changes))
+        if name in self.statuses.commit_names():
+            return
+        self.log.append(name, _decisive(self.seen.drop_seen(name, batch)))
+        status = f"CASE WHEN n_bad = 0 THEN 'ok' WHEN n_bad < {self.suspend_at} THEN 'watch' ELSE 'suspended' END"
+        self.statuses.upsert(name, self._standings(self.log.read_commit(name)).withColumn("status", F.expr(status)))
+        if len(self.log.commit_names()) % self.prune_after == 0:
+            self.log.replace(f"{name}-pruned", _bad_since(self.log.read(), self.statuses.read()))
+
+    def _standings(self, added: DataFrame) -> DataFrame:
+        """The new standings of the registered distributors that these records concern."""
+        latest = added.groupBy(DISTRIBUTOR_ID).agg(F.expr(f"max({_TURN}) FILTER (WHERE NOT bad) AS new_clean"))
+        touched = materialize(
+            self.rules.registered(latest)
+            .join(self.statuses.read(added.select(DISTRIBUTOR_ID)), DISTRIBUTOR_ID, "left")
+            .withColumn("moved", F.expr("NOT greatest(new_clean, last_clean) <=> last_clean"))
+            .selectExpr(
+                DISTRIBUTOR_ID,
+                "greatest(new_clean, last_clean) AS last_clean",
+                "last_bad",
+                "IF(moved, 0, nvl(n_bad, 0)) AS n_bad",
+                "(moved AND last_bad > new_clean) IS TRUE AS recount",
+            )
+        )
+        bad, recounted = _bad_since(added, touched.where("NOT recount")), touched.where("recount")
+        if not recounted.isEmpty():
+            times = recounted.selectExpr("explode(array(last_clean.recorded_at, last_bad.recorded_at)) AS recorded_at")
+            in_question = within_span(times.union(added.select("recorded_at")), "recorded_at")
+            bad = bad.union(_bad_since(self.log.read().where(in_question), recounted))
+        return (
+            bad.selectExpr(DISTRIBUTOR_ID, f"{_TURN} AS last_bad", "1L AS n_bad")
+            .unionByName(touched, allowMissingColumns=True)
+            .groupBy(DISTRIBUTOR_ID)
+            .agg(*[F.max(turn).alias(turn) for turn in ("last_clean", "last_bad")], F.sum("n_bad").alias("n_bad"))
+        )
 
 
 def stream_distributor_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,31 +110,7 @@ def _decisive(events: DataFrame) -> DataFrame:
     )
 
 
-def _standings(log: DataFrame, touched: DataFrame) -> DataFrame:
-    """For the distributors in ``touched``: their last record, their last clean time, and the bad records since."""
-    last_clean = summarize_for(touched.select(DISTRIBUTOR_ID), log, _last_clean)
-    bad_since = (
-        Lookup(last_clean, [DISTRIBUTOR_ID], method=join_method(touched))
-        .join(log.where("bad"), "inner")
-        .where(f"last_clean IS NULL OR {_TURN} > last_clean")
-        .select(DISTRIBUTOR_ID, "recorded_at", "record_id")
-        .distinct()
-        .groupBy(DISTRIBUTOR_ID)
-        .agg(F.expr(f"max({_TURN}) AS last_bad"), F.expr("count(1) AS n_bad"))
-    )
-    return last_clean.join(bad_since, DISTRIBUTOR_ID, "left").selectExpr(
-        DISTRIBUTOR_ID,
-        "coalesce(last_bad, last_clean).record_id AS last_record_id",
-        "last_clean.recorded_at AS last_clean_at",
-        "coalesce(n_bad, 0) AS n_bad_since",
-    )
-
-
-def _since_last_clean(log: DataFrame) -> DataFrame:
-    """Each distributor's last clean record, if any, and all records after it."""
-    compared = Lookup(_last_clean(log), [DISTRIBUTOR_ID], method=join_method(log)).join(log, "inner")
-    return compared.where(f"last_clean IS NULL OR {_TURN} >= last_clean").drop("last_clean")
-
-
-def _last_clean(log: DataFrame) -> DataFrame:
-    return log.groupBy(DISTRIBUTOR_ID).agg(F.expr(f"max({_TURN}) FILTER (WHERE NOT bad) AS last_clean"))
+def _bad_since(records: DataFrame, standings: DataFrame) -> DataFrame:
+    """The bad records of the distributors in ``standings`` that come after their ``last_clean``."""
+    compared = lookup(records.where("bad"), standings.select(DISTRIBUTOR_ID, "last_clean"), [DISTRIBUTOR_ID], "inner")
+    return compared.where(f"last_clean IS NULL OR {_TURN} > last_clean").drop("last_clean")

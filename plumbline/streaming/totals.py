@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plumbline.functions.results import match_ratio
+from plumbline.functions.results import match_ratio, rule_result
 from plumbline.jobs.distributors import DistributorRules
 from plumbline.operators.ids import SeenIds
 from plumbline.sources.commits import AppendTable, KeyedTable
-from plumbline.sources.workspace import materialize
+from plumbline.sources.tables import FILE_COLUMNS
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
 
 class RuleTotals(StreamJob):
-    """Keeps the seventeen-rule report current. Repeats count, and the state is one row of counters."""
+    """Keeps the seventeen-rule report current. Repeats count, and the report itself is all the state."""
 
     def __init__(self, rows: Inbox, rules: DistributorRules, folder: str) -> None:
         super().__init__(rows.spark, folder)
@@ -24,16 +24,20 @@ class RuleTotals(StreamJob):
         )
 
     def writer(self) -> DataStreamWriter:
-        counts = self.rules.count(self.rows.stream(), like=self.rows.landed())
-        report = counts.where("n_total > 0").withColumn("ratio", match_ratio())
-        return for_each_batch(report, self._commit).outputMode("complete")
+        return for_each_batch(self.rows.stream().select(*FILE_COLUMNS), self._commit)
 
     def results(self) -> DataFrame:
         return self.report.read()
 
-    def _commit(self, name: str, report: DataFrame) -> None:
-        # Reading the batch is what advances the state, so it must happen even if the commit is skipped.
-        self.report.replace(name, materialize(report))
+    def _commit(self, name: str, batch: DataFrame) -> None:
+        totals = (
+            self.rules.count(batch)
+            .where("n_total > 0")
+            .unionByName(self.report.read(), allowMissingColumns=True)
+            .groupBy("rule_no")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_match").alias("n_match"))
+        )
+        self.report.replace(name, totals.withColumns({"ratio": match_ratio(), "result": rule_result()}))
 
 
 class HourlyQuality(StreamJob):

@@ -1,6 +1,7 @@
 """Streams reach the batch result in any order, with repeats across batches, and after dying mid-batch."""
 
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 
 import pytest
@@ -18,7 +19,7 @@ from plumbline.streaming.routing import MessageRouting
 from plumbline.streaming.runtime import Inbox, StreamJob
 from plumbline.streaming.status import DistributorStatus, stream_distributor_status
 from plumbline.streaming.totals import HourlyQuality, RuleTotals, stream_hourly_quality, stream_rule_totals
-from tests.support import assert_matches_sql, crash, query, rows_of
+from tests.support import Crash, assert_matches_sql, crash, query, rows_of, table_of
 
 N_BATCHES = 3
 
@@ -135,7 +136,27 @@ def test_messages_are_routed_once_and_keep_their_body_unless_accepted(feed, tmp_
     assert folders == {"route=accepted", "route=quarantined", "route=corrupt"}
 
 
-def test_a_replay_refuses_a_used_folder(spark, awkward_dir, tmp_path):
-    (tmp_path / "rule_totals").mkdir()
-    with pytest.raises(FileExistsError):
-        stream_rule_totals(spark, awkward_dir, str(tmp_path))
+def test_a_killed_replay_resumes_in_its_folder(feed, monkeypatch):
+    catch_up, lives = RuleTotals.catch_up, [True]
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(RuleTotals, "catch_up", lambda job: catch_up(job) if lives and lives.pop() else crash())
+        stream_rule_totals(feed.tables.spark, feed.tables.folder, feed.folder)
+    for _ in range(2):
+        feed.check(stream_rule_totals(feed.tables.spark, feed.tables.folder, feed.folder), stream_rule_totals)
+
+
+def test_rows_that_come_in_order_read_no_log(feed, monkeypatch):
+    spark, rows, manifests = feed.tables.spark, feed.inbox(), feed.inbox("deliveries")
+    rules = DistributorRules(table_of(spark, "distibutor_id string", [("D1",)]))
+    status = DistributorStatus(rows, rules, f"{feed.folder}/status")
+    completion = DeliveryCompletion(rows, manifests, rules, f"{feed.folder}/completion")
+    monkeypatch.setattr(status.log, "read", crash)
+    monkeypatch.setattr(completion.arrivals, "read", crash)
+    manifests.land(table_of(spark, SCHEMAS["deliveries"], [(1, "hub", None, datetime(2025, 1, 1), 2, None, None)]))
+    for record_id, state in (1, "PARIS"), (2, "OSLO"):
+        time = datetime(2025, 1, record_id)
+        rows.land(table_of(spark, rows.schema, [(record_id, 1, "D1", state, "F", "40", "1", time, time)]))
+        status.catch_up()
+        completion.catch_up()
+    assert rows_of(status.results()) == [("D1", 2, datetime(2025, 1, 1), 1, "watch")]
+    assert rows_of(completion.results()) == [(1, "hub", 2, 1, datetime(2025, 1, 2), "bad")]
