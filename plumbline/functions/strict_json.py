@@ -11,7 +11,8 @@ from plumbline.functions.text import sql_name
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": "1000000",
+    # Valid JSON stays valid however large it is.
+    **dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
     "columnNameOfCorruptRecord": "malformed",
 }
 

@@ -3,84 +3,37 @@
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import Lookup
 from plumbline.operators.sizes import join_method
 from plumbline.sources.workspace import materialize
 
-_MAX_GATHERED_VALUES = 500_000
-_RESULT = "n_values bigint, n_kept bigint, n_passes int, mean double, low double, high double"
 # Keeps a value that lies exactly on the limit, whichever way floating point errs.
 _SLACK = 1 + 1e-9
 
 
 def clip_outliers(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    deviations: float = 3,
-    max_passes: int = 20,
-    max_gathered: int = _MAX_GATHERED_VALUES,
+    rows: DataFrame, by: Sequence[str], value: str, deviations: float = 3, max_passes: int = 20
 ) -> DataFrame:
     """Per group: ``n_values``, ``n_kept``, ``n_passes`` and the ``mean``, ``low`` and ``high`` of what is kept.
 
     A pass discards for good the values that are more than ``deviations`` population standard
     deviations from the mean of those still kept. ``n_passes`` counts the passes that discard some.
-
-    A group of up to about ``max_gathered`` distinct values is reduced to their counts, which one task
-    takes through all passes. Groups with more stay distributed and cost one aggregation per pass.
+    Each pass is one aggregation, so a group may be of any size.
     """
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation can discard every value")
-    limit = deviations**2 * _SLACK
-    values = materialize(rows.select(*by, F.col(value).cast("double").alias("value")).dropna(subset="value"))
-    sizes = _moments(values, by, F.approx_count_distinct("value").alias("n_distinct"))
-    large = materialize(sizes.where(F.col("n_distinct") > max_gathered).drop("n_distinct"))
-    if large.isEmpty():
-        return _clip_gathered(values, by, limit, max_passes)
-
-    large_groups = Lookup(large.select(*by), by, null_safe=True)
-    small_results = _clip_gathered(large_groups.join(values, "left_anti"), by, limit, max_passes)
-    large_values = materialize(large_groups.join(values, "left_semi"))
-    return small_results.unionByName(_clip_distributed(large_values, large, by, limit, max_passes))
-
-
-def _clip_gathered(values: DataFrame, by: Sequence[str], limit: float, max_passes: int) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        # Sorted, the values add up to the same sums in every run.
-        ordered = group.sort_by("value")
-        kept, counts = ordered["value"].to_numpy(), ordered["count"].to_numpy()
-        n_values, n_passes = counts.sum(), 0
-        while n_passes < max_passes:
-            squares = (kept - np.average(kept, weights=counts)) ** 2
-            close = squares <= np.average(squares, weights=counts) * limit
-            if close.all():
-                break
-            kept, counts, n_passes = kept[close], counts[close], n_passes + 1
-        sizes = {"n_values": [n_values], "n_kept": [counts.sum()], "n_passes": [np.int32(n_passes)]}
-        limits = {"mean": [np.average(kept, weights=counts)], "low": kept[:1], "high": kept[-1:]}
-        return pa.table({name: group[name][:1] for name in by} | sizes | limits)
-
-    schema = StructType([*values.select(*by).schema, *StructType.fromDDL(_RESULT)])
-    return values.groupBy(*by, "value").count().groupBy(*by).applyInArrow(clip, schema)
-
-
-def _clip_distributed(
-    values: DataFrame, moments: DataFrame, by: Sequence[str], limit: float, max_passes: int
-) -> DataFrame:
-    unsettled = moments.selectExpr("*", "n_kept AS n_values", "n_kept AS n_before", "0 AS n_passes")
-    method = join_method(unsettled)
-    settled: list[DataFrame] = []
+    values = _with_offsets(rows.select(*by, F.col(value).alias("value")).dropna(subset="value"), by)
+    unsettled = materialize(_moments(values, by).selectExpr("*", "n_kept AS n_values", "0 AS n_passes"))
+    method, settled = join_method(unsettled), []
+    is_close = f"lowest = highest OR pow(offset - centre, 2) <= variance * {deviations**2 * _SLACK}"
     for number in range(1, max_passes + 1):
         kept = (
             Lookup(unsettled, by, null_safe=True, method=method)
             .join(values, "inner")
-            .where(f"value BETWEEN low AND high AND (low = high OR pow(value - mean, 2) <= variance * {limit})")
+            .where(f"offset BETWEEN lowest AND highest AND ({is_close})")
             .withColumn("n_before", F.col("n_kept"))
         )
         passes = F.expr(f"{number} - IF(n_kept = n_before, 1, 0)")
@@ -89,15 +42,26 @@ def _clip_distributed(
         unsettled = clipped.where("n_kept < n_before")
         if unsettled.isEmpty():
             break
-    return reduce(DataFrame.unionByName, settled, unsettled).drop("variance", "n_before")
+    groups = reduce(DataFrame.unionByName, settled, unsettled)
+    return groups.select(*by, "n_values", "n_kept", "n_passes", "mean", "low", "high")
+
+
+def _with_offsets(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each value's ``offset`` from its group's median, which keeps small differences of large decimals exact."""
+    values = materialize(values)
+    medians = materialize(values.groupBy(*by).agg(F.percentile_approx("value", 0.5, 100).alias("median")))
+    joined = Lookup(medians, by, null_safe=True).join(values, "inner")
+    return materialize(joined.selectExpr(*by, "double(value) AS value", "double(value - nvl(median, 0)) AS offset"))
 
 
-def _moments(values: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+def _moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by).agg(
         F.expr("count(1) AS n_kept"),
+        F.expr("avg(offset) AS centre"),
+        F.expr("var_pop(offset) AS variance"),
+        F.expr("min(offset) AS lowest"),
+        F.expr("max(offset) AS highest"),
         F.expr("avg(value) AS mean"),
-        F.expr("var_pop(value) AS variance"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
-        *more,
     )

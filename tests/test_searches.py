@@ -68,8 +68,7 @@ def test_a_day_is_covered_from_the_start_of_a_term_up_to_its_end(spark):
     ]
 
 
-@pytest.mark.parametrize("max_gathered", [1000, 5])
-def test_clipping_is_the_same_for_gathered_and_distributed_groups(spark, max_gathered):
+def test_clipping_equals_a_plain_loop(spark):
     random = Random(0)
     groups = {
         "never settles": [3.0**power for power in range(40)],
@@ -80,7 +79,7 @@ def test_clipping_is_the_same_for_gathered_and_distributed_groups(spark, max_gat
     }
     rows = [(group, value) for group, values in groups.items() for value in values]
     table = table_of(spark, "group string, pay double", rows)
-    limits = clip_outliers(table, ["group"], "pay", max_passes=4, max_gathered=max_gathered)
+    limits = clip_outliers(table, ["group"], "pay", max_passes=4)
     assert_same_rows(rows_of(limits), [(group, *clipped(values, 4)) for group, values in groups.items()])
 
 
