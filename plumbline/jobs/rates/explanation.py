@@ -20,7 +20,7 @@ def rate_difference_explanation(
     release is explained (``scope`` is ``release``), and so is each unequal book, as books are revised
     for reasons of their own. A ``condition`` is SQL on the trimmed key, like
     ``bt_cat = 'WARD' AND bench_year IN ('2023', '2024')``. ``n_keys`` and ``n_differing`` count what it
-    covers beyond the earlier steps.
+    covers beyond the earlier steps. Differences that are spread evenly get a null condition.
     """
     cells = (
         key_agreement(*releases(spark, data_dir), RATE_KEY, RATE_MEASURES, rounded_numbers_of)

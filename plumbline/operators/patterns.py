@@ -14,6 +14,8 @@ from plumbline.sources.workspace import materialize
 
 EVERYTHING = "TRUE"
 
+_EXPLAINS = "10 * n_differing >= n_total AND n_differing / n_keys >= least(1.5 * n_total / n_all_keys, 0.9)"
+
 
 def conditional_rules(
     rows: DataFrame,
@@ -90,6 +92,10 @@ def explain_differences(
     be far-reaching and above all precise; of equally good ones it picks the shortest. ``lift`` tells
     how many times more often its keys differ than the whole group's. A group is done when
     ``explained_share``, the share of its differences covered so far, reaches ``enough_percent``.
+
+    A condition has to cover a tenth of the differences, and to have a lift of 1.5 or else differ in
+    nine tenths of its keys. Where none does, a last step with a null condition counts what remains
+    unexplained.
     """
     cells = materialize(cells)
     totals = (
@@ -98,22 +104,22 @@ def explain_differences(
         .where("n_total > 0")
     )
     remaining = lookup(cells, totals.withColumn("n_open", F.col("n_total")), by, "inner", null_safe=True)
-    best_first = [F.expr("n_differing / (4 * n_keys + n_open)").desc(), F.length("condition"), F.col("condition")]
+    score = F.expr("n_differing / (4 * n_keys + n_open)")
+    best_first = [F.isnull("condition"), score.desc(), F.length("condition"), F.col("condition")]
+    n_left = F.expr("n_open - IF(condition IS NULL, 0, n_differing)")
 
     steps = []
     for step in range(1, max_steps + 1):
         candidates = (
-            remaining.withColumn("condition", F.explode(conditions))
+            remaining.withColumn("condition", F.explode(F.array_append(conditions, F.lit(None).cast("string"))))
             .groupBy(*by, "n_total", "n_all_keys", "n_open", "condition")
             .agg(F.sum("n_keys").alias("n_keys"), F.sum("n_differing").alias("n_differing"))
-            .where("n_differing > 0")
-        )
-        chosen = materialize(
-            first_per_group(candidates, by, best_first, 1).withColumn("n_left", F.expr("n_open - n_differing"))
+            .where(f"n_differing > 0 AND (condition IS NULL OR {_EXPLAINS})")
         )
+        chosen = materialize(first_per_group(candidates, by, best_first, 1).withColumn("n_left", n_left))
         steps.append(chosen.withColumn("step", F.lit(step)))
         if step < max_steps:
-            unfinished = chosen.where(f"100 * n_left > {100 - enough_percent} * n_total")
+            unfinished = chosen.where(f"condition IS NOT NULL AND 100 * n_left > {100 - enough_percent} * n_total")
             remaining = (
                 Lookup(unfinished.select(*by, "condition", "n_left"), by, null_safe=True)
                 .join(remaining, "inner", like=cells)

@@ -83,6 +83,16 @@ def test_planted_revisions_are_explained_by_their_conditions(spark, tmp_path):
     ]
 
 
+def test_evenly_spread_differences_stay_unexplained(spark, tmp_path):
+    keys = [[1, "GROUP", None, "WARD", str(line), str(year)] for line in range(6) for year in range(2019, 2025)]
+    tables = {
+        "rate_baseline": [[*key, *["0"] * 20] for key in keys],
+        "rate_candidate": [[*key, *[str((int(key[4]) + int(key[5])) % 2)] * 20] for key in keys],
+    }
+    explanation = rate_difference_explanation(spark, write_tables(tmp_path, tables))
+    assert rows_of(explanation, "step", "condition", "n_differing", "explained_share") == [(1, None, 18, 0.0)] * 2
+
+
 def test_explanations_are_sql_that_selects_the_counted_keys(spark, awkward_dir):
     baseline, candidate = releases(spark, awkward_dir)
     keys = baseline.union(candidate).select(*RATE_KEY).distinct()
