@@ -38,7 +38,7 @@ def segment_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        with_sender(sums, tables)
+        with_sender(sums, tables, summed=True)
         .cube("sender", "state")
         .agg(
             F.expr("elt(CAST(grouping_id() AS INT) + 1, 'sender_state', 'sender', 'state', 'total') AS grain"),

@@ -26,30 +26,30 @@ class ReportHistory:
         self.table = KeyedTable(spark, path, _SCHEMA, [*_REPORT_KEY, "rule_no"])
 
     def merge(self, deliveries: DataFrame, rows: DataFrame, rules: DistributorRules) -> None:
-        """Insert or replace the reports for which these deliveries are the latest.
+        """Verify these deliveries and :meth:`merge_counts`."""
+        own_rows = prefilter(rows.where(within_span(deliveries, "delivery_id")), deliveries.select("delivery_id"))
+        self.merge_counts(deliveries, materialize(rules.count(own_rows, ["delivery_id"])))
 
-        A delivery without rows or without a business day reports nothing. The winners are settled
-        from the manifests before anything is verified. A delivery can't beat itself, so merges may
-        be repeated and may come in any order.
+    def merge_counts(self, deliveries: DataFrame, counts: DataFrame) -> None:
+        """Insert or replace the reports for which these deliveries are the latest, given their rules' counts.
+
+        A delivery without rows or without a business day reports nothing. A delivery can't beat
+        itself, so merges may be repeated and may come in any order.
         """
-        rows = rows.where(within_span(deliveries, "delivery_id"))
         version = F.struct("received_at", "delivery_id")
         stored = self.table.read(deliveries.select(*_REPORT_KEY))
         standing = stored.where("rule_no = 0").select(*_REPORT_KEY, version.alias("standing"))
         winners = materialize(
             deliveries.where("business_date IS NOT NULL")
-            .join(rows.select("delivery_id").distinct(), "delivery_id", "left_semi")
+            .join(counts.where("rule_no = 0"), "delivery_id", "left_semi")
             .groupBy(*_REPORT_KEY)
             .agg(F.max(version).alias("latest"))
             .join(standing, _REPORT_KEY, "left")
             .where("standing IS NULL OR latest > standing")
             .select(*_REPORT_KEY, "latest.*")
         )
-        if winners.isEmpty():
-            return
-        winning_rows = prefilter(rows, winners.select("delivery_id"))
-        reports = rules.count(winning_rows, ["delivery_id"], like=rows).join(winners, "delivery_id")
-        self.table.upsert(f"merge-{len(self.table.commit_names())}", reports)
+        if not winners.isEmpty():
+            self.table.upsert(f"merge-{len(self.table.commit_names())}", counts.join(winners, "delivery_id"))
 
 
 def report_history_upsert(
@@ -58,12 +58,13 @@ def report_history_upsert(
     """Keep one report per sender and business day in ``report_history``; a later file replaces it.
 
     The table is founded on the original deliveries received before ``cutoff``. Re-sent and later
-    ones are then merged in.
+    ones are then merged in. The rows are verified once for both.
     """
     tables = Tables(spark, data_dir)
     deliveries, rows, rules = tables["deliveries"], tables["distributor_rows"], DistributorRules.of(tables)
     founding = F.isnull("replaces_id") & (F.col("received_at") < cutoff)
     history = ReportHistory(spark, output_path(spark, output_dir, "report_history"))
-    history.merge(deliveries.where(founding), rows, rules)
-    history.merge(deliveries.where(~founding), rows, rules)
+    counts = materialize(rules.count(rows, ["delivery_id"]))
+    history.merge_counts(deliveries.where(founding), counts)
+    history.merge_counts(deliveries.where(~founding), counts)
     return history.table.read().drop("received_at")

@@ -22,7 +22,7 @@ def sender_summary_export(spark: SparkSession, data_dir: str, output_dir: str |
     tables = Tables(spark, data_dir)
     tested = with_outcomes(tables["distributor_rows"], RULES, DistributorRules.of(tables).lists)
     per_delivery = tested.groupBy("delivery_id", *mask_columns(RULES)).count()
-    counts = count_outcomes(with_sender(per_delivery, tables, "inner"), RULES, "count", by=["sender"])
+    counts = count_outcomes(with_sender(per_delivery, tables, "inner", summed=True), RULES, "count", by=["sender"])
     results = describe(materialize(counts), DISTRIBUTOR)
 
     # The cost lies in the number of files and not in their size, so the partitions mustn't be coalesced.

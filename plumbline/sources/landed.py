@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.delimited import field_value, split_fields
 from plumbline.functions.text import fold_case, fold_name, sql_literal
 from plumbline.operators.joins import lookup
+from plumbline.operators.ordering import within_span
 from plumbline.sources.workspace import materialize
 
 _BLANK = "trim(line_text) = ''"
@@ -31,19 +32,23 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name in names
     ]
     lacking = " | ".join(f"IF({_position(at)} IS NULL, {1 << at}L, 0L)" for at in range(len(columns)))
-    header = F.transform(split_fields(fold_case("first.line_text")), field_value)
+    header = F.transform(split_fields(fold_case("line_text")), field_value)
     files = lines.groupBy("file_id").agg(
         F.expr(f"count_if({_BLANK}) AS n_blank"),
         F.expr(f"greatest(count_if(NOT {_BLANK}) - 1, 0) AS n_data"),
-        F.expr(f"min(struct(line_no, line_text)) FILTER (WHERE NOT {_BLANK}) AS first"),
+        F.expr(f"min(line_no) FILTER (WHERE NOT {_BLANK}) AS line_no"),
     )
+    # Aggregating the text itself would sort all lines. The few early ones are fetched afterwards instead.
+    files = materialize(files)
+    early_lines = lines.where(within_span(files, "line_no"))
     return materialize(
-        files.withColumn("header", F.coalesce(header, F.array()))
+        files.join(early_lines, ["file_id", "line_no"], "left")
+        .withColumn("header", F.coalesce(header, F.array()))
         .selectExpr(
             "file_id",
             "n_blank",
             "n_data",
-            "first.line_no AS header_no",
+            "line_no AS header_no",
             "header",
             "size(header) AS n_fields",
             f"size(filter(header, field -> (field IN ({', '.join(names)})) IS NOT TRUE)) AS n_unknown",

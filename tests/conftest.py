@@ -27,6 +27,12 @@ def sample_dir() -> str:
     return sample_tables("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Samples with nulls, repeated rows and repeated keys."""
+    return sample_tables("odd")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

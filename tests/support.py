@@ -2,14 +2,16 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,6 +110,25 @@ def plan_of(table: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that any thread collects, checkpoints or writes meanwhile."""
+    plans = []
+
+    def recording(action):
+        def record(table: DataFrame, *arguments, **options):
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+            return action(table, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty"):
+            patch.setattr(ClassicDataFrame, name, recording(getattr(ClassicDataFrame, name)))
+        patch.setattr(ClassicDataFrame, "write", property(recording(ClassicDataFrame.write.fget)))
+        yield plans
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows, nulls first. Floating-point values only break ties, as their last digits may differ."""
 
