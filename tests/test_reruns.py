@@ -5,12 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.jobs.curation.cleansing import repair
+from plumbline.jobs.curation.cleansing import cleanse_and_revalidate, repair
 from plumbline.jobs.curation.daily_metrics import DailyMetrics, incremental_daily_metrics
 from plumbline.jobs.curation.gates import publish_passing_deliveries, row_quarantine
 from plumbline.jobs.curation.master import DistributorMaster, distributor_master_upsert
-from plumbline.jobs.distributors import DistributorRules
-from plumbline.jobs.intake.formats import json_feed_validation
+from plumbline.jobs.curation.revalidation import SortedRecords, registry_change_revalidation
+from plumbline.jobs.distributors import DistributorRules, rule_numbers
+from plumbline.jobs.intake.formats import json_feed_validation, verified_export
 from plumbline.jobs.rates.release import rate_release_merge
 from plumbline.jobs.validation.backfill import DeliveryResults, resumable_delivery_validation
 from plumbline.jobs.validation.history import ReportHistory, report_history_upsert
@@ -103,6 +104,41 @@ def test_an_increment_counts_once(spark, tables, rules, tmp_path):
     assert_matches_sql(metrics.table.read(), definition_of(incremental_daily_metrics), tables.folder)
 
 
+def test_metrics_count_rows_that_are_stored_after_an_earlier_run(spark, tables, rules, tmp_path, monkeypatch):
+    rows, early = tables["distributor_rows"], f"{tmp_path}/early"
+    rows.where("arrived_at < '2025-01-25' AND record_id % 5 > 0").write.parquet(f"{early}/distributor_rows.parquet")
+    tables["distributor_registry"].write.parquet(f"{early}/distributor_registry.parquet")
+    incremental_daily_metrics(spark, early, str(tmp_path))
+
+    metrics = DailyMetrics(spark, f"{tmp_path}/daily_metrics")
+    monkeypatch.setattr(metrics.table, "replace", crash)
+    with pytest.raises(Crash):
+        metrics.load(rows.where("record_id % 2 = 0"), rules)
+    result = incremental_daily_metrics(spark, tables.folder, str(tmp_path))
+    assert_matches_sql(result, definition_of(incremental_daily_metrics), tables.folder)
+
+
+def test_a_changed_list_leaves_the_tables_as_a_fresh_split_would(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    changes = run_twice(registry_change_revalidation, tables, tmp_path)
+    assert set(rows_of(changes, "outcome")) == {("held",), ("recalled",), ("released",)}
+    terms = tables["distributor_registry"].where("valid_from <= '2025-03-01' AND nvl(valid_to > '2025-03-01', true)")
+    fresh = DistributorRules(terms).flag(tables["distributor_rows"]).distinct()
+    stored = SortedRecords(spark, f"{tmp_path}/sorted_records")
+    for table, belongs in (stored.clean.read(), "broken = 0"), (stored.quarantine.read(), "broken != 0"):
+        assert rows_of(table) == rows_of(fresh.where(belongs).withColumn("broken_rules", rule_numbers()), *table.columns)
+
+
+def test_repaired_and_exported_rows_can_be_read_back(spark, tables, tmp_path):
+    rows = tables["distributor_rows"]
+    cleanse_and_revalidate(spark, tables.folder, str(tmp_path))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/repaired_rows")) == rows_of(repair(rows))
+    results = verified_export(spark, tables.folder, str(tmp_path))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/export/rows")) == rows_of(rows)
+    report = spark.read.csv(f"{tmp_path}/export/report", header=True).collect()
+    assert [(rule_no, line.Result) for rule_no, line in enumerate(report)] == rows_of(results, "rule_no", "result")
+
+
 def test_the_master_survives_overlapping_repeated_and_interrupted_loads(spark, tables, rules, tmp_path, monkeypatch):
     rows, master = tables["distributor_rows"], DistributorMaster(spark, f"{tmp_path}/master")
     master.merge("late", rows.where("delivery_id >= 21"), rules)
