@@ -69,12 +69,13 @@ def similarity_classes(
     signed = signed.select("node", "digest", "copies", "sketch.*")
     signed = stored(signed.distinct(), "signatures")
 
-    tiles = _tiles(signed, similarity, block_size)
+    sharing = _in_shared_buckets(signed, similarity, block_size)
+    tiles = _tiles(sharing)
     places = tiles.drop("signature").schema
     pruned = stored(map_groups(tiles, _TILE, partial(_prune, similarity), places, ["is_high"]), "candidates")
-    wanted = pruned.groupBy("node").agg(F.collect_list(F.struct(*_TILE, "is_high")).alias("tiles")).join(signed, "node")
+    wanted = pruned.groupBy("node").agg(F.collect_list(F.struct(*_TILE, "is_high")).alias("tiles"))
     suspects = Sieve(pruned.select("node")).possible(texts.withColumnRenamed("doc_id", "node"), "node")
-    filled = wanted.join(suspects, ["node", "digest"]).dropDuplicates(["node", "digest"])
+    filled = wanted.join(sharing, "node").join(suspects, ["node", "digest"]).dropDuplicates(["node", "digest"])
     filled = filled.select(F.inline("tiles"), "node", "copies", "signature", "data")
     reports = map_groups(filled, _TILE, partial(_verify, similarity), "node long, root long, linked long", ["is_high"])
     reports = stored(reports, "link-reports")
@@ -102,8 +103,8 @@ def one_per_class(
     return kept.unionByName(rows.agg(F.min_by(F.struct("*"), F.sha2(utf8(text), 256)).alias("_row")).select("_row.*"))
 
 
-def _tiles(signed: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """Each node with its signature, once for every tile of every bucket that it shares with another node."""
+def _in_shared_buckets(signed: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """The nodes that share a bucket with another, each with the list of those ``buckets``."""
     width = similarity.band_values * VALUE_TYPE.itemsize
     bands = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1))))
     bands = bands.withColumn("bucket", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)))
@@ -112,9 +113,17 @@ def _tiles(signed: DataFrame, similarity: Similarity, block_size: int) -> DataFr
     shared = buckets.where("n_nodes > 1").selectExpr("bucket", "least(n_blocks, n_nodes) AS n_blocks")
     shared = stored(shared, "buckets")
 
-    sharing = Sieve(shared.select("bucket")).possible(bands.select("bucket", "band", "node", "signature"), "bucket")
+    # Signatures stay out of this join, or each would be shuffled once per band.
+    entries = stored(Sieve(shared.select("bucket")).possible(bands.select("bucket", "band", "node"), "bucket"), "bands")
+    listed = F.collect_list(F.struct("bucket", "band", "n_blocks")).alias("buckets")
+    lists = stored(lookup(entries, shared, ["bucket"], "inner").groupBy("node").agg(listed), "node-buckets")
+    return stored(Sieve(lists.select("node")).possible(signed, "node").join(lists, "node"), "sharing-nodes")
+
+
+def _tiles(sharing: DataFrame) -> DataFrame:
+    """Each node with its signature, once for every tile of each of its buckets."""
     return (
-        lookup(stored(sharing, "bands"), shared, ["bucket"], "inner")
+        sharing.select("node", "signature", F.inline("buckets"))
         .selectExpr("*", "pmod(xxhash64(node), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other")
         .selectExpr("*", "least(own, other) AS low_block", "greatest(own, other) AS high_block")
         .selectExpr(*_TILE, "own > other AS is_high", "node", "signature")
