@@ -95,7 +95,7 @@ def save_split(rows: DataFrame, path: str, by: str, names: Sequence[str]) -> dic
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -111,13 +111,13 @@ def count_entries(spark: SparkSession, folder: str) -> int:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name that isn't taken, creating the folders above it."""
-    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
     file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"Can't move {source} to {target}")
@@ -130,11 +130,12 @@ def _known_format(name: str) -> str:
 
 
 def _entries(spark: SparkSession, folder: str) -> Sequence:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return file_system.listStatus(location) if file_system.exists(location) else []
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as that knows it."""
     # PySpark has no file system API of its own; this is the Hadoop client that its readers use.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,6 +39,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job keeps its output ``name``: in ``output_dir`` or, without one, in a new shared folder."""
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else new_folder(spark, name)
