@@ -30,7 +30,7 @@ from plumbline.llm.minhash import VALUE_TYPE, ShingleSets, Similarity
 from plumbline.llm.ragged import chunks, expand
 from plumbline.llm.selection import without_ids
 from plumbline.llm.sieve import Sieve
-from plumbline.llm.staging import stored
+from plumbline.llm.staging import stored, stored_briefly
 from plumbline.operators.joins import lookup
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("signature", pa.binary())])
@@ -61,15 +61,14 @@ def similarity_classes(
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), utf8(text).alias("data")).dropna()
     texts = texts.withColumn("digest", F.unhex(F.sha2("data", 256)))
     sketch = bytes_udf(docs.sparkSession, similarity.sketch, _SKETCH)("data")
-    sketches = stored(texts.select("doc_id", "digest", sketch.alias("sketch")), "sketches")
+    with stored_briefly(texts.select("doc_id", "digest", sketch.alias("sketch")), "sketches") as sketches:
+        members = stored(sketches.groupBy("doc_id").agg(F.min("digest").alias("digest")), "members")
+        copies = members.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        nodes = stored(copies, "nodes")
+        own = nodes.join(sketches.withColumnRenamed("doc_id", "node"), ["node", "digest"])
+        with stored_briefly(own.select("node", "digest", "copies", "sketch.*").distinct(), "signatures") as signed:
+            sharing = _in_shared_buckets(signed, similarity, block_size)
 
-    members = stored(sketches.groupBy("doc_id").agg(F.min("digest").alias("digest")), "members")
-    nodes = stored(members.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "nodes")
-    signed = nodes.join(sketches.withColumnRenamed("doc_id", "node"), ["node", "digest"])
-    signed = signed.select("node", "digest", "copies", "sketch.*")
-    signed = stored(signed.distinct(), "signatures")
-
-    sharing = _in_shared_buckets(signed, similarity, block_size)
     tiles = _tiles(sharing)
     places = tiles.drop("signature").schema
     pruned = stored(map_groups(tiles, _TILE, partial(_prune, similarity), places, ["is_high"]), "candidates")

@@ -29,7 +29,7 @@ from plumbline.llm.batches import byte_chunks, map_batches, map_groups, share_li
 from plumbline.llm.bwt import repeated_starts
 from plumbline.llm.ragged import chunks, expand, run_starts
 from plumbline.llm.sieve import Sieve
-from plumbline.llm.staging import stored
+from plumbline.llm.staging import stored, stored_briefly
 from plumbline.operators.joins import join_on, lookup
 
 _HOME_BYTES = 2048
@@ -103,14 +103,14 @@ def _spans(pieces: DataFrame, length: int, grams: Sequence[int], anchor_bytes: i
 def _requests(pieces: DataFrame, length: int, gram: int, anchor_bytes: int) -> DataFrame:
     """The ``regions`` of each piece that may hold a repeat. A crowded anchor's segments get no home."""
     schema = _with_longs(pieces, "first", "n_windows", "anchor", "occurrences")
-    cut = stored(map_batches(pieces, partial(segments, length=length, gram=gram), schema), "segments")
+    segmented = map_batches(pieces, partial(segments, length=length, gram=gram), schema)
     # The smallest value names the same piece for all anchors that the same pieces share.
     stretch = F.shiftleft(F.xxhash64("piece"), 20) + F.expr(f"first DIV {_HOME_BYTES}")
-    is_searchable = F.sum(F.col("n_windows") + (length - 1)) <= anchor_bytes
-    home = F.when(is_searchable, F.min(stretch))
-    anchors = cut.groupBy("anchor").agg(F.sum("occurrences").alias("n"), home.alias("home"))
-    shared = stored(anchors.where("n > 1").drop("n"), "shared-anchors")
-    sharing = stored(Sieve(shared.select("anchor")).possible(cut.drop("occurrences"), "anchor"), "shared-segments")
+    home = F.when(F.sum(F.col("n_windows") + (length - 1)) <= anchor_bytes, F.min(stretch))
+    with stored_briefly(segmented, "segments") as cut:
+        anchors = cut.groupBy("anchor").agg(F.sum("occurrences").alias("n"), home.alias("home"))
+        shared = stored(anchors.where("n > 1").drop("n"), "shared-anchors")
+        sharing = stored(Sieve(shared.select("anchor")).possible(cut.drop("occurrences"), "anchor"), "shared-segments")
     homed = lookup(sharing, shared, ["anchor"], "inner").repartition("piece").distinct()
 
     # Along consecutive segments, the position and the count of windows so far advance alike.

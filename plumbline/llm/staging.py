@@ -1,8 +1,11 @@
 """Intermediate tables in shared storage."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from plumbline.sources.workspace import new_folder
+from plumbline.sources.workspace import new_folder, temporary_folder
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -10,7 +13,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the files are compressed and each reader takes only the columns it needs.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    return _through(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A large :func:`stored` table that is removed when the block ends, so store what is derived from it."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield _through(rows, folder)
+
+
+def _through(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
