@@ -1,8 +1,12 @@
 """The helpers that bound what is moved and held, at and beyond their bounds."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 from plumbline.llm import sieve, words
 from plumbline.llm.numbering import number_rows
 from plumbline.llm.selection import without_ids
+from plumbline.llm.staging import stored, stored_briefly
 from tests.support import rows_of
 
 
@@ -20,6 +24,13 @@ def test_too_many_keys_for_the_sieve_change_no_result(spark, monkeypatch):
     assert rows_of(without_ids(rows, rows.where("doc_id >= 3"))) == [(0,), (1,), (2,)]
 
 
+def test_only_the_briefly_stored_table_is_removed(spark):
+    with stored_briefly(spark.range(3), "brief") as brief:
+        file, derived = Path(urlparse(brief.inputFiles()[0]).path), stored(brief.where("id > 1"), "lasting")
+        assert file.exists()
+    assert not file.exists() and rows_of(derived) == [(2,)]
+
+
 def test_memo_stays_bounded(monkeypatch):
     monkeypatch.setattr(words, "_MAX_REMEMBERED", 8)
     memo = words.Memo(str.upper)
