@@ -23,6 +23,7 @@ from plumbline.functions.text import sql_name
 _MANTISSA = r"\A[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN = _MANTISSA + r"[ \t]*+\z"
 _SCIENTIFIC = _MANTISSA + r"[eE][+-]?+[0-9]++[ \t]*+\z"
+NUMBER_PATTERN = f"{_PLAIN}|{_SCIENTIFIC}"
 _DIGITS = r"\A[0-9]{1,10}+\z"
 # Comma-joined texts, none of them empty, that Spark's cast reads or refuses just as we would.
 _CASTABLE = r"\A(?:[-.0-9]++(?:,|[eE][+-]?+0?[0-9],))*+\z"
@@ -107,7 +108,7 @@ def each_sql(read: Callable[[str], str], texts: Iterable[str]) -> str:
 
 
 def _double_sql(text: str) -> str:
-    return f"IF({text} RLIKE r'{_PLAIN}|{_SCIENTIFIC}', TRY_CAST({text} AS DOUBLE), NULL)"
+    return f"IF({text} RLIKE r'{NUMBER_PATTERN}', TRY_CAST({text} AS DOUBLE), NULL)"
 
 
 def _typed_or(read: Callable[[str], str], table: DataFrame, name: str) -> Column:

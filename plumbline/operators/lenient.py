@@ -2,23 +2,41 @@
 
 Spark settles implicit casts, and whether an operation may raise, when it analyses an expression.
 It is therefore enough to analyse it in a copy of the session that has ANSI mode off. The caller's
-session is never changed, so other queries and threads are not affected.
+session is never changed, so other queries and threads are not affected. PySpark has no call that
+hands a plan from one session to another, hence the JVM objects.
 """
 
 from pyspark.sql import DataFrame
 
-_ANSI = "spark.sql.ansi.enabled"
+from plumbline.functions.numbers import NUMBER_PATTERN
 
+_NUMERIC_TYPES = ("integer", "long", "double")
 
-def select_leniently(rows: DataFrame, *expressions: str) -> DataFrame:
-    """``selectExpr`` as without ANSI mode: ``AGE < 15`` is true for the text ``14.9`` and null for ``forty``."""
-    own = rows.sparkSession._jsparkSession
-    lenient = own.cloneSession()
-    lenient.conf().set(_ANSI, "false")
-    return _in_session(_in_session(rows, lenient).selectExpr(*expressions), own)
 
+def with_lenient_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a column as without ANSI mode: ``AGE < 15`` is true for the text ``14.9`` and null for ``forty``."""
+    spark = rows.sparkSession
+    jvm, lenient = spark._jvm, spark._jsparkSession.cloneSession()
+    lenient.conf().set("spark.sql.ansi.enabled", "false")
+    in_session = jvm.org.apache.spark.sql.classic.Dataset.ofRows
+    copy = DataFrame(in_session(lenient, rows._jdf.queryExecution().analyzed()), spark)
+    plan = copy.selectExpr("*", f"{sql} AS {name}")._jdf.queryExecution().analyzed()
+    columns = plan.projectList()
+    if "cast(" in columns.last().toString():
+        columns = columns.dropRight(1).appended(_casting_numbers_only(columns.last(), jvm))
+        plan = plan.copy(columns, plan.child())
+    return DataFrame(in_session(spark._jsparkSession, plan), spark)
 
-def _in_session(rows: DataFrame, jvm_session) -> DataFrame:
-    # PySpark has no call that hands a plan from one session to another.
-    spark, plan = rows.sparkSession, rows._jdf.queryExecution().analyzed()
-    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(jvm_session, plan), spark)
+
+def _casting_numbers_only(expression, jvm):
+    """The expression with a filter before each cast of text, which alone would take ``.``, ``1d`` or ``NaN``."""
+    children = expression.children()
+    inputs = [_casting_numbers_only(children.apply(at), jvm) for at in range(children.size())]
+    if not inputs:
+        return expression
+    is_numeric_cast = expression.nodeName() == "Cast" and expression.dataType().typeName() in _NUMERIC_TYPES
+    if is_numeric_cast and inputs[0].dataType().typeName() == "string":
+        catalyst = jvm.org.apache.spark.sql.catalyst
+        literals = map(catalyst.parser.CatalystSqlParser().parseExpression, (f"r'{NUMBER_PATTERN}'", "0"))
+        inputs = [catalyst.expressions.RegExpExtract(inputs[0], *literals)]
+    return expression.withNewChildren(jvm.PythonUtils.toSeq(inputs))

@@ -12,9 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.results import computed_once
 from plumbline.functions.text import unused_name
 from plumbline.operators.joins import ValueList
-from plumbline.operators.lenient import select_leniently
+from plumbline.operators.lenient import with_lenient_column
 from plumbline.operators.readings import bind_readings, can_read, field_of
 from plumbline.plans.conditions import ReadAs, Reading
 from plumbline.plans.rules import Rule
@@ -123,9 +124,10 @@ def _with_bits(rows: DataFrame, rules: Sequence[Rule | None], sql_of: Mapping[Re
             mask, broken, uncovered = _bits(rule_no, masks)
             bits = f"IF({rule.condition.bound_sql(sql_of)}, 0L, {broken}L)"
             terms[mask].append(f"IF({rule.scope.bound_sql(sql_of)}, {bits}, {uncovered}L)" if rule.scope else bits)
-    select = select_leniently if any(rule and rule.free_sql for rule in rules) else type(rows).selectExpr
+    has_free_sql = any(rule and rule.free_sql for rule in rules)
     for mask, bits in terms.items():
-        # A generator keeps the optimizer from copying the tests into later filters on the mask.
-        rows = select(rows, "*", f"explode(array({' | '.join([mask, *bits])})) AS {mask}_new")
-        rows = rows.drop(mask).withColumnRenamed(f"{mask}_new", mask)
+        outcomes, working = " | ".join([mask, *bits]), f"{mask}_lenient"
+        if has_free_sql:
+            rows, outcomes = with_lenient_column(rows, working, outcomes), working
+        rows = rows.withColumn(mask, computed_once(F.expr(outcomes))).drop(working)
     return rows

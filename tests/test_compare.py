@@ -73,7 +73,8 @@ def test_numbers_of_any_magnitude_are_rounded_and_compared(spark):
 
 def test_each_measure_is_compared_in_its_own_type(spark):
     schema = "key string, code string, count bigint, share double"
-    left, right = table_of(spark, schema, [("k", "07", 2**53, 0.5)]), table_of(spark, schema, [("k", "7", 2**53 + 1, 0.5)])
+    left = table_of(spark, schema, [("k", "07", 2**53, 0.5)])
+    right = table_of(spark, schema, [("k", "7", 2**53 + 1, 0.5)])
     found = differences(left, right, ["key"], ["code", "count", "share"])
     assert rows_of(found.where("NOT in_left"), "measure", "value") == [("code", "7"), ("count", str(2**53 + 1))]
     compared = compare_tables(left, right, ["key"], ["count", "share"])

@@ -105,7 +105,8 @@ def test_a_quoted_line_break_adds_no_row(validate, tmp_path):
 @pytest.mark.parametrize("last_note", ["fine", '"quoted"', '"also open'])
 def test_an_unclosed_quote_is_a_read_error(validate, tmp_path, caplog, last_note):
     # The quotes are broken on purpose.
-    deliver(tmp_path, HEADER.strip() + ',NOTE\nD2,INDIA,M,12,0,"open\n' + "D9,x,x,x,x,\n" * 50 + f"D9,,,,,{last_note}\n")
+    later_rows = "D9,x,x,x,x,\n" * 50 + f"D9,,,,,{last_note}\n"
+    deliver(tmp_path, HEADER.strip() + ',NOTE\nD2,INDIA,M,12,0,"open\n' + later_rows)
     with pytest.raises(UnclosedQuoteError):
         validate()
     assert "Failed to read" in caplog.text and not list(tmp_path.glob("*/*_VALIDATION"))
@@ -121,8 +122,9 @@ def test_rules_in_free_sql_read_dirty_numbers_in_an_ansi_session(spark, validate
     rules = [(rule, satisfies(rule.condition.wording, rule.label)) for rule in distributor_suite(["D1", "D2"]).rules]
     free = [as_sql.where(rule.scope.wording) if rule.scope else as_sql for rule, as_sql in rules]
     register_suite(Suite.of("FREE", [*free, satisfies("SALARY / AGE > 1", "SALARY should be above the age")]))
+    dirty = "D1,PARIS,F,14.9,10\nD1,PARIS,F,forty,n/a\nD1,PARIS,F,100.5,-1\nD2,INDIA,M,0,0\n"
     for name in ("DISTRIBUTOR", "FREE"):
-        deliver(tmp_path, VALID + "D1,PARIS,F,14.9,10\nD1,PARIS,F,forty,n/a\nD1,PARIS,F,100.5,-1\nD2,INDIA,M,0,0\n", name)
+        deliver(tmp_path, VALID + dirty, name)
     columns = "rule_no", "n_rows", "n_match"
     assert rows_of(validate(configuration(fileName="FREE")), *columns) == [*rows_of(validate(), *columns), (17, 6, 1)]
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"

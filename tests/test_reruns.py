@@ -124,9 +124,10 @@ def test_a_changed_list_leaves_the_tables_as_a_fresh_split_would(spark, sample_d
     assert set(rows_of(changes, "outcome")) == {("held",), ("recalled",), ("released",)}
     terms = tables["distributor_registry"].where("valid_from <= '2025-03-01' AND nvl(valid_to > '2025-03-01', true)")
     fresh = DistributorRules(terms).flag(tables["distributor_rows"]).distinct()
+    fresh = fresh.withColumn("broken_rules", rule_numbers())
     stored = SortedRecords(spark, f"{tmp_path}/sorted_records")
     for table, belongs in (stored.clean.read(), "broken = 0"), (stored.quarantine.read(), "broken != 0"):
-        assert rows_of(table) == rows_of(fresh.where(belongs).withColumn("broken_rules", rule_numbers()), *table.columns)
+        assert rows_of(table) == rows_of(fresh.where(belongs), *table.columns)
 
 
 def test_repaired_and_exported_rows_can_be_read_back(spark, tables, tmp_path):

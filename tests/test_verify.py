@@ -141,6 +141,12 @@ def test_columns_may_be_named_like_working_columns(either_spark, by):
     assert counts_of(results) == [(3000, 2999, "Failure"), *[(3000, 3000, "Success")] * 10]
 
 
+def test_free_sql_reads_only_real_numbers_from_text(spark):
+    rows = table_of(spark, "v string", [(text,) for text in (".", "1d", "-Infinity", "1\n", "NaN", " 1.9", "1e0")])
+    rules = [satisfies(sql, "v") for sql in ("v BETWEEN 0 AND 1", "v < 2.0", "v = 'NaN' OR v + 1 < 2.5")]
+    assert [n_match for _, n_match, _ in counts_of(verify(rows, Suite.of("TEXT", rules)))] == [1, 2, 2]
+
+
 def test_a_group_named_like_a_result_column_is_refused(spark):
     with pytest.raises(ValueError, match="file_name"):
         verify(spark.range(1).toDF("file_name"), Suite.of("FILES", [complete("file_name")]), by=["file_name"])
