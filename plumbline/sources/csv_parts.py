@@ -4,7 +4,7 @@ Left to itself, Spark's reader applies one file's header to all files by positio
 told in advance whether values hold line breaks: if not, such a value makes a phantom row, and if so,
 an unclosed quote silently swallows the rest of the file and no file is split between tasks.
 
-So the lines are surveyed first, without being parsed. Files are then read under their own header,
+So the lines are inspected first, without being parsed. Files are then read under their own header,
 in splits unless they really quote a line break.
 """
 
