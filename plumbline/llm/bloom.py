@@ -24,6 +24,10 @@ from plumbline.llm.staging import stored
 _MIN_BITS_PER_KEY = 10
 
 
+class CascadeTooLarge(ValueError):
+    """The cascade of a list doesn't fit the memory allowed for it."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """One level of a cascade. Levels differ in their seed, so their mistakes are independent."""
@@ -66,7 +70,7 @@ class Cascade:
         """Build the cascade for two tables with a binary ``key`` column, in which keys may repeat.
 
         It takes about 2 ln(universe / listed) + 20 bits per listed key. A list that needs more than
-        ``max_bytes`` is refused before anything of that size is collected or broadcast.
+        ``max_bytes`` raises :class:`CascadeTooLarge` before anything of that size is collected or broadcast.
         """
         listed = stored(listed.select("key").distinct(), "listed-keys")
         n_keys = listed.count()
@@ -79,7 +83,7 @@ class Cascade:
         while n_keys:
             n_words = math.ceil(n_keys * bits_per_key / 64)
             if 8 * n_words + sum(level.words.nbytes for level in levels) > max_bytes:
-                raise ValueError(f"The cascade of this list takes more than {max_bytes} bytes")
+                raise CascadeTooLarge(f"The cascade of this list takes more than {max_bytes} bytes")
             levels.append(BloomFilter.of(held, n_words, round(bits_per_key * math.log(2)), seed=len(levels)))
             passed = cls((levels[-1],)).members(listed.sparkSession, F.array("key"))
             mistakes = others.where(F.size(passed) > 0)

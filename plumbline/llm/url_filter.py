@@ -4,14 +4,16 @@ A URL is turned into the few keys under which a fitting entry could be listed: e
 host with each beginning of its path, at the lengths that the lists use. The keys of all pages are
 the universe of a :mod:`~plumbline.llm.bloom` cascade, which then answers exactly, in a few bytes per
 entry. Pages are judged where they are read, so a host with most of the pages costs nothing extra.
+Only lists whose cascade is too large to broadcast are joined instead, with the same verdicts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.text import fold_case, unused_name
-from plumbline.llm.bloom import Cascade
+from plumbline.llm.bloom import Cascade, CascadeTooLarge
 from plumbline.llm.staging import stored
+from plumbline.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
 _BLOCKED_HOST = "host"
@@ -39,8 +41,8 @@ def judge_urls(
 
     A null path in a rule is empty; entries without a host or a known verdict fit nothing. Repeated
     entries count once, repeated pages stay repeated, and any of the tables may be empty. ``pages``
-    is read three times and has to give the same URLs each time. The broadcast cascade takes at most
-    ``max_bytes``, by default enough for some 25 million entries.
+    is read up to five times and has to give the same URLs each time. The broadcast cascade takes at most
+    ``max_bytes``, by default enough for some 25 million entries. Longer lists cost a shuffle of the pages.
     """
     entries = _entries(rules, blocked_hosts)
     # A shape is a kind with two lengths, so shapes are few however long the lists are.
@@ -57,18 +59,34 @@ def judge_urls(
     )
     keys = F.array(*possible).cast("array<binary>")
     listed = entries.select(_key("kind", "host", "path").alias("key"))
-    cascade = Cascade.build(listed, located.select(F.explode(keys).alias("key")), max_bytes)
-
     fitting = unused_name("_fitting", located.columns)
+    try:
+        cascade = Cascade.build(listed, located.select(F.explode(keys).alias("key")), max_bytes)
+    except CascadeTooLarge:
+        matched = _joined(located, keys, listed, max(length for _, _, length in shapes), fitting)
+    else:
+        matched = located.withColumn(fitting, cascade.members(pages.sparkSession, keys))
+
     best = F.array_max(F.filter(fitting, lambda entry: entry.kind != _BLOCKED_HOST))
     verdict = F.coalesce(best.kind, F.when(F.size(fitting) > 0, BLOCK).otherwise(ALLOW))
     return (
-        located.withColumn(fitting, F.transform(cascade.members(pages.sparkSession, keys), _entry))
+        matched.withColumn(fitting, F.transform(fitting, _entry))
         .withColumns({"rule": best.rule, "verdict": verdict})
         .drop(fitting)
     )
 
 
+def _joined(located: DataFrame, keys: Column, listed: DataFrame, path_length: int, fitting: str) -> DataFrame:
+    """Add the column ``fitting``, each page's listed keys. Pages alike up to ``path_length`` are looked up once."""
+    stem, beginning = unused_name("_stem", located.columns), F.left("path", F.lit(path_length))
+    asked = stored(located.select("host", beginning.alias("path")).distinct(), "url-stems")
+    hits = lookup(asked.withColumn("key", F.explode(keys)), listed.distinct(), ["key"], "left_semi")
+    # A stem has at most one key of each shape.
+    found = hits.groupBy("host", F.col("path").alias(stem)).agg(F.collect_list("key").alias(fitting))
+    matched = lookup(located.withColumn(stem, beginning), stored(found, "listed-stems"), ["host", stem])
+    return matched.withColumn(fitting, F.coalesce(fitting, F.array())).drop(stem)
+
+
 def _entries(rules: DataFrame, blocked_hosts: DataFrame | None) -> DataFrame:
     entries = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select("verdict", "host", F.coalesce("path", F.lit("")))
     if blocked_hosts is not None:

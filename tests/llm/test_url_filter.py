@@ -32,15 +32,27 @@ CASES = [
 ]
 
 
-def test_hand_written_cases(spark):
-    pages = table_of(spark, "url string", [case[:1] for case in CASES])
-    pages = pages.withColumns({"host": F.lit(1), "rule": F.lit(1)})
+def judge_cases(spark, cases: list[tuple], **options):
+    pages = table_of(spark, "url string", [case[:1] for case in cases])
+    pages = pages.withColumns({name: F.lit(1) for name in ("host", "rule", "_stem", "_fitting")})
     rules = table_of(spark, RULE_COLUMNS, [*URL_RULES, *URL_RULES, (None, "/", "block"), ("org", "/", None)])
-    judged = judge_urls(pages, rules, table_of(spark, "host string", [("SPAM.org",), ("spam.com",), (None,)]))
+    return judge_urls(pages, rules, table_of(spark, "host string", [("SPAM.org",), ("spam.com",), (None,)]), **options)
+
+
+def test_hand_written_cases(spark):
+    judged = judge_cases(spark, CASES)
     assert rows_of(judged, "url", "host", "path", "rule", "verdict") == in_order(CASES)
     assert "Join" not in plan_of(judged)
 
 
+def test_lists_too_long_for_a_cascade_give_the_same_verdicts(either_spark):
+    cases = CASES + CASES[3:4] * 2000
+    judged = judge_cases(either_spark, cases, max_bytes=0)
+    assert rows_of(judged, "url", "host", "path", "rule", "verdict") == in_order(cases)
+    assert judged.dtypes == judge_cases(either_spark, []).dtypes
+    assert rows_of(judge_cases(either_spark, [], max_bytes=0)) == []
+
+
 def test_sample_equals_the_join_in_sql(spark):
     folder = sample_tables("sf0.1")
     assert_matches_sql(url_verdicts(spark, folder), definition_of(url_verdicts), folder)
