@@ -1,58 +1,42 @@
-"""Jobs on a handful of made-up rows, against results worked out by hand."""
+"""Jobs on a handful of made-up rows, against results worked out by hand.
 
-from datetime import date, datetime
+The selected cases run a few at a time, each in a session of its own, and each test waits for its case.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from plumbline.jobs.catalog import all_jobs
 from tests.awkward import write_tables
-from tests.support import rows_of
-
-EARLY, LATE = datetime(2025, 1, 10), datetime(2025, 2, 20)
-TABLES = {
-    "distributor_rows": [
-        (1, 1, "OLD", "PARIS", "F", "40", "100", EARLY, EARLY),
-        (1, 1, "OLD", "PARIS", "F", "40", "100", EARLY, EARLY),
-        (2, 1, "NEW", "INDIA", "M", "14.9", "5", EARLY, LATE),
-        (3, 2, "NEW", "INDIA", "M", "30", "99999999999", None, LATE),
-        (4, 9, "NONE", "paris", "F", "50", "7", LATE, LATE),
-    ],
-    "deliveries": [
-        (1, "hub", date(2025, 1, 9), EARLY, 2, None, None),
-        (2, "hub", date(2025, 1, 9), LATE, 3, 1, None),
-        (3, "hub", date(2025, 1, 9), datetime(2025, 2, 21), 1, 2, None),
-    ],
-    "distributor_registry": [("OLD", date(2024, 1, 1), date(2025, 3, 1)), ("NEW", date(2025, 3, 1), None)],
-}
-# For each job, a condition that selects some of its rows, and those rows.
-EXPECTED = {
-    "delivery_count_gate": (
-        "true",
-        [(1, 2, 3, 2, "complete"), (2, 3, 1, 1, "short"), (3, 1, 0, 0, "empty"), (9, None, 1, 1, "no_manifest")],
-    ),
-    "incremental_daily_metrics": (
-        "rule_no = 0",
-        [
-            (None, 0, 1, 1, "Success", 1, 1),
-            (EARLY.date(), 0, 2, 2, "Success", 3, 3),
-            (LATE.date(), 0, 1, 0, "Failure", 4, 3),
-        ],
-    ),
-    "report_history_upsert": (
-        "rule_no >= 15",
-        [("hub", date(2025, 1, 9), 15, 2, 1, 1, "Success"), ("hub", date(2025, 1, 9), 16, 2, 0, 0, "Failure")],
-    ),
-    "registry_change_revalidation": (
-        "true",
-        [(1, 1, "OLD", [0], "recalled"), (2, 1, "NEW", [16], "held"), (3, 2, "NEW", [], "released")],
-    ),
-    "typed_load_reconciliation": ("result = 'Failure'", [(1, "age", 1, 1, "Failure"), (2, "salary", 1, 1, "Failure")]),
-    "clipped_salary_limits": ("true", [("hub", 2, 2, 0, 52.5, 5.0, 100.0)]),
-    "stream_rule_totals": ("rule_no IN (4, 16)", [(4, 5, 4, 0.8, "Failure"), (16, 1, 0, 0.0, "Failure")]),
+from tests.examples import history, intake, loads, orders, rate_book, records, releases
+from tests.support import assert_same_rows, rows_of
+
+JOBS = all_jobs()
+EXAMPLES = {
+    module.__name__.rpartition(".")[2]: module
+    for module in (records, history, intake, loads, orders, releases, rate_book)
 }
+CASES = [(example, name) for example, module in EXAMPLES.items() for name in module.EXPECTED]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+    folders = {name: write_tables(tmp_path_factory.mktemp(name), module.TABLES) for name, module in EXAMPLES.items()}
+
+    def run(example: str, name: str) -> list[tuple]:
+        condition, _ = EXAMPLES[example].EXPECTED[name]
+        return rows_of(JOBS[name](spark.newSession(), folders[example]).where(condition))
+
+    test = test_job_gives_the_rows_worked_out_by_hand.__name__
+    cases = [item.callspec.params for item in request.session.items if item.originalname == test]
+    pool = ThreadPoolExecutor(max_workers=8)
+    yield {(case["example"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_job_gives_the_rows_worked_out_by_hand(spark, tmp_path, name):
-    condition, expected = EXPECTED[name]
-    assert rows_of(all_jobs()[name](spark, write_tables(tmp_path, TABLES)).where(condition)) == expected
+@pytest.mark.parametrize(("example", "name"), CASES)
+def test_job_gives_the_rows_worked_out_by_hand(results, example, name):
+    _, expected = EXAMPLES[example].EXPECTED[name]
+    assert_same_rows(results[example, name].result(), expected)
