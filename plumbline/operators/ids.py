@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators.joins import lookup
-from plumbline.operators.ordering import within_span
 from plumbline.sources.commits import KeyedTable
 from plumbline.sources.workspace import materialize
 
@@ -66,8 +65,7 @@ class SeenIds:
         return lookup(in_blocks, repeats, ["_block"]).where(is_new).drop("_block", "_repeated")
 
     def _merged(self, blocks: DataFrame) -> DataFrame:
-        earlier = self.table.read(blocks.select("_block")).where(within_span(blocks, "_block"))
-        known = blocks.join(earlier, "_block", "left").fillna(0, ["seen"])
+        known = blocks.join(self.table.read(blocks.select("_block")), "_block", "left").fillna(0, ["seen"])
         return known.selectExpr("_block", "bits | seen AS seen", "bits & seen AS repeated")
 
 

@@ -6,16 +6,23 @@ one small total per slice between them.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from heapq import nlargest
 from itertools import pairwise
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from plumbline.operators.joins import join_on, lookup
 from plumbline.sources.workspace import materialize
 
 _BANDS_PER_DOUBLING = 8
 _CHUNK_ROWS = 50_000
+_MAX_LISTED_VALUES = 64
+_MAX_GAPS = 15
+_GAP_CELLS = 1024
 
 
 def running_totals(
@@ -148,6 +155,30 @@ def within_span(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(*[F.lit(end).cast(rows.schema[column].dataType) for end in ends])
 
 
+def near_values(rows: DataFrame, column: str) -> Column:
+    """Like :func:`within_span`, but a stray value doesn't make Parquet read everything up to it.
+
+    The span of integers loses its widest gaps. Values of other types are listed if they are few, and
+    otherwise everything passes. The condition holds for every non-null value in ``rows``.
+    """
+    value, kind, present = F.col(column), rows.schema[column].dataType, rows.select(column).dropna()
+    if not isinstance(kind, IntegralType):
+        listed = present.distinct().select(value.cast("string")).take(_MAX_LISTED_VALUES + 1)
+        if len(listed) > _MAX_LISTED_VALUES:
+            return F.lit(True)
+        # Parquet skips pages for an IN list only beyond its least and greatest value.
+        return reduce(or_, [value == F.lit(text).cast(kind) for (text,) in listed], F.lit(False))
+
+    low, high = present.select(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright(column, ((high - low) // _GAP_CELLS).bit_length())
+    spans = sorted(present.groupBy(cell).agg(F.min(column).alias("low"), F.max(column).alias("high")).collect())
+    gaps = [(before.high, after.low) for before, after in pairwise(spans)]
+    widest = nlargest(_MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    return reduce(and_, [(value <= start) | (value >= end) for start, end in widest], value.between(low, high))
+
+
 def _over(partition: Sequence[str], order: Sequence[str] = (), until: str = "") -> str:
     """An OVER clause for the whole partition or, given an order, from its start ``until`` some row."""
     partitioning = f"PARTITION BY {', '.join(partition)}" if partition else ""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import prefilter
+from plumbline.operators.ordering import near_values
 from plumbline.operators.sizes import broadcast_limit, estimated_bytes
 from plumbline.sources.files import count_entries, create_marker, list_names
 from plumbline.sources.literals import empty_table
@@ -124,17 +125,18 @@ class KeyedTable:
         if since < number:
             stored = self._versions.read(since)
             versions = self._newest(stored.unionByName(versions.select(*stored.columns)))
-        self._versions.replace(name, versions if since > 0 else versions.where("NOT _removed"), since)
+        kept = versions if since > 0 else versions.where("NOT _removed")
+        self._versions.replace(name, kept.sortWithinPartitions(*self.keys), since)
 
     def read(self, needed: DataFrame | None = None) -> DataFrame:
         """The current rows. Later commits don't change the returned frame.
 
-        ``needed`` lists values of some key columns. Rows with other values may then be left out,
-        which spares a small load the shuffle of a large table.
+        ``needed`` lists values of the leading key columns. Rows with other values may then be left out,
+        which spares a small load the shuffle of a large table and, as its files are sorted, most of the scan.
         """
         versions = self._versions.read()
         if needed is not None and estimated_bytes(versions) > broadcast_limit(versions.sparkSession):
-            versions = prefilter(versions, needed)
+            versions = prefilter(versions.where(near_values(needed, self.keys[0])), needed)
         return _present(self._newest(versions) if len(self.commit_names()) > 1 else versions)
 
     def read_commit(self, name: str) -> DataFrame:

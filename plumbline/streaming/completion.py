@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from plumbline.jobs.distributors import DistributorRules, records
 from plumbline.operators.ids import SeenIds
 from plumbline.operators.joins import lookup
-from plumbline.operators.ordering import running_totals, within_span
+from plumbline.operators.ordering import near_values, running_totals
 from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
@@ -48,7 +48,8 @@ class DeliveryCompletion(StreamJob):
     def _commit(self, name: str, batch: DataFrame) -> None:
         rows = batch.where("record_id IS NOT NULL")
         flagged = self.rules.flag(self.seen.drop_seen(name, rows), like=rows)
-        self.arrivals.append(name, records(flagged, "delivery_id", "arrived_at", F.expr("broken != 0 AS bad")))
+        arrived = records(flagged, "delivery_id", "arrived_at", F.expr("broken != 0 AS bad"))
+        self.arrivals.append(name, arrived.sortWithinPartitions("delivery_id"))
         self.summaries.upsert(name, self._summed(self.arrivals.read_commit(name), batch.where("record_id IS NULL")))
         complete = self.summaries.read_commit(name).where("due > 0 AND n_records >= due")
         self.outcomes.upsert(name, self._outcomes(complete))
@@ -72,7 +73,7 @@ class DeliveryCompletion(StreamJob):
         overfull = complete.where("n_records > due").select("delivery_id", "due")
         due_arrival = F.col("last_arrival")
         if not overfull.isEmpty():
-            nearby = self.arrivals.read().where(within_span(overfull, "delivery_id"))
+            nearby = self.arrivals.read().where(near_values(overfull, "delivery_id"))
             arrivals = lookup(nearby, overfull, ["delivery_id"], "inner")
             placed = running_totals(arrivals, ["delivery_id"], ["arrived_at", "record_id"], {"place": F.lit(1)})
             completing = placed.where("place = due").select("delivery_id", "arrived_at")

@@ -7,12 +7,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from plumbline.operators.ids import SeenIds, distinct_counts
+from plumbline.operators.ordering import near_values
 from plumbline.sources import commits
 from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.sources.files import read_file, save_split, write_file
 from plumbline.sources.workspace import materialize, new_folder
 from tests.awkward import ODD_TEXTS
-from tests.support import Crash, crash, in_order, rows_of, table_of
+from tests.support import Crash, crash, in_order, rows_of, table_of, without_broadcasts
 
 TEXTS = [*ODD_TEXTS, "two\nlines", "a\r\nb", "\r", "007", '""', '"', "#note", "\u0000", "\ufeffx", "x" * 50_000]
 
@@ -83,6 +84,36 @@ def test_a_large_keyed_table_yields_only_the_needed_keys(spark, tmp_path):
     assert rows_of(table.read(needed=session.range(2))) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_load_with_a_stray_key_scans_little_of_a_large_keyed_table(spark, tmp_path, kind):
+    session = without_broadcasts(spark)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    table = KeyedTable(session, f"{tmp_path}/table", f"id {kind}", ["id"])
+    table.upsert("all", session.range(500_000, numPartitions=1).selectExpr(f"{kind}(id * 7919 % 500000) AS id"))
+    needed = session.range(499_980, 500_000).union(session.range(1)).selectExpr(f"{kind}(id) AS id")
+    found = table.read(needed)
+    assert set(found.collect()) >= set(needed.collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("bigint", [-(2**63), -1, 0, 2**63 - 1]),
+        ("int", [number**3 for number in range(-200, 200)]),
+        ("bigint", []),
+        ("string", []),
+        ("string", [text for text in ODD_TEXTS if text is not None]),
+        ("string", [str(number) for number in range(100)]),
+    ],
+)
+def test_every_value_is_near_its_own_table(spark, kind, values):
+    rows = table_of(spark, f"id {kind}", [(value,) for value in [None, *values]])
+    assert rows.dropna().where(near_values(rows, "id")).count() == len(values)
+
+
 def test_ids_are_counted_exactly_over_their_whole_range(spark):
     ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
     counts = distinct_counts(table_of(spark, "id bigint", [(number,) for number in ids * 3]), "id", by=[])
