@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 
@@ -73,8 +74,8 @@ def text_blocks(html: bytes) -> list[tuple]:
     """A page's visible runs of text between block-level tags, in order, as values of ``BLOCK``.
 
     ``link_density`` is the share of a block's words inside links. ``in_body`` tells whether it lies
-    in the container with the most running text, and ``is_prose`` whether it is a paragraph, heading,
-    quotation or list item.
+    in the container with the most running text or is the headline right before that, and ``is_prose``
+    whether it is a paragraph, heading, quotation or list item.
     """
     page, flattener, position = html.decode("utf-8-sig", "replace"), _Flattener(), 0
     for markup in _MARKUP.finditer(page):
@@ -147,6 +148,8 @@ class _Flattener:
         self._end_run()
         self._settle_marks()
         body = self._find_body()
+        if not body.holds_lead:
+            self._attach_headline()
         return [
             (text, words, link_words / words, _region(element.mark, body.mark), element.in_body, element.is_prose)
             for text, words, link_words, element in self._runs
@@ -208,6 +211,12 @@ class _Flattener:
             element.in_body |= element.parent.in_body
         return body
 
+    def _attach_headline(self) -> None:
+        for before, element in pairwise(element for *_, element in self._runs):
+            if element.in_body:
+                before.in_body |= before.tag == "h1"
+                return
+
 
 def _own_mark(tag: str, attributes: dict[str, str]) -> _Mark:
     if tag not in _BREAKS or tag == "body":

@@ -15,7 +15,8 @@ from tests.llm.corpus import prose, sample
 from tests.support import rows_of, sample_tables, table_of
 
 PARAGRAPHS = [prose(1, 60), "Short.", prose(2, 25), prose(3, 90), prose(4, 8)]
-STORY = "<h1>The title</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+TITLE, BODY = "<h1>The title</h1>", "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+STORY = TITLE + BODY
 WANTED = " ".join(["The title", *PARAGRAPHS])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 1 + n % 4)}</a>' for n in range(6)) + "</ul>"
 NOTICE, LEGAL = prose(5, 30), prose(6, 14)
@@ -31,6 +32,10 @@ LAYOUTS = {
     "named comments": f'<div>{STORY}</div><div class="comments"><article><p>{prose(8, 900)}</p></article></div>',
     "no hints": f"<div>{LINKS}</div><div>{NOTICE}</div><div>{STORY}</div><div>{COMMENTS}</div><div>{LEGAL}</div>",
     "bare comments": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{BARE_COMMENTS}</div></div><p>{LEGAL}</p>",
+    "long bare comments": f"<div>{STORY}</div><div><div>{prose(9, 80)}</div><div>{prose(10, 120)}</div></div>",
+    "long bare sidebar": f"<div>{LINKS}</div><div>{prose(11, 100)}</div><div>{STORY}</div>",
+    "title apart": f"<div>{LINKS}</div><div>{TITLE}</div><div>{BODY}</div><div>{LEGAL}</div>",
+    "site name as a heading": f"<div><h1>The site</h1></div><div>{STORY}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOTICE}</table><center>{LEGAL}</center>",
     "page in a form": f"<form><div>{LINKS}</div><div>{STORY}</div></form><form><p>{NOTICE}</p><input></form>",
     "links in the article": f"<article>{STORY}{LINKS}<div hidden>{NOTICE}</div><!-- <p>{LEGAL}</p> --></article>",
@@ -55,13 +60,24 @@ def test_layouts(spark, tree, layout):
     assert extracted(spark, tree, [page]) == [WANTED]
 
 
+def article_of(page: str) -> str:
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def without_hints(page: str) -> str:
+    unnamed = re.sub(r' (?:class|id|role)="[^"]*"', "", page)
+    return re.sub(r"(</?)(?:article|aside|footer|form|header|main|nav|section)\b", r"\1div", unnamed)
+
+
 def test_sample_pages_give_their_articles(spark):
-    expected = []
-    for row in sample("pages", "sf0.1"):
-        article = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((row["page_id"], row["url"], text, len(text)))
-    assert rows_of(page_texts(spark, sample_tables("sf0.1"))) == sorted(expected)
+    articles = [(row["page_id"], row["url"], article_of(row["html"])) for row in sample("pages", "sf0.1")]
+    assert rows_of(page_texts(spark, sample_tables("sf0.1"))) == sorted((*row, len(row[-1])) for row in articles)
+
+
+def test_sample_pages_give_their_articles_when_the_markup_says_nothing(spark, tree):
+    pages = [row["html"] for row in sample("pages")]
+    assert extracted(spark, tree, [without_hints(page) for page in pages]) == [article_of(page) for page in pages]
 
 
 def test_odd_pages(spark, tree):
