@@ -22,7 +22,8 @@ BLOCK = pa.struct(
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas object select svg template video".split())
-_PROSE = set("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("blockquote dd dt li p pre".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = _FURNITURE | set("article body center div main section td".split())
 _OTHER_BLOCKS = set("address caption details dl fieldset figcaption figure hr ol summary table th tr ul".split())
@@ -39,6 +40,9 @@ _FURNITURE_NAME = re.compile(
     r"|related|repl(?:y|ies)|search|shar(?:e|ing)|side(?:bar)?|social|sponsor\w*|subscribe|toolbar|topbar|widgets?)\b"
 )
 _CONTENT_NAME = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
+# These names tell what an element is about or comes with, not what it is.
+_INCIDENTAL_NAME = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-[\w-]+")
+_HEADING_WORDS = {"head", "header"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Whatever is begun matches, if need be up to the end of the page, so that scanning takes linear time.
@@ -179,7 +183,7 @@ class _Flattener:
             element.parent.words += element.words
             element.parent.holds_lead |= element.holds_lead or element.tag in ("h1", "main")
         for element in elements:
-            # A form or a class like "with-sidebar" around the lead and most of the text only wraps the page.
+            # A form or a class like "left-sidebar" around the lead and most of the text only wraps the page.
             is_wrapper = element.holds_lead and element.words > 0.6 * root.words and element.tag != "header"
             if element.mark == _Mark.FURNITURE and is_wrapper:
                 element.mark = _Mark.NONE
@@ -221,12 +225,14 @@ class _Flattener:
 def _own_mark(tag: str, attributes: dict[str, str]) -> _Mark:
     if tag not in _BREAKS or tag == "body":
         return _Mark.NONE
-    names = " ".join(word for key in ("class", "id", "role") for word in _NAME_WORD.findall(attributes.get(key, "")))
-    if tag in _FURNITURE or _FURNITURE_NAME.search(names.lower()):
+    given = _INCIDENTAL_NAME.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
+    ignored = _HEADING_WORDS if tag in _HEADINGS else ()
+    names = " ".join(word for word in map(str.lower, _NAME_WORD.findall(given)) if word not in ignored)
+    if tag in _FURNITURE or _FURNITURE_NAME.search(names):
         return _Mark.FURNITURE
     if tag == "article":
         return _Mark.ARTICLE
-    return _Mark.CONTENT if tag == "main" or _CONTENT_NAME.search(names.lower()) else _Mark.NONE
+    return _Mark.CONTENT if tag == "main" or _CONTENT_NAME.search(names) else _Mark.NONE
 
 
 def _region(mark: _Mark, body_mark: _Mark) -> Region:

@@ -92,6 +92,8 @@ def test_odd_pages(spark, tree):
         ("<p>&lt;b&gt; &amp;amp;&#233;&#x1F642;", "<b> &amp;é🙂"),
         (f"<p>&#{'9' * 5000};</p>", "�"),
         ("<article><header><h1>Title</h1><p>By someone</p></header><p>Text</p></article>", "Title Text"),
+        ('<article><h2 class="section-header">Part</h2><h2 class="ad-head">Buy</h2><p>Text</article>', "Part Text"),
+        (f'<article class="tag-social has-comments">Text</article><div id="comments">{NOTICE}</div>', "Text"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<article>{'<p>word</p>' * 20_000}<p>{long}", "word " * 20_000 + long),
     ]
