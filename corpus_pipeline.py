@@ -16,7 +16,7 @@ from plumbline.llm.selection import without_ids
 from plumbline.llm.staging import stored
 from plumbline.sources.tables import Tables
 
-# A passage of over fifty words takes at least this many bytes in ordinary prose.
+# Fifty-one words of prose take about 310 bytes, and fewer than this only if they are unusually short.
 PASSAGE_BYTES = 250
 
 
