@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.results import computed_once
@@ -15,6 +15,12 @@ _STRICT = {
     **dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
     "columnNameOfCorruptRecord": "malformed",
 }
+# No option lifts the parser's limit of 50,000 bytes on a key. Keys of up to this many characters are within it.
+_MAX_KEY_CHARACTERS = 10_000
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+# Every string is matched, so that a closing quote is never taken for an opening one. The first group holds
+# its content, unless it is a valid and overlong key.
+_STRING = rf'(?s)"(?:{_CHARACTER}{{{_MAX_KEY_CHARACTERS + 1},}}+(?="\s*:)|((?:[^"\\]++|\\.)*+))("?)'
 
 
 def with_json_fields(rows: DataFrame, source: str, fields: Mapping[str, str]) -> DataFrame:
@@ -27,7 +33,7 @@ def with_json_fields(rows: DataFrame, source: str, fields: Mapping[str, str]) ->
     own hash. That item is found in its place only if the text is a single value.
     """
     seal = F.xxhash64(source).cast("string")
-    envelope = F.concat(F.lit('{"items":['), source, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    envelope = F.concat(F.lit('{"items":['), _without_long_keys(source), F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     item = ", ".join(f"{sql_name(key)}: string" for key in [*fields.values(), "_seal"])
     parsed = F.from_json(envelope, f"items array<struct<{item}>>, malformed string", _STRICT)
     one_object = F.expr("_json.malformed IS NULL AND size(_json.items) = 2 AND get(_json.items, 0) IS NOT NULL")
@@ -42,3 +48,9 @@ def with_json_fields(rows: DataFrame, source: str, fields: Mapping[str, str]) ->
         .withColumns(values)
         .drop("_json")
     )
+
+
+def _without_long_keys(source: str) -> Column:
+    """The text with the empty key in place of each overlong one. It is valid JSON only if it was before."""
+    shortened = F.regexp_replace(source, _STRING, '"$1$2')
+    return F.when(F.octet_length(source) > _MAX_KEY_CHARACTERS, shortened).otherwise(F.col(source))

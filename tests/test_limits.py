@@ -18,3 +18,20 @@ def test_deeply_nested_json_is_valid(spark):
     body = '{"spare": ' + "[" * 5000 + "]" * 5000 + ', "AGE": 7}'
     decoded = with_json_fields(table_of(spark, "body string", [(body,)]), "body", {"age": "AGE"})
     assert rows_of(decoded, "corrupt", "age") == [(False, "7")]
+
+
+def test_json_keys_may_be_of_any_length(spark):
+    # The damaged objects are made up for the test.
+    key, value = "k" * 60_000, 'é\\"' * 30_000
+    expected = {
+        f'{{"{key}": 1, "AGE": 7}}': (False, "7"),
+        f'{{"a": {{"{value}"\n: 1}}, "AGE": "{value}"}}': (False, 'é"' * 30_000),
+        f'{{"a": "x", {" " * 60_000} ":": 1, "AGE": "{key}"}}': (False, key),
+        f'{{"{key}\\x": 1, "AGE": 7}}': (True, None),
+        f'{{"{key}\t": 1, "AGE": 7}}': (True, None),
+        f'{{"AGE": 7, "{key}": }}': (True, None),
+        f'{{"AGE": 7, "{value}': (True, None),
+    }
+    decoded = with_json_fields(table_of(spark, "body string", [(body,) for body in expected]), "body", {"age": "AGE"})
+    found = {row.body: (row.corrupt, row.age) for row in decoded.collect()}
+    assert [found[body] == outcome for body, outcome in expected.items()] == [True] * len(expected)
