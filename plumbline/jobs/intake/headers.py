@@ -10,7 +10,7 @@ from plumbline.operators.verify import count_rules
 from plumbline.plans import conditions
 from plumbline.plans.distributor import GENDERS, MAX_AGE, REGISTRY, STATES
 from plumbline.plans.rules import satisfies
-from plumbline.sources.landed import file_layouts, sampled_fields, unclaimed_fields
+from plumbline.sources.landed import LandedFiles
 from plumbline.sources.tables import DISTRIBUTOR_ID, FILE_COLUMNS, Tables
 
 _PRESENT = conditions.not_null("value")
@@ -34,15 +34,15 @@ def header_repair_suggestions(spark: SparkSession, data_dir: str, min_percent: i
     ``field_no`` counts from 1, and ``field_name`` is the header's text in lower case.
     """
     tables = Tables(spark, data_dir)
-    lines = tables["landed_lines"]
-    layouts = file_layouts(lines, FILE_COLUMNS).where("lacking != 0")
+    files = LandedFiles(tables["landed_lines"], FILE_COLUMNS)
+    layouts = files.layouts.where("lacking != 0")
     rules = [satisfies(LOOKS_LIKE[column], column).at_least(min_percent) for column in FILE_COLUMNS]
     counts = count_rules(
-        unclaimed_fields(lines, layouts, FILE_COLUMNS),
+        files.unclaimed_fields(layouts),
         rules,
         DistributorRules.of(tables).lists,
         by=["file_id", "lacking", "position"],
-        like=sampled_fields(lines, "value"),
+        like=files.sampled_fields("value"),
     )
     fitting = counts.where(F.col("result") == SUCCESS).where("getbit(lacking, rule_no) = 1")
     return (

@@ -7,7 +7,7 @@ from plumbline.functions.results import FAILURE, pick, rule_result
 from plumbline.functions.text import fold_name
 from plumbline.jobs.distributors import RULE_COLUMNS, RULES, DistributorRules
 from plumbline.sources.files import save_table
-from plumbline.sources.landed import data_rows, file_layouts, sampled_fields
+from plumbline.sources.landed import LandedFiles
 from plumbline.sources.tables import DISTRIBUTOR_ID, FILE_COLUMNS, Tables
 from plumbline.sources.workspace import output_path
 
@@ -17,18 +17,17 @@ def csv_ingest_by_header(spark: SparkSession, data_dir: str, output_dir: str | N
 
     ``ragged`` marks the lines that have more or fewer fields than their header.
     """
-    lines = Tables(spark, data_dir)["landed_lines"]
-    rows = data_rows(lines, file_layouts(lines, FILE_COLUMNS), FILE_COLUMNS)
+    files = LandedFiles(Tables(spark, data_dir)["landed_lines"], FILE_COLUMNS)
+    rows = files.data_rows(files.layouts)
     loaded = rows.selectExpr("file_id", "line_no", *FILE_COLUMNS, "surplus != 0 AS ragged")
     return save_table(loaded, output_path(spark, output_dir, "loaded_rows"))
 
 
 def csv_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file's header and shape before any rule runs, so that senders learn why a file fails."""
-    lines = Tables(spark, data_dir)["landed_lines"]
-    layouts = file_layouts(lines, FILE_COLUMNS)
+    files = LandedFiles(Tables(spark, data_dir)["landed_lines"], FILE_COLUMNS)
     ragged = (
-        data_rows(lines, layouts, FILE_COLUMNS)
+        files.data_rows(files.layouts)
         .groupBy("file_id")
         .agg(F.expr("count_if(surplus < 0) AS n_short"), F.expr("count_if(surplus > 0) AS n_long"))
     )
@@ -38,7 +37,7 @@ def csv_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                      WHEN n_short + n_long > 0 THEN 'ragged'
                      ELSE 'ok' END"""
     return (
-        layouts.join(ragged, "file_id", "left")
+        files.layouts.join(ragged, "file_id", "left")
         .fillna(0, ["n_short", "n_long"])
         .withColumns({"missing_columns": missing, "status": F.expr(status)})
         .select("file_id", "n_blank", "n_data", "n_short", "n_long", "missing_columns", "n_unknown", "status")
@@ -52,10 +51,10 @@ def landed_files_validation(spark: SparkSession, data_dir: str, output_dir: str
     and its lines aren't even split.
     """
     tables = Tables(spark, data_dir)
-    lines = tables["landed_lines"]
-    layouts = file_layouts(lines, FILE_COLUMNS).where("n_data > 0")
-    rows = data_rows(lines, layouts.where("lacking = 0"), FILE_COLUMNS)
-    verified = DistributorRules.of(tables).count(rows, ["file_id"], like=sampled_fields(lines, DISTRIBUTOR_ID))
+    files = LandedFiles(tables["landed_lines"], FILE_COLUMNS)
+    layouts = files.layouts.where("n_data > 0")
+    rows = files.data_rows(layouts.where("lacking = 0"))
+    verified = DistributorRules.of(tables).count(rows, ["file_id"], like=files.sampled_fields(DISTRIBUTOR_ID))
     refused = layouts.where("lacking != 0").select(
         "file_id", F.expr(f"explode(sequence(0, {len(RULES) - 1})) AS rule_no"), F.lit(FAILURE).alias("result")
     )
@@ -66,11 +65,11 @@ def landed_files_validation(spark: SparkSession, data_dir: str, output_dir: str
 def missing_column_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For files that lack a column, fail only the rules that need it and still evaluate the others."""
     tables = Tables(spark, data_dir)
-    lines = tables["landed_lines"]
-    rows = data_rows(lines, file_layouts(lines, FILE_COLUMNS).where("lacking != 0"), FILE_COLUMNS)
+    files = LandedFiles(tables["landed_lines"], FILE_COLUMNS)
+    rows = files.data_rows(files.layouts.where("lacking != 0"))
     return (
         DistributorRules.of(tables)
-        .count(rows, ["file_id", "lacking"], like=sampled_fields(lines, DISTRIBUTOR_ID))
+        .count(rows, ["file_id", "lacking"], like=files.sampled_fields(DISTRIBUTOR_ID))
         .withColumn("evaluated", _needed_columns().bitwiseAND(F.col("lacking")) == 0)
         .selectExpr(
             "file_id",

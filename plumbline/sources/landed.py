@@ -17,15 +17,73 @@ from plumbline.operators.ordering import within_span
 from plumbline.sources.workspace import materialize
 
 _BLANK = "trim(line_text) = ''"
+_LINES_PER_SAMPLED_LINE = 64
 
 
-def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per file that describes its header, the first line that isn't blank.
+class LandedFiles:
+    """The files among some ``lines``, in which the given ``columns`` are looked for.
 
+    ``layouts`` has one row per file that describes its header, the first line that isn't blank.
     ``header`` lists its fields in lower case. ``lacking`` is a mask in which bit i is set unless exactly
     one of them is named like ``columns[i]``. ``n_fields`` counts the fields and ``n_unknown`` those that
     bear none of these names. ``n_blank`` and ``n_data`` count the file's other lines.
     """
+
+    def __init__(self, lines: DataFrame, columns: Sequence[str]) -> None:
+        self._lines, self._columns = lines, columns
+        files = materialize(_line_counts(lines))
+        # Aggregating the text itself would sort all lines. The few early ones are fetched afterwards
+        # instead, in one pass with the sample from which all later joins learn their frequent keys.
+        is_early = within_span(files, "line_no")
+        is_sampled = F.xxhash64("file_id", "line_no") % _LINES_PER_SAMPLED_LINE == 0
+        excerpt = materialize(lines.where(is_early | is_sampled))
+        self._sample = excerpt.where(is_sampled)
+        headers = files.join(excerpt.where(is_early), ["file_id", "line_no"], "left")
+        self.layouts = materialize(_layouts(headers, columns))
+
+    def data_rows(self, layouts: DataFrame) -> DataFrame:
+        """The data lines of the files among some of the ``layouts``, with the columns as text.
+
+        A column that the file lacks is null. ``surplus`` is the line's number of fields less the header's.
+        """
+        values = [field_value(F.get("fields", _position(at))).alias(name) for at, name in enumerate(self._columns)]
+        surplus = F.expr("size(fields) - n_fields AS surplus")
+        return self._split_lines(layouts).select("file_id", "line_no", *values, "lacking", surplus)
+
+    def unclaimed_fields(self, layouts: DataFrame) -> DataFrame:
+        """For each data line, the ``value`` at every ``position`` of its header that holds none of the columns."""
+        claimed = ", ".join(_position(at) for at in range(len(self._columns)))
+        return (
+            self._split_lines(layouts)
+            .withColumn("position", F.expr(f"explode(array_except(sequence(0, n_fields - 1), array({claimed})))"))
+            .select("file_id", "lacking", "position", field_value(F.get("fields", "position")).alias("value"))
+        )
+
+    def sampled_fields(self, name: str) -> DataFrame:
+        """All fields of a sample of the lines, as the column ``name``. It shows the frequent values without a scan."""
+        fields = self._sample.select(F.explode(split_fields(F.col("line_text"))).alias("field"))
+        return fields.select(field_value(F.col("field")).alias(name))
+
+    def _split_lines(self, layouts: DataFrame) -> DataFrame:
+        """The data lines with their ``fields`` and the numbers of their file's layout."""
+        numbers = layouts.drop("header", "n_blank", "n_data", "n_unknown")
+        return (
+            lookup(self._lines.where(f"NOT {_BLANK}"), numbers, ["file_id"], "inner", like=self._sample)
+            .where("line_no > header_no")
+            .withColumn("fields", split_fields(F.col("line_text")))
+        )
+
+
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Each file's numbers of blank and data lines, and the ``line_no`` of its header."""
+    return lines.groupBy("file_id").agg(
+        F.expr(f"count_if({_BLANK}) AS n_blank"),
+        F.expr(f"greatest(count_if(NOT {_BLANK}) - 1, 0) AS n_data"),
+        F.expr(f"min(line_no) FILTER (WHERE NOT {_BLANK}) AS line_no"),
+    )
+
+
+def _layouts(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = [sql_literal(fold_name(column)) for column in columns]
     positions = [
         f"IF(size(filter(header, field -> field = {name})) = 1, CAST(array_position(header, {name}) - 1 AS INT), NULL)"
@@ -33,17 +91,8 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     lacking = " | ".join(f"IF({_position(at)} IS NULL, {1 << at}L, 0L)" for at in range(len(columns)))
     header = F.transform(split_fields(fold_case("line_text")), field_value)
-    files = lines.groupBy("file_id").agg(
-        F.expr(f"count_if({_BLANK}) AS n_blank"),
-        F.expr(f"greatest(count_if(NOT {_BLANK}) - 1, 0) AS n_data"),
-        F.expr(f"min(line_no) FILTER (WHERE NOT {_BLANK}) AS line_no"),
-    )
-    # Aggregating the text itself would sort all lines. The few early ones are fetched afterwards instead.
-    files = materialize(files)
-    early_lines = lines.where(within_span(files, "line_no"))
-    return materialize(
-        files.join(early_lines, ["file_id", "line_no"], "left")
-        .withColumn("header", F.coalesce(header, F.array()))
+    return (
+        headers.withColumn("header", F.coalesce(header, F.array()))
         .selectExpr(
             "file_id",
             "n_blank",
@@ -58,41 +107,5 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def data_rows(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The data lines of the files in ``layouts``, with the columns as text.
-
-    A column that the file lacks is null. ``surplus`` is the line's number of fields less the header's.
-    """
-    values = [field_value(F.get("fields", _position(at))).alias(column) for at, column in enumerate(columns)]
-    surplus = F.expr("size(fields) - n_fields AS surplus")
-    return _split_lines(lines, layouts).select("file_id", "line_no", *values, "lacking", surplus)
-
-
-def unclaimed_fields(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each data line, the ``value`` at every ``position`` of its header that holds none of the columns."""
-    claimed = ", ".join(_position(at) for at in range(len(columns)))
-    return (
-        _split_lines(lines, layouts)
-        .withColumn("position", F.expr(f"explode(array_except(sequence(0, n_fields - 1), array({claimed})))"))
-        .select("file_id", "lacking", "position", field_value(F.get("fields", "position")).alias("value"))
-    )
-
-
-def sampled_fields(lines: DataFrame, name: str) -> DataFrame:
-    """All fields of a tenth of the lines, as the column ``name``. It shows the frequent values without any join."""
-    fields = lines.sample(fraction=0.1, seed=0).select(F.explode(split_fields(F.col("line_text"))).alias("field"))
-    return fields.select(field_value(F.col("field")).alias(name))
-
-
-def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The data lines with their ``fields`` and the numbers of their file's layout."""
-    numbers = layouts.drop("header", "n_blank", "n_data", "n_unknown")
-    return (
-        lookup(lines.where(f"NOT {_BLANK}"), numbers, ["file_id"], "inner", like=lines)
-        .where("line_no > header_no")
-        .withColumn("fields", split_fields(F.col("line_text")))
-    )
-
-
 def _position(at: int) -> str:
     return f"position_{at}"

@@ -17,11 +17,11 @@ MAX_SCANS = {
 }
 
 
-def count_scans(session, name: str, data_dir: str) -> int:
+def count_scans(session, name: str, data_dir: str, table: str = "distributor_rows") -> int:
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     with recorded_plans() as plans:
         all_jobs()[name](session, data_dir).collect()
-    return len(re.findall(r"FileScan .*distributor_rows\.parquet", "\n".join(plans)))
+    return len(re.findall(rf"FileScan .*{table}\.parquet", "\n".join(plans)))
 
 
 @pytest.fixture
@@ -35,6 +35,11 @@ def test_scans_of_the_distributor_rows(spark, unsampled_dir, name):
     assert 0 < count_scans(without_broadcasts(spark), name, unsampled_dir) <= MAX_SCANS[name]
 
 
+@pytest.mark.parametrize("name", ["landed_files_validation", "missing_column_isolation", "csv_ingest_by_header"])
+def test_landed_lines_are_read_for_counts_for_an_excerpt_and_for_their_rows(spark, unsampled_dir, name):
+    assert count_scans(without_broadcasts(spark), name, unsampled_dir, "landed_lines") == 3
+
+
 def test_a_table_is_sampled_once_per_key(spark, unsampled_dir):
     session = without_broadcasts(spark)
     assert [count_scans(session, "row_quarantine", unsampled_dir) for _ in range(2)] == [2, 1]
