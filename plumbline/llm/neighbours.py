@@ -64,16 +64,15 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     vectors, queries = _usable(vectors, vec_id, vector), _usable(queries, vec_id, vector)
-    commonest = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    sizes = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("count"), F.min("id").alias("id"))
+    commonest = sizes.orderBy(F.desc("count"), "size").first()
     if commonest is None:
         return empty_table(spark, _RESULT)
     vectors, queries = (rows.where(F.size("vector") == commonest["size"]) for rows in (vectors, queries))
     n_shards = -(-commonest["count"] // settings.shard_rows)
     n_blocks = queries.count() // settings.block_queries + 1
 
-    # Thinning first spares every task from sending its own full sample to the final choice.
-    drawn = vectors.where(F.pmod(F.hash("id"), F.lit(commonest["count"] // (4 * settings.sample_rows + 64) + 1)) == 0)
-    sample = drawn.orderBy(F.xxhash64("id")).limit(settings.sample_rows).toArrow()
+    sample = _sample(vectors, commonest["count"], commonest["id"], settings.sample_rows)
     coder = Coder.fit(_Vectors(sample).units, settings.n_tables * settings.substring_bits)
     shared = spark.sparkContext.broadcast(coder)
 
@@ -82,15 +81,14 @@ def nearest_neighbours(
             first_query = stop - rows["is_query"][start:stop].to_numpy().sum()
             if start < first_query < stop:
                 shard = _Shard(_Vectors(rows[start:first_query]), shared.value, settings)
-                for at in range(first_query, stop, _QUERIES_AT_ONCE):
-                    yield shard.search(_Vectors(rows[at : min(at + _QUERIES_AT_ONCE, stop)]), k)
+                yield from shard.answers(rows[first_query:stop], k).to_batches()
 
     indexed = _deal(vectors, "shard", n_shards, "block", n_blocks).withColumn("is_query", F.lit(False))
     asking = _deal(queries, "block", n_blocks, "shard", n_shards).withColumn("is_query", F.lit(True))
     found = map_groups(indexed.unionByName(asking), ["shard", "block"], search, _FOUND, ["is_query", "id"])
-    merged = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    # A pair of ids meets in one task only, so Spark can cut each query's answers to k before the shuffle.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -100,6 +98,14 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & is_finite & has_direction)
 
 
+def _sample(vectors: DataFrame, n_vectors: int, any_id: int, max_rows: int) -> pa.Table:
+    """Up to ``max_rows`` vectors, chosen by hashes. It is never empty, provided that ``any_id`` occurs."""
+    # Thinning first spares every task from sending its own full sample to the final choice.
+    stride = F.lit(n_vectors // (4 * max_rows + 64) + 1)
+    drawn = vectors.where(F.pmod(F.hash("id"), stride) == F.pmod(F.hash(F.lit(any_id).cast("long")), stride))
+    return drawn.orderBy(F.xxhash64("id")).limit(max_rows).toArrow()
+
+
 def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """Put each row into one of its own side's parts and send it to every part of the other side."""
     every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1).cast("long")))
@@ -133,7 +139,14 @@ class _Shard:
         self._codes = Codes(coder.bits(vectors.units), settings.n_tables)
         self._index = MultiIndex(self._codes)
 
-    def search(self, queries: _Vectors, k: int) -> pa.RecordBatch:
+    def answers(self, queries: pa.Table, k: int) -> pa.Table:
+        """The ``k`` nearest vectors found for each query row. A pair of ids comes once, with its best score."""
+        starts = range(0, len(queries), _QUERIES_AT_ONCE)
+        found = pa.Table.from_batches(self._search(_Vectors(queries[at : at + _QUERIES_AT_ONCE]), k) for at in starts)
+        best = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+        return best.select(["query_id", "vec_id", "score_max"]).rename_columns(found.column_names)
+
+    def _search(self, queries: _Vectors, k: int) -> pa.RecordBatch:
         vectors, settings = self._vectors, self._settings
         codes = Codes(self._coder.bits(queries.units), settings.n_tables)
         radius = np.full(len(queries.ids), settings.n_tables * settings.substring_bits)

@@ -1,5 +1,7 @@
 """The neighbour search against brute force."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from plumbline.llm.binary_codes import Coder, Codes, MultiIndex
 from plumbline.llm.neighbours import SearchSettings, nearest_neighbours
 from plumbline.llm.queries import similar_embeddings
 from tests.llm.corpus import sample
-from tests.support import rows_of, sample_tables, table_of
+from tests.support import plan_of, rows_of, sample_tables, table_of
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -71,3 +73,25 @@ def test_odd_rows(spark):
     alone = table.where("vec_id = 0")
     for vectors, queries in (alone, alone), (table, table.limit(0)), (table.limit(0), table):
         assert rows_of(nearest_neighbours(vectors, queries, 5)) == []
+
+
+def test_each_task_passes_on_only_its_best_answers(spark):
+    vectors = spark.range(1, 200).selectExpr("id AS vec_id", "array(cos(id), sin(id)) AS embedding")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 50"), 3, SearchSettings(shard_rows=8))
+    after_shuffle, _, before_shuffle = plan_of(found, "simple").partition("Exchange")
+    assert "Final" in after_shuffle and re.search("WindowGroupLimit .* Partial", before_shuffle)
+    assert rows_of(found, "rank", "vec_id")[2] == (3, 138)
+
+
+def test_queries_with_one_id_share_their_answers(spark):
+    vectors = spark.range(1, 5).selectExpr("id AS vec_id", "array(cos(id), sin(id)) AS embedding")
+    queries = spark.range(200).selectExpr("0 AS vec_id", "array(cos(id / 1000), sin(id / 1000)) AS embedding")
+    angles = np.arange(200) / 1000
+    expected = [(rank, i, pytest.approx(np.cos(i - angles).max())) for rank, i in enumerate((1, 2, 4), 1)]
+    assert rows_of(nearest_neighbours(vectors, queries, 3), "rank", "vec_id", "score") == expected
+
+
+def test_many_rows_with_few_ids_still_give_a_sample_to_fit(spark):
+    vectors = spark.range(2000).selectExpr("id % 2 AS vec_id", "array(1D, id % 2) AS embedding")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), 5, SearchSettings(sample_rows=1))
+    assert rows_of(found, "query_id", "rank", "vec_id") == [(0, 1, 1)]
