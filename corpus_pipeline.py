@@ -8,6 +8,7 @@ the shared folder and read from there, so the loss of an executor never repeats
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions.text import unused_name
 from plumbline.llm.jaccard_join import one_per_class
 from plumbline.llm.quality import score_quality
 from plumbline.llm.queries import sequence_layout
@@ -23,17 +24,20 @@ PASSAGE_BYTES = 250
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them.
 
-    Rows that share an id go together if any of them is rejected. The other rows stay as they are,
-    with any extra columns.
+    Each row is judged by its own text, also if its id is null or shared with other rows. The rows that
+    pass stay as they are, with their repeats and any extra columns.
     """
-    scores, _ = score_quality(docs)
-    return without_ids(docs, scores.where("NOT kept").select("doc_id"))
+    identity = unused_name("_identity", docs.columns)
+    keyed = docs.withColumn(identity, F.struct("doc_id", F.xxhash64("text").alias("content")))
+    scores, _ = score_quality(keyed, doc_id=identity)
+    return without_ids(keyed, scores.where("NOT kept").select("doc_id"), identity).drop(identity)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of exact and near copies.
 
-    Null and empty texts are copies of each other, and of repeated rows one stays. Extra columns are kept.
+    Null and empty texts are copies of each other. Of rows with the same id one stays, and rows without
+    an id go. Extra columns are kept.
     """
     return one_per_class(docs)
 

@@ -12,7 +12,8 @@ def without_ids(docs: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> Data
 
     The ids may be of any number. Texts are shuffled only if a :class:`Sieve` can't clear them.
     """
-    unwanted = stored(ids.select(ids[0].cast(docs.schema[doc_id].dataType).alias("id")).distinct(), "unwanted-ids")
+    id_type = docs.schema.toNullable()[doc_id].dataType
+    unwanted = stored(ids.select(ids[0].cast(id_type).alias("id")).distinct(), "unwanted-ids")
     sieve = Sieve(unwanted)
     suspects = sieve.possible(docs, F.col(doc_id))
     cleared = suspects.join(unwanted, suspects[doc_id].eqNullSafe(unwanted.id), "left_anti")

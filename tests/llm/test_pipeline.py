@@ -27,6 +27,13 @@ def test_quality_stage_drops_junk_and_keeps_clean_documents(spark):
     assert_keeps(drop_low_quality, documents_of(spark, texts), [10, 11, 12, 12, 13])
 
 
+def test_quality_stage_judges_rows_with_the_same_id_or_none_by_their_own_text(either_spark):
+    clean = [(None, prose(0, 100)), (1, prose(1, 100)), (2, prose(2, 100))]
+    docs = documents_of(either_spark, [*clean, (None, "too short"), (1, "buy now " * 50), (2, None)])
+    kept = drop_low_quality(either_spark, docs.withColumn("_identity", F.lit("mine")), "")
+    assert rows_of(kept.where("_identity = 'mine'"), "doc_id", "text") == clean
+
+
 def test_near_duplicate_stage_keeps_one_of_each_group(spark):
     text, other = prose(0, 20_000), prose(1, 200)
     texts = [(5, text), (3, edited(text, 0, 20)), (4, text), (6, other), (6, other), (7, None), (8, "")]
