@@ -1,7 +1,7 @@
 """Cutting texts into segments such that equal windows get equal anchors.
 
 A window's anchor is the smallest hash among the shorter strings inside it, its minimizer (Roberts
-et al., 2004). It depends on the window's bytes alone, and neighbouring windows mostly share it.
+et al., 2004). It depends on the window's units alone, and neighbouring windows mostly share it.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,44 +11,48 @@ import pyarrow as pa
 
 from plumbline.llm.batches import byte_chunks
 from plumbline.llm.ragged import run_starts
+from plumbline.llm.units import MIXER, Bytes, Unit, Words, mixed
 
 # Slices of this many windows stay in the processor's cache.
 _SLICE_WINDOWS = 1 << 15
-_MIXER = 0x9E3779B97F4A7C15
 
 
-def segments(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """The segments of rows ``(piece, data, copies)``, for windows of ``length`` and anchors of ``gram`` bytes.
+def segments(batches: Iterator[pa.RecordBatch], length: int, gram: int, unit: Unit) -> Iterator[pa.RecordBatch]:
+    """The segments of rows ``(piece, data, copies)``, for windows of ``length`` and anchors of ``gram`` units.
 
-    No piece may be shorter than a window. A segment holds ``n_windows`` consecutive windows of one
-    piece from ``first`` on, all with one ``anchor``. If two windows are equal, the ``occurrences`` of
-    their anchor add up to at least 2.
+    A segment holds consecutive windows of one piece from byte ``first`` on, all with one ``anchor``. It
+    takes the ``stride`` bytes up to the next segment and ``overlap`` more. If two windows are equal, the
+    ``occurrences`` of their anchor add up to at least 2.
     """
     for batch in batches:
         for start, stop in byte_chunks(batch["data"]):
-            yield _segments(batch[start:stop], length, gram)
+            units = unit(batch["data"][start:stop].to_pylist())
+            if np.diff(units.bounds).max() >= length:
+                yield _segments(batch[start:stop], units, length, gram)
 
 
-def _segments(rows: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
-    texts = rows["data"].to_pylist()
-    bounds = np.cumsum([0, *map(len, texts)])
-    changes, anchors = _anchor_changes(np.frombuffer(b"".join(texts), np.uint8), length, gram)
+def _segments(rows: pa.RecordBatch, units: Bytes | Words, length: int, gram: int) -> pa.RecordBatch:
+    bounds = units.bounds
+    changes, anchors = _anchor_changes(units.hashes(), length, gram)
 
     # The texts lie back to back, so the windows that reach from one into the next are left out.
-    first = np.sort(np.append(changes, bounds[:-1]))
+    first = np.sort(np.append(changes, bounds[bounds < bounds[-1]]))
     row = np.searchsorted(bounds, first, side="right") - 1
     n_windows = np.minimum(np.append(first[1:], bounds[-1]), bounds[row + 1] - length + 1) - first
     first, row, n_windows = (values[n_windows > 0] for values in (first, row, n_windows))
     anchor = anchors[np.searchsorted(changes, first, side="right") - 1]
-    first -= bounds[row]
 
     # In periodic text the same anchor recurs at every step. A bounded number of steps make one segment.
-    merged = run_starts(row, anchor, first // (length - gram + 1))
+    merged = run_starts(row, anchor, (first - bounds[row]) // (length - gram + 1))
+    text, following = row[merged], first[merged] + np.add.reduceat(n_windows, merged)
+    last = following + (length - 2)
+    start, next_start = units.start(text, first[merged]), units.start(text, np.minimum(following, bounds[text + 1] - 1))
     return pa.record_batch(
         {
-            "piece": rows["piece"].take(row[merged]),
-            "first": first[merged],
-            "n_windows": np.add.reduceat(n_windows, merged),
+            "piece": rows["piece"].take(text),
+            "first": start,
+            "stride": next_start - start,
+            "overlap": units.stop(text, last) - next_start,
             "anchor": anchor[merged],
             "occurrences": np.add.reduceat(rows["copies"].to_numpy()[row], merged, dtype=np.int64),
         }
@@ -61,7 +65,7 @@ def _anchor_changes(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarra
     found = []
     for at in range(0, len(data) - length + 1, _SLICE_WINDOWS):
         part = data[at : at + _SLICE_WINDOWS + length - 1]
-        hashes = _mixed(_sliding(_mixed(part + np.uint64(1)), gram, _extend_hash))
+        hashes = mixed(_sliding(mixed(part + np.uint64(1)), gram, _extend_hash))
         # With the position in the low bits, a sliding minimum also tells where it lies, leftmost first.
         keys = hashes & ~position_mask | np.arange(len(hashes), dtype=np.uint64)
         minima = _sliding(keys, length - gram + 1, lambda left, right, _: np.minimum(left, right))
@@ -84,12 +88,6 @@ def _sliding(values: np.ndarray, width: int, combine: Callable[..., np.ndarray])
 
 
 def _extend_hash(left: np.ndarray, right: np.ndarray, covered: int) -> np.ndarray:
-    joined = left * np.uint64(pow(_MIXER, covered, 1 << 64))
+    joined = left * np.uint64(pow(MIXER, covered, 1 << 64))
     joined += right
     return joined
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = values * np.uint64(_MIXER)
-    values ^= values >> np.uint64(32)
-    return values

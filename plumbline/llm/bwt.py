@@ -13,12 +13,12 @@ import numpy as np
 from plumbline.llm.ragged import expand, run_starts
 
 
-def repeated_starts(text: bytes, weights: np.ndarray, length: int) -> np.ndarray:
-    """Whether the ``length`` bytes from each position occur at least twice.
+def repeated_starts(text: bytes | np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` bytes, or non-negative integers, from each position occur at least twice.
 
     A position counts as ``weights[position]`` occurrences; those of weight 0 are never reported.
     """
-    symbols = np.append(np.frombuffer(text, np.uint8).astype(np.uint16) + 1, np.uint16(0))
+    symbols = np.append(np.asarray(memoryview(text)) + np.uint16(1), np.uint16(0))
     suffixes = sort_suffixes(symbols, length)
     borders = np.flatnonzero(common_prefixes(symbols[suffixes - 1], length) < length)
     occurrences = np.add.reduceat(np.append(weights, 0)[suffixes], borders[:-1])

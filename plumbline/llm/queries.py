@@ -21,11 +21,13 @@ from plumbline.llm.repeats import remove_repeats
 from plumbline.llm.sharding import assign_shards
 from plumbline.llm.token_counts import WordPieces, count_tokens, token_counts
 from plumbline.llm.token_ids import ID_BYTES, TokenIds
+from plumbline.llm.units import Words
 from plumbline.llm.url_filter import ALLOW, BLOCK, judge_urls
 from plumbline.sources.literals import literal_table
 from plumbline.sources.tables import Tables
 
 REPEAT_BYTES = 400
+REPEAT_WORDS = 51
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 N_SHARDS = 40
@@ -53,16 +55,30 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that also occur elsewhere, and a digest of the rest."""
-    cleaned = remove_repeats(Tables(spark, data_dir)["documents"], REPEAT_BYTES)
+    """How much of each document lies in 400-byte strings that also occur elsewhere, and a digest of the rest.
+
+    A passage of over 50 words often takes fewer bytes. So the columns that end in ``_by_words`` count the
+    bytes and spans of a second, independent removal: that of all repeated runs of 51 words.
+    """
     n_bytes = F.length(utf8("text")).cast("long")
-    return cleaned.select(
+    # The hash tells different texts with the same id apart.
+    identity = F.struct("doc_id", F.xxhash64(utf8("text")).alias("content"))
+    docs = Tables(spark, data_dir)["documents"].select("doc_id", "text", identity.alias("doc"))
+    by_bytes = remove_repeats(docs, REPEAT_BYTES).select(
+        "doc",
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    by_words = remove_repeats(docs, REPEAT_WORDS, unit=Words).selectExpr(
+        "doc",
+        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed_by_words",
+        "bigint(size(spans)) AS n_spans_by_words",
+    )
+    both = by_bytes.join(by_words.where("n_spans_by_words > 0").distinct(), "doc", "left")
+    return both.drop("doc").fillna(0, ["n_removed_by_words", "n_spans_by_words"])
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -30,6 +30,7 @@ from plumbline.llm.bwt import repeated_starts
 from plumbline.llm.ragged import chunks, expand, run_starts
 from plumbline.llm.sieve import Sieve
 from plumbline.llm.staging import stored, stored_briefly
+from plumbline.llm.units import Bytes, Unit
 from plumbline.operators.joins import join_on, lookup
 
 _HOME_BYTES = 2048
@@ -38,7 +39,12 @@ _SPANS = "array<struct<start: long, stop: long>>"
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, doc_id: str = "doc_id", text: str = "text", anchor_bytes: int = 256 * 1024
+    docs: DataFrame,
+    min_length: int = 400,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    anchor_bytes: int = 256 * 1024,
+    unit: Unit = Bytes,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_length`` bytes which also starts anywhere else.
 
@@ -53,6 +59,9 @@ def remove_repeats(
     ``kept_text``
         The same as text, without the remains of such characters.
 
+    With :class:`~plumbline.llm.units.Words` as ``unit``, the strings are runs of ``min_length`` whole words,
+    however they are spaced. Each reaches from the start of its first word to the end of its last.
+
     A null text counts as empty. Every row is a document, whatever its id, so repeated rows repeat
     each other. An empty table gives an empty one. ``docs`` is read up to four times and has to give
     the same rows each time. ``anchor_bytes``, the most text searched for one anchor, affects the work only.
@@ -62,8 +71,8 @@ def remove_repeats(
     # The hash tells different texts with the same id apart.
     identity = F.struct(F.col(doc_id).alias("id"), F.xxhash64(utf8(text)).alias("content"))
     pieces = docs.select(identity.alias("piece"), utf8(text).alias("data"), F.lit(1).alias("copies"))
-    grams = sorted({(min_length + 1) // 2, min_length - min_length // 16, min_length})
-    spans = _spans(pieces.where(F.length("data") >= min_length), min_length, grams, anchor_bytes)
+    grams = sorted({unit.first_gram(min_length), min_length - min_length // 16, min_length})
+    spans = _spans(pieces.where(F.length("data") >= min_length), min_length, unit, grams, anchor_bytes)
     spans = stored(_maximal(spans), "repeated-spans")
 
     key, sieve = unused_name("_piece", docs.columns), Sieve(spans.select("piece"))
@@ -78,59 +87,64 @@ def remove_repeats(
     return cut.unionByName(sieve.impossible(rows, key).withColumns(whole)).drop(key)
 
 
-def _spans(pieces: DataFrame, length: int, grams: Sequence[int], anchor_bytes: int) -> DataFrame:
+def _spans(pieces: DataFrame, length: int, unit: Unit, grams: Sequence[int], anchor_bytes: int) -> DataFrame:
     """Rows ``(piece, start, stop)`` that together cover the repeats among rows ``(piece, data, copies)``."""
     if not grams:
         single = pieces.select("piece", F.lit(0).alias("first"), F.xxhash64("data").alias("home"), "data", "copies")
-        return _search(single, length)
+        return _search(single, length, unit)
 
-    requests = stored(_requests(pieces, length, grams[0], anchor_bytes), "requests")
+    requests = stored(_requests(pieces, length, unit, grams[0], anchor_bytes), "requests")
     wanted = Sieve(requests.select("piece")).possible(pieces, "piece").join(requests, "piece")
     regions = wanted.select("piece", "data", "copies", F.inline("regions"))
     regions = regions.selectExpr("piece", "first", "home", "substring(data, first + 1, n_bytes) AS data", "copies")
     if requests.where(F.exists("regions", lambda region: region.home.isNull())).isEmpty():
-        return _search(regions, length)
+        return _search(regions, length, unit)
 
     regions = stored(regions, "regions")
-    crowded = regions.where("home IS NULL").withColumn("digest", F.unhex(F.sha2("data", 256)))
+    # A single window repeats as a whole or not at all, so those that differ only in their spacing collapse too.
+    data = unit.canonical(F.col("data")) if grams[0] == length else F.col("data")
+    crowded = regions.where("home IS NULL").withColumns({"data": data, "spacing": F.length("data") - F.length(data)})
+    crowded = crowded.withColumn("digest", F.unhex(F.sha2("data", 256)))
     distinct = crowded.groupBy(F.col("digest").alias("piece"), "data").agg(F.sum("copies").alias("copies"))
-    inner = stored(_maximal(_spans(stored(distinct, "pieces"), length, grams[1:], anchor_bytes)), "piece-spans")
+    inner = stored(_maximal(_spans(stored(distinct, "pieces"), length, unit, grams[1:], anchor_bytes)), "piece-spans")
     placed = lookup(crowded.drop("data"), inner.withColumnRenamed("piece", "digest"), ["digest"], "inner")
-    moved = placed.select("piece", "first", F.inline("spans")).selectExpr("piece", "first + start", "first + stop")
-    return _search(regions.where("home IS NOT NULL"), length).union(moved)
+    placed = placed.select("piece", "first", "spacing", F.inline("spans"))
+    moved = placed.selectExpr("piece", "first + start", "first + stop + spacing")
+    return _search(regions.where("home IS NOT NULL"), length, unit).union(moved)
 
 
-def _requests(pieces: DataFrame, length: int, gram: int, anchor_bytes: int) -> DataFrame:
+def _requests(pieces: DataFrame, length: int, unit: Unit, gram: int, anchor_bytes: int) -> DataFrame:
     """The ``regions`` of each piece that may hold a repeat. A crowded anchor's segments get no home."""
-    schema = _with_longs(pieces, "first", "n_windows", "anchor", "occurrences")
-    segmented = map_batches(pieces, partial(segments, length=length, gram=gram), schema)
+    schema = _with_longs(pieces, "first", "stride", "overlap", "anchor", "occurrences")
+    segmented = map_batches(pieces, partial(segments, length=length, gram=gram, unit=unit), schema)
     # The smallest value names the same piece for all anchors that the same pieces share.
     stretch = F.shiftleft(F.xxhash64("piece"), 20) + F.expr(f"first DIV {_HOME_BYTES}")
-    home = F.when(F.sum(F.col("n_windows") + (length - 1)) <= anchor_bytes, F.min(stretch))
+    n_bytes = F.col("stride") + F.col("overlap")
+    home = F.when(F.sum(n_bytes) <= anchor_bytes, F.min(stretch))
     with stored_briefly(segmented, "segments") as cut:
         anchors = cut.groupBy("anchor").agg(F.sum("occurrences").alias("n"), home.alias("home"))
         shared = stored(anchors.where("n > 1").drop("n"), "shared-anchors")
         sharing = stored(Sieve(shared.select("anchor")).possible(cut.drop("occurrences"), "anchor"), "shared-segments")
     homed = lookup(sharing, shared, ["anchor"], "inner").repartition("piece").distinct()
 
-    # Along consecutive segments, the position and the count of windows so far advance alike.
-    before = F.sum("n_windows").over(Window.partitionBy("piece", "home").orderBy("first")) - F.col("n_windows")
+    # Along consecutive segments, the position and the sum of the strides so far advance alike.
+    before = F.sum("stride").over(Window.partitionBy("piece", "home").orderBy("first")) - F.col("stride")
     run = F.col("first") - F.when(F.col("home").isNull(), 0).otherwise(before)
     return (
         homed.withColumn("run", run)
         .groupBy("piece", "home", "run")
-        .agg(F.min("first").alias("first"), (F.sum("n_windows") + (length - 1)).alias("n_bytes"))
+        .agg(F.min("first").alias("first"), (F.max(F.col("first") + n_bytes) - F.min("first")).alias("n_bytes"))
         .groupBy("piece")
         .agg(F.collect_list(F.struct("first", "n_bytes", "home")).alias("regions"))
     )
 
 
-def _search(regions: DataFrame, length: int) -> DataFrame:
+def _search(regions: DataFrame, length: int, unit: Unit) -> DataFrame:
     schema = _with_longs(regions, "start", "stop")
-    return map_groups(regions, ["home"], partial(_search_homes, length), schema, order=["data"])
+    return map_groups(regions, ["home"], partial(_search_homes, length, unit), schema, order=["data"])
 
 
-def _search_homes(length: int, regions: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _search_homes(length: int, unit: Unit, regions: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Search the regions of whole homes, sorted by their bytes, a block of homes at a time."""
     texts = np.array(regions["data"].to_pylist(), object)
     distinct = np.union1d(run_starts(texts), bounds[:-1])
@@ -139,19 +153,22 @@ def _search_homes(length: int, regions: pa.Table, bounds: np.ndarray) -> Iterato
     n_rows, homes = np.diff(distinct, append=len(regions)), np.searchsorted(distinct, bounds)
     for low, high in chunks(np.add.reduceat(sizes, homes[:-1]), _BLOCK_BYTES):
         block = np.arange(homes[low], homes[high])
-        offsets = np.cumsum(sizes[block]) - sizes[block]
+        units = unit(texts[distinct[block]])
+        offsets, ends = units.bounds[:-1], units.bounds[1:]
         # Windows that would reach into the next region weigh nothing.
-        weights = np.repeat(np.minimum(copies[block], 2), sizes[block])
-        weights[expand(offsets + sizes[block] - length + 1, np.full(len(block), length - 1))] = 0
-        is_repeated = repeated_starts(b"".join(texts[distinct[block]]), weights, length)
+        weights = np.repeat(np.minimum(copies[block], 2), ends - offsets)
+        weights[expand(ends - length + 1, np.full(len(block), length - 1))] = 0
+        is_repeated = repeated_starts(units.symbols(), weights, length)
 
-        starts = np.union1d(run_starts(is_repeated), offsets)
+        # Consecutive windows make one span only if they overlap; single words have a gap between them.
+        starts = np.union1d(run_starts(is_repeated), offsets) if length > 1 else np.arange(len(weights))
         stops = np.append(starts[1:], len(weights))[is_repeated[starts]] + (length - 1)
         starts = starts[is_repeated[starts]]
         within = np.searchsorted(offsets, starts, side="right") - 1
+        starts, stops = units.start(within, starts), units.stop(within, stops - 1)
         counts = n_rows[block[within]]
         rows = expand(distinct[block[within]], counts)
-        shift = regions["first"].to_numpy()[rows] - np.repeat(offsets[within], counts)
+        shift = regions["first"].to_numpy()[rows]
         found = {"start": np.repeat(starts, counts) + shift, "stop": np.repeat(stops, counts) + shift}
         yield from pa.table({"piece": regions["piece"].take(rows), **found}).to_batches()
 

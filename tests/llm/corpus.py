@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
@@ -88,3 +89,19 @@ def without_repeats(texts: Sequence[str | None], length: int) -> list[tuple[list
         kept = bytes(byte for byte, is_covered in zip(data, covered) if not is_covered)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
+
+
+def without_repeated_words(texts: Sequence[str | None], length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
+    """Like :func:`without_repeats`, for windows of ``length`` words."""
+    encoded = [(text or "").encode() for text in texts]
+    windows = [[tuple(w[at : at + length]) for at in range(len(w) - length + 1)] for w in map(bytes.split, encoded)]
+    counts = Counter(window for own in windows for window in own)
+    results = []
+    for data, own in zip(encoded, windows):
+        words, covered = list(re.finditer(rb"\S+", data)), bytearray(len(data))
+        for window, first, last in zip(own, words, words[length - 1 :]):
+            if counts[window] > 1:
+                covered[first.start() : last.end()] = b"\1" * (last.end() - first.start())
+        runs = [run.span() for run in re.finditer(b"\1+", covered)]
+        results.append((runs, bytes(byte for byte, is_covered in zip(data, covered) if not is_covered)))
+    return results

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from plumbline.llm.bwt import common_prefixes, repeated_starts, sort_suffixes
 from plumbline.llm.queries import repeated_passages
 from plumbline.llm.repeats import remove_repeats
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample, without_repeats
+from plumbline.llm.units import Words
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample, without_repeated_words, without_repeats
 from tests.support import rows_of, table_of, without_broadcasts
 
 few_symbols = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abab" * 5]), max_size=40).map(b"".join)
@@ -38,9 +39,28 @@ def test_sample_equals_brute_force(spark, sample_dir):
     for row, (spans, kept) in zip(rows, without_repeats([row["text"] for row in rows], 400)):
         size = len(row["text"].encode())
         expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    for at, (spans, kept) in enumerate(without_repeated_words([row["text"] for row in rows], 51)):
+        expected[at] += (len(rows[at]["text"].encode()) - len(kept), len(spans))
     assert rows_of(repeated_passages(spark, sample_dir)) == sorted(expected)
 
 
+def test_passages_of_over_fifty_words_are_found_below_400_bytes(spark, tmp_path):
+    passage, too_short = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    rows = [(1, f"one {passage} two"), (2, f"three {passage}"), (2, f"four {too_short}"), (3, f"{too_short} five")]
+    rows += [(4, "c" * 400), (4, "c" * 400), (5, None), (None, passage)]
+    table_of(spark, "doc_id long, text string", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_removed_by_words") == [
+        (None, 0, len(passage)),
+        (1, 0, len(passage)),
+        (2, 0, 0),
+        (2, 0, len(passage)),
+        (3, 0, 0),
+        (4, 400, 0),
+        (4, 400, 0),
+        (5, 0, 0),
+    ]
+
+
 @pytest.mark.parametrize("anchor_bytes", [1 << 20, 600])
 def test_crowded_anchors_change_no_result(spark, anchor_bytes):
     passage, long = prose(1, 40), prose(2, 20_000)
@@ -55,6 +75,19 @@ def test_crowded_anchors_change_no_result(spark, anchor_bytes):
     assert {row["_piece"] for row in cleaned} == {"mine"}
 
 
+@pytest.mark.parametrize("length, anchor_bytes", [(16, 1 << 20), (16, 600), (1, 600)])
+def test_runs_of_words_repeat_however_they_are_spaced(spark, length, anchor_bytes):
+    passage, long = prose(1, 40), prose(2, 40_000)
+    texts = [f"{prose(seed, 12)} {passage[seed % 9 :]} {prose(seed + 100, 12)}" for seed in range(10, 70)]
+    texts += [prose(3, 60)] * 40 + [edited(prose(4, 80), seed, 2) for seed in range(20)]
+    texts += [prose(5, 30).replace(" ", "\t\r\n\x0b\x0c" + " " * n) for n in range(30)]
+    texts += [long + long[5000:5300], "| " * 16, "= " * 17, "word  " * 500, prose(6, 15), prose(6, 15)]
+    texts += [f"{prose(7, 16)}\n{prose(8, 16)}", prose(7, 16), prose(8, 16), *ODD_TEXTS, " " * 50]
+    docs = documents(without_broadcasts(spark), texts)
+    cleaned = remove_repeats(docs, length, anchor_bytes=anchor_bytes, unit=Words).orderBy("doc_id").collect()
+    assert [(list(map(tuple, row.spans)), row.kept_bytes) for row in cleaned] == without_repeated_words(texts, length)
+
+
 def test_repeated_ids_and_cuts_within_characters(spark):
     rows = [(1, "repeated row"), (1, "repeated row"), (1, "another text")]
     rows += [(None, "xä0123456789é"), (3, "yÄ0123456789è")]
