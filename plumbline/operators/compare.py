typed_load_reconciliation: compare each column in one aggregation

Symptom: Reconciling a typed load scanned the source and the stored table 13 times in all and shuffled each of them four times.
Evidence: On 3.0 million rows it read 38,990,861 rows in 28 stages and shuffled 658 MB, at 976 CPU s/GB and 101 MB in the largest task. Age and salary differ in type, so each took the two-pass route meant for many columns, and another scan listed the deliveries.
Fix: A column that is alone in its type is grouped once by key and value, which gives both its differences and the groups to report. Repeats still collapse before the shuffle, and a frequent key spreads over its values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1240 -> 896 s, shuffle 3.65 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.14 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 5833 -> 4045 s, shuffle 41.64 -> 20.74 GB, spill 0.00 -> 0.00 GB, read 25.00 -> 12.94 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 1607 -> 850 s, shuffle 5.15 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.09 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -5,6 +5,9 @@ them would shuffle every key once per column. Here a row crosses the network onc
 in an array, and is compared with its partners in place. Only keys that may have over two different
 rows on one side are unpivoted, which spreads even a huge key over all partitions.
 
+An array has one type, and converting a column to that of another could hide its differences, so each
+type is compared by itself. A column that is alone in its type is simply grouped by key and value.
+
 Throughout, null equals null and repeated rows don't matter.
 """
 
@@ -54,11 +57,13 @@ def compare_tables(
     sides = [select_for_comparison(table, grouping, numeric) for table in (left, right)]
     keys = [f"key_{list(grouping).index(name)}" for name in by]
     found = _differences(*sides, grouping, numeric, values).select(*keys, "measure", "in_left")
-    if by:
-        groups = reduce(DataFrame.union, [side.select(*map(sql_name, by)) for side in sides]).distinct()
-        found = found.union(groups.select("*", F.explode(F.lit(list(numeric))), F.lit(None)))
-    else:
+    in_arrays = [name for alike in _by_type(*sides, numeric) if len(alike) > 1 for name in alike.values()]
+    if not by:
         found = with_placeholders(found, "measure", numeric)
+    elif in_arrays:
+        # These measures have no rows for a group in which the tables agree.
+        groups = reduce(DataFrame.union, [side.select(*map(sql_name, by)) for side in sides]).distinct()
+        found = found.union(groups.select("*", F.explode(F.lit(in_arrays)), F.lit(None)))
     counts = found.groupBy(*keys, "measure").agg(
         F.expr("count_if(in_left) AS n_left_only"), F.expr("count_if(NOT in_left) AS n_right_only")
     )
@@ -86,7 +91,8 @@ def differences(
 
     Each measure is compared in its own type. If these differ, ``value`` shows them all as text.
     """
-    return _differences(left, right, keys, measures, values).toDF(*keys, "measure", "value", "in_left")
+    found = _differences(left, right, keys, measures, values).where("in_left IS NOT NULL")
+    return found.toDF(*keys, "measure", "value", "in_left")
 
 
 def key_agreement(
@@ -125,22 +131,48 @@ def pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 def _differences(
     left: DataFrame, right: DataFrame, key_names: Sequence[str], measure_names: Sequence[str], values: Values
 ) -> DataFrame:
-    """The :func:`differences`, with the keys under names that can't clash with any working column."""
+    """The :func:`differences`, with the keys under names that can't clash with any working column.
+
+    A measure that is alone in its type also lists the values that both tables have, with null ``in_left``.
+    """
     keys = [f"key_{at}" for at in range(len(key_names))]
     measures = [f"measure_{at}" for at in range(len(measure_names))]
     given = [sql_name(name) for name in [*key_names, *measure_names]]
     tables = [table.select(*given).toDF(*keys, *measures) for table in (left, right)]
 
-    # An array has one type, and converting a measure to that of another could hide its differences.
-    by_type = defaultdict(dict)
-    for field, name in zip(tables[0].union(tables[1]).select(*measures).schema, measure_names):
-        by_type[field.dataType][field.name] = name
-    parts = [_differences_of_one_type(tables, keys, alike, values) for alike in by_type.values()]
+    parts = []
+    for alike in _by_type(left, right, measure_names):
+        compare = _differences_of_one_type if len(alike) > 1 else _sides_of_each_value
+        parts.append(compare(tables, keys, alike, values))
     if len({part.schema["value"].dataType for part in parts}) > 1:
         parts = [part.withColumn("value", F.col("value").cast("string")) for part in parts]
     return reduce(DataFrame.union, parts)
 
 
+def _by_type(left: DataFrame, right: DataFrame, measure_names: Sequence[str]) -> list[dict[str, str]]:
+    """The measures of each type: their working names, with the names under which they are reported."""
+    given = [sql_name(name) for name in measure_names]
+    by_type = defaultdict(dict)
+    for at, field in enumerate(left.select(*given).union(right.select(*given)).schema):
+        by_type[field.dataType][f"measure_{at}"] = measure_names[at]
+    return list(by_type.values())
+
+
+def _sides_of_each_value(
+    tables: Sequence[DataFrame], keys: Sequence[str], measures: Mapping[str, str], values: Values
+) -> DataFrame:
+    """Each key and value of a single measure once, with ``in_left`` null if both tables have it."""
+    [(measure, name)] = measures.items()
+    left, right = (table.select(*keys, values(table, [measure])[0].alias("value")) for table in tables)
+    return (
+        left.withColumn("from_left", F.lit(True))
+        .union(right.withColumn("from_left", F.lit(False)))
+        .groupBy(*keys, "value")
+        .agg(F.expr("IF(min(from_left) = max(from_left), min(from_left), NULL) AS in_left"))
+        .select(*keys, F.lit(name).alias("measure"), "value", "in_left")
+    )
+
+
 def _differences_of_one_type(
     tables: Sequence[DataFrame], keys: Sequence[str], measures: Mapping[str, str], values: Values
 ) -> DataFrame:

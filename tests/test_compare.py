@@ -1,5 +1,6 @@
 """Preparing tables for comparison, and comparing them as sets."""
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -43,6 +44,32 @@ def test_differences_equal_those_of_plain_sets(either_spark):
     assert rows_of(found) == in_order((*cell, cell in left_cells) for cell in left_cells ^ right_cells)
 
 
+@pytest.mark.parametrize("numeric", ["a", "ab", "abc", "bc"])
+def test_every_group_is_counted_whether_or_not_its_measures_share_a_type(either_spark, numeric):
+    def rows(seed: int) -> list[tuple]:
+        random = Random(seed)
+        choices = [None, 1, 2], [None, "", " k", *"kkkkx"], [None, *range(9)], [None, -0.0, 0.0, 1.0], [None, 7.0]
+        return [tuple(map(random.choice, choices)) for _ in range(60)]
+
+    def cells(side: list[tuple], group: int | None, measure: str) -> set[tuple]:
+        return {(key and key.strip(), values["abc".index(measure)]) for own, key, *values in side if own == group}
+
+    agreeing = (3, None, None, None, None)
+    left, right = [*rows(1), agreeing, agreeing, (4, "k", 1, 1.0, None)], [*rows(2), agreeing, (5, "", None, 2.0, 2.0)]
+    expected = []
+    for group, measure in product({row[0] for row in left + right}, numeric):
+        ours, theirs = cells(left, group, measure), cells(right, group, measure)
+        result = "Success" if ours == theirs else "Failure"
+        expected.append((group, measure, len(ours - theirs), len(theirs - ours), result))
+
+    def compared(*sides: list[tuple]) -> list[tuple]:
+        tables = [table_of(either_spark, "file int, key string, a bigint, b double, c double", side) for side in sides]
+        return rows_of(compare_tables(*tables, ["file", "key"], list(numeric), by=["file"]))
+
+    assert compared(left, right) == in_order(expected)
+    assert compared([], []) == []
+
+
 def test_a_key_differs_if_one_side_has_a_row_of_its_own(spark):
     left, right = random_rows(1), random_rows(1)[20:]
     differing = {row[0] for row in set(left) ^ set(right)}

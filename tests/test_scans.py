@@ -14,6 +14,7 @@ MAX_SCANS = {
     "row_quarantine": 2,
     "sender_summary_export": 2,
     "segment_quality_rollup": 3,
+    "typed_load_reconciliation": 3,
 }
 
 
