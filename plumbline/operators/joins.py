@@ -13,6 +13,7 @@ stream.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.functions.text import sql_name, unused_name
 from plumbline.operators.sizes import BROADCAST, estimated_bytes, fits_broadcast, join_method, shuffle_partitions
+from plumbline.sources.workspace import on_disk
 
 _SAMPLE_FRACTION = 0.01
 _MAX_REMEMBERED_SAMPLES = 64
@@ -74,6 +76,10 @@ class ValueList:
         self._method = join_method(self._values)
         self.fits = self._method == BROADCAST
 
+    def reused(self) -> AbstractContextManager:
+        """A block in which a list that is too large to broadcast is read and rid of repeats only once."""
+        return nullcontext() if self.fits else on_disk(self._values.distinct())
+
     def mark(self, rows: DataFrame, column: str, flag: str, *, like: DataFrame | None = None) -> DataFrame:
         """Add the boolean ``flag``: whether ``column`` is null or in the list."""
         value = F.expr(_as_text(column))
@@ -81,7 +87,7 @@ class ValueList:
             return rows.withColumn(flag, value.isNull() | value.isin(F.broadcast(self._values)))
 
         key, is_member = unused_name("_list_value", rows.columns), unused_name("_is_member", rows.columns)
-        members = self._values.toDF(key).distinct().withColumn(is_member, F.lit(True))
+        members = self._values.distinct().toDF(key).withColumn(is_member, F.lit(True))
         like = None if like is None else like.select(value.alias(key))
         return (
             Lookup(members, [key], method=self._method)

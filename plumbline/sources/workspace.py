@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.sources.files import locate
@@ -59,3 +60,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, for results that are read several times."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks from their first use until the block ends.
+
+    They take no storage memory, each reader decodes only its own columns, and lost parts are computed again.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()

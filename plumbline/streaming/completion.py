@@ -8,10 +8,14 @@ from plumbline.jobs.distributors import DistributorRules, records
 from plumbline.operators.ids import SeenIds
 from plumbline.operators.joins import lookup
 from plumbline.operators.ordering import near_values, running_totals
+from plumbline.operators.sizes import fits_broadcast
 from plumbline.sources.commits import AppendTable, KeyedTable
+from plumbline.sources.tables import FILE_COLUMNS
+from plumbline.sources.workspace import on_disk
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
+_USED_COLUMNS = ("record_id", "delivery_id", *FILE_COLUMNS, "arrived_at", "sender", "received_at", "declared_rows")
 _ARRIVAL = "delivery_id bigint, record_id bigint, arrived_at timestamp_ntz, bad boolean"
 _SUMMARY = (
     "delivery_id bigint, sender string, received_at timestamp_ntz, due bigint, "
@@ -46,11 +50,13 @@ class DeliveryCompletion(StreamJob):
         return self.outcomes.read()
 
     def _commit(self, name: str, batch: DataFrame) -> None:
-        rows = batch.where("record_id IS NOT NULL")
-        flagged = self.rules.flag(self.seen.drop_seen(name, rows), like=rows)
-        arrived = records(flagged, "delivery_id", "arrived_at", F.expr("broken != 0 AS bad"))
-        self.arrivals.append(name, arrived.sortWithinPartitions("delivery_id"))
-        self.summaries.upsert(name, self._summed(self.arrivals.read_commit(name), batch.where("record_id IS NULL")))
+        # Spark pushes nothing down into a micro-batch, so each use would read its files again in full.
+        with on_disk(batch.select(*_USED_COLUMNS)) as kept:
+            rows, manifests = kept.where("record_id IS NOT NULL"), kept.where("record_id IS NULL")
+            flagged = self.rules.flag(self.seen.drop_seen(name, rows), like=rows)
+            arrived = records(flagged, "delivery_id", "arrived_at", F.expr("broken != 0 AS bad"))
+            self.arrivals.append(name, arrived.sortWithinPartitions("delivery_id"))
+            self.summaries.upsert(name, self._summed(self.arrivals.read_commit(name), manifests))
         complete = self.summaries.read_commit(name).where("due > 0 AND n_records >= due")
         self.outcomes.upsert(name, self._outcomes(complete))
 
@@ -70,17 +76,23 @@ class DeliveryCompletion(StreamJob):
         )
 
     def _outcomes(self, complete: DataFrame) -> DataFrame:
-        overfull = complete.where("n_records > due").select("delivery_id", "due")
         due_arrival = F.col("last_arrival")
-        if not overfull.isEmpty():
-            nearby = self.arrivals.read().where(near_values(overfull, "delivery_id"))
-            arrivals = lookup(nearby, overfull, ["delivery_id"], "inner")
-            placed = running_totals(arrivals, ["delivery_id"], ["arrived_at", "record_id"], {"place": F.lit(1)})
-            completing = placed.where("place = due").select("delivery_id", "arrived_at")
-            complete, due_arrival = complete.join(completing, "delivery_id", "left"), F.nvl("arrived_at", due_arrival)
+        with on_disk(complete.where("n_records > due").select("delivery_id", "due")) as overfull:
+            if not overfull.isEmpty():
+                complete = complete.join(self._completing(overfull), "delivery_id", "left")
+                due_arrival = F.nvl("arrived_at", due_arrival)
         outcome = F.expr("IF(n_bad = 0, 'clean', 'bad')")
         return complete.withColumns({"completed_at": F.greatest("received_at", due_arrival), "outcome": outcome})
 
+    def _completing(self, overfull: DataFrame) -> DataFrame:
+        """For each delivery with surplus records, when the last of those that were due arrived."""
+        nearby = self.arrivals.read().where(near_values(overfull, "delivery_id")).drop("bad")
+        # Sorting by range samples its rows first, which would read the log a second time.
+        with on_disk(lookup(nearby, overfull, ["delivery_id"], "inner")) as arrivals:
+            placed = running_totals(arrivals, ["delivery_id"], ["arrived_at", "record_id"], {"place": F.lit(1)})
+        completing = placed.where("place = due").select("delivery_id", "arrived_at")
+        return F.broadcast(completing) if fits_broadcast(overfull) else completing
+
 
 def stream_delivery_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each delivery its outcome once its manifest and all declared rows have come.
@@ -90,4 +102,6 @@ def stream_delivery_completion(spark: SparkSession, data_dir: str, output_dir: s
     replay = Replay(spark, data_dir, output_dir, "delivery_completion")
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
     manifests = replay.inbox("deliveries", in_order_of="received_at")
-    return replay.run(DeliveryCompletion(rows, manifests, DistributorRules.of(replay.tables), replay.folder))
+    rules = DistributorRules.of(replay.tables)
+    with rules.registered_ids.reused():
+        return replay.run(DeliveryCompletion(rows, manifests, rules, replay.folder))

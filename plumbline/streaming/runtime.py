@@ -50,7 +50,11 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        settings = {"spark.sql.shuffle.partitions": str(fixed_partitions(self.spark))}
+        settings = {
+            "spark.sql.shuffle.partitions": str(fixed_partitions(self.spark)),
+            # Encoding the columns of a briefly kept batch would cost more than the scans that keeping it saves.
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        }
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
         with _settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()

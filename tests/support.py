@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -129,6 +130,22 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def counted(table: DataFrame, reads: Accumulator) -> DataFrame:
+    """The table, which adds its rows to ``reads`` whenever they are computed."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema)
+
+
+def nothing_is_cached(spark: SparkSession) -> bool:
+    """Whether every persisted table has been released."""
+    return spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows, nulls first. Floating-point values only break ties, as their last digits may differ."""
 

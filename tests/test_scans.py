@@ -5,7 +5,8 @@ import re
 import pytest
 
 from plumbline.jobs.catalog import all_jobs
-from tests.support import recorded_plans, without_broadcasts
+from plumbline.operators.joins import ValueList
+from tests.support import counted, nothing_is_cached, recorded_plans, rows_of, table_of, without_broadcasts
 
 # A sample for frequent keys counts as a scan, although it reads one column only.
 MAX_SCANS = {
@@ -44,3 +45,14 @@ def test_landed_lines_are_read_for_counts_for_an_excerpt_and_for_their_rows(spar
 def test_a_table_is_sampled_once_per_key(spark, unsampled_dir):
     session = without_broadcasts(spark)
     assert [count_scans(session, "row_quarantine", unsampled_dir) for _ in range(2)] == [2, 1]
+
+
+def test_a_reused_list_is_read_once_for_all_joins(spark):
+    session, reads = without_broadcasts(spark), spark.sparkContext.accumulator(0)
+    allowed = ValueList(counted(table_of(session, "id string", [("a",), ("a",), ("",), (None,)]), reads), "id")
+    reads.value = 0
+    with allowed.reused():
+        for value, listed in ("a", True), ("b", False), ("", True), (None, True):
+            assert rows_of(allowed.mark(table_of(session, "id string", [(value,)]), "id", "ok")) == [(value, listed)]
+    assert reads.value == 4
+    assert nothing_is_cached(session)

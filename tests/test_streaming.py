@@ -19,7 +19,16 @@ from plumbline.streaming.routing import MessageRouting
 from plumbline.streaming.runtime import Inbox, StreamJob
 from plumbline.streaming.status import DistributorStatus, stream_distributor_status
 from plumbline.streaming.totals import HourlyQuality, RuleTotals, stream_hourly_quality, stream_rule_totals
-from tests.support import Crash, assert_matches_sql, crash, query, rows_of, table_of
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    counted,
+    crash,
+    nothing_is_cached,
+    query,
+    rows_of,
+    table_of,
+)
 
 N_BATCHES = 3
 
@@ -160,3 +169,44 @@ def test_rows_that_come_in_order_read_no_log(feed, monkeypatch):
         completion.catch_up()
     assert rows_of(status.results()) == [("D1", 2, datetime(2025, 1, 1), 1, "watch")]
     assert rows_of(completion.results()) == [(1, "hub", 2, 1, datetime(2025, 1, 2), "bad")]
+
+
+def at(hour: int) -> datetime:
+    return datetime(2025, 1, 1, hour)
+
+
+# Made up for the tests: nulls, empty texts, copies within and across batches, and a batch without rows.
+CLEAN_ROW = (1, 1, "D1", "PARIS", "F", "40", "1", at(1), at(5))
+ODD_BATCHES = [
+    [CLEAN_ROW, CLEAN_ROW, (2, 1, None, None, None, None, None, None, at(6))],
+    [],
+    [CLEAN_ROW, (3, 1, "", "", "", "", "", at(1), at(2)), (4, 2, "D9", "PARIS", "F", "40", "1", at(3), at(6))],
+]
+
+
+def rows_read_to_catch_up(job: StreamJob) -> int:
+    running = job.start(availableNow=True)
+    running.awaitTermination()
+    return sum(progress.numInputRows for progress in running.recentProgress)
+
+
+def test_completion_reads_each_batch_and_its_log_once(either_spark, tmp_path, monkeypatch):
+    spark, log_reads = either_spark, either_spark.sparkContext.accumulator(0)
+    rows, manifests = (Inbox(spark, f"{tmp_path}/{name}", SCHEMAS[name]) for name in ("distributor_rows", "deliveries"))
+    rules = DistributorRules(table_of(spark, "distibutor_id string", [("D1",)]))
+    job = DeliveryCompletion(rows, manifests, rules, f"{tmp_path}/job")
+    read_log = job.arrivals.read
+    monkeypatch.setattr(job.arrivals, "read", lambda: counted(read_log(), log_reads))
+    announced = [(1, "hub", None, at(0), 2, None, None), (2, "hub", None, at(0), None, None, None)]
+    manifests.land(table_of(spark, manifests.schema, announced))
+
+    reads, outcomes = [], []
+    for batch in ODD_BATCHES:
+        rows.land(table_of(spark, rows.schema, batch))
+        reads.append(rows_read_to_catch_up(job))
+        outcomes += rows_of(job.results())
+    assert outcomes == [*[(1, "hub", 2, 1, at(6), "bad")] * 2, (1, "hub", 3, 2, at(5), "bad")]
+    assert reads == [5, 0, 3]
+    # Without broadcasts, the log is also sampled for frequent keys.
+    assert log_reads.value == (4 if rules.registered_ids.fits else 8)
+    assert nothing_is_cached(spark)
