@@ -9,6 +9,7 @@ from plumbline.jobs.distributors import DistributorRules
 from plumbline.operators.ids import SeenIds
 from plumbline.sources.commits import AppendTable, KeyedTable
 from plumbline.sources.tables import FILE_COLUMNS
+from plumbline.sources.workspace import on_disk
 from plumbline.streaming.replay import Replay
 from plumbline.streaming.runtime import Inbox, StreamJob, for_each_batch
 
@@ -64,9 +65,14 @@ class HourlyQuality(StreamJob):
         return self.hours.read()
 
     def _commit(self, name: str, batch: DataFrame) -> None:
+        # Spark pushes nothing down into a micro-batch, so each use would read its files again in full.
+        with on_disk(batch.select("record_id", *FILE_COLUMNS, "recorded_at", "arrived_at")) as rows:
+            self.hours.upsert(name, self._changed_hours(self.seen.drop_seen(name, rows)))
+
+    def _changed_hours(self, rows: DataFrame) -> DataFrame:
+        """The new totals of the hours that these unseen rows concern."""
         timed = (
-            self.seen.drop_seen(name, batch)
-            .withColumn("hour", F.window("recorded_at", "1 hour"))
+            rows.withColumn("hour", F.window("recorded_at", "1 hour"))
             .withColumn("hour_start", F.col("hour.start"))
             .withColumn("late", F.expr(f"arrived_at > hour.end + INTERVAL {self.grace_hours} HOURS"))
         )
@@ -83,7 +89,7 @@ class HourlyQuality(StreamJob):
             .agg(F.bool_or("fresh").alias("fresh"), *[F.sum(n).alias(n) for n in ("n_records", "n_bad", "n_late")])
             .where("fresh")
         )
-        self.hours.upsert(name, changed.withColumn("alert", F.expr(f"100 * n_bad > {self.alert_percent} * n_records")))
+        return changed.withColumn("alert", F.expr(f"100 * n_bad > {self.alert_percent} * n_records"))
 
 
 def stream_rule_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,4 +109,6 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str, output_dir: str |
     """
     replay = Replay(spark, data_dir, output_dir, "hourly_quality")
     rows = replay.inbox("distributor_rows", in_order_of="arrived_at")
-    return replay.run(HourlyQuality(rows, DistributorRules.of(replay.tables), replay.folder))
+    rules = DistributorRules.of(replay.tables)
+    with rules.registered_ids.reused():
+        return replay.run(HourlyQuality(rows, rules, replay.folder))

@@ -210,3 +210,16 @@ def test_completion_reads_each_batch_and_its_log_once(either_spark, tmp_path, mo
     # Without broadcasts, the log is also sampled for frequent keys.
     assert log_reads.value == (4 if rules.registered_ids.fits else 8)
     assert nothing_is_cached(spark)
+
+
+def test_hourly_quality_reads_each_batch_once(either_spark, tmp_path):
+    rows = Inbox(either_spark, f"{tmp_path}/rows", SCHEMAS["distributor_rows"])
+    rules = DistributorRules(table_of(either_spark, "distibutor_id string", [("D1",)]))
+    job = HourlyQuality(rows, rules, f"{tmp_path}/job")
+    reads = []
+    for batch in ODD_BATCHES:
+        rows.land(table_of(either_spark, rows.schema, batch))
+        reads.append(rows_read_to_catch_up(job))
+    assert rows_of(job.results()) == [(at(1), 2, 1, 1, True), (at(3), 1, 1, 0, True)]
+    assert reads == [3, 0, 3]
+    assert nothing_is_cached(either_spark)
